@@ -1,0 +1,188 @@
+"""Profile, mask, correct, trim and thin reads before they are indexed or assembled.
+
+All operators but ``trim_reads`` take one row per ``read_id``.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from strandloom.functions.kmers import other_strand, pack_bases
+from strandloom.functions.scalars import unit_hash
+from strandloom.functions.sequences import BASES, ascii_upper, is_all_bases, low_quality_letters, splice, stretches
+from strandloom.operators.counts import kmer_depths
+from strandloom.operators.joins import lookup
+from strandloom.operators.kmers import canonical_windows
+from strandloom.settings import CANONICAL_K, DEFAULT_BOUNDS, INDEX_K, CoverageBounds
+from strandloom.sources.scratch import Stored, materialize
+from strandloom.sources.tables import collect_settings
+
+
+def abundance_profile(reads: DataFrame, k: int = CANONICAL_K, bounds: CoverageBounds = DEFAULT_BOUNDS) -> DataFrame:
+    """Per read: its k-mers, their least, median and greatest depth, and the weak and repeated ones."""
+    described = _window_depths(reads, k).groupBy("read_id").agg(
+        F.count("*").alias("n_kmers"),
+        F.min("depth").alias("min_depth"),
+        _median_depth(),
+        F.max("depth").alias("max_depth"),
+        F.count_if(F.col("depth") < bounds.solid).alias("n_weak"),
+        F.count_if(F.col("depth") >= bounds.repeat).alias("n_repeat"),
+    )
+    return _per_read(reads.select("read_id"), described).fillna(0, ["n_kmers", "n_weak", "n_repeat"])
+
+
+def normalize_coverage(reads: DataFrame, k: int = CANONICAL_K, target: int = DEFAULT_BOUNDS.coverage) -> DataFrame:
+    """``(read_id, median_depth)`` of a sample that keeps a read with chance ``target / median_depth``.
+
+    The draw is a hash of the id, so reruns and retried tasks keep the same reads.
+    """
+    medians = _window_depths(reads, k).groupBy("read_id").agg(_median_depth())
+    return medians.where(unit_hash("read_id") * F.col("median_depth") < target)
+
+
+def mask_repeats(reads: DataFrame, k: int = CANONICAL_K, bounds: CoverageBounds = DEFAULT_BOUNDS) -> DataFrame:
+    """Each read with N inside every repeated k-mer, and the masked characters and stretches counted."""
+    repeats = kmer_depths(reads, k).where(F.col("depth") >= bounds.repeat).select("kmer")
+    hits = _start_lists(lookup(_windows(reads, k), repeats, "kmer", "left_semi"))
+    size = f"r.last - r.first + {k}"
+    edits = hits.withColumn("runs", stretches("starts", max_step=k)).selectExpr(
+        "read_id", f"transform(runs, r -> struct(r.first AS start, {size} AS size, repeat('N', {size}) AS text)) AS edits"
+    )
+    return _per_read(reads, edits).select(
+        "read_id",
+        splice("seq", "edits").alias("masked_seq"),
+        F.expr("zeroifnull(aggregate(edits, 0L, (total, e) -> total + e.size)) AS n_masked"),
+        F.expr("bigint(zeroifnull(array_size(edits))) AS n_stretches"),
+    )
+
+
+def clip_to_solid(reads: DataFrame, k: int = CANONICAL_K, bounds: CoverageBounds = DEFAULT_BOUNDS) -> DataFrame:
+    """Cut each read back to its first and last k-mer within the bounds, dropping reads without one.
+
+    This removes adapters, runs of A and bad ends without a list of them.
+    """
+    kept = kmer_depths(reads, k).where(bounds.keeps(F.col("depth"))).select("kmer")
+    hits = lookup(_windows(reads, k), kept, "kmer", "left_semi")
+    spans = hits.groupBy("read_id").agg(F.min("pos").alias("first"), F.max("pos").alias("last"))
+    return _per_read(reads, spans, "inner").selectExpr("read_id", f"substr(seq, first + 1, last - first + {k}) AS seq")
+
+
+def correct_errors(reads: DataFrame, k: int = CANONICAL_K, min_depth: int = DEFAULT_BOUNDS.solid) -> DataFrame:
+    """Each read with its isolated wrong or uncalled bases corrected, and their number.
+
+    A position that no solid window covers is corrected if exactly one base makes all windows over
+    it solid. Bases are tried on one window first, and only those that pass on the others.
+    """
+    solid = materialize(kmer_depths(reads, k).where(F.col("depth") >= min_depth).select("kmer"))
+    trials = _suspect_positions(reads, solid, k).selectExpr("*", "explode(sequence(0L, 3L)) AS base")
+    on_one = _patched_windows(trials.withColumn("lead", F.col("n_before")), k)
+    hopeful = lookup(on_one, solid, "kmer", "left_semi").select(trials.columns)
+    on_all = _patched_windows(hopeful.selectExpr("*", f"explode(sequence({k - 1} - n_after, n_before)) AS lead"), k)
+    passed = lookup(on_all, solid, "kmer", "left_semi").groupBy("read_id", "pos", "base", "n_before", "n_after").count()
+    fixes = passed.where(f"count = n_before + n_after + 2 - {k}").groupBy("read_id").agg(
+        F.expr("sort_array(collect_list(struct(pos, base))) AS fixes")
+    )
+    sole = "NOT (f.pos <=> get(fixes, i - 1).pos OR f.pos <=> get(fixes, i + 1).pos)"
+    edit = f"struct(f.pos AS start, 1 AS size, substr('{BASES}', int(f.base) + 1, 1) AS text)"
+    edits = fixes.selectExpr("read_id", f"transform(filter(fixes, (f, i) -> {sole}), f -> {edit}) AS edits")
+    return _per_read(reads, edits).select(
+        "read_id",
+        splice("seq", "edits").alias("corrected_seq"),
+        F.expr("bigint(zeroifnull(array_size(edits))) AS n_corrected"),
+    )
+
+
+def adapter_list(probes: DataFrame) -> list[str]:
+    """The distinct sequences of the probes of kind ``adapter``."""
+    adapters = probes.where("kind = 'adapter' AND seq IS NOT NULL").select("seq")
+    return [row.seq for row in collect_settings(adapters, "adapters")]
+
+
+def trim_reads(
+    reads: DataFrame,
+    adapters: Sequence[str],
+    min_adapter: int = 12,
+    min_quality: int = 20,
+    min_poly_a: int = 10,
+    min_length: int = INDEX_K + 1,
+) -> DataFrame:
+    """Cut off an adapter, then a poorly called end, then a run of A; no shuffle is needed.
+
+    An adapter counts where it occurs whole, or where the read ends in its first ``min_adapter`` or
+    more characters. Rows left with fewer than ``min_length`` characters are dropped.
+    """
+    usable = F.lit([adapter for adapter in adapters if len(adapter) >= min_adapter]).cast("array<string>")
+    folded = reads.select("read_id", "seq", "quals", ascii_upper("seq").alias("letters"), F.transform(usable, ascii_upper).alias("adapters"))
+    opening = f"instr(letters, left(a, {min_adapter}))"
+    fitting = f"""filter(sequence({opening}, length(letters) - {min_adapter - 1}),
+                         p -> startswith(a, substr(letters, p, length(a))))"""
+    cut = folded.selectExpr("*", f"array_min(transform(adapters, a -> if({opening} > 0, array_min({fitting}), NULL))) - 1 AS cut")
+    after_adapter = F.coalesce("cut", F.length("seq"))
+    well_called = F.length(F.rtrim(F.left("quals", after_adapter), F.lit(low_quality_letters(min_quality))))
+    called = cut.withColumn("called", F.when(F.length("quals") == F.length("seq"), well_called).otherwise(after_adapter))
+    tailed = called.selectExpr("*", "length(trim(TRAILING 'A' FROM left(letters, called))) AS before_tail")
+    kept = tailed.selectExpr("*", f"explode(array(if(called - before_tail >= {min_poly_a}, before_tail, called))) AS kept")
+    return kept.where(F.col("kept") >= min_length).selectExpr(
+        "read_id", "left(seq, kept) AS trimmed_seq", "bigint(length(seq) - kept) AS n_removed", "cut IS NOT NULL AS had_adapter"
+    )
+
+
+def _windows(reads: DataFrame, k: int, keep_all: bool = False) -> DataFrame:
+    return canonical_windows(reads.select("read_id", "seq"), k, keep_all=keep_all).drop("forward")
+
+
+def _window_depths(reads: DataFrame, k: int) -> DataFrame:
+    """Each window with its k-mer's ``depth``. K-mers seen once, the most, need not be looked up."""
+    recurring = kmer_depths(reads, k).where("depth > 1")
+    return lookup(_windows(reads, k).drop("pos"), recurring, "kmer", "left").fillna({"depth": 1})
+
+
+def _median_depth() -> Column:
+    return F.expr("sort_array(collect_list(depth))[int((count(*) - 1) DIV 2)] AS median_depth")
+
+
+def _start_lists(windows: DataFrame) -> DataFrame:
+    return windows.groupBy("read_id").agg(F.sort_array(F.collect_list("pos")).alias("starts"))
+
+
+def _per_read(reads: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
+    return reads.join(findings.hint("merge"), "read_id", how)
+
+
+def _suspect_positions(reads: DataFrame, solid: Stored, k: int) -> DataFrame:
+    """Positions under weak windows only, with the packed bases ``before`` and ``after`` them."""
+    weak = _start_lists(lookup(_windows(reads, k, keep_all=True), solid, "kmer", "left_anti"))
+    runs = _per_read(reads, weak, "inner").select("read_id", "seq", F.inline(stretches("starts")))
+    ranges = runs.selectExpr(
+        "read_id",
+        "seq",
+        f"if(first = 0, 0, first + {k - 1}) AS first",
+        f"if(last = length(seq) - {k}, last + {k - 1}, last) AS last",
+    )
+    places = ranges.where("first <= last").selectExpr("read_id", "seq", "explode(sequence(first, last)) AS pos")
+    flanks = places.selectExpr(
+        "read_id",
+        "pos",
+        f"substr(seq, greatest(pos - {k - 2}, 1), least(pos, {k - 1})) AS before",
+        f"substr(seq, pos + 2, {k - 1}) AS after",
+    )
+    return flanks.where(is_all_bases("concat(before, after)")).select(
+        "read_id",
+        "pos",
+        F.length("before").alias("n_before"),
+        F.length("after").alias("n_after"),
+        pack_bases("before").alias("before"),
+        pack_bases("after").alias("after"),
+    )
+
+
+def _patched_windows(trials: DataFrame, k: int) -> DataFrame:
+    """Add the canonical ``kmer`` of the window that has ``lead`` bases before the tried one."""
+    trail = f"({k - 1} - lead)"
+    patched = trials.selectExpr(
+        "*",
+        f"""(shiftleft(shiftleft(before, 2) | base, 2 * {trail})
+             | shiftright(after, 2 * (n_after - {trail}))) & {4**k - 1}L AS patched""",
+    )
+    return patched.withColumn("kmer", F.least("patched", other_strand("patched", k))).drop("patched")

@@ -1,0 +1,93 @@
+"""An exact self-join of sequences by edit distance.
+
+Cut a sequence into ``max_edits + 1`` segments, and any sequence that close holds one of them
+unchanged, at a nearby place (Li et al., "Pass-Join", VLDB 2011). Sequences therefore meet in
+buckets of equal segments. Adapters and runs of A make some buckets huge, and those are not paired
+up: removing the common segment keeps close sequences close, so what remains is cut into segments
+again, until every bucket is small.
+"""
+
+from functools import reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from strandloom.operators.joins import lookup, tiled_join
+from strandloom.sources.scratch import materialize
+
+# A bucket is paired up once that gives at most this many candidates per row in it.
+CANDIDATES_PER_ROW = 64
+
+
+def close_pairs(sequences: DataFrame, max_edits: int = 2) -> DataFrame:
+    """``(seq_a, seq_b, cost)`` of all different values of ``seq`` within ``max_edits`` edits."""
+    distinct = materialize(sequences.where("seq IS NOT NULL").select("seq").distinct())
+    # A sequence is cut into segments itself, and searched for those of the equal and shorter ones.
+    roles = ["struct(true, 0)", *(f"struct(false, {extra})" for extra in range(max_edits + 1))]
+    entries = distinct.spread().selectExpr("seq", f"inline(array({', '.join(roles)})) AS (is_cut, extra)")
+    entries = entries.where("length(seq) >= extra").selectExpr(
+        "*", "bigint(length(seq) - extra) AS bucket", "seq AS rest"
+    )
+    found = []
+    while True:
+        entries = _by_segment(entries, max_edits)
+        buckets = materialize(_mixed_buckets(entries, max_edits), crowded=F.count_if("crowded"))
+        sized = lookup(entries, buckets, "bucket")
+        found.append(_verified_pairs(sized.where("NOT crowded"), max_edits))
+        if not buckets.metrics["crowded"]:
+            return reduce(DataFrame.unionByName, found).distinct()
+        entries = materialize(sized.where("crowded").select(entries.columns).distinct()).df
+
+
+def _by_segment(entries: DataFrame, max_edits: int) -> DataFrame:
+    """Move each entry into the sub-buckets of its segments, taking the segment out of ``rest``.
+
+    Segment i can have moved by at most i places, seen from the left, and by at most
+    ``max_edits - i``, seen from the right.
+    """
+    parts = max_edits + 1
+    cut_length = "(length(rest) - extra)"
+    segments = entries.selectExpr("*", f"explode(sequence(0, {max_edits})) AS part").selectExpr(
+        "*",
+        f"int({cut_length} * bigint(part) DIV {parts}) AS start",
+        f"int({cut_length} * bigint(part + 1) DIV {parts}) AS stop",
+        f"""explode(if(is_cut, array(0), sequence(greatest(-part, extra - {max_edits} + part),
+                                                  least(part, extra + {max_edits} - part)))) AS move""",
+    )
+    return segments.where("start + move >= 0 AND stop + move <= length(rest)").selectExpr(
+        "seq",
+        "is_cut",
+        "extra",
+        "xxhash64(bucket, part, substr(rest, start + move + 1, stop - start)) AS bucket",
+        "concat(left(rest, start + move), substr(rest, stop + move + 1)) AS rest",
+    )
+
+
+def _mixed_buckets(entries: DataFrame, max_edits: int) -> DataFrame:
+    """The buckets in which different sequences meet, and whether they are too ``crowded`` to pair.
+
+    Once no more than ``max_edits`` characters remain, a bucket's sequences are close anyway.
+    """
+    sizes = entries.groupBy("bucket").agg(
+        F.expr("count_if(is_cut) AS n_cut"),
+        F.expr("count_if(NOT is_cut) AS n_searched"),
+        F.expr("max(length(rest) - extra) AS remaining"),
+    )
+    # Every cut sequence is also searched in its own bucket, so a single one has met only itself.
+    return sizes.where("n_cut > 0 AND n_searched > 1").selectExpr(
+        "bucket",
+        "n_searched AS group_size",
+        f"""double(n_cut) * n_searched > {CANDIDATES_PER_ROW} * (n_cut + n_searched)
+            AND remaining > {max_edits} AS crowded""",
+    )
+
+
+def _verified_pairs(entries: DataFrame, max_edits: int) -> DataFrame:
+    cut = entries.where("is_cut").selectExpr("bucket", "group_size", "seq AS src")
+    searched = entries.where("NOT is_cut").selectExpr("bucket", "group_size", "seq AS dst", "extra")
+    candidates = tiled_join(cut, searched, ["bucket"]).where("extra > 0 OR src < dst")
+    return candidates.selectExpr(
+        "least(src, dst) AS seq_a",
+        "greatest(src, dst) AS seq_b",
+        f"bigint(levenshtein(src, dst, {max_edits})) AS cost",
+    ).where("cost > 0")

@@ -1,0 +1,107 @@
+"""What one task does with one block of a graph's edges."""
+
+from collections import defaultdict, deque
+from collections.abc import Iterable
+
+import pyarrow as pa
+
+EDGE_SCHEMA = "src BIGINT, dst BIGINT"
+LABEL_SCHEMA = "id BIGINT, label BIGINT"
+
+# A vertex with more ways through it than this is not worth trying to bypass.
+_MAX_WAYS_THROUGH = 1024
+
+
+def bypass_interior(block: pa.Table) -> pa.Table:
+    """Fewer edges with the same reachability among the vertices that other blocks share.
+
+    A vertex that only this block knows is replaced by edges from its predecessors to its
+    successors, unless that would add more edges than it removes.
+    """
+    after, before = defaultdict(set), defaultdict(set)
+    for src, dst in _rows(block, "src", "dst"):
+        after[src].add(dst)
+        before[dst].add(src)
+    interior = (after.keys() | before.keys()) - _shared_vertices(block)
+    waiting = deque(sorted(interior))
+    while waiting:
+        vertex = waiting.popleft()
+        sources, targets = before[vertex], after[vertex]
+        if vertex not in interior or len(sources) * len(targets) > _MAX_WAYS_THROUGH:
+            continue
+        bridges = [(src, dst) for src in sources for dst in targets - after[src] if src != dst]
+        if len(bridges) > len(sources) + len(targets):
+            continue
+        interior.remove(vertex)
+        for src in before.pop(vertex):
+            after[src].remove(vertex)
+        for dst in after.pop(vertex):
+            before[dst].remove(vertex)
+        for src, dst in bridges:
+            after[src].add(dst)
+            before[dst].add(src)
+        waiting.extend(sorted((sources | targets) & interior))
+    return _table(("src", "dst"), [(src, dst) for src, targets in after.items() for dst in targets])
+
+
+def label_alone(block: pa.Table) -> pa.Table:
+    """The strong components of a graph that is one block, each labelled by one of its vertices."""
+    groups = _strong_groups(_rows(block, "src", "dst"))
+    return _table(("id", "label"), [(vertex, group[0]) for group in groups for vertex in group])
+
+
+def label_within(block: pa.Table, known: pa.Table) -> pa.Table:
+    """The strong components of a block's vertices, given those of the vertices that it handed on.
+
+    Merging the vertices of each known component turns every cycle through other blocks into a
+    cycle within this one.
+    """
+    merged = {vertex: vertex for vertex in _shared_vertices(block)} | dict(_rows(known, "id", "label"))
+    taken = set(merged.values())
+    edges = ((merged.get(src, src), merged.get(dst, dst)) for src, dst in _rows(block, "src", "dst"))
+    labels = list(merged.items())
+    for group in _strong_groups(edges):
+        label = min(taken.intersection(group), default=group[0])
+        labels += [(vertex, label) for vertex in group if vertex not in taken]
+    return _table(("id", "label"), labels)
+
+
+def _strong_groups(edges: Iterable[tuple[int, int]]) -> list[list[int]]:
+    """Kosaraju's two searches; each component comes back sorted."""
+    after, before = defaultdict(list), defaultdict(list)
+    for src, dst in edges:
+        after[src].append(dst)
+        before[dst].append(src)
+    finished, open_vertices = [], set()
+    for root in list(after):
+        path = [] if root in open_vertices else [root]
+        open_vertices.add(root)
+        while path:
+            if not after[path[-1]]:
+                finished.append(path.pop())
+            elif (step := after[path[-1]].pop()) not in open_vertices:
+                open_vertices.add(step)
+                path.append(step)
+    groups = []
+    for root in reversed(finished):
+        if root in open_vertices:
+            open_vertices.remove(root)
+            group = [root]
+            for vertex in group:
+                reached = open_vertices.intersection(before[vertex])
+                open_vertices -= reached
+                group += reached
+            groups.append(sorted(group))
+    return groups
+
+
+def _shared_vertices(block: pa.Table) -> set[int]:
+    return {vertex for end in ("src", "dst") for vertex in block[end].filter(block[f"{end}_shared"]).to_pylist()}
+
+
+def _rows(table: pa.Table, *names: str) -> Iterable[tuple]:
+    return zip(*(table[name].to_pylist() for name in names))
+
+
+def _table(names: tuple[str, str], rows: list[tuple[int, int]]) -> pa.Table:
+    return pa.table({name: pa.array([row[place] for row in rows], pa.int64()) for place, name in enumerate(names)})
