@@ -18,6 +18,7 @@ def longest_rising(values: str | Column) -> Column:
 
 
 def _rising_places(values: np.ndarray) -> np.ndarray:
+    """Patience sorting: deal the values onto piles, then take one per pile from the end."""
     if (np.diff(values) > 0).all():
         return np.arange(len(values), dtype=np.int32)
     pile_tops, piles = [], []

@@ -15,27 +15,32 @@ There are three kinds of key, chosen by ``mode``:
 Packed values of one k sort as their letters do.
 """
 
+from typing import Literal, get_args
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from strandloom.functions import packing
+from strandloom.functions.sequences import NOT_A_BASE, NOT_CODED
 
-MODES = ("rolling", "exact", "canonical")
+Mode = Literal["rolling", "exact", "canonical"]
 
 # The low bit of every digit of a window but its first and last.
 _INNER_DIGITS = sum(4**place for place in range(1, packing.WORD_DIGITS))
+_LAST_DIGIT = 1
 
 
-def check_k(k: int, mode: str) -> None:
-    if mode not in MODES:
-        raise ValueError(f"mode must be one of {', '.join(MODES)}, not {mode!r}")
+def check_k(k: int, mode: Mode) -> None:
+    """Raise ``ValueError`` unless keys of this size and kind exist."""
+    if mode not in get_args(Mode):
+        raise ValueError(f"mode must be one of {', '.join(get_args(Mode))}, not {mode!r}")
     if k < 1:
         raise ValueError(f"k must be at least 1, not {k}")
     if mode != "rolling" and k > packing.WORD_DIGITS:
         raise ValueError(f"{mode} k-mers hold at most {packing.WORD_DIGITS} bases, not {k}")
 
 
-def kmer_array(seq: str, k: int, mode: str) -> Column:
+def kmer_array(seq: str, k: int, mode: Mode) -> Column:
     """All keys of a sequence in order, repeats included; empty for a null or short sequence."""
     check_k(k, mode)
     if mode == "rolling":
@@ -43,9 +48,8 @@ def kmer_array(seq: str, k: int, mode: str) -> Column:
     per_run = _canonical_windows if mode == "canonical" else _forward_windows
     runs = f"regexp_extract_all({seq}, '[ACGTacgt]{{{k},}}', 0)"
     digit_runs = f"transform({runs}, run -> {packing.digits_of_bases('run')})"
-    return F.expr(
-        f"coalesce(flatten(transform({digit_runs}, digits -> {per_run('digits', k)})), array())"
-    )
+    windows = f"flatten(transform({digit_runs}, digits -> {per_run('digits', k)}))"
+    return F.expr(f"coalesce({windows}, array())")
 
 
 def pack_bases(bases: str) -> Column:
@@ -60,23 +64,27 @@ def kmer_text(kmer: str, k: int | str) -> Column:
 
 def other_strand(kmer: str, k: int) -> Column:
     """The packed reverse complement of a packed k-mer."""
-    moved = (f"shiftleft(shiftright({kmer}, {2 * place}) & 3L, {2 * (k - 1 - place)})" for place in range(k))
-    return F.expr(f"({' | '.join(moved)}) ^ {packing.low_digits(k)}")
+    moved_digits = (
+        f"shiftleft(shiftright({kmer}, {2 * place}) & 3L, {2 * (k - 1 - place)})"
+        for place in range(k)
+    )
+    return F.expr(f"({' | '.join(moved_digits)}) ^ {packing.low_digits(k)}")
 
 
 def rolling_digits(seq: str) -> str:
     """SQL for each character's code modulo 4."""
-    return f"translate(regexp_replace({seq}, '[^ACGTNacgtn]', 'T'), 'ACGTNacgtn', '0123001230')"
+    return f"translate(regexp_replace({seq}, '{NOT_CODED}', '3'), 'ACGTNacgtn', '0123001230')"
 
 
 def rolling_carries(seq: str) -> str:
     """SQL for what each character passes to the one before it: 0 nothing, 1 carry, 2 borrow."""
-    return f"translate(regexp_replace({seq}, '[^ACGTNacgtn]', '2'), 'ACGTNacgtn', '0000100001')"
+    return f"translate(regexp_replace({seq}, '{NOT_CODED}', '2'), 'ACGTNacgtn', '0000100001')"
 
 
 def rolling_key(digits: str, carries: str, is_first: str, k: int) -> str:
     """SQL for a rolling key, given the windows of digits and carries that end at its position.
 
+    The key is four times the reduced value of all earlier characters, plus the last one's code.
     The sums stay within 63 bits and only the last shift wraps, so ANSI mode sees no overflow.
     """
 
@@ -87,23 +95,22 @@ def rolling_key(digits: str, carries: str, is_first: str, k: int) -> str:
     reduced = packing.low_digits(min(2 * (k - 1), packing.WORD_DIGITS))
     before = f"(shiftrightunsigned({digits}, 2) + {net_carry(_INNER_DIGITS)})"
     kept = f"({before} & if({is_first}, {whole}, {reduced}))"
-    return f"(shiftleft({kept} + {net_carry(1)}, 2) | ({digits} & 3L))"
+    return f"(shiftleft({kept} + {net_carry(_LAST_DIGIT)}, 2) | ({digits} & 3L))"
 
 
 def _rolling_keys(seq: str, k: int) -> str:
-    count = f"length({seq}) - {k}"
-    plain = packing.window_array(packing.digits_of_bases(seq), k, count, width=2 * k - 1)
-    digits = packing.window_array(rolling_digits(seq), k, count)
-    carried = packing.bind(
-        packing.window_array(rolling_carries(seq), k, count),
-        "carries",
-        lambda carries: f"transform({digits}, (w, i) -> {rolling_key('w', f'{carries}[i]', 'i = 0', k)})",
-    )
-    return f"if({seq} RLIKE '[^ACGTacgt]', {carried}, {plain})"
+    def windows(digits: str, width: int = packing.WINDOW_DIGITS) -> str:
+        return packing.window_array(packing.words(digits, k), f"length({seq}) - {k}", width)
+
+    key = rolling_key("digits", "carries[i]", "i = 0", k)
+    keys = f"transform({windows(rolling_digits(seq))}, (digits, i) -> {key})"
+    with_carries = packing.bind("carries", windows(rolling_carries(seq)), keys)
+    without_carries = windows(packing.digits_of_bases(seq), width=2 * k - 1)
+    return f"if({seq} RLIKE '{NOT_A_BASE}', {with_carries}, {without_carries})"
 
 
 def _forward_windows(digits: str, k: int) -> str:
-    return packing.window_array(digits, k, f"length({digits}) - {k - 1}", width=k)
+    return packing.window_array(packing.words(digits, k), f"length({digits}) - {k - 1}", width=k)
 
 
 def _canonical_windows(digits: str, k: int) -> str:

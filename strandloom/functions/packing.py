@@ -1,58 +1,62 @@
 """SQL fragments that slide a 64-bit window over a string of base-4 digits.
 
-The string is converted once, in words of 31 digits. The window of the 32 digits that end at any
-position is then two shifts of neighbouring words, so a sequence costs time in proportion to its
-length and no substring is built per position.
-"""
+The string is converted once, to words of 31 digits. The window that ends at any digit is then two
+shifts of neighbouring words, so a sequence costs time in proportion to its length and no substring
+is built per position::
 
-from collections.abc import Callable
+    words      |  earlier: 31 digits  |   later: 31 digits   |
+    window            |    up to 32 digits    |
+                                      |-bits--|
+"""
 
 WORD_DIGITS = 31
 WORD_BITS = 2 * WORD_DIGITS
-
-
-def low_digits(count: int) -> str:
-    """A literal mask for the last ``count`` digits of a window."""
-    return f"{4**count - 1}L" if count <= WORD_DIGITS else "-1L"
+WINDOW_DIGITS = 32
 
 
 def digits_of_bases(bases: str) -> str:
-    """Digits 0 to 3 for text that holds only A, C, G and T."""
+    """Digits 0 to 3 for text that holds only A, C, G and T, in either case."""
     return f"translate({bases}, 'ACGTacgt', '01230123')"
 
 
-def window(earlier_word: str, later_word: str, bits: str) -> str:
-    """The 32 digits that end ``bits`` (2 to 62) bits into the later word."""
-    return f"(shiftleft({earlier_word}, {bits}) | shiftright({later_word}, {WORD_BITS} - {bits}))"
+def low_digits(count: int) -> str:
+    """A literal mask for the last ``count`` digits of a window."""
+    return f"{4**count - 1}L" if count < WINDOW_DIGITS else "-1L"
+
+
+def words(digits: str, first_end: int) -> str:
+    """The digits as an array of words, shifted so that window 0 ends at digit ``first_end``.
 
+    Digits count from 1. Places before the first digit read as zero.
+    """
+    padded = f"concat(repeat('0', {WORD_DIGITS}), {digits}, repeat('0', {WORD_DIGITS - 1}))"
+    chunks = f"regexp_extract_all(substr({padded}, {first_end}), '.{{{WORD_DIGITS}}}', 0)"
+    return f"transform({chunks}, chunk -> bigint(conv(chunk, 4, 10)))"
 
-def word_pairs(digits: str, first_end: int) -> str:
-    """``(earlier, later)`` words whose windows end at digit ``first_end`` and at all later ones."""
-    return _zip_words(digits, first_end, "named_struct('earlier', earlier, 'later', later)")
 
+def window_at(packed: str, number: str, width: int = WINDOW_DIGITS) -> str:
+    """Window ``number``, of ``width`` digits, from the words in ``packed``; 0 if those are null."""
+    word = f"int(({number}) DIV {WORD_DIGITS})"
+    bits = f"(({number}) % {WORD_DIGITS} * 2 + 2)"
+    value = _window(f"get({packed}, {word})", f"get({packed}, {word} + 1)", bits, width)
+    return f"coalesce({value}, 0L)"
 
-def window_array(digits: str, first_end: int, count: str, width: int = WORD_DIGITS + 1) -> str:
-    """``count`` windows of ``width`` digits; the first ends at digit ``first_end``, from 1.
 
-    Places before the start of the string read as zero.
-    """
-    value = f"{window('earlier', 'later', 'bits')} & {low_digits(width)}"
-    blocks = _zip_words(digits, first_end, f"transform(sequence(2, {WORD_BITS}, 2), bits -> {value})")
-    return f"slice(flatten({blocks}), 1, {count})"
+def window_array(packed: str, count: str, width: int = WINDOW_DIGITS) -> str:
+    """The first ``count`` windows of the words in ``packed``, as an array."""
+    value = _window("earlier", "later", "bits", width)
+    per_word = f"""zip_with(
+        slice(words, 1, size(words) - 1),
+        slice(words, 2, size(words) - 1),
+        (earlier, later) -> transform(sequence(2, {WORD_BITS}, 2), bits -> {value}))"""
+    return f"slice(flatten({bind('words', packed, per_word)}), 1, {count})"
 
 
-def bind(value: str, name: str, body: Callable[[str], str]) -> str:
-    """Evaluate ``value`` once and use it under ``name``, also from inside lambdas."""
-    return f"transform(array({value}), {name} -> {body(name)})[0]"
+def bind(name: str, value: str, body: str) -> str:
+    """``body`` with ``name`` standing for ``value``, which a lambda would evaluate per element."""
+    return f"transform(array({value}), {name} -> {body})[0]"
 
 
-def _zip_words(digits: str, first_end: int, body: str) -> str:
-    padded = f"concat(repeat('0', {WORD_DIGITS}), {digits}, repeat('0', {WORD_DIGITS - 1}))"
-    chunks = f"regexp_extract_all(substr({padded}, {first_end}), '.{{{WORD_DIGITS}}}', 0)"
-    return bind(
-        f"transform({chunks}, chunk -> bigint(conv(chunk, 4, 10)))",
-        "words",
-        lambda words: f"""zip_with(slice({words}, 1, size({words}) - 1),
-                                   slice({words}, 2, size({words}) - 1),
-                                   (earlier, later) -> {body})""",
-    )
+def _window(earlier: str, later: str, bits: str, width: int) -> str:
+    joined = f"shiftleft({earlier}, {bits}) | shiftright({later}, {WORD_BITS} - {bits})"
+    return f"(({joined}) & {low_digits(width)})"

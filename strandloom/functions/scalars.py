@@ -1,19 +1,37 @@
-"""Small expressions that give the same value in every session."""
+"""Small general expressions."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_HOUR_SECONDS = 3_600
+_DAY_SECONDS = 24 * _HOUR_SECONDS
+_DOUBLE_BITS = 53
+
 
 def utc_day(timestamp: str) -> Column:
     """The UTC date of a timestamp, whatever the session's time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_seconds(timestamp) / 86_400).cast("int"))
+    return F.date_from_unix_date(F.floor(F.unix_seconds(timestamp) / _DAY_SECONDS).cast("int"))
 
 
 def utc_hour(timestamp: str) -> Column:
     """The start of a timestamp's UTC clock hour, whatever the session's time zone."""
-    return F.timestamp_seconds(F.floor(F.unix_seconds(timestamp) / 3_600) * 3_600)
+    return F.timestamp_seconds(F.floor(F.unix_seconds(timestamp) / _HOUR_SECONDS) * _HOUR_SECONDS)
 
 
 def unit_hash(column: str) -> Column:
     """A number in [0, 1) that looks random but depends only on the value."""
-    return F.shiftrightunsigned(F.xxhash64(column), 11) / float(1 << 53)
+    return F.shiftrightunsigned(F.xxhash64(column), 64 - _DOUBLE_BITS) / 2.0**_DOUBLE_BITS
+
+
+def sorted_list(value: str | Column) -> Column:
+    """The aggregate of a group's non-null values, ascending."""
+    return F.sort_array(F.collect_list(value))
+
+
+def computed_once(value: Column) -> Column:
+    """A costly value that a later filter will read. Use it as a whole output column.
+
+    The optimizer pushes a filter below a projection by copying the projected expression into it,
+    which doubles the work. It cannot push one below the generator of the column that it reads.
+    """
+    return F.explode(F.array(value))

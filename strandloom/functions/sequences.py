@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 # Letters in the order of their codes, 0 to 4; every other character codes -1.
 CODED_LETTERS = "ACGTN"
-BASES = CODED_LETTERS[:4]
+BASES = "ACGT"
+
+NOT_A_BASE = "[^ACGTacgt]"
+NOT_CODED = "[^ACGTNacgtn]"
 
 # A quality string holds each base's quality plus this, as a code point.
 QUALITY_OFFSET = 33
@@ -19,6 +22,11 @@ def base_code(letter: str) -> Column:
     return F.expr(f"({place} - 1) % {len(CODED_LETTERS)}")
 
 
+def characters(seq: str) -> Column:
+    """The code points of a sequence as an array; empty for an empty one."""
+    return F.expr(f"regexp_extract_all({seq}, '(?s).', 0)")
+
+
 def ascii_upper(seq: str | Column) -> Column:
     """Upper-case a to z only; ``upper`` alone would change the length of text such as "ß"."""
     folded = F.translate(seq, string.ascii_lowercase, string.ascii_uppercase)
@@ -27,12 +35,12 @@ def ascii_upper(seq: str | Column) -> Column:
 
 def called_bases(seq: str) -> Column:
     """The sequence in upper case, with N for every character that is not a base."""
-    return F.expr(f"upper(regexp_replace({seq}, '[^ACGTacgt]', 'N'))")
+    return F.expr(f"upper(regexp_replace({seq}, '{NOT_A_BASE}', 'N'))")
 
 
 def is_all_bases(seq: str) -> Column:
     """Whether the sequence holds nothing but A, C, G and T, in either case."""
-    return F.expr(f"NOT ({seq} RLIKE '[^ACGTacgt]')")
+    return F.expr(f"NOT ({seq} RLIKE '{NOT_A_BASE}')")
 
 
 def reverse_complement(seq: str) -> Column:
@@ -40,8 +48,14 @@ def reverse_complement(seq: str) -> Column:
     return F.expr(f"translate(reverse({seq}), 'ACGT', 'TGCA')")
 
 
+def on_strand(seq: str, is_forward: Column) -> Column:
+    """An upper-case sequence as it is where ``is_forward`` holds, else its other strand."""
+    return F.when(is_forward, F.expr(seq)).otherwise(reverse_complement(seq))
+
+
 def strand_sign(is_forward: Column) -> Column:
-    return F.when(is_forward, "+").otherwise("-")
+    """The sign of a strand, "+" or "-"; null where it is unknown."""
+    return F.when(is_forward, "+").when(~is_forward, "-")
 
 
 def low_quality_letters(min_quality: int) -> str:
@@ -49,18 +63,26 @@ def low_quality_letters(min_quality: int) -> str:
     return "".join(map(chr, range(QUALITY_OFFSET + min_quality)))
 
 
+def low_quality_marks(quals: str, min_quality: int) -> Column:
+    """A string with 1 for each base called with less than ``min_quality``, and 0 for the others."""
+    low = rf"[\x00-\x{{{QUALITY_OFFSET + min_quality - 1:x}}}]"
+    blanked = F.regexp_replace(quals, low, " ")
+    return F.translate(F.regexp_replace(blanked, "[^ ]", "0"), " ", "1")
+
+
 def splice(seq: str, edits: str) -> Column:
-    """Apply ascending, disjoint edits: ``size`` characters from the 0-based ``start`` become ``text``.
+    """Apply an array of ascending, disjoint edits; a null array changes nothing.
 
-    A null array changes nothing.
+    An edit replaces ``size`` characters from the 0-based ``start`` by ``text``.
     """
 
     def end_of(place: str) -> str:
         return f"coalesce(get({edits}, {place}).start + get({edits}, {place}).size, 0)"
 
-    kept = f"substr({seq}, {end_of('i - 1')} + 1, e.start - {end_of('i - 1')})"
-    pieces = f"transform({edits}, (e, i) -> concat(string({kept}), e.text))"
-    return F.expr(f"concat_ws('', {pieces}, string(substr({seq}, {end_of(f'size({edits}) - 1')} + 1)))")
+    before_edit = f"substr({seq}, {end_of('i - 1')} + 1, edit.start - {end_of('i - 1')})"
+    pieces = f"transform({edits}, (edit, i) -> concat(string({before_edit}), edit.text))"
+    rest = f"substr({seq}, {end_of(f'size({edits}) - 1')} + 1)"
+    return F.expr(f"concat_ws('', {pieces}, string({rest}))")
 
 
 def stretches(positions: str, max_step: int = 1) -> Column:
@@ -68,7 +90,8 @@ def stretches(positions: str, max_step: int = 1) -> Column:
     opens = f"coalesce(p - get({positions}, i - 1) > {max_step}, true)"
     closes = f"coalesce(get({positions}, i + 1) - p > {max_step}, true)"
     return F.expr(
-        f"""zip_with(filter({positions}, (p, i) -> {opens}),
-                     filter({positions}, (p, i) -> {closes}),
-                     (a, b) -> named_struct('first', a, 'last', b))"""
+        f"""zip_with(
+            filter({positions}, (p, i) -> {opens}),
+            filter({positions}, (p, i) -> {closes}),
+            (a, b) -> named_struct('first', a, 'last', b))"""
     )

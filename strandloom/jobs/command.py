@@ -1,10 +1,12 @@
 """What the command lines share: argument handling, the session and the closing report."""
 
 import argparse
+import logging
 import sys
 import time
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from typing import NoReturn
 
 from pyspark.sql import SparkSession
 
@@ -14,7 +16,7 @@ from strandloom.sources.scratch import clear_scratch
 class Arguments(argparse.ArgumentParser):
     """An argument parser whose usage errors exit with status 1."""
 
-    def error(self, message: str):
+    def error(self, message: str) -> NoReturn:
         self.exit(1, f"{self.format_usage()}{self.prog}: {message}\n")
 
 
@@ -31,6 +33,8 @@ def index_arguments(name: str, description: str) -> Arguments:
 def run_command(job: Callable[..., object], parser: Arguments, argv: Sequence[str] | None) -> int:
     """Call ``job(spark, **arguments)``, print the elapsed seconds and return the exit status."""
     arguments = vars(parser.parse_args(argv))
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("strandloom").setLevel(logging.INFO)
     with _session(parser.prog) as spark:
         started = time.monotonic()
         try:
@@ -44,11 +48,12 @@ def run_command(job: Callable[..., object], parser: Arguments, argv: Sequence[st
 
 @contextmanager
 def _session(name: str) -> Iterator[SparkSession]:
-    """The caller's session if there is one; otherwise a new one, tidied up and stopped at the end."""
+    """The caller's session if there is one; otherwise a new one, tidied up and stopped after."""
     if existing := SparkSession.getActiveSession():
         yield existing
         return
-    with SparkSession.builder.appName(f"strandloom {name}").config("spark.ui.enabled", "false").getOrCreate() as spark:
+    builder = SparkSession.builder.appName(f"strandloom {name}").config("spark.ui.enabled", "false")
+    with builder.getOrCreate() as spark:
         try:
             yield spark
         finally:

@@ -1,4 +1,4 @@
-"""Index tab-separated read files: a text folder of k-mer keys and their reads, filtered by coverage."""
+"""Index read files: a text folder of k-mer keys with their read ids, filtered by coverage."""
 
 import logging
 import sys

@@ -1,6 +1,7 @@
 """Index read files, link the reads and align the strongly linked pairs; resumable after a stop."""
 
 import hashlib
+import logging
 import sys
 from collections.abc import Callable, Sequence
 
@@ -16,6 +17,30 @@ from strandloom.operators.reads import unique_reads
 from strandloom.settings import DEFAULT_BOUNDS, INDEX_K, CoverageBounds
 from strandloom.sources import files
 from strandloom.sources.read_files import malformed_lines, scan_lines, scan_reads
+from strandloom.sources.tables import replace_table
+
+_log = logging.getLogger(__name__)
+
+
+class _Stages:
+    """Tables that build on each other, each marked complete for the arguments that led to it."""
+
+    def __init__(self, spark: SparkSession, input_path: str, output_path: str) -> None:
+        self._spark = spark
+        self._output_path = output_path
+        self._arguments: list = [files.describe_files(spark, input_path)]
+
+    def table(self, name: str, build: Callable[[], DataFrame], *arguments: object) -> DataFrame:
+        self._arguments += arguments
+        folder = f"{self._output_path}/{name}"
+        digest = hashlib.sha256(repr(self._arguments).encode()).hexdigest()
+        marker = f"{folder}/_COMPLETE_{digest}"
+        if files.exists(self._spark, marker):
+            _log.info("reusing %s", folder)
+            return self._spark.read.parquet(folder)
+        written = replace_table(build(), folder)
+        files.touch(self._spark, marker)
+        return written
 
 
 def align_read_files(
@@ -29,40 +54,25 @@ def align_read_files(
     gap_cost: int = DEFAULT_COSTS.gap,
     strict: bool | None = None,
 ) -> DataFrame:
-    """Write the tables ``malformed``, ``index``, ``links`` and ``alignments``, and return the last.
+    """Write the tables ``malformed``, ``index``, ``links`` and ``alignments``; return the last.
 
     A table is reused if an earlier run completed it from the same files and the same arguments,
     as far as they bear on it. So a stopped run resumes, and a change of costs only aligns again.
     """
     files.check_output_spares_input(spark, input_path, output_path)
-    costs = Costs(mismatch_cost, gap_cost)
+    bounds, costs = CoverageBounds(coverage), Costs(mismatch_cost, gap_cost)
+    is_strong = F.col("shared_kmers") >= min_shared
     reads = scan_reads(spark, input_path, strict)
-    recipe = [_describe_files(spark, input_path)]
-
-    def stage(name: str, arguments: list, build: Callable[[], DataFrame]) -> DataFrame:
-        recipe.extend(arguments)
-        folder = f"{output_path}/{name}"
-        marker = f"{folder}/_COMPLETE_{hashlib.sha256(repr(recipe).encode()).hexdigest()[:24]}"
-        if not files.exists(spark, marker):
-            build().write.mode("overwrite").parquet(folder)
-            files.touch(spark, marker)
-        return spark.read.parquet(folder)
-
-    stage("malformed", [], lambda: malformed_lines(scan_lines(spark, input_path)))
-    index = stage("index", [k, coverage], lambda: filtered_postings(reads, k, CoverageBounds(coverage)))
-    links = stage("links", [min_shared], lambda: link_reads(index).where(F.col("shared_kmers") >= min_shared))
-    return stage("alignments", [costs], lambda: align_links(links, unique_reads(reads), costs))
-
-
-def _describe_files(spark: SparkSession, path: str) -> tuple:
-    """A digest of the names, sizes and times of the input files; their content is not read."""
-    listing = spark.read.format("binaryFile").load(path)
-    return tuple(listing.selectExpr("count(*)", "bit_xor(xxhash64(path, length, modificationTime))").first())
+    stages = _Stages(spark, input_path, output_path)
+    stages.table("malformed", lambda: malformed_lines(scan_lines(spark, input_path)))
+    index = stages.table("index", lambda: filtered_postings(reads, k, bounds), k, bounds)
+    links = stages.table("links", lambda: link_reads(index).where(is_strong), min_shared)
+    return stages.table("alignments", lambda: align_links(links, unique_reads(reads), costs), costs)
 
 
 def main(argv: Sequence[str] | None = None) -> int:
     parser = index_arguments("read_alignment", __doc__)
-    parser.add_argument("min_shared", type=int, help="the fewest shared keys for which a pair is aligned")
+    parser.add_argument("min_shared", type=int, help="the fewest shared keys of a pair to align")
     parser.add_argument("mismatch_cost", type=int, help="the cost of two unequal characters")
     parser.add_argument("gap_cost", type=int, help="the cost of a character against a gap")
     return run_command(align_read_files, parser, argv)

@@ -1,4 +1,4 @@
-"""Turn read files into a graph: tables of reads, and of the links between reads that share a k-mer."""
+"""Turn read files into a graph: a table of reads, and one of the pairs that share a k-mer."""
 
 import sys
 from collections.abc import Sequence
@@ -31,9 +31,13 @@ def build_read_graph(
     check_output_spares_input(spark, input_path, output_path)
     reads = scan_reads(spark, input_path, strict)
     links = link_reads(filtered_postings(reads, k, CoverageBounds(coverage)))
+    vertices = unique_reads(reads).withColumnRenamed("read_id", "id")
+    edges = links.selectExpr("src", "dst", "'' AS attr")
     set_malformed_aside(spark, input_path, f"{output_path}/malformed")
-    vertices = replace_table(unique_reads(reads).withColumnRenamed("read_id", "id"), f"{output_path}/vertices")
-    return vertices, replace_table(links.selectExpr("src", "dst", "'' AS attr"), f"{output_path}/edges")
+    return (
+        replace_table(vertices, f"{output_path}/vertices"),
+        replace_table(edges, f"{output_path}/edges"),
+    )
 
 
 def main(argv: Sequence[str] | None = None) -> int:

@@ -1,4 +1,4 @@
-"""Prepare read files for indexing: load them into a table, report their faults, or renumber them."""
+"""Prepare read files for indexing: load them into a table, report their faults or renumber them."""
 
 import sys
 from collections.abc import Sequence
@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from strandloom.jobs.command import Arguments, run_command
-from strandloom.operators.reads import number_lines, renumber_lines, validation_report
+from strandloom.operators.lines import number_lines, renumber_lines, validation_report
 from strandloom.sources.files import check_output_spares_input
 from strandloom.sources.read_files import malformed_lines, scan_ordered_lines, valid_reads
 from strandloom.sources.tables import replace_table
@@ -18,8 +18,10 @@ QUARANTINE_SCHEMA = "file_name STRING, line_no BIGINT, reason STRING, line_text
 
 def ingest(lines: DataFrame, output_path: str) -> DataFrame:
     """Split numbered lines into the tables ``reads`` and ``quarantine``, and return the first."""
-    replace_table(malformed_lines(lines).to(StructType.fromDDL(QUARANTINE_SCHEMA)), f"{output_path}/quarantine")
-    return replace_table(valid_reads(lines).to(StructType.fromDDL(READS_SCHEMA)), f"{output_path}/reads")
+    reads = valid_reads(lines).to(StructType.fromDDL(READS_SCHEMA))
+    malformed = malformed_lines(lines).to(StructType.fromDDL(QUARANTINE_SCHEMA))
+    replace_table(malformed, f"{output_path}/quarantine")
+    return replace_table(reads, f"{output_path}/reads")
 
 
 def validate(lines: DataFrame, output_path: str) -> DataFrame:
@@ -28,7 +30,10 @@ def validate(lines: DataFrame, output_path: str) -> DataFrame:
 
 
 def renumber(lines: DataFrame, output_path: str) -> DataFrame:
-    """Write read files with dense ids to ``lines`` and their origins to ``id_map``; return both in one."""
+    """Write read files with dense ids to ``lines``, and their origins to the table ``id_map``.
+
+    Returns the rows of the map, each with its new line.
+    """
     renumbered = renumber_lines(lines)
     renumbered.select("value").write.mode("overwrite").text(f"{output_path}/lines")
     replace_table(renumbered.drop("value"), f"{output_path}/id_map")

@@ -13,15 +13,25 @@ from strandloom.sources.scratch import materialize
 
 _MAX_SEEDS = 50
 
+# Shares are small numbers, so the usual tolerance would stop before the bins have settled.
+_CONVERGENCE = {"tol": 1e-9, "maxIter": 300}
+
 
 def composition_profiles(reads: DataFrame, k: int = 4, min_windows: int = 200) -> DataFrame:
-    """``(long_id, n_windows, profile)``: each canonical k-mer's share, indexed by its packed value."""
-    counts = canonical_windows(reads.select("long_id", "seq"), k).groupBy("long_id", "kmer").count()
-    per_read = counts.groupBy("long_id").agg(
-        F.sum("count").alias("n_windows"), F.expr("map_from_entries(collect_list(struct(kmer, count))) AS counts")
-    )
+    """``(long_id, n_windows, profile)``: each canonical k-mer's share, by its packed value."""
     shares = f"transform(sequence(0L, {4**k - 1}L), kmer -> zeroifnull(counts[kmer]) / n_windows)"
-    return per_read.where(F.col("n_windows") >= min_windows).selectExpr("long_id", "n_windows", f"{shares} AS profile")
+    return (
+        canonical_windows(reads.select("long_id", "seq"), k)
+        .groupBy("long_id", "kmer")
+        .count()
+        .groupBy("long_id")
+        .agg(
+            F.sum("count").alias("n_windows"),
+            F.map_from_entries(F.collect_list(F.struct("kmer", "count"))).alias("counts"),
+        )
+        .where(F.col("n_windows") >= min_windows)
+        .selectExpr("long_id", "n_windows", f"{shares} AS profile")
+    )
 
 
 def bin_profiles(profiles: DataFrame, bins: int = 5, starts: int = 2) -> DataFrame:
@@ -30,23 +40,25 @@ def bin_profiles(profiles: DataFrame, bins: int = 5, starts: int = 2) -> DataFra
     The best of several ``starts`` is kept. Fewer different profiles than ``bins`` give fewer bins.
     """
     points = materialize(profiles).df.withColumn("features", array_to_vector("profile"))
-    used = points.select("profile").distinct().limit(bins).count()
-    if used > 1:
-        binned = _best_model(points, used, starts).transform(points)
+    usable_bins = points.select("profile").distinct().limit(bins).count()
+    if usable_bins > 1:
+        binned = _best_model(points, usable_bins, starts).transform(points)
     else:
         binned = points.withColumn("bin_id", F.lit(0))
-    centres = binned.groupBy("bin_id").agg(vector_to_array(Summarizer.mean(F.col("features"))).alias("centre"))
-    distance = "sqrt(aggregate(zip_with(profile, centre, (x, y) -> (x - y) * (x - y)), 0D, (total, d) -> total + d))"
-    carried = [name for name in profiles.columns if name != "profile"]
-    return binned.join(F.broadcast(centres), "bin_id").selectExpr(*carried, "bin_id", f"{distance} AS distance")
+    mean = vector_to_array(Summarizer.mean(F.col("features")))
+    centre_per_bin = binned.groupBy("bin_id").agg(mean.alias("centre"))
+    squares = "zip_with(profile, centre, (x, y) -> (x - y) * (x - y))"
+    return binned.join(F.broadcast(centre_per_bin), "bin_id").selectExpr(
+        *profiles.drop("profile").columns,
+        "bin_id",
+        f"sqrt(aggregate({squares}, 0D, (total, square) -> total + square)) AS distance",
+    )
 
 
 def _best_model(points: DataFrame, bins: int, starts: int) -> KMeansModel:
     """The tightest of the first ``starts`` fits that leave no bin empty."""
-    fits = (
-        KMeans(k=bins, seed=seed, initSteps=3, maxIter=300, tol=1e-9, predictionCol="bin_id").fit(points)
-        for seed in range(_MAX_SEEDS)
-    )
+    estimator = KMeans(k=bins, initSteps=3, predictionCol="bin_id", **_CONVERGENCE)
+    fits = (estimator.setSeed(seed).fit(points) for seed in range(_MAX_SEEDS))
     full = list(islice((fit for fit in fits if all(fit.summary.clusterSizes)), starts))
     if not full:
         raise RuntimeError(f"k-means left a bin empty from each of {_MAX_SEEDS} starts")

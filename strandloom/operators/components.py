@@ -6,68 +6,67 @@ back. The first level always runs distributed; the descent ends when what is lef
 been measured to fit one block.
 """
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strandloom.operators import subgraphs
-from strandloom.operators.graph import both_directions, simple_edges, vertex_ids
+from strandloom.operators.graph import (
+    ENDS,
+    both_directions,
+    closed_neighbourhoods,
+    simple_edges,
+    vertex_ids,
+    without_vertices,
+)
 from strandloom.operators.joins import lookup
+from strandloom.operators.subgraphs import EDGE_SCHEMA, LABEL_SCHEMA
 from strandloom.sources.scratch import Stored, materialize
 
+# The edges that one task takes on at a time.
 BLOCK_EDGES = 200_000
 
 # Vertices with more edges than this join no neighbourhood, which bounds the size of those.
 _HUB_DEGREE = 24
 _NEIGHBOURHOOD_RADIUS = 3
+
 # A level that keeps more than this share of the edges has met a tangle without long paths.
 _STALLED = 0.8
 
 
 def connected_components(edges: DataFrame, block_edges: int = BLOCK_EDGES) -> DataFrame:
-    """``(id, component_id, component_size)`` of the edges' ends, ignoring direction and self-loops."""
-    graph = materialize(edges.select("src", "dst").where("src != dst"))
+    """``(id, component_id, component_size)`` of the ends of the edges, whatever their direction.
+
+    A component is named after its smallest id. Self-loops are ignored.
+    """
+    graph = materialize(edges.select(*ENDS).where("src != dst"))
     return _named_by_smallest(_weak_labels(graph, block_edges, level=0))
 
 
 def strong_components(edges: DataFrame, block_edges: int = BLOCK_EDGES) -> DataFrame:
     """As ``connected_components``, for vertices that reach each other along directed edges."""
-    return _named_by_smallest(_strong_labels(materialize(simple_edges(edges)), block_edges, level=0))
+    graph = materialize(simple_edges(edges))
+    return _named_by_smallest(_strong_labels(graph, block_edges, level=0))
 
 
 def cluster_reads(reads: DataFrame, links: DataFrame) -> DataFrame:
-    """``(read_id, cluster_id, cluster_size)`` of every read; an unlinked one is a cluster of one."""
+    """``(read_id, cluster_id, cluster_size)`` of every read; an unlinked one stands alone."""
     linked = connected_components(links).withColumnRenamed("id", "read_id")
-    return reads.select("read_id").distinct().join(linked, "read_id", "left").selectExpr(
-        "read_id", "coalesce(component_id, read_id) AS cluster_id", "coalesce(component_size, 1) AS cluster_size"
+    return (
+        reads.select("read_id")
+        .distinct()
+        .join(linked, "read_id", "left")
+        .selectExpr(
+            "read_id",
+            "coalesce(component_id, read_id) AS cluster_id",
+            "coalesce(component_size, 1) AS cluster_size",
+        )
     )
 
 
-def _named_by_smallest(labels: Stored) -> DataFrame:
-    names = labels.df.groupBy("label").agg(F.min("id").alias("component_id"), F.count("*").alias("component_size"))
-    return lookup(labels.df, names, "label").drop("label")
-
-
-def _lowest_drawn(vertex: str, level: int) -> Column:
-    """The group's vertex that comes first in an order drawn anew for each level."""
-    return F.expr(f"min_by({vertex}, xxhash64({level}, {vertex}))")
-
-
-def _in_one_block(edges: DataFrame) -> Stored:
-    return materialize(edges.groupBy(F.lit(True)).applyInArrow(subgraphs.label_alone, subgraphs.LABEL_SCHEMA))
-
-
-def _with_end_labels(edges: DataFrame, labels: Stored, how: str = "inner") -> DataFrame:
-    for end in ("src", "dst"):
-        edges = lookup(edges, labels.select(f"id AS {end}", f"label AS {end}_label"), end, how)
-    return edges
-
-
 def _weak_labels(graph: Stored, block_edges: int, level: int) -> Stored:
     """Randomised contraction (Bögeholz et al., ICDE 2020): merge each vertex into a neighbour."""
-    offers = graph.df.selectExpr("explode(array(src, dst)) AS id", "explode(array(src, dst)) AS offer")
-    leaders = materialize(offers.groupBy("id").agg(_lowest_drawn("offer", level).alias("label")))
+    choices = closed_neighbourhoods(graph.df).groupBy("id")
+    leaders = materialize(choices.agg(_lowest_drawn("near", level).alias("label")))
     merged = _with_end_labels(graph.df, leaders).selectExpr(
         "least(src_label, dst_label) AS src", "greatest(src_label, dst_label) AS dst"
     )
@@ -85,10 +84,10 @@ def _weak_labels(graph: Stored, block_edges: int, level: int) -> Stored:
 
 def _strong_labels(graph: Stored, block_edges: int, level: int) -> Stored:
     """Let each block bypass its interior vertices, solve what is left, and finish per block."""
-    blocks = _cut_into_blocks(graph, block_edges, level)
-    tasks = _block_count(graph, block_edges)
+    tasks = graph.task_count(block_edges)
+    blocks = _cut_into_blocks(graph, 2 * tasks, level)
     by_block = blocks.df.repartition(tasks, "block").groupBy("block")
-    smaller = materialize(by_block.applyInArrow(subgraphs.bypass_interior, subgraphs.EDGE_SCHEMA).distinct())
+    smaller = materialize(by_block.applyInArrow(subgraphs.bypass_interior, EDGE_SCHEMA).distinct())
     if smaller.rows <= block_edges:
         solved = _in_one_block(smaller.df)
     elif smaller.rows <= _STALLED * graph.rows:
@@ -97,35 +96,44 @@ def _strong_labels(graph: Stored, block_edges: int, level: int) -> Stored:
         solved = _untangle(smaller, block_edges, level)
     members = blocks.df.selectExpr("block AS home", "explode(array(src, dst)) AS id").distinct()
     known = lookup(members, solved, "id").repartition(tasks, "home").groupBy("home")
-    labels = materialize(by_block.cogroup(known).applyInArrow(subgraphs.label_within, subgraphs.LABEL_SCHEMA).distinct())
+    finished = by_block.cogroup(known).applyInArrow(subgraphs.label_within, LABEL_SCHEMA)
+    labels = materialize(finished.distinct())
     for table in (graph, blocks, solved):
         table.discard()
     return labels
 
 
-def _block_count(graph: Stored, block_edges: int) -> int:
-    return max(graph.df.sparkSession.sparkContext.defaultParallelism, math.ceil(graph.rows / block_edges))
+def _cut_into_blocks(graph: Stored, n_blocks: int, level: int) -> Stored:
+    """Give each edge a ``block``, keeping neighbourhoods together, and mark the shared ends."""
+    home = F.coalesce(F.least("src_label", "dst_label"), F.xxhash64(*ENDS))
+    placed = _with_end_labels(graph.df, _neighbourhoods(graph, level), "left").select(
+        *ENDS, F.pmod(F.xxhash64(home), F.lit(n_blocks)).alias("block")
+    )
+    is_shared = (
+        placed.selectExpr("block", "explode(array(src, dst)) AS id")
+        .groupBy("id")
+        .agg(F.expr("min(block) != max(block) AS label"))
+    )
+    marked = _with_end_labels(placed, materialize(is_shared))
+    return materialize(marked.withColumnsRenamed({f"{end}_label": f"{end}_shared" for end in ENDS}))
 
 
-def _cut_into_blocks(graph: Stored, block_edges: int, level: int) -> Stored:
-    """Give each edge a ``block``, keeping neighbourhoods together, and mark the shared ends."""
-    ends = both_directions(graph.df)
-    hubs = materialize(ends.groupBy("src").count().where(F.col("count") > _HUB_DEGREE))
-    for end in ("src", "dst"):
-        ends = lookup(ends, hubs.select(f"src AS {end}"), end, "left_anti")
-    near = materialize(ends.groupBy("src").agg(F.expr("array_append(collect_set(dst), src) AS near"))).df
-    centres = near.selectExpr("src AS id", "src AS label")
+def _neighbourhoods(graph: Stored, level: int) -> Stored:
+    """Label every vertex that is no hub with the lowest-drawn one a few steps from it."""
+    steps = both_directions(graph.df)
+    hubs = steps.groupBy(F.col("src").alias("id")).count().where(F.col("count") > _HUB_DEGREE)
+    by_vertex = without_vertices(steps, materialize(hubs)).groupBy("src")
+    near = materialize(by_vertex.agg(F.expr("array_append(collect_set(dst), src) AS near"))).df
+    labels = near.selectExpr("src AS id", "src AS label")
     for _ in range(_NEIGHBOURHOOD_RADIUS):
-        offers = near.withColumnRenamed("src", "id").join(centres, "id").selectExpr("explode(near) AS id", "label")
-        centres = offers.groupBy("id").agg(_lowest_drawn("label", level).alias("label"))
-    home = "coalesce(least(src_label, dst_label), xxhash64(src, dst))"
-    placed = _with_end_labels(graph.df, materialize(centres), "left").selectExpr(
-        "src", "dst", f"pmod(hash({home}), {2 * _block_count(graph, block_edges)}) AS block"
-    )
-    spans = placed.selectExpr("block", "explode(array(src, dst)) AS id").groupBy("id")
-    shared = materialize(spans.agg(F.expr("min(block) != max(block) AS label")))
-    marked = _with_end_labels(placed, shared)
-    return materialize(marked.withColumnsRenamed({"src_label": "src_shared", "dst_label": "dst_shared"}))
+        labels = (
+            near.withColumnRenamed("src", "id")
+            .join(labels, "id")
+            .selectExpr("explode(near) AS id", "label")
+            .groupBy("id")
+            .agg(_lowest_drawn("label", level).alias("label"))
+        )
+    return materialize(labels)
 
 
 def _untangle(graph: Stored, block_edges: int, level: int) -> Stored:
@@ -134,24 +142,54 @@ def _untangle(graph: Stored, block_edges: int, level: int) -> Stored:
     A vertex lies in the component of one that it reaches and that reaches it. Edges between
     vertices that were flooded differently lie on no cycle.
     """
-    downstream = _flood(graph.df, level)
-    upstream = _flood(graph.df.selectExpr("dst AS src", "src AS dst"), level).withColumnRenamed("label", "back")
-    colours = materialize(downstream.join(upstream, "id").selectExpr("id", "struct(label AS forth, back) AS label"))
+    downstream = _flood(graph.df, level).toDF("id", "forth")
+    upstream = _flood(graph.df.selectExpr("dst AS src", "src AS dst"), level).toDF("id", "back")
+    flooded = downstream.join(upstream, "id")
+    colours = materialize(flooded.selectExpr("id", "struct(forth, back) AS label"))
     settled = colours.df.where("label.forth = label.back").selectExpr("id", "label.forth AS label")
-    inner = _with_end_labels(graph.df, colours).where("src_label = dst_label AND src_label.forth != src_label.back")
-    rest = _strong_labels(materialize(inner.select("src", "dst")), block_edges, level + 1)
+    undecided = _with_end_labels(graph.df, colours).where(
+        "src_label = dst_label AND src_label.forth != src_label.back"
+    )
+    rest = _strong_labels(materialize(undecided.select(*ENDS)), block_edges, level + 1)
     return materialize(settled.unionByName(rest.df))
 
 
 def _flood(edges: DataFrame, level: int) -> DataFrame:
     """Label each vertex with the lowest-drawn one that reaches it."""
-    state = materialize(vertex_ids(edges).selectExpr("id", "id AS label", "true AS fresh"), fresh=F.count("*"))
+    start = vertex_ids(edges).selectExpr("id", "id AS label", "true AS fresh")
+    state = materialize(start, fresh=F.count_if("fresh"))
     while state.metrics["fresh"]:
-        offers = lookup(edges, state.where("fresh").select("id AS src", "label"), "src")
         held = state.df.selectExpr("id", "label", "label AS held")
-        choices = held.unionByName(offers.selectExpr("dst AS id", "label"), allowMissingColumns=True)
-        chosen = choices.groupBy("id").agg(_lowest_drawn("label", level).alias("label"), F.max("held").alias("held"))
-        earlier = state
-        state = materialize(chosen.selectExpr("id", "label", "label != held AS fresh"), fresh=F.count_if("fresh"))
+        offers = lookup(edges, state.where("fresh").select("id AS src", "label"), "src")
+        chosen = (
+            held.unionByName(offers.selectExpr("dst AS id", "label"), allowMissingColumns=True)
+            .groupBy("id")
+            .agg(_lowest_drawn("label", level).alias("label"), F.max("held").alias("held"))
+            .selectExpr("id", "label", "label != held AS fresh")
+        )
+        earlier, state = state, materialize(chosen, fresh=F.count_if("fresh"))
         earlier.discard()
     return state.df.select("id", "label")
+
+
+def _in_one_block(few_edges: DataFrame) -> Stored:
+    block = few_edges.groupBy(F.lit(True))
+    return materialize(block.applyInArrow(subgraphs.label_alone, LABEL_SCHEMA))
+
+
+def _named_by_smallest(labels: Stored) -> DataFrame:
+    names = labels.df.groupBy("label").agg(
+        F.min("id").alias("component_id"), F.count("*").alias("component_size")
+    )
+    return lookup(labels.df, names, "label").drop("label")
+
+
+def _lowest_drawn(vertex: str, level: int) -> Column:
+    """The group's vertex that comes first in an order drawn anew for each level."""
+    return F.expr(f"min_by({vertex}, xxhash64({level}, {vertex}))")
+
+
+def _with_end_labels(edges: DataFrame, labels: Stored, how: str = "inner") -> DataFrame:
+    for end in ENDS:
+        edges = lookup(edges, labels.select(f"id AS {end}", f"label AS {end}_label"), end, how)
+    return edges

@@ -1,45 +1,54 @@
 """K-mer counts and the totals that size an index. All of them combine before the shuffle."""
 
+from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from strandloom.functions.kmers import kmer_array, kmer_text
-from strandloom.functions.sequences import QUALITY_OFFSET
+from strandloom.functions.kmers import Mode, kmer_array, kmer_text
+from strandloom.functions.sequences import low_quality_marks
 from strandloom.operators.joins import lookup
 from strandloom.operators.kmers import canonical_windows, read_keys
+from strandloom.operators.skew import Expansion
 from strandloom.settings import CANONICAL_K, DEFAULT_BOUNDS, INDEX_K, REPEAT_FACTOR, CoverageBounds
 from strandloom.sources.tables import collect_settings
 
 
-def key_sizes(reads: DataFrame, k: int = INDEX_K, mode: str = "rolling") -> DataFrame:
+def key_sizes(reads: DataFrame, k: int = INDEX_K, mode: Mode = "rolling") -> DataFrame:
     """``(kmer, n_reads)``: how many rows hold each key, the length of its posting list."""
-    return read_keys(reads.select("seq"), k, mode).groupBy("kmer").agg(F.count("*").alias("n_reads"))
+    keys = read_keys(reads.select("seq"), k, mode)
+    return keys.groupBy("kmer").agg(F.count("*").alias("n_reads"))
 
 
-def kmer_depths(reads: DataFrame, k: int = CANONICAL_K, by: tuple[str, ...] = ()) -> DataFrame:
+def kmer_depths(reads: DataFrame, k: int = CANONICAL_K, by: Sequence[str] = ()) -> DataFrame:
     """``(kmer, depth)`` per ``by``: how many windows give each canonical k-mer."""
     windows = canonical_windows(reads.select(*by, "seq"), k)
     return windows.groupBy("kmer", *by).agg(F.count("*").alias("depth"))
 
 
-def occurrence_counts(reads: DataFrame, k: int = INDEX_K, mode: str = "rolling") -> DataFrame:
+def occurrence_counts(reads: DataFrame, k: int = INDEX_K, mode: Mode = "rolling") -> DataFrame:
     """Per key, how often it occurs (``n_occurrences``) and in how many rows (``n_reads``)."""
     return _sum_by_kmer(_tallies(reads, k, mode))
 
 
-def key_counts(reads: DataFrame, k: int = INDEX_K, mode: str = "rolling") -> DataFrame:
+def key_counts(reads: DataFrame, k: int = INDEX_K, mode: Mode = "rolling") -> DataFrame:
     """As ``occurrence_counts``, with the number of distinct ids in ``n_ids``.
 
-    Only ids on several rows make ``n_ids`` fall short of ``n_reads``, so only their keys are
-    shuffled by id.
+    A distinct count would shuffle every key with its id. But only ids on several rows make
+    ``n_ids`` fall short of ``n_reads``, so only their keys are shuffled so, to take off the excess.
     """
     repeated_ids = reads.groupBy("read_id").count().where("count > 1").select("read_id")
-    repeated = read_keys(lookup(reads.select("read_id", "seq"), repeated_ids, "read_id", "left_semi"), k, mode)
-    surplus = repeated.groupBy("kmer", "read_id").count().where("count > 1")
-    corrections = surplus.selectExpr("kmer", "0 AS n_occurrences", "0 AS n_reads", "1 - count AS n_ids")
-    return _sum_by_kmer(_tallies(reads, k, mode).selectExpr("*", "n_reads AS n_ids").unionByName(corrections))
+    repeated = lookup(reads.select("read_id", "seq"), repeated_ids, "read_id", "left_semi")
+    corrections = (
+        read_keys(repeated, k, mode)
+        .groupBy("kmer", "read_id")
+        .count()
+        .where("count > 1")
+        .selectExpr("kmer", "0 AS n_occurrences", "0 AS n_reads", "1 - count AS n_ids")
+    )
+    tallies = _tallies(reads, k, mode).withColumn("n_ids", F.col("n_reads"))
+    return _sum_by_kmer(tallies.unionByName(corrections))
 
 
 def strand_counts(
@@ -49,15 +58,20 @@ def strand_counts(
 
     A row whose ``quals`` is null or not as long as its sequence has no well-called window.
     """
-    low = f"[\\\\x00-\\\\x{{{QUALITY_OFFSET + min_quality - 1:x}}}]"
-    flags = f"translate(regexp_replace(regexp_replace(quals, '{low}', ' '), '[^ ]', '0'), ' ', '1')"
-    marks = f"if(length(quals) = length(seq), {flags}, repeat('1', length(seq)))"
-    counts = canonical_windows(reads.select("seq", "quals"), k, marks).groupBy("kmer").agg(
-        F.count("*").alias("n_occurrences"),
-        F.count_if("forward").alias("n_forward"),
-        F.count_if(~F.col("marked")).alias("n_trusted"),
+    has_quals = F.length("quals") == F.length("seq")
+    marks = F.when(has_quals, low_quality_marks("quals", min_quality))
+    rated = reads.select("seq", "quals", has_quals.alias("has_quals"))
+    return (
+        canonical_windows(rated, k, marks)
+        .groupBy("kmer")
+        .agg(
+            F.count("*").alias("n_occurrences"),
+            F.count_if("forward").alias("n_forward"),
+            F.count_if(F.col("has_quals") & ~F.col("marked")).alias("n_trusted"),
+        )
+        .where(F.col("n_occurrences") >= min_occurrences)
+        .withColumn("kmer", kmer_text("kmer", k))
     )
-    return counts.where(F.col("n_occurrences") >= min_occurrences).withColumn("kmer", kmer_text("kmer", k))
 
 
 def most_widespread(reads: DataFrame, k: int = CANONICAL_K, top: int = 100) -> DataFrame:
@@ -66,14 +80,21 @@ def most_widespread(reads: DataFrame, k: int = CANONICAL_K, top: int = 100) -> D
     Samples are counted in a second pass for the winners alone, which spares a shuffle of all
     k-mers by sample.
     """
-    winners = key_sizes(reads, k, "canonical").orderBy(F.desc("n_reads"), "kmer").limit(top)
-    placed = winners.selectExpr("kmer", "row_number() OVER (ORDER BY n_reads DESC, kmer) AS place", "n_reads")
-    seen = lookup(canonical_windows(reads.select("sample_id", "seq"), k), placed, "kmer")
-    report = seen.groupBy("kmer", "place", "n_reads").agg(F.count_distinct("sample_id").alias("n_samples"))
-    return report.withColumn("kmer", kmer_text("kmer", k))
+    order = (F.desc("n_reads"), F.asc("kmer"))
+    winners = key_sizes(reads, k, "canonical").orderBy(*order).limit(top)
+    placed = winners.withColumn("place", F.row_number().over(Window.orderBy(*order)))
+    windows = Expansion(reads.select("sample_id", "seq"), lambda rows: canonical_windows(rows, k))
+    return (
+        lookup(windows, placed, "kmer")
+        .groupBy("kmer", "place", "n_reads")
+        .agg(F.count_distinct("sample_id").alias("n_samples"))
+        .withColumn("kmer", kmer_text("kmer", k))
+    )
 
 
-def band_totals(reads: DataFrame, k: int = INDEX_K, bounds: CoverageBounds = DEFAULT_BOUNDS) -> DataFrame:
+def band_totals(
+    reads: DataFrame, k: int = INDEX_K, bounds: CoverageBounds = DEFAULT_BOUNDS
+) -> DataFrame:
     """Keys, entries, read pairs and longest list of the ``rare``, ``kept`` and ``repeat`` keys."""
     size = F.col("n_reads")
     bands = {
@@ -81,6 +102,7 @@ def band_totals(reads: DataFrame, k: int = INDEX_K, bounds: CoverageBounds = DEF
         "kept": bounds.keeps(size),
         "repeat": size >= max(bounds.repeat, bounds.solid),
     }
+    # n(n - 1) / 2, with the even factor halved first so that the product does not overflow early.
     pairs = F.expr("(n_reads DIV 2) * (n_reads - 1 + n_reads % 2)")
     totals = [
         F.struct(
@@ -103,35 +125,47 @@ def parameter_sweep(reads: DataFrame, settings: DataFrame) -> DataFrame:
     """
     usable = settings.where("kmer_size >= 1")
     histograms = [
-        key_sizes(reads, k).groupBy("n_reads").count().selectExpr(f"{k} AS kmer_size", "n_reads", "count")
+        key_sizes(reads, k).groupBy("n_reads").count().withColumn("kmer_size", F.lit(k))
         for (k,) in collect_settings(usable.select("kmer_size"), "k-mer sizes")
     ]
     no_keys = usable.selectExpr("kmer_size", "0L AS n_reads", "0L AS count").distinct()
     kept = f"n_reads > min_list_size AND n_reads < {REPEAT_FACTOR}L * est_coverage"
-    return lookup(reduce(DataFrame.unionByName, histograms, no_keys), usable, "kmer_size").groupBy("param_id").agg(
-        F.expr("sum(count) AS n_keys"),
-        F.expr(f"sum(if({kept}, count, 0)) AS n_kept"),
-        F.expr(f"sum(if({kept}, count * n_reads, 0)) AS kept_entries"),
+    return (
+        reduce(DataFrame.unionByName, histograms, no_keys)
+        .join(usable, "kmer_size")
+        .groupBy("param_id")
+        .agg(
+            F.expr("sum(count) AS n_keys"),
+            F.expr(f"sum(if({kept}, count, 0)) AS n_kept"),
+            F.expr(f"sum(if({kept}, count * n_reads, 0)) AS kept_entries"),
+        )
     )
 
 
-def _tallies(reads: DataFrame, k: int, mode: str) -> DataFrame:
+def _tallies(reads: DataFrame, k: int, mode: Mode) -> DataFrame:
     """What each row adds to its keys' counts.
 
-    A row lists its distinct keys, and only if it repeats one, all of its keys after them.
+    Most rows repeat no key, and list each once for both counts. The others list their distinct
+    keys, which count as reads, followed by all of their keys, which count as occurrences.
     """
-    keyed = reads.select(kmer_array("seq", k, mode).alias("every"))
-    both = keyed.selectExpr("every", "array_distinct(every) AS once")
-    listed = both.selectExpr(
-        "size(once) AS n_distinct",
-        "if(size(once) = size(every), 0, size(once)) AS first_counted",
-        "if(size(once) = size(every), once, concat(once, every)) AS keys",
-    )
-    rows = listed.selectExpr("n_distinct", "first_counted", "posexplode_outer(keys) AS (place, kmer)")
-    return rows.where("kmer IS NOT NULL").selectExpr(
-        "kmer", "int(place >= first_counted) AS n_occurrences", "int(place < n_distinct) AS n_reads"
+    return (
+        reads.select(kmer_array("seq", k, mode).alias("every"))
+        .withColumn("once", F.array_distinct("every"))
+        .selectExpr(
+            "size(once) AS n_distinct",
+            "if(size(once) = size(every), 0, size(once)) AS first_occurrence",
+            "if(size(once) = size(every), once, concat(once, every)) AS keys",
+        )
+        .selectExpr("n_distinct", "first_occurrence", "posexplode_outer(keys) AS (place, kmer)")
+        .where("kmer IS NOT NULL")
+        .selectExpr(
+            "kmer",
+            "int(place >= first_occurrence) AS n_occurrences",
+            "int(place < n_distinct) AS n_reads",
+        )
     )
 
 
 def _sum_by_kmer(tallies: DataFrame) -> DataFrame:
-    return tallies.groupBy("kmer").agg(*(F.sum(name).alias(name) for name in tallies.columns[1:]))
+    sums = [F.sum(name).alias(name) for name in tallies.columns if name != "kmer"]
+    return tallies.groupBy("kmer").agg(*sums)

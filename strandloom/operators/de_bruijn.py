@@ -1,89 +1,89 @@
-"""The de Bruijn graph of well-supported k-mers: neighbours, variant sites and unitigs.
+"""The de Bruijn graph of well-supported k-mers: neighbours and variant sites.
 
 The operators take ``(kmer, depth)`` with packed canonical k-mers. k must be odd, so that no k-mer
 is its own reverse complement.
 """
 
-import math
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from strandloom.functions.kmers import kmer_array, kmer_text, other_strand
-from strandloom.functions.sequences import BASES, reverse_complement
-from strandloom.operators.chains import lay_out
+from strandloom.functions.kmers import kmer_text, other_strand
+from strandloom.functions.packing import low_digits
+from strandloom.functions.sequences import BASES
 from strandloom.settings import CANONICAL_K
-from strandloom.sources.scratch import materialize
 
-_NODES_PER_TASK = 2_000_000
-# Places at which a k-mer's minimizer can start, and so the most nodes in one fragment.
-_MINIMIZER_PLACES = 11
 
+def oriented_nodes(nodes: DataFrame, k: int = CANONICAL_K) -> DataFrame:
+    """Both strands of each k-mer as ``node``, with what meets at the node's first k - 1 letters.
 
-def neighbour_letters(nodes: DataFrame, k: int = CANONICAL_K) -> DataFrame:
-    """Each k-mer with the letters by which it continues: ``next_bases`` and ``prev_bases``."""
-    sides = _oriented(nodes, k).groupBy("kmer", "depth").agg(
-        F.expr("max(if(node = kmer, 0, facing)) AS ahead"), F.expr("max(if(node = kmer, facing, 0)) AS behind")
+    ``alongside`` is a bit mask of the last letters of the nodes that start the same way.
+    ``facing`` is the same for the nodes that start with the reverse complement; their mirrors are
+    this node's predecessors. At most eight nodes meet in one junction, so one shuffle by junction
+    finds all neighbours.
+    """
+    _check_odd(k)
+    sided = (
+        nodes.withColumn("mirror", other_strand("kmer", k))
+        .selectExpr("kmer", "depth", "stack(2, kmer, mirror, mirror, kmer) AS (node, other)")
+        .selectExpr("*", "shiftright(node, 2) AS own", f"other & {low_digits(k - 1)} AS opposite")
+        .selectExpr(
+            "kmer",
+            "depth",
+            "node",
+            "least(own, opposite) AS junction",
+            "if(own <= opposite, 0, 4) AS own_side",
+            "if(own < opposite, 4, 0) AS far_side",
+        )
     )
-    return sides.select(
-        kmer_text("kmer", k).alias("kmer"),
+    met = F.expr("bit_or(shiftleft(1, own_side + int(node & 3)))")
+    return sided.withColumn("met", met.over(Window.partitionBy("junction"))).selectExpr(
+        "kmer",
         "depth",
-        _letters("ahead", BASES).alias("next_bases"),
-        F.reverse(_letters("behind", BASES[::-1])).alias("prev_bases"),
+        "node",
+        "shiftright(met, own_side) & 15 AS alongside",
+        "shiftright(met, far_side) & 15 AS facing",
     )
 
 
-def variant_sites(nodes: DataFrame, k: int = CANONICAL_K) -> DataFrame:
-    """Groups of k-mers that differ only in their middle letter, with the alleles and their depths."""
-    _check_odd(k)
-    middle = k - 1
-    split = nodes.selectExpr(f"kmer & ~{3 << middle}L AS flanks", f"shiftright(kmer, {middle}) & 3 AS base", "depth")
-    sites = split.groupBy("flanks").agg(
-        F.expr("bit_or(shiftleft(1, int(base))) AS seen"),
-        F.array(*(F.expr(f"max(if(base = {code}, depth, NULL))") for code in range(len(BASES)))).alias("depths"),
-        F.expr("1 - max(depth) / sum(depth) AS minor_share"),
-    )
-    return sites.where("bit_count(seen) > 1").select(
-        F.overlay(kmer_text("flanks", k), F.lit("N"), k // 2 + 1).alias("context"),
-        _letters("seen", BASES).alias("alleles"),
-        F.array_compact("depths").alias("depths"),
-        "minor_share",
+def neighbour_letters(nodes: DataFrame, k: int = CANONICAL_K) -> DataFrame:
+    """Each k-mer with the letters by which it continues: ``next_bases`` and ``prev_bases``."""
+    return (
+        oriented_nodes(nodes, k)
+        .groupBy("kmer", "depth")
+        .agg(
+            F.expr("max(if(node = kmer, 0, facing)) AS ahead"),
+            F.expr("max(if(node = kmer, facing, 0)) AS behind"),
+        )
+        .select(
+            kmer_text("kmer", k).alias("kmer"),
+            "depth",
+            _letters("ahead", BASES).alias("next_bases"),
+            F.reverse(_letters("behind", BASES[::-1])).alias("prev_bases"),
+        )
     )
 
 
-def unitigs(nodes: DataFrame, k: int = CANONICAL_K) -> DataFrame:
-    """``(unitig, n_kmers, mean_depth, is_ring)``: the maximal paths and rings without a fork.
-
-    Of a unitig and its mirror on the other strand only the smaller spelling is returned, and a
-    ring starts at its smallest k-mer. Successive k-mers mostly share their minimizer, so one
-    shuffle by minimizer joins them into fragments, and only the fragments are laid out.
-    """
-    stored = materialize(nodes)
-    steps = _oriented(stored.df, k).selectExpr(
-        "node",
-        "depth",
-        f"""if(bit_count(facing) = 1 AND bit_count(alongside) = 1,
-               shiftleft(3L - bit_count(facing - 1), {2 * (k - 1)}) | shiftright(node, 2), -1) AS previous""",
-    )
-    tasks = max(nodes.sparkSession.sparkContext.defaultParallelism, math.ceil(2 * stored.rows / _NODES_PER_TASK))
-    buckets = steps.withColumn("minimizer", _minimizer("node", k)).selectExpr(
-        *steps.columns, "minimizer & 15 AS place", f"pmod(hash(shiftright(minimizer, 4)), {4 * tasks}) AS bucket"
-    )
-    schema = "id BIGINT, previous BIGINT, first BIGINT, letters BIGINT, weight BIGINT, depths BIGINT"
-    fragments = materialize(buckets.repartition(tasks, "bucket").groupBy("bucket").applyInArrow(_join_fragments, schema)).df
-    placed = lay_out(fragments.selectExpr("id", "nullif(previous, -1) AS previous", "weight")).join(fragments, "id")
-    opening = F.when(F.col("id") == F.col("chain_id"), kmer_text("shiftright(first, 2)", k - 1))
-    piece = F.struct("reach", F.concat_ws("", opening, kmer_text("letters", "int(weight)")).alias("text"))
-    spelled = placed.groupBy("chain_id", "is_ring").agg(
-        F.array_join(F.sort_array(F.collect_list(piece))["text"], "").alias("unitig"),
-        F.sum("weight").alias("n_kmers"),
-        F.expr("sum(depths) / sum(weight) AS mean_depth"),
+def variant_sites(nodes: DataFrame, k: int = CANONICAL_K) -> DataFrame:
+    """Groups of k-mers that differ only in their middle letter, with the alleles and depths."""
+    _check_odd(k)
+    middle_bit = k - 1
+    depth_of_each = (F.max(F.when(F.col("base") == code, nodes.depth)) for code in range(len(BASES)))
+    return (
+        nodes.withColumn("base", F.expr(f"int(shiftright(kmer, {middle_bit}) & 3)"))
+        .groupBy(F.expr(f"kmer & ~{3 << middle_bit}L AS flanks"))
+        .agg(
+            F.expr("bit_or(shiftleft(1, base)) AS seen"),
+            F.array(*depth_of_each).alias("depths"),
+            F.expr("1 - max(depth) / sum(depth) AS minor_share"),
+        )
+        .where("bit_count(seen) > 1")
+        .select(
+            F.overlay(kmer_text("flanks", k), F.lit("N"), k // 2 + 1).alias("context"),
+            _letters("seen", BASES).alias("alleles"),
+            F.array_compact("depths").alias("depths"),
+            "minor_share",
+        )
     )
-    strands = spelled.withColumn("mirror", reverse_complement("unitig"))
-    turned = strands.withColumns({name: _from_smallest_if_ring(name, k) for name in ("unitig", "mirror")})
-    return turned.where("unitig <= mirror").select("unitig", "n_kmers", "mean_depth", "is_ring")
 
 
 def _check_odd(k: int) -> None:
@@ -92,67 +92,6 @@ def _check_odd(k: int) -> None:
 
 
 def _letters(mask: str, alphabet: str) -> Column:
-    return F.expr("concat({})".format(", ".join(f"if(getbit({mask}, {bit}) = 1, '{letter}', '')" for bit, letter in enumerate(alphabet))))
-
-
-def _oriented(nodes: DataFrame, k: int) -> DataFrame:
-    """Both strands of each k-mer as ``node``, with what meets at its first k - 1 letters.
-
-    ``alongside`` is a bit mask of the last letters of the nodes that start the same way.
-    ``facing`` is the same for the nodes that start with the reverse complement; their mirrors are
-    this node's predecessors. At most eight nodes meet in one junction.
-    """
-    _check_odd(k)
-    mirrored = nodes.withColumn("mirror", other_strand("kmer", k))
-    strands = mirrored.selectExpr("kmer", "depth", "stack(2, kmer, mirror, mirror, kmer) AS (node, other)")
-    starts = strands.selectExpr("*", "shiftright(node, 2) AS own", f"other & {4 ** (k - 1) - 1}L AS opposite")
-    sided = starts.selectExpr(
-        "kmer",
-        "depth",
-        "node",
-        "least(own, opposite) AS junction",
-        "if(own <= opposite, 0, 4) AS own_side",
-        "if(own < opposite, 4, 0) AS far_side",
-    )
-    met = sided.selectExpr("*", "bit_or(shiftleft(1, own_side + int(node & 3))) OVER (PARTITION BY junction) AS met")
-    return met.selectExpr(
-        "kmer", "depth", "node", "shiftright(met, own_side) & 15 AS alongside", "shiftright(met, far_side) & 15 AS facing"
-    )
-
-
-def _minimizer(node: str, k: int) -> Column:
-    """The least hash of a node's substrings, with that substring's distance from the end in 4 bits."""
-    places = min(_MINIMIZER_PLACES, k - 1)
-    mask = 4 ** (k - places + 1) - 1
-    hashes = (f"(xxhash64(shiftright({node}, {2 * place}) & {mask}L) & -16L) | {place}" for place in range(places))
-    return F.expr(f"least({', '.join(hashes)})")
-
-
-def _join_fragments(bucket: pa.Table) -> pa.Table:
-    """Join a bucket's nodes while their minimizer moves on by one place, which no ring survives.
-
-    A fragment takes the id of its last node, and packs its nodes' last letters in ``letters``.
-    """
-    ordered = bucket.sort_by("node")
-    node, previous, place, depth = (ordered[name].to_numpy() for name in ("node", "previous", "place", "depth"))
-    before = np.minimum(np.searchsorted(node, previous), len(node) - 1)
-    joined = (node[before] == previous) & (place[before] == place - 1)
-    following = np.full(len(node), -1)
-    following[before[joined]] = np.flatnonzero(joined)
-    first = np.flatnonzero(~joined)
-    last, letters, weight, depths = first.copy(), node[first] & 3, np.ones_like(first), depth[first]
-    while (growing := np.flatnonzero(following[last] >= 0)).size:
-        last[growing] = added = following[last[growing]]
-        letters[growing] = letters[growing] << 2 | node[added] & 3
-        weight[growing] += 1
-        depths[growing] += depth[added]
-    columns = (node[last], previous[first], node[first], letters, weight, depths)
-    return pa.table(list(columns), names=["id", "previous", "first", "letters", "weight", "depths"])
-
-
-def _from_smallest_if_ring(spelling: str, k: int) -> Column:
-    """A ring's spelling turned to start at its smallest k-mer; a path's unchanged."""
-    text, codes = F.col(spelling), kmer_array(spelling, k, "exact")
-    turn = F.array_position(codes, F.array_min(codes)).cast("int")
-    rotated = F.concat(F.substr(text, turn, F.length(text) - turn - (k - 2)), F.left(text, turn + (k - 2)))
-    return F.when(F.col("is_ring"), rotated).otherwise(text)
+    """Those letters of the alphabet whose bit is set in ``mask``."""
+    chosen = (F.when(F.expr(f"getbit({mask}, {bit}) = 1"), each) for bit, each in enumerate(alphabet))
+    return F.concat_ws("", *chosen)

@@ -1,23 +1,22 @@
-"""The read graph as a vertex table and an edge table, and the local steps that clean it.
+"""The read graph as a table of vertices and a table of directed ``(src, dst)`` edges.
 
 Any vertex may be a hub: degrees are partial aggregates, and edges meet vertex tables in ``lookup``.
 """
 
-from functools import reduce
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strandloom.operators.alignment import with_sequences
+from strandloom.functions.scalars import sorted_list
 from strandloom.operators.joins import lookup
-from strandloom.operators.reads import unique_reads
-from strandloom.sources.scratch import Stored, materialize
+from strandloom.operators.reads import unique_reads, with_sequences
+from strandloom.sources.scratch import Stored
+
+ENDS = ("src", "dst")
 
 
 def simple_edges(edges: DataFrame) -> DataFrame:
     """The distinct ``(src, dst)``, without self-loops."""
-    return edges.select("src", "dst").where("src != dst").distinct()
+    return edges.select(*ENDS).where("src != dst").distinct()
 
 
 def both_directions(edges: DataFrame) -> DataFrame:
@@ -25,13 +24,29 @@ def both_directions(edges: DataFrame) -> DataFrame:
     return edges.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)")
 
 
+def closed_neighbourhoods(edges: DataFrame) -> DataFrame:
+    """``(id, near)``: each end of an edge with the other end and with itself, repeats included."""
+    return edges.selectExpr("stack(4, src, dst, dst, src, src, src, dst, dst) AS (id, near)")
+
+
 def vertex_ids(edges: DataFrame) -> DataFrame:
+    """The distinct ends of the edges, in ``id``."""
     return edges.selectExpr("explode(array(src, dst)) AS id").distinct()
 
 
+def without_vertices(edges: DataFrame, vertices: Stored) -> DataFrame:
+    """The edges that touch no ``id`` of ``vertices``."""
+    kept = edges
+    for end in ENDS:
+        kept = lookup(kept, vertices.select(f"id AS {end}"), end, "left_anti")
+    return kept.select(edges.columns)
+
+
 def degrees(edges: DataFrame) -> DataFrame:
-    """Per ``id``: ``out_degree``, ``in_degree``, and its smallest ``successor`` and ``predecessor``."""
-    ends = edges.selectExpr("stack(2, src, dst, NULL, dst, NULL, src) AS (id, successor, predecessor)")
+    """Per ``id``: ``out_degree``, ``in_degree``, its smallest ``successor`` and ``predecessor``."""
+    ends = edges.selectExpr(
+        "stack(2, src, dst, NULL, dst, NULL, src) AS (id, successor, predecessor)"
+    )
     return ends.groupBy("id").agg(
         F.count("successor").alias("out_degree"),
         F.count("predecessor").alias("in_degree"),
@@ -43,124 +58,44 @@ def degrees(edges: DataFrame) -> DataFrame:
 def vertex_table(reads: DataFrame, edges: DataFrame, default_seq: str = "") -> DataFrame:
     """Every read and every end of an edge, with its sequence and degrees.
 
-    Ends that are not among the reads get ``default_seq`` and ``is_default``.
+    Ends that are not among the reads get ``default_seq`` and ``is_default``. Reads and ends go
+    through one aggregation together, so no join is needed.
     """
-    known = reads.selectExpr("read_id", "seq", "false AS is_default", "0 AS leaving", "0 AS entering")
-    ends = edges.selectExpr("stack(2, src, 1, 0, dst, 0, 1) AS (read_id, leaving, entering)", "true AS is_default")
-    return known.unionByName(ends, allowMissingColumns=True).groupBy("read_id").agg(
-        F.coalesce(F.max("seq"), F.lit(default_seq)).alias("seq"),
-        F.min("is_default").alias("is_default"),
-        F.sum("leaving").alias("out_degree"),
-        F.sum("entering").alias("in_degree"),
+    known = reads.selectExpr("read_id", "seq", "false AS is_default")
+    ends = edges.selectExpr(
+        "stack(2, src, true, dst, false) AS (read_id, is_src)", "true AS is_default"
+    )
+    return (
+        known.unionByName(ends, allowMissingColumns=True)
+        .groupBy("read_id")
+        .agg(
+            F.coalesce(F.max("seq"), F.lit(default_seq)).alias("seq"),
+            F.bool_and("is_default").alias("is_default"),
+            F.count_if(F.col("is_src")).alias("out_degree"),
+            F.count_if(~F.col("is_src")).alias("in_degree"),
+        )
     )
 
 
 def triplets(reads: DataFrame, edges: DataFrame, default_seq: str = "") -> DataFrame:
     """Every edge row with the sequences of its ends, ``src_seq`` and ``dst_seq``."""
     joined = with_sequences(edges, unique_reads(reads)).fillna(default_seq, ["seq_a", "seq_b"])
-    return joined.select(*edges.columns, F.col("seq_a").alias("src_seq"), F.col("seq_b").alias("dst_seq"))
+    return joined.selectExpr(*edges.columns, "seq_a AS src_seq", "seq_b AS dst_seq")
 
 
 def adjacency(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """Each vertex ``(id, seq)`` with its ascending ``successors`` and its ``in_degree``."""
-    ends = edges.selectExpr("stack(2, src, dst, dst, NULL) AS (id, successor)")
-    around = ends.groupBy("id").agg(
-        F.expr("sort_array(collect_list(successor)) AS successors"), F.expr("count_if(successor IS NULL) AS in_degree")
+    around = (
+        edges.selectExpr("stack(2, src, dst, dst, NULL) AS (id, successor)")
+        .groupBy("id")
+        .agg(
+            sorted_list("successor").alias("successors"),
+            F.count_if(F.isnull("successor")).alias("in_degree"),
+        )
     )
     return vertices.join(around, "id", "left").selectExpr(
-        "id", "seq", "coalesce(successors, array()) AS successors", "zeroifnull(in_degree) AS in_degree"
+        "id",
+        "seq",
+        "coalesce(successors, array()) AS successors",
+        "zeroifnull(in_degree) AS in_degree",
     )
-
-
-def remove_shortcuts(edges: DataFrame) -> DataFrame:
-    """The edges that no two-step path parallels, ``unambiguous`` if alone at both of their ends.
-
-    An edge looks for its detour from the end with fewer edges, so a hub's neighbours are never
-    paired with each other.
-    """
-    graph = materialize(simple_edges(edges))
-    sized = _with_end_degrees(graph.df)
-    searches = sized.selectExpr("src", "dst", "out_degree <= in_degree AS ahead").selectExpr("*", "if(ahead, src, dst) AS start")
-    steps = graph.df.selectExpr("stack(2, true, src, dst, false, dst, src) AS (ahead, start, via)")
-    # Both sides are plain shuffles, so adaptive execution splits the partition with a hub's steps.
-    needed = searches.join(steps.hint("merge"), ["start", "ahead"]).selectExpr(
-        "src", "dst", "if(ahead, via, src) AS last_src", "if(ahead, dst, via) AS last_dst"
-    )
-    closing = graph.select("src AS last_src", "dst AS last_dst")
-    shortcuts = lookup(needed, closing, ["last_src", "last_dst"], "left_semi").select("src", "dst").distinct()
-    remaining = materialize(graph.df.join(shortcuts.hint("merge"), ["src", "dst"], "left_anti"))
-    return _with_end_degrees(remaining.df).selectExpr("src", "dst", "out_degree = 1 AND in_degree = 1 AS unambiguous")
-
-
-def find_bubbles(edges: DataFrame, reads: DataFrame) -> DataFrame:
-    """Pairs of vertices joined by several one-read detours, and the longest of those reads."""
-    branches = degrees(simple_edges(edges)).where("in_degree = 1 AND out_degree = 1 AND predecessor != successor")
-    sizes = reads.groupBy(F.col("read_id").alias("id")).agg(F.max(F.length("seq")).alias("size"))
-    by_ends = branches.join(sizes, "id", "left").groupBy(
-        F.col("predecessor").alias("source_id"), F.col("successor").alias("sink_id")
-    )
-    return by_ends.agg(
-        F.expr("sort_array(collect_list(id)) AS branch_ids"), F.expr("min(struct(-zeroifnull(size), id)).id AS kept_id")
-    ).where("size(branch_ids) > 1")
-
-
-def clip_tips(edges: DataFrame, max_length: int = 3) -> tuple[DataFrame, DataFrame]:
-    """Remove dead ends of up to ``max_length`` vertices, all at once, until none is left.
-
-    Returns every vertex with the pass that removed it (``removed_round``, null if none did), and
-    the remaining edges.
-    """
-    graph = whole = materialize(simple_edges(edges))
-    removed = []
-    for number in count(1):
-        tips = materialize(_tip_vertices(graph, max_length))
-        removed.append(tips.df.withColumn("removed_round", F.lit(number)))
-        if not tips.rows:
-            break
-        kept = graph.df
-        for end in ("src", "dst"):
-            kept = lookup(kept, tips.select(f"id AS {end}"), end, "left_anti")
-        earlier, graph = graph, materialize(kept.select("src", "dst"))
-        if earlier is not whole:
-            earlier.discard()
-    return vertex_ids(whole.df).join(reduce(DataFrame.unionByName, removed), "id", "left"), graph.df
-
-
-def propagate_labels(edges: DataFrame, iterations: int = 10) -> DataFrame:
-    """``(id, label, size)`` after synchronous label propagation over the undirected graph.
-
-    A vertex takes the label most frequent among itself and its neighbours, the smallest on ties.
-    """
-    voters = edges.where("src != dst").selectExpr("stack(4, src, dst, dst, src, src, src, dst, dst) AS (id, voter)")
-    ballots = materialize(voters.distinct()).df
-    labels = materialize(ballots.where("id = voter").selectExpr("id", "id AS label"))
-    for _ in range(iterations):
-        votes = lookup(ballots, labels.select("id AS voter", "label"), "voter").groupBy("id", "label").count()
-        earlier, labels = labels, materialize(votes.groupBy("id").agg(F.expr("min(struct(-count, label)).label AS label")))
-        earlier.discard()
-    sizes = labels.df.groupBy("label").agg(F.count("*").alias("size"))
-    return lookup(labels.df, sizes, "label").select("id", "label", "size")
-
-
-def _with_end_degrees(edges: DataFrame) -> DataFrame:
-    """Add the ``out_degree`` of ``src`` and the ``in_degree`` of ``dst``."""
-    table = materialize(degrees(edges).select("id", "out_degree", "in_degree"))
-    leaving = lookup(edges, table.select("id AS src", "out_degree"), "src")
-    return lookup(leaving, table.select("id AS dst", "in_degree"), "dst")
-
-
-def _tip_vertices(graph: Stored, max_length: int) -> DataFrame:
-    """Walk back from every dead end until a vertex that branches; the way there is a tip."""
-    table = materialize(degrees(graph.df))
-    walks = table.df.where("in_degree + out_degree = 1").selectExpr(
-        "array(id) AS tip", "in_degree = 1 AS outward", "coalesce(predecessor, successor) AS id", "false AS rooted"
-    )
-    branches = "if(outward, out_degree, in_degree) > 1"
-    for _ in range(max_length):
-        walks = lookup(walks, table, "id").where(f"{branches} OR in_degree = 1 AND out_degree = 1").selectExpr(
-            f"if({branches}, tip, array_append(tip, id)) AS tip",
-            "outward",
-            f"if({branches}, id, if(outward, predecessor, successor)) AS id",
-            f"{branches} AS rooted",
-        )
-    return walks.where("rooted").selectExpr("explode(tip) AS id")

@@ -1,74 +1,36 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
+from typing import Literal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strandloom.settings import broadcast_bytes
+from strandloom.operators.skew import Expansion, Salting
 from strandloom.sources.scratch import Stored, materialize
 
-# A key is split once it has about this many rows, into parts of about this size.
-ROWS_PER_SALT = 100_000
-# The share of the rows that is counted to spot hot keys. It steers routing only, never results.
-PROBE_SHARE = 0.01
-
-_MAX_HOT_KEYS = 100_000
-_MAX_SALTS = 1 << 16
 _TILE_SIDE = 512
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame | Stored, on: str | Sequence[str], how: str = "inner"
+    rows: DataFrame | Expansion,
+    table: DataFrame | Stored,
+    on: str | Sequence[str],
+    how: Literal["inner", "left", "left_semi", "left_anti"] = "inner",
 ) -> DataFrame:
     """Join ``rows``, whose keys may be hot, with a ``table`` that has few rows per key.
 
     The table is written out and measured. It is broadcast if it is small; otherwise both sides
     are shuffled, with the hot keys salted. Spark's own estimates are of no use here, because they
-    ignore the growth from reads to k-mers. ``how`` is inner, left, left_semi or left_anti.
+    ignore the growth from reads to k-mers.
     """
     keys = [on] if isinstance(on, str) else list(on)
+    asking = rows if isinstance(rows, Expansion) else Expansion(rows)
     stored = table if isinstance(table, Stored) else materialize(table)
-    if fits_broadcast(stored):
-        return rows.join(F.broadcast(stored.df), keys, how)
-    hot = hot_keys(rows.select(keys).sample(PROBE_SHARE, seed=0), keys)
-    if not hot.rows:
-        return rows.join(stored.df.hint("merge"), keys, how)
-    every_salt = F.explode(F.sequence(F.lit(0), F.col("salts") - 1))
-    replicated = _with_salt_count(stored.df, hot, keys).withColumn("salt", every_salt).drop("salts")
-    return with_salt(rows, hot, keys).join(replicated.hint("merge"), [*keys, "salt"], how).drop("salt")
-
-
-def fits_broadcast(table: Stored) -> bool:
-    return table.bytes <= broadcast_bytes(table.df.sparkSession)
-
-
-def join_side(table: Stored) -> DataFrame:
-    """A table for a join without hot keys: broadcast if it is small, merged otherwise."""
-    return table.df.hint("broadcast" if fits_broadcast(table) else "merge")
-
-
-def hot_keys(probe: DataFrame, keys: Sequence[str]) -> Stored:
-    """Into how many ``salts`` to split each hot key, judged from ``PROBE_SHARE`` of the rows.
-
-    The list has a fixed greatest length, so it can always be broadcast. A hot key that finds no
-    room in it holds less than a 100,000th of the rows, and is joined whole.
-    """
-    per_salt = ROWS_PER_SALT * PROBE_SHARE
-    counts = probe.groupBy(_fingerprint(keys)).count().where(F.col("count") > per_salt)
-    salts = F.least(F.ceil(F.col("count") / per_salt), F.lit(_MAX_SALTS)).cast("int")
-    hottest = counts.orderBy(F.desc("count")).limit(_MAX_HOT_KEYS)
-    return materialize(hottest.select("key_hash", salts.alias("salts")))
-
-
-def with_salt(rows: DataFrame, hot: Stored, keys: Sequence[str]) -> DataFrame:
-    """Add ``salt``: 0 for ordinary keys, and one of several values for hot ones.
-
-    The salt follows the input partition. That splits even identical rows, and a retried task
-    sends its rows where the lost one did.
-    """
-    salt = F.pmod(F.spark_partition_id(), F.col("salts"))
-    return _with_salt_count(rows, hot, keys).withColumn("salt", salt).drop("salts")
+    if not stored.fits_broadcast and (salting := Salting.plan(asking, keys)).hot.rows:
+        replicated = salting.replicate(stored.df).hint("merge")
+        return salting.split(asking.rows()).join(replicated, [*keys, "salt"], how).drop("salt")
+    return asking.rows().join(stored.join_side(), keys, how)
 
 
 def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -79,21 +41,14 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFr
     different tasks; a small key is one tile and is not copied.
     """
     tiles = F.ceil(F.col("group_size") / _TILE_SIDE)
-    every_tile = F.explode(F.sequence(F.lit(0), tiles - 1))
 
     def placed(side: DataFrame, own: str, other: str) -> DataFrame:
-        own_tile = F.pmod(F.xxhash64(own), tiles)
-        return side.select("*", own_tile.alias(f"{own}_tile"), every_tile.alias(f"{other}_tile"))
+        return side.select(
+            "*",
+            F.pmod(F.xxhash64(own), tiles).alias(f"{own}_tile"),
+            F.explode(F.sequence(F.lit(0), tiles - 1)).alias(f"{other}_tile"),
+        )
 
     tile_keys = ["group_size", "src_tile", "dst_tile"]
-    joined = placed(left, "src", "dst").join(placed(right, "dst", "src").hint("merge"), [*keys, *tile_keys])
-    return joined.drop(*tile_keys)
-
-
-def _fingerprint(keys: Sequence[str]) -> Column:
-    return F.xxhash64(*keys).alias("key_hash")
-
-
-def _with_salt_count(rows: DataFrame, hot: Stored, keys: Sequence[str]) -> DataFrame:
-    tagged = rows.select("*", _fingerprint(keys)).join(F.broadcast(hot.df), "key_hash", "left")
-    return tagged.withColumn("salts", F.coalesce("salts", F.lit(1))).drop("key_hash")
+    rows, columns = placed(left, "src", "dst"), placed(right, "dst", "src")
+    return rows.join(columns.hint("merge"), [*keys, *tile_keys]).drop(*tile_keys)

@@ -3,16 +3,19 @@
 Every operator reads the column ``seq``, drops it, and carries all other columns along.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strandloom.functions import kmers, packing
+from strandloom.functions import kmers
+from strandloom.functions.kmers import Mode
+from strandloom.functions.packing import digits_of_bases, low_digits, window_at, words
+from strandloom.functions.sequences import NOT_A_BASE
 from strandloom.settings import CANONICAL_K, INDEX_K
 
 NO_KMER = -1
 
 
-def read_keys(reads: DataFrame, k: int = INDEX_K, mode: str = "rolling") -> DataFrame:
+def read_keys(reads: DataFrame, k: int = INDEX_K, mode: Mode = "rolling") -> DataFrame:
     """One row per input row and distinct key of that row, in ``kmer``."""
     keyed = reads.withColumn("kmer", F.array_distinct(kmers.kmer_array("seq", k, mode))).drop("seq")
     # From a plain explode the optimizer infers a filter that would build the array again.
@@ -22,80 +25,78 @@ def read_keys(reads: DataFrame, k: int = INDEX_K, mode: str = "rolling") -> Data
 def key_occurrences(reads: DataFrame, k: int = INDEX_K) -> DataFrame:
     """Every rolling key, in ``kmer``, with the number of characters read so far in ``pos``."""
     kmers.check_k(k, "rolling")
-    planes = {"digits": kmers.rolling_digits("seq"), "carries": _if_irregular(kmers.rolling_carries("seq"))}
+    rows = window_rows(
+        reads,
+        last_pos=f"length(seq) - {k} - 1",
+        digits=words(kmers.rolling_digits("seq"), k),
+        carries=f"if(seq RLIKE '{NOT_A_BASE}', {words(kmers.rolling_carries('seq'), k)}, NULL)",
+    )
+    windows = rows.withColumns(
+        {name: F.expr(window_at(name, "pos")) for name in ("digits", "carries")}
+    )
     key = kmers.rolling_key("digits", "carries", "pos = 0", k)
-    windows = digit_windows(reads, planes, k, f"length(seq) - {k}")
-    return windows.withColumns({"kmer": F.expr(key), "pos": F.col("pos") + k}).drop(*planes)
+    return windows.selectExpr(*_carried(reads), f"pos + {k} AS pos", f"{key} AS kmer")
 
 
-def kmer_windows(reads: DataFrame, k: int, marks: str | None = None, keep_all: bool = False) -> DataFrame:
-    """Every window of k bases, packed in ``kmer``, with its 0-based start in ``pos``.
+def kmer_windows(
+    reads: DataFrame, k: int, marks: Column | None = None, keep_all: bool = False
+) -> DataFrame:
+    """Every window of k bases, packed in ``kmer`` and, reverse-complemented, in ``mirror``.
 
+    ``pos`` is the window's 0-based start, and ``last_pos`` that of the sequence's last window.
     Windows with any other character are skipped, or with ``keep_all`` given ``NO_KMER``.
-    ``marks`` is SQL for a string of one 0 or 1 per character; it adds ``marked``, which tells
-    whether the window covers a 1.
+    ``marks`` is a string of one 0 or 1 per character; it adds ``marked``, which tells whether the
+    window covers a 1.
     """
     kmers.check_k(k, "exact")
-    planes = {
-        "kmer": packing.digits_of_bases("regexp_replace(seq, '[^ACGTacgt]', 'A')"),
-        "irregular": _if_irregular("translate(regexp_replace(seq, '[^ACGTacgt]', '1'), 'ACGTacgt', '00000000')"),
-    }
-    if marks:
-        planes["marked"] = marks
-    windows = digit_windows(reads, planes, k, f"length(seq) - {k - 1}", width=k)
-    if marks:
-        windows = windows.withColumn("marked", F.col("marked") != 0)
+    flagged = reads.withColumns(
+        {"irregular": F.col("seq").rlike(NOT_A_BASE), "marks": F.lit(marks).cast("string")}
+    )
+    bases = f"if(irregular, regexp_replace(seq, '{NOT_A_BASE}', 'A'), seq)"
+    holes = f"translate(regexp_replace(seq, '{NOT_A_BASE}', '1'), 'ACGTacgt', '00000000')"
+    rows = window_rows(
+        flagged.withColumn("digits", F.expr(digits_of_bases(bases))),
+        last_pos=f"length(seq) - {k}",
+        ahead=words("digits", k),
+        back=words("reverse(digits)", k),
+        holes=f"if(irregular, {words(holes, k)}, NULL)",
+        marks=words("marks", k),
+    )
+    is_whole, kmer = f"{window_at('holes', 'pos', k)} = 0", window_at("ahead", "pos", k)
     if keep_all:
-        return windows.withColumn("kmer", F.expr(f"if(irregular = 0, kmer, {NO_KMER})")).drop("irregular")
-    return windows.where("irregular = 0").drop("irregular")
+        kmer = f"if({is_whole}, {kmer}, {NO_KMER})"
+    else:
+        rows = rows.where(is_whole)
+    windows = rows.selectExpr(
+        *_carried(reads),
+        "pos",
+        "last_pos",
+        f"{kmer} AS kmer",
+        f"{window_at('back', 'last_pos - pos', k)} ^ {low_digits(k)} AS mirror",
+        f"{window_at('marks', 'pos', k)} != 0 AS marked",
+    )
+    return windows.drop("marked") if marks is None else windows
 
 
 def canonical_windows(
-    reads: DataFrame, k: int = CANONICAL_K, marks: str | None = None, keep_all: bool = False
+    reads: DataFrame, k: int = CANONICAL_K, marks: Column | None = None, keep_all: bool = False
 ) -> DataFrame:
-    """As ``kmer_windows``, but ``kmer`` is the smaller strand; ``forward`` if that is the read's."""
-    both = kmer_windows(reads, k, marks, keep_all).withColumn("mirror", kmers.other_strand("kmer", k))
+    """As ``kmer_windows``, but ``kmer`` is the smaller strand, and ``forward`` if that was read."""
     chosen = {"forward": F.expr("kmer <= mirror"), "kmer": F.least("kmer", "mirror")}
-    return both.withColumns(chosen).drop("mirror")
+    return kmer_windows(reads, k, marks, keep_all).withColumns(chosen).drop("mirror")
 
 
-def digit_windows(
-    reads: DataFrame, planes: dict[str, str], first_end: int, count: str, width: int = packing.WORD_DIGITS + 1
-) -> DataFrame:
-    """Slide over parallel strings of base-4 digits, giving ``count`` rows per input row.
+def window_rows(reads: DataFrame, last_pos: str, **packed: str) -> DataFrame:
+    """Pack each sequence once, and repeat the row for every ``pos`` from 0 to ``last_pos``.
 
-    ``planes`` maps output columns to SQL for their digits; a null string reads as zeros. Row
-    ``pos`` (from 0) holds, packed, the ``width`` digits that end at digit ``first_end + pos``.
-    Only the conversion to words is interpreted; the rows come from generated code.
+    ``packed`` maps new columns to SQL for arrays of words, from which ``window_at`` then picks.
+    Only the packing is interpreted. The rows come from generated code, which shares the arrays
+    between them instead of copying them.
     """
-    carried = [f"`{name}`" for name in reads.columns if name != "seq"]
-    pairs = (f"coalesce({packing.word_pairs(digits, first_end)}, array())" for digits in planes.values())
-    blocks = reads.where(f"{count} > 0").selectExpr(
-        *carried,
-        f"{count} AS window_count",
-        f"posexplode(arrays_zip({', '.join(pairs)})) AS (block_no, words)",
-    )
-    unpacked = blocks.selectExpr(
-        *carried,
-        f"block_no * {packing.WORD_DIGITS} AS block_pos",
-        f"least(window_count - block_no * {packing.WORD_DIGITS}, {packing.WORD_DIGITS}) AS block_size",
-        *(
-            f"coalesce(words['{place}'].{word}, 0L) AS {name}_{word}"
-            for place, name in enumerate(planes)
-            for word in ("earlier", "later")
-        ),
-    )
-    steps = unpacked.selectExpr("*", f"posexplode(sequence(2, {packing.WORD_BITS}, 2)) AS (step, bits)")
-    return steps.where("step < block_size").selectExpr(
-        *carried,
-        "block_pos + step AS pos",
-        *(
-            f"{packing.window(f'{name}_earlier', f'{name}_later', 'bits')} & {packing.low_digits(width)} AS {name}"
-            for name in planes
-        ),
-    )
+    columns = {name: F.expr(value) for name, value in {"last_pos": last_pos, **packed}.items()}
+    long_enough = reads.where(f"{last_pos} >= 0").withColumns(columns).drop("seq")
+    return long_enough.selectExpr("*", "explode(sequence(0, last_pos)) AS pos")
 
 
-def _if_irregular(digits: str) -> str:
-    """Spare reads of plain bases the work on a plane that would be all zeros."""
-    return f"if(seq RLIKE '[^ACGTacgt]', {digits}, NULL)"
+def _carried(reads: DataFrame) -> list[str]:
+    return [f"`{name}`" for name in reads.columns if name != "seq"]

@@ -1,4 +1,4 @@
-"""Long noisy reads: minimizers, overlaps by chained anchors, and correction by consensus.
+"""Long noisy reads: minimizers, and overlaps by chained anchors.
 
 The operators take one row per ``long_id``.
 """
@@ -6,169 +6,96 @@ The operators take one row per ``long_id``.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strandloom.functions import alignment, packing
 from strandloom.functions.chaining import longest_rising
-from strandloom.functions.kmers import kmer_text, other_strand
-from strandloom.functions.sequences import called_bases, reverse_complement, splice, strand_sign
-from strandloom.operators.alignment import with_sequences
+from strandloom.functions.kmers import kmer_text
+from strandloom.functions.packing import low_digits
+from strandloom.functions.scalars import computed_once, sorted_list
+from strandloom.functions.sequences import strand_sign
+from strandloom.operators.grouping import bounded_lists
 from strandloom.operators.kmers import canonical_windows, kmer_windows
 from strandloom.operators.links import list_pairs
-from strandloom.operators.postings import bounded_lists
 from strandloom.settings import CANONICAL_K, DEFAULT_BOUNDS, CoverageBounds
-from strandloom.sources.scratch import Stored, materialize
-
-# Pairs of long reads that make a task of a few seconds.
-_PAIRS_PER_TASK = 10_000
 
 
 def minimizers(reads: DataFrame, k: int = CANONICAL_K, run: int = 10) -> DataFrame:
-    """``(long_id, pos, kmer, strand)`` of the smallest canonical k-mer of every ``run`` successive ones.
+    """``(long_id, pos, kmer, strand)`` of the smallest canonical k-mer of every ``run`` in a row.
 
     Ties go to the leftmost, and ``pos`` counts from 1. A whole run is packed in one word, so its
     minimum needs no window function; ``k + run - 1`` can therefore be at most 31.
     """
     if run < 2:
         raise ValueError(f"a run has at least 2 k-mers, not {run}")
-    span, mask = k + run - 1, packing.low_digits(k)
-    runs = kmer_windows(reads.select("long_id", "seq"), span).withColumn("mirror", other_strand("kmer", span))
-    # A choice sorts by k-mer, then by place in the run, then forward before reverse.
-    choices = ", ".join(
-        f"(shiftright({word}, {2 * shift}) & {mask}) * {2 * run} + {2 * place + side}"
-        for place in range(run)
-        for side, (word, shift) in enumerate((("kmer", run - 1 - place), ("mirror", place)))
-    )
-    chosen = runs.selectExpr("long_id", "pos", f"least({choices}) AS choice").selectExpr(
-        "long_id",
-        f"int(pos + choice % {2 * run} DIV 2 + 1) AS pos",
-        f"choice DIV {2 * run} AS kmer",
-        "choice % 2 = 0 AS forward",
-    )
-    return chosen.distinct().select(
-        "long_id", "pos", kmer_text("kmer", k).alias("kmer"), strand_sign(F.col("forward")).alias("strand")
-    )
-
+    slots = 2 * run
 
-def anchor_chains(
-    reads: DataFrame, k: int = CANONICAL_K, coverage: int = DEFAULT_BOUNDS.coverage, min_chain: int = 50
-) -> DataFrame:
-    """``(src, dst, strand, chain, n_anchors)`` of the reads whose anchors form a long enough chain.
+    def choice(word: str, from_end: int, slot: int) -> str:
+        return f"(shiftright({word}, {2 * from_end}) & {low_digits(k)}) * {slots} + {slot}"
 
-    An anchor is a k-mer that both reads hold exactly once, and that is no repeat. ``chain`` lists
-    the most anchors that keep their order, as 0-based ``(p, q)`` in ``src`` and in ``dst`` turned to
-    the same strand. A pair has no more anchors than its shorter read has bases.
-    """
-    windows = canonical_windows(reads.selectExpr("long_id", f"length(seq) - {k} AS last_pos", "seq"), k)
-    holders = windows.groupBy("kmer", "long_id", "last_pos").agg(
-        F.expr("if(count(*) = 1, min(pos), NULL) AS pos"), F.min("forward").alias("forward")
-    )
-    lists = bounded_lists(holders, ["kmer"], ["long_id", "pos", "forward", "last_pos"], CoverageBounds(coverage, 1))
-    anchors = list_pairs(lists, "entries").where("earlier.pos IS NOT NULL AND later.pos IS NOT NULL").select(
-        F.col("earlier.long_id").alias("src"),
-        F.col("later.long_id").alias("dst"),
-        strand_sign(F.expr("earlier.forward = later.forward")).alias("strand"),
-        F.expr("earlier.pos AS p"),
-        F.expr("if(earlier.forward = later.forward, later.pos, later.last_pos - later.pos) AS q"),
-    )
-    pairs = anchors.groupBy("src", "dst", "strand").agg(F.expr("sort_array(collect_list(struct(p, q))) AS anchors"))
-    # Exploding the one result keeps the optimizer from chaining twice, for the filter and the output.
-    chained = pairs.where(F.size("anchors") >= min_chain).withColumn("places", F.explode(F.array(longest_rising("anchors.q"))))
-    return chained.where(F.size("places") >= min_chain).selectExpr(
-        "src", "dst", "strand", "transform(places, place -> anchors[place]) AS chain", "bigint(size(anchors)) AS n_anchors"
+    # A choice sorts by k-mer, then by place in the run, then forward before reverse.
+    forward = [choice("kmer", run - 1 - place, 2 * place) for place in range(run)]
+    reverse = [choice("mirror", place, 2 * place + 1) for place in range(run)]
+    return (
+        kmer_windows(reads.select("long_id", "seq"), k + run - 1)
+        .selectExpr("long_id", "pos", f"least({', '.join(forward + reverse)}) AS choice")
+        .selectExpr(
+            "long_id",
+            f"int(pos + choice % {slots} DIV 2 + 1) AS pos",
+            f"choice DIV {slots} AS kmer",
+            "choice % 2 = 0 AS forward",
+        )
+        .distinct()
+        .withColumns({"kmer": kmer_text("kmer", k), "strand": strand_sign(F.col("forward"))})
+        .drop("forward")
     )
 
 
-def correct_by_consensus(
+def anchor_chains(
     reads: DataFrame,
-    k: int = 17,
+    k: int = CANONICAL_K,
     coverage: int = DEFAULT_BOUNDS.coverage,
-    min_chain: int = 20,
-    max_divergence: float = 0.3,
+    min_chain: int = 50,
 ) -> DataFrame:
-    """``(long_id, corrected_seq, n_partners, n_edits)``: each read as most reads over it spell it.
+    """``(src, dst, strand, chain_len, n_anchors, chain)`` of reads with a long enough chain.
 
-    Linked reads agree at their chained anchors, so only the stretches between anchors are aligned.
-    Every difference is a vote for an edit. An edit is made if more than half of the reads over its
-    place, the read itself included, vote for it. Stretches that diverge more than
-    ``max_divergence`` come from another place and have no say. The result is in upper case, with N
-    for unknown characters that no majority replaced.
+    An anchor is a k-mer that both reads hold exactly once, and that is no repeat. ``chain`` lists
+    the most anchors that keep their order, as 0-based ``(p, q)`` in ``src`` and in ``dst`` turned
+    to the same strand. A pair has no more anchors than its shorter read has bases.
     """
-    plain = materialize(reads.select("long_id", called_bases("seq").alias("seq")))
-    chains = materialize(anchor_chains(plain.spread(), k, coverage, min_chain))
-    voices = _voices(_stretches(_from_both_reads(chains, plain, k)), max_divergence)
-    tallied = voices.groupBy("long_id", "slot", "text").agg(F.sum("votes").alias("votes"), F.sum("joining").alias("joining"))
-    covered = tallied.selectExpr("*", "sum(joining) OVER (PARTITION BY long_id ORDER BY slot) AS partners")
-    edits = covered.where("2 * votes > partners + 1").groupBy("long_id").agg(
-        F.expr("sort_array(collect_list(struct(int(slot DIV 2) AS start, int(slot % 2) AS size, text))) AS edits")
-    )
-    ends = chains.df.selectExpr("stack(2, src, dst, dst, src) AS (long_id, partner)")
-    partners = ends.groupBy("long_id").agg(F.count_distinct("partner").alias("n_partners"))
-    found = plain.df.selectExpr("long_id", "binary(seq) AS seq").join(edits.hint("merge"), "long_id", "left")
-    return found.join(partners, "long_id", "left").select(
-        "long_id",
-        splice("seq", "edits").alias("corrected_seq"),
-        F.zeroifnull("n_partners").alias("n_partners"),
-        F.expr("bigint(zeroifnull(array_size(edits))) AS n_edits"),
+    return (
+        _anchors(reads, k, coverage)
+        .groupBy("src", "dst", "strand")
+        .agg(F.count("*").alias("n_anchors"), sorted_list(F.struct("p", "q")).alias("anchors"))
+        .where(F.col("n_anchors") >= min_chain)
+        .withColumn("places", computed_once(longest_rising("anchors.q")))
+        .where(F.size("places") >= min_chain)
+        .selectExpr(
+            "src",
+            "dst",
+            "strand",
+            "bigint(size(places)) AS chain_len",
+            "n_anchors",
+            "transform(places, place -> anchors[place]) AS chain",
+        )
     )
 
 
-def _from_both_reads(chains: Stored, reads: Stored, k: int) -> DataFrame:
-    """Each pair's longest chain twice: ``own`` is the read to correct, ``other`` its partner.
-
-    The sequences are binary, whose substrings are found without a scan.
-    """
-    rank = "row_number() OVER (PARTITION BY src, dst ORDER BY size(chain) DESC, strand)"
-    longest = materialize(chains.df.selectExpr("*", f"{rank} AS rank").where("rank = 1"))
-    pairs = with_sequences(longest.spread(_PAIRS_PER_TASK), reads, "long_id")
-    turned = f"struct(octet_length(seq_b) - {k} - a.q AS p, octet_length(seq_a) - {k} - a.p AS q)"
-    from_dst = f"if(strand = '+', transform(chain, a -> struct(a.q AS p, a.p AS q)), reverse(transform(chain, a -> {turned})))"
-    views = pairs.selectExpr(
-        "strand", f"stack(2, src, seq_a, seq_b, chain, dst, seq_b, seq_a, {from_dst}) AS (long_id, own, other, chain)"
+def _anchors(reads: DataFrame, k: int, coverage: int) -> DataFrame:
+    # A read that holds a k-mer twice counts towards the repeat bound, but gives no position.
+    holders = (
+        canonical_windows(reads.select("long_id", "seq"), k)
+        .groupBy("kmer", "long_id", "last_pos")
+        .agg(F.expr("if(count(*) = 1, min(pos), NULL) AS pos"), F.min("forward").alias("forward"))
     )
-    facing = F.when(F.col("strand") == "+", F.col("other")).otherwise(reverse_complement("other"))
-    return views.select("long_id", "chain", F.col("own").cast("binary"), facing.cast("binary").alias("other"))
-
-
-def _stretches(views: DataFrame) -> DataFrame:
-    """Cut a chain's span into ``[start, stop)`` pieces, each ending where the anchors break off.
-
-    ``seq_a`` and ``seq_b`` are what the reads hold from the piece's last anchor, at ``at``, to the
-    next piece's first. Before that anchor they agree.
-    """
-    adjacent = "get(chain, i + 1).p = chain[i].p + 1 AND get(chain, i + 1).q = chain[i].q + 1"
-    marked = views.selectExpr("*", f"filter(sequence(0, size(chain) - 1), i -> NOT coalesce({adjacent}, false)) AS breaks")
-    following = "coalesce(get(chain, i + 1), chain[i])"
-    return marked.selectExpr(
-        "long_id",
-        f"""inline(transform(breaks, (i, n) -> struct(
-            chain[coalesce(get(breaks, n - 1) + 1, 0)].p AS start,
-            chain[i].p AS at,
-            {following}.p AS stop,
-            string(substr(own, chain[i].p + 1, {following}.p - chain[i].p)) AS seq_a,
-            string(substr(other, chain[i].q + 1, {following}.q - chain[i].q)) AS seq_b)))""",
+    entry = ["long_id", "pos", "forward", "last_pos"]
+    lists = bounded_lists(holders, ["kmer"], entry, CoverageBounds(coverage, min_list_size=1))
+    return (
+        list_pairs(lists, "entries")
+        .where("earlier.pos IS NOT NULL AND later.pos IS NOT NULL")
+        .withColumn("along", F.expr("earlier.forward = later.forward"))
+        .select(
+            F.expr("earlier.long_id AS src"),
+            F.expr("later.long_id AS dst"),
+            strand_sign(F.col("along")).alias("strand"),
+            F.expr("earlier.pos AS p"),
+            F.expr("if(along, later.pos, later.last_pos - later.pos) AS q"),
+        )
     )
-
-
-def _voices(stretches: DataFrame, max_divergence: float) -> DataFrame:
-    """Votes for edits, and the places where partners are ``joining`` (1) or leaving (-1).
-
-    Slot ``2p`` is the gap before position p, and slot ``2p + 1`` its letter.
-    """
-    aligned = stretches.withColumn("best", alignment.global_alignment("seq_a", "seq_b", alignment.UNIT_COSTS))
-    # A step is a run of equal columns and the one edit after it.
-    pattern = f"{alignment.EQUAL}*+({alignment.ONLY_B}+|.)"
-    skipped = f"(length(step) - length(ltrim('{alignment.EQUAL}', step)))"
-    own_size = f"if(endswith(step, '{alignment.ONLY_B}'), 0, 1)"
-    other_size = f"if(endswith(step, '{alignment.ONLY_A}'), 0, length(step) - {skipped})"
-    votes = f"""aggregate(
-        regexp_extract_all(best.kinds, '\\\\G{pattern}', 0),
-        struct(bigint(at) AS p, 0 AS q, array({_voice('2L * start', "''", 0, 1)}, {_voice('2L * stop', "''", 0, -1)}) AS cast),
-        (seen, step) -> struct(
-            seen.p + {skipped} + {own_size} AS p,
-            seen.q + {skipped} + {other_size} AS q,
-            array_append(seen.cast, {_voice(f'2 * (seen.p + {skipped}) + {own_size}', f'substr(seq_b, seen.q + {skipped} + 1, {other_size})', 1, 0)}) AS cast),
-        seen -> seen.cast)"""
-    return aligned.selectExpr("long_id", f"inline(if(best.cost <= {max_divergence} * length(best.kinds) + 2, {votes}, NULL))")
-
-
-def _voice(slot: str, text: str, votes: int, joining: int) -> str:
-    return f"struct({slot} AS slot, {text} AS text, {votes} AS votes, {joining} AS joining)"

@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strandloom.functions import alignment
+from strandloom.functions.cost_tables import EQUAL, ONLY_A, ONLY_B, UNEQUAL
 from strandloom.functions.sequences import ascii_upper
-from strandloom.operators.alignment import count_kind
 
+# How strong and how long the best overlap is, how clean, and how alike the whole sequences are.
 _FEATURES = (
     "score",
     "score / shorter",
@@ -24,44 +25,52 @@ _FEATURES = (
     "distance / longer",
     "shorter / longer",
 )
+
+# Declared, so that training pairs of one class still give a model of two.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
 def with_features(pairs: DataFrame) -> DataFrame:
-    """Replace the sequences by ``features``, which describe their best overlap, whatever their case."""
-    carried = [name for name in pairs.columns if name not in ("seq_a", "seq_b")]
-    folded = pairs.withColumns({name: ascii_upper(name) for name in ("seq_a", "seq_b")})
-    found = folded.withColumns({
-        "overlap": alignment.best_overlap("seq_a", "seq_b"),
-        "distance": alignment.global_cost("seq_a", "seq_b", alignment.UNIT_COSTS),
-    })
-    common = found.selectExpr(
-        "*",
-        *(f"right(left(seq_{side}, overlap.end_{side}), least(overlap.end_a, overlap.end_b)) AS part_{side}" for side in "ab"),
+    """Replace the sequences by ``features``, which describe their best overlap in any case."""
+    common = "least(overlap.end_a, overlap.end_b)"
+    kinds = alignment.without_overhangs(alignment.global_alignment("part_a", "part_b")["kinds"])
+    aligned = (
+        pairs.withColumns({name: ascii_upper(name) for name in ("seq_a", "seq_b")})
+        .withColumn("overlap", alignment.best_overlap("seq_a", "seq_b"))
+        .withColumn("part_a", F.expr(f"right(left(seq_a, overlap.end_a), {common})"))
+        .withColumn("part_b", F.expr(f"right(left(seq_b, overlap.end_b), {common})"))
+        .withColumn("kinds", kinds)
     )
-    gap_kinds = alignment.ONLY_A + alignment.ONLY_B
-    aligned = common.withColumn("kinds", F.btrim(alignment.global_alignment("part_a", "part_b")["kinds"], F.lit(gap_kinds)))
-    measured = aligned.withColumns({
+    measures = {
         "score": F.col("overlap.score"),
         "span": F.length("kinds"),
-        "equal": count_kind("kinds", alignment.EQUAL),
-        "unequal": count_kind("kinds", alignment.UNEQUAL),
-        "gaps": F.regexp_count("kinds", F.lit(f"[{gap_kinds}]+")),
+        "equal": alignment.count_kind("kinds", EQUAL),
+        "unequal": alignment.count_kind("kinds", UNEQUAL),
+        "gaps": F.regexp_count("kinds", F.lit(f"[{ONLY_A}{ONLY_B}]+")),
+        "distance": F.levenshtein("seq_a", "seq_b"),
         "shorter": F.expr("greatest(least(length(seq_a), length(seq_b)), 1)"),
         "longer": F.expr("greatest(length(seq_a), length(seq_b), 1)"),
-    })
-    return measured.selectExpr(*carried, f"array({', '.join(f'double({feature})' for feature in _FEATURES)}) AS features")
+    }
+    features = F.array(*(F.expr(feature).cast("double") for feature in _FEATURES))
+    carried = pairs.drop("seq_a", "seq_b").columns
+    return aligned.withColumns(measures).select(*carried, features.alias("features"))
 
 
 def train(examples: DataFrame) -> RandomForestClassificationModel | None:
     """Fit to rows with ``features`` and ``same_locus``; None if no row has a label."""
     labelled = examples.where("same_locus IS NOT NULL").select(
-        array_to_vector("features").alias("vector"), F.col("same_locus").cast("double").alias("label", metadata=_TWO_CLASSES)
+        array_to_vector("features").alias("vector"),
+        F.col("same_locus").cast("double").alias("label", metadata=_TWO_CLASSES),
     )
     if labelled.isEmpty():
         return None
     forest = RandomForestClassifier(
-        featuresCol="vector", probabilityCol="chances", numTrees=40, maxDepth=6, minInstancesPerNode=3, seed=1
+        featuresCol="vector",
+        probabilityCol="chances",
+        numTrees=40,
+        maxDepth=6,
+        minInstancesPerNode=3,
+        seed=1,
     )
     return forest.fit(labelled)
 
@@ -71,8 +80,9 @@ def score(examples: DataFrame, model: RandomForestClassificationModel | None) ->
     if model is None:
         scored = examples.withColumn("probability", F.lit(0.5))
     else:
-        chances = model.transform(examples.withColumn("vector", array_to_vector("features")))
-        scored = chances.select(*examples.columns, vector_to_array("chances")[1].alias("probability"))
+        judged = model.transform(examples.withColumn("vector", array_to_vector("features")))
+        probability = vector_to_array("chances")[1].alias("probability")
+        scored = judged.select(*examples.columns, probability)
     return scored.withColumn("predicted", F.col("probability") >= 0.5)
 
 

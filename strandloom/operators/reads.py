@@ -1,15 +1,11 @@
-"""Read tables and read files: one row per id, validation, numbering and base profiles."""
-
-from collections.abc import Sequence
+"""Tables of reads: one row per id, sequences for links, and base profiles."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from strandloom.functions.sequences import base_code
+from strandloom.functions.sequences import base_code, characters
 from strandloom.operators.joins import lookup
-from strandloom.settings import INDEX_K
-from strandloom.sources.read_files import parse_lines
-from strandloom.sources.scratch import materialize
+from strandloom.sources.scratch import Stored, materialize
 
 
 def unique_reads(reads: DataFrame, id_column: str = "read_id") -> DataFrame:
@@ -17,74 +13,24 @@ def unique_reads(reads: DataFrame, id_column: str = "read_id") -> DataFrame:
     return reads.where("seq IS NOT NULL").groupBy(id_column).agg(F.max("seq").alias("seq"))
 
 
-def line_verdicts(lines: DataFrame, k: int = INDEX_K) -> DataFrame:
-    """Add to each line the first ``verdict`` that applies.
-
-    These are the reasons of ``parse_lines``; ``id_conflict`` if another valid line gives the id a
-    different sequence; ``too_short`` to give a key; ``odd_letter`` outside ACGTN; and ``ok``.
-    """
-    parsed = parse_lines(lines)
-    spans = parsed.where("reason IS NULL").groupBy("read_id").agg(F.expr("min(seq) != max(seq) AS clash"))
-    verdict = (
-        F.when(F.col("reason").isNotNull(), F.col("reason"))
-        .when(F.col("clash"), "id_conflict")
-        .when(F.length("seq") <= k, "too_short")
-        .when(F.col("seq").rlike("[^ACGTNacgtn]"), "odd_letter")
-        .otherwise("ok")
-    )
-    return lookup(parsed, spans.where("clash"), "read_id", "left").select(*lines.columns, verdict.alias("verdict"))
-
-
-def validation_report(lines: DataFrame, k: int = INDEX_K) -> DataFrame:
-    """Per file and verdict, the number of lines and the first of them."""
-    verdicts = line_verdicts(lines, k).groupBy("file_name", "verdict")
-    return verdicts.agg(F.count("*").alias("n_lines"), F.min("line_no").alias("first_line_no"))
-
-
-def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
-    """Number rows 1, 2, 3, ... in the given order, without bringing them into one task.
-
-    The rows are sorted and stored with their partition and place; only one count per partition
-    goes through the running sum.
-    """
-    placed = rows.orderBy(*order).selectExpr(
-        "*", "spark_partition_id() AS sort_part", "monotonically_increasing_id() AS sort_place"
-    )
-    stored = materialize(placed).df
-    sizes = stored.groupBy("sort_part").agg(F.count("*").alias("size"), F.max("sort_place").alias("last"))
-    shifts = sizes.selectExpr("sort_part", "sum(size) OVER (ORDER BY sort_part) - last AS sort_shift")
-    numbered = stored.join(F.broadcast(shifts), "sort_part")
-    return numbered.select(F.expr("sort_place + sort_shift").alias(name), *rows.columns)
-
-
-def number_lines(ordered_lines: DataFrame) -> DataFrame:
-    """``(file_name, line_no, line_text)`` from the rows of ``scan_ordered_lines``."""
-    numbered = number_rows(ordered_lines, ["file_name", "split_start", "split_row"], "place")
-    starts = numbered.groupBy("file_name").agg(F.min("place").alias("file_start"))
-    return lookup(numbered, starts, "file_name").selectExpr(
-        "file_name", "place - file_start + 1 AS line_no", "line_text"
-    )
-
-
-def renumber_lines(lines: DataFrame) -> DataFrame:
-    """Give dense ids, by file and line, to all lines whose second field starts like a sequence.
+def with_sequences(
+    links: DataFrame, reads: DataFrame | Stored, id_column: str = "read_id"
+) -> DataFrame:
+    """Add the sequences of ``src`` and ``dst`` as ``seq_a`` and ``seq_b``; null where unknown.
 
-    Returns ``new_id``, the line's origin, its first field as ``old_name``, and the new line as
-    ``value``.
+    ``reads`` has one row per id. Either end of the links may be a hub.
     """
-    text = F.col("line_text")
-    usable = lines.where(text.rlike(r"\A[^\t]*\t[ACGTNacgtn]") & ~text.rlike(r"[\r\n]"))
-    fields = F.split(text, "\t", 3)
-    named = usable.select("file_name", "line_no", fields[0].alias("old_name"), fields[1].alias("seq"))
-    numbered = number_rows(named, ["file_name", "line_no"], "new_id")
-    return numbered.withColumn("value", F.concat_ws("\t", "new_id", "seq")).drop("seq")
+    table = reads if isinstance(reads, Stored) else materialize(reads)
+    for end, name in (("src", "seq_a"), ("dst", "seq_b")):
+        links = lookup(links, table.select(f"{id_column} AS {end}", f"seq AS {name}"), end, "left")
+    return links
 
 
 def base_profile(reads: DataFrame) -> DataFrame:
     """Per 1-based position and base code, the number of rows and their share of the position."""
-    letters = reads.where("seq != ''").selectExpr(
-        "posexplode(regexp_extract_all(seq, '(?s).', 0)) AS (place, letter)"
+    return (
+        reads.select(F.posexplode(characters("seq")).alias("place", "letter"))
+        .groupBy((F.col("place") + 1).alias("pos"), base_code("letter").alias("code"))
+        .agg(F.count("*").alias("n_bases"))
+        .withColumn("share", F.col("n_bases") / F.sum("n_bases").over(Window.partitionBy("pos")))
     )
-    coded = letters.groupBy((F.col("place") + 1).alias("pos"), base_code("letter").alias("code"))
-    counts = coded.agg(F.count("*").alias("n_bases"))
-    return counts.selectExpr("*", "n_bases / sum(n_bases) OVER (PARTITION BY pos) AS share")

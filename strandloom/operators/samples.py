@@ -1,66 +1,99 @@
-"""Comparisons of samples and cohorts by their k-mers."""
+"""Comparisons of samples and cohorts by their k-mers.
 
-from pyspark.sql import DataFrame
+Reads are first counted per k-mer and sample, so a k-mer's list is never longer than the sample
+sheet, however many reads hold it.
+"""
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strandloom.functions.kmers import kmer_text
+from strandloom.functions.scalars import sorted_list
 from strandloom.operators.counts import kmer_depths
-from strandloom.operators.joins import join_side
 from strandloom.operators.kmers import read_keys
 from strandloom.operators.links import list_pairs
 from strandloom.settings import CANONICAL_K
 from strandloom.sources.scratch import materialize
+from strandloom.sources.tables import spread
+
+_MATRIX_COLUMNS_PER_TASK = 100
 
 
 def sample_matrix(samples: DataFrame, value: str) -> DataFrame:
-    """The cells of a sample-by-sample report: ``sample_a < sample_b``, ``value_a`` and ``value_b``.
+    """The cells of a sample-by-sample report: ``sample_a < sample_b``, ``value_a``, ``value_b``.
 
     ``samples`` has one row per ``sample_id``. Only the ids pass through the ranking.
     """
-    ranks = samples.selectExpr("sample_id", "row_number() OVER (ORDER BY sample_id) AS rank")
-    ranked = materialize(samples.join(ranks, "sample_id"))
-    later = ranked.where("rank > 1").spread(rows_per_task=100).selectExpr(
-        "sample_id AS sample_b", f"{value} AS value_b", "explode(sequence(1, rank - 1)) AS rank"
-    )
+    rank = F.row_number().over(Window.orderBy("sample_id"))
+    ranked = materialize(samples.join(samples.select("sample_id", rank.alias("rank")), "sample_id"))
     earlier = ranked.select("rank", "sample_id AS sample_a", f"{value} AS value_a")
-    return later.join(join_side(earlier), "rank").select("sample_a", "sample_b", "value_a", "value_b")
+    return (
+        ranked.where("rank > 1")
+        .dealt_out(_MATRIX_COLUMNS_PER_TASK)
+        .selectExpr(
+            "sample_id AS sample_b", f"{value} AS value_b", "explode(sequence(1, rank - 1)) AS rank"
+        )
+        .join(earlier.join_side(), "rank")
+        .select("sample_a", "sample_b", "value_a", "value_b")
+    )
 
 
 def sample_similarity(reads: DataFrame, k: int = CANONICAL_K) -> DataFrame:
     """Per two samples: their shared k-mers, and Jaccard similarity plain and weighted by depth.
 
-    A k-mer's list has at most one entry per sample, however many reads hold it. K-mers with the
-    same depths in the same samples are counted first and paired once.
+    K-mers with the same depths in the same samples are counted first and paired once.
     """
-    depths = kmer_depths(reads.where("sample_id IS NOT NULL"), k, by=("sample_id",))
-    per_kmer = depths.groupBy("kmer").agg(F.expr("sort_array(collect_list(struct(sample_id, depth))) AS holders"))
-    patterns = materialize(per_kmer.groupBy("holders").count()).spread()
-    sizes = patterns.selectExpr("inline(holders)", "count").groupBy("sample_id").agg(
-        F.expr("struct(sum(count) AS kmers, sum(count * depth) AS windows) AS size")
+    holders = (
+        kmer_depths(reads.where("sample_id IS NOT NULL"), k, by=["sample_id"])
+        .repartition("kmer")
+        .groupBy("kmer")
+        .agg(sorted_list(F.struct("sample_id", "depth")).alias("holders"))
+    )
+    patterns = spread(materialize(holders.groupBy("holders").count()).df)
+    sizes = (
+        patterns.select(F.inline("holders"), "count")
+        .groupBy("sample_id")
+        .agg(F.expr("struct(sum(count) AS kmers, sum(count * depth) AS windows) AS size"))
+    )
+    shared = (
+        list_pairs(patterns, "holders")
+        .groupBy(F.expr("earlier.sample_id AS sample_a"), F.expr("later.sample_id AS sample_b"))
+        .agg(
+            F.expr("sum(count) AS kmers"),
+            F.expr("sum(count * least(earlier.depth, later.depth)) AS windows"),
+        )
     )
-    shared = list_pairs(patterns, "holders").groupBy(
-        F.col("earlier.sample_id").alias("sample_a"), F.col("later.sample_id").alias("sample_b")
-    ).agg(F.expr("sum(count) AS kmers"), F.expr("sum(count * least(earlier.depth, later.depth)) AS windows"))
-    cells = sample_matrix(sizes, "size").join(shared, ["sample_a", "sample_b"], "left")
-    return cells.fillna(0, ["kmers", "windows"]).selectExpr(
-        "sample_a",
-        "sample_b",
-        "kmers AS shared_kmers",
-        "kmers / (value_a.kmers + value_b.kmers - kmers) AS jaccard",
-        "windows / (value_a.windows + value_b.windows - windows) AS weighted_jaccard",
+    return (
+        sample_matrix(sizes, "size")
+        .join(shared, ["sample_a", "sample_b"], "left")
+        .fillna(0, ["kmers", "windows"])
+        .selectExpr(
+            "sample_a",
+            "sample_b",
+            "kmers AS shared_kmers",
+            "kmers / (value_a.kmers + value_b.kmers - kmers) AS jaccard",
+            "windows / (value_a.windows + value_b.windows - windows) AS weighted_jaccard",
+        )
     )
 
 
-def cohort_specific_kmers(reads: DataFrame, samples: DataFrame, k: int = CANONICAL_K, min_samples: int = 2) -> DataFrame:
+def cohort_specific_kmers(
+    reads: DataFrame, samples: DataFrame, k: int = CANONICAL_K, min_samples: int = 2
+) -> DataFrame:
     """The k-mers that ``min_samples`` samples of one cohort hold, and no sample of another."""
     sheet = samples.where("cohort IS NOT NULL").select("sample_id", "cohort")
-    kmers = read_keys(reads.select("sample_id", "seq").join(sheet, "sample_id", "left_semi"), k, "canonical")
-    per_sample = kmers.groupBy("kmer", "sample_id").count().join(sheet, "sample_id")
-    per_kmer = per_sample.groupBy("kmer").agg(
-        F.min("cohort").alias("cohort"),
-        F.max("cohort").alias("last_cohort"),
-        F.sort_array(F.collect_list("sample_id")).alias("sample_ids"),
-        F.sum("count").alias("n_reads"),
+    in_cohorts = reads.select("sample_id", "seq").join(sheet, "sample_id", "left_semi")
+    per_sample = read_keys(in_cohorts, k, "canonical").groupBy("kmer", "sample_id").count()
+    return (
+        per_sample.join(sheet, "sample_id")
+        .repartition("kmer")
+        .groupBy("kmer")
+        .agg(
+            F.min("cohort").alias("cohort"),
+            F.max("cohort").alias("last_cohort"),
+            sorted_list("sample_id").alias("sample_ids"),
+            F.sum("count").alias("n_reads"),
+        )
+        .where(f"cohort = last_cohort AND size(sample_ids) >= {min_samples}")
+        .select(kmer_text("kmer", k).alias("kmer"), "cohort", "sample_ids", "n_reads")
     )
-    specific = per_kmer.where((F.col("cohort") == F.col("last_cohort")) & (F.size("sample_ids") >= min_samples))
-    return specific.select(kmer_text("kmer", k).alias("kmer"), "cohort", "sample_ids", "n_reads")

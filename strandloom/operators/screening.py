@@ -1,4 +1,4 @@
-"""A Bloom filter of a genome's k-mers, kept as a table so that it can have any size.
+"""A Bloom filter of a genome's k-mers, kept as a table of shards so that it can have any size.
 
 All bits of a k-mer lie in one 64-bit word (Putze et al., WEA 2007), which makes building the
 filter an aggregation and asking it a join.
@@ -9,24 +9,30 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strandloom.functions.scalars import sorted_list
 from strandloom.operators.joins import lookup
 from strandloom.operators.kmers import canonical_windows, read_keys
+from strandloom.operators.skew import Expansion
 from strandloom.settings import CANONICAL_K
 
 _WORDS_PER_SHARD = 1024
-_BITS_PER_PROBE = 7
+_BITS_PER_SHARD = 64 * _WORDS_PER_SHARD
+_BITS_SET_PER_KMER = 7
 
 
 def build_filter(sequences: DataFrame, k: int = CANONICAL_K, bits_per_kmer: int = 22) -> DataFrame:
-    """``(shard, words)`` of a filter of the canonical k-mers; by default 0.15% of absent ones pass."""
+    """``(shard, words)`` of a filter of the canonical k-mers; by default 0.15% of others pass."""
     windows = canonical_windows(sequences.select("seq"), k)
-    distinct = windows.agg(F.approx_count_distinct("kmer")).first()[0]
-    n_words = max(math.ceil(distinct * bits_per_kmer / 64 / _WORDS_PER_SHARD), 1) * _WORDS_PER_SHARD
-    marked = windows.select(_word_number(n_words), _probe_bits().alias("word"))
+    n_kmers = windows.agg(F.approx_count_distinct("kmer")).first()[0]
+    n_words = max(math.ceil(n_kmers * bits_per_kmer / _BITS_PER_SHARD), 1) * _WORDS_PER_SHARD
     blank = sequences.sparkSession.range(n_words).selectExpr("id AS word_no", "0L AS word")
-    words = marked.union(blank).groupBy("word_no").agg(F.bit_or("word").alias("word"))
-    return words.groupBy(F.expr(f"word_no DIV {_WORDS_PER_SHARD} AS shard")).agg(
-        F.expr("sort_array(collect_list(struct(word_no, word))).word AS words")
+    return (
+        windows.select(_word_number(n_words).alias("word_no"), _kmer_bits().alias("word"))
+        .union(blank)
+        .groupBy("word_no")
+        .agg(F.bit_or("word").alias("word"))
+        .groupBy(F.expr(f"word_no DIV {_WORDS_PER_SHARD} AS shard"))
+        .agg(sorted_list(F.struct("word_no", "word"))["word"].alias("words"))
     )
 
 
@@ -35,20 +41,33 @@ def screen_reads(reads: DataFrame, shards: DataFrame, k: int = CANONICAL_K) -> D
 
     ``reads`` has one row per id, and k is the one that the filter was built with.
     """
-    words = shards.selectExpr("shard", "posexplode(words) AS (place, word)").selectExpr(
-        f"shard * {_WORDS_PER_SHARD} + place AS word_no", "word"
+    word_no = _word_number(shards.count() * _WORDS_PER_SHARD)
+
+    def addressed_kmers(rows: DataFrame) -> DataFrame:
+        kmers = read_keys(rows, k, "canonical").withColumn("word_no", word_no)
+        return kmers.selectExpr("*", f"word_no DIV {_WORDS_PER_SHARD} AS shard")
+
+    unset_bits = F.expr(f"~words[int(word_no % {_WORDS_PER_SHARD})]")
+    counts = (
+        lookup(Expansion(reads.select("read_id", "seq"), addressed_kmers), shards, "shard")
+        .groupBy("read_id")
+        .agg(
+            F.count("*").alias("n_kmers"),
+            F.count_if(_kmer_bits().bitwiseAND(unset_bits) == 0).alias("n_found"),
+        )
     )
-    kmers = read_keys(reads.select("read_id", "seq"), k, "canonical")
-    asked = lookup(kmers.select("*", _word_number(shards.count() * _WORDS_PER_SHARD)), words, "word_no")
-    missing_bits = _probe_bits().bitwiseAND(F.bitwise_not("word"))
-    counts = asked.groupBy("read_id").agg(F.count("*").alias("n_kmers"), F.count_if(missing_bits == 0).alias("n_found"))
-    return reads.select("read_id").join(counts.hint("merge"), "read_id", "left").fillna(0, ["n_kmers", "n_found"])
+    every_read = reads.select("read_id").join(counts.hint("merge"), "read_id", "left")
+    return every_read.fillna(0, ["n_kmers", "n_found"])
 
 
 def _word_number(n_words: int) -> Column:
-    return F.expr(f"pmod(xxhash64(kmer), {n_words}L) AS word_no")
+    return F.expr(f"pmod(xxhash64(kmer), {n_words}L)")
 
 
-def _probe_bits() -> Column:
-    places = (f"int(shiftright(xxhash64('bits', kmer), {6 * probe}) & 63)" for probe in range(_BITS_PER_PROBE))
+def _kmer_bits() -> Column:
+    """The k-mer's bits within its word; each takes its place from six bits of a second hash."""
+    places = (
+        f"int(shiftright(xxhash64('bits', kmer), {6 * bit}) & 63)"
+        for bit in range(_BITS_SET_PER_KMER)
+    )
     return F.expr(" | ".join(f"shiftleft(1L, {place})" for place in places))

@@ -1,16 +1,22 @@
-"""Pairs of long reads with similar k-mer sets, found from small samples of those sets."""
+"""Pairs of long reads with similar k-mer sets, found from small sketches of those sets.
+
+Candidates share one of their lowest k-mer hashes; their similarity is then computed exactly. Reads
+with equal sets are compared once, and are put back only at the end.
+"""
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strandloom.functions.kmers import kmer_array
+from strandloom.functions.scalars import computed_once
 from strandloom.operators.joins import lookup, tiled_join
 from strandloom.settings import CANONICAL_K
 from strandloom.sources.scratch import Stored, materialize
 
 _PAIRS_PER_TASK = 50_000
+
 # Standard deviations by which a sketch may understate an overlap before the pair is missed.
 _SAFETY = 3
 
@@ -18,24 +24,26 @@ _SAFETY = 3
 def similar_reads(
     reads: DataFrame, k: int = CANONICAL_K, min_jaccard: float = 0.2, sketch_size: int = 128
 ) -> DataFrame:
-    """``(src, dst, jaccard)`` of nearly all pairs of reads whose similarity reaches ``min_jaccard``.
+    """``(src, dst, jaccard)`` of nearly all pairs whose similarity reaches ``min_jaccard``.
 
-    Candidates share one of their ``sketch_size`` lowest k-mer hashes; their similarity is then
-    computed exactly. Reads with equal sets are compared once. ``reads`` has one row per ``long_id``.
+    ``reads`` has one row per ``long_id``.
     """
-    hashed = F.sort_array(F.transform(F.array_distinct(kmer_array("seq", k, "canonical")), lambda kmer: F.xxhash64(kmer)))
-    named = materialize(reads.select("long_id", hashed.alias("hashes"))).df.where("size(hashes) > 0").selectExpr(
-        "*", "struct(xxhash64(hashes) AS high, xxhash64(size(hashes), hashes) AS low) AS set_id"
+    kmers = F.array_distinct(kmer_array("seq", k, "canonical"))
+    hashes = F.sort_array(F.transform(kmers, lambda kmer: F.xxhash64(kmer)))
+    set_id = F.expr("struct(xxhash64(hashes) AS high, xxhash64(size(hashes), hashes) AS low)")
+    hashed = reads.select("long_id", hashes.alias("hashes")).withColumn("set_id", set_id)
+    members = materialize(hashed).df
+    sets = materialize(
+        members.where("size(hashes) > 0")
+        .groupBy("set_id")
+        .agg(F.first("hashes").alias("hashes"), F.count("*").alias("copies"))
     )
-    sets = materialize(named.groupBy("set_id").agg(F.first("hashes").alias("hashes")))
-    pairs = materialize(_candidates(sets, min_jaccard, sketch_size)).spread(_PAIRS_PER_TASK)
-    for end in ("src", "dst"):
-        pairs = lookup(pairs, sets.select(f"set_id AS {end}", f"hashes AS {end}_hashes"), end)
-    # Exploding the one result keeps the optimizer from intersecting again for the filter.
-    measured = pairs.selectExpr("*", "explode(array(size(array_intersect(src_hashes, dst_hashes)))) AS common")
-    scored = measured.selectExpr("src", "dst", "common / (size(src_hashes) + size(dst_hashes) - common) AS jaccard")
-    similar = scored.where(F.col("jaccard") >= min_jaccard)
-    return _between_members(similar.union(sets.df.selectExpr("set_id", "set_id", "1D")), named.select("set_id", "long_id"))
+    similar = _measured(_candidates(sets, min_jaccard, sketch_size), sets)
+    equal = sets.df.where("copies > 1").selectExpr(
+        "set_id AS src_set", "set_id AS dst_set", "copies AS group_size", "1D AS jaccard"
+    )
+    set_pairs = similar.where(F.col("jaccard") >= min_jaccard).unionByName(equal)
+    return _between_members(materialize(set_pairs), members)
 
 
 def _candidates(sets: Stored, min_jaccard: float, sketch_size: int) -> DataFrame:
@@ -44,10 +52,13 @@ def _candidates(sets: Stored, min_jaccard: float, sketch_size: int) -> DataFrame
     Similar sets share so many hashes that each can do without its most widespread ones (prefix
     filtering; Xiao et al., WWW 2008). Adapters and repeats therefore pair up nothing.
     """
-    tokens = sets.df.selectExpr("set_id", "size(hashes) AS size", f"explode(slice(hashes, 1, {sketch_size})) AS token")
-    holders = tokens.groupBy("token").agg(F.count("*").alias("group_size")).where("group_size > 1")
-    commoner = "row_number() OVER (PARTITION BY set_id ORDER BY group_size DESC, token DESC)"
-    ranked = lookup(tokens, holders, "token").selectExpr("*", f"{commoner} / least(size, {sketch_size}) AS standing")
+    tokens = sets.df.selectExpr(
+        "set_id", "size(hashes) AS size", f"explode(slice(hashes, 1, {sketch_size})) AS token"
+    )
+    shared = tokens.groupBy("token").agg(F.count("*").alias("group_size")).where("group_size > 1")
+    commonest_first = Window.partitionBy("set_id").orderBy(F.desc("group_size"), F.desc("token"))
+    standing = F.row_number().over(commonest_first) / F.least("size", F.lit(sketch_size))
+    ranked = lookup(tokens, shared, "token").withColumn("standing", standing)
 
     def rarer_tokens(end: str, least_shared: float) -> DataFrame:
         spare = least_shared - _SAFETY * math.sqrt(least_shared * (1 - least_shared) / sketch_size)
@@ -55,23 +66,41 @@ def _candidates(sets: Stored, min_jaccard: float, sketch_size: int) -> DataFrame
             "token", "group_size", f"set_id AS {end}", f"size AS {end}_size"
         )
 
-    smaller, larger = rarer_tokens("src", 2 * min_jaccard / (1 + min_jaccard)), rarer_tokens("dst", min_jaccard)
-    met = tiled_join(smaller, larger, ["token"]).where("src_size < dst_size OR src_size = dst_size AND src < dst")
-    return met.where(F.col("src_size") / F.col("dst_size") >= min_jaccard).select("src", "dst").distinct()
+    smaller = rarer_tokens("src", least_shared=2 * min_jaccard / (1 + min_jaccard))
+    larger = rarer_tokens("dst", least_shared=min_jaccard)
+    return (
+        tiled_join(smaller, larger, ["token"])
+        .where("src_size < dst_size OR (src_size = dst_size AND src < dst)")
+        .where(F.col("src_size") / F.col("dst_size") >= min_jaccard)
+        .select("src", "dst")
+        .distinct()
+    )
 
 
-def _between_members(set_pairs: DataFrame, members: DataFrame) -> DataFrame:
-    """Turn pairs of sets into the pairs of their reads, in tiles where a set has many copies."""
-    stored = materialize(members).df
-    sizes = materialize(stored.groupBy("set_id").agg(F.expr("ceil(count(*) / 256) AS tiles")))
-    tiled = materialize(lookup(stored, sizes, "set_id").selectExpr("set_id", "pmod(xxhash64(long_id), tiles) AS tile", "long_id"))
+def _measured(candidates: DataFrame, sets: Stored) -> DataFrame:
+    """``(src_set, dst_set, jaccard)``, with the copies of the more frequent in ``group_size``."""
+    pairs = materialize(candidates).dealt_out(_PAIRS_PER_TASK)
     for end in ("src", "dst"):
-        set_pairs = lookup(set_pairs, sizes.select(f"set_id AS {end}", "tiles"), end)
-        set_pairs = set_pairs.selectExpr("*", f"explode(sequence(0, tiles - 1)) AS {end}_tile").drop("tiles")
-    pairs = materialize(set_pairs).spread(_PAIRS_PER_TASK)
-    for end in ("src", "dst"):
-        side = tiled.select(f"set_id AS {end}", f"tile AS {end}_tile", f"long_id AS {end}_id")
-        pairs = lookup(pairs, side, [end, f"{end}_tile"])
-    return pairs.where("src != dst OR src_id < dst_id").selectExpr(
-        "least(src_id, dst_id) AS src", "greatest(src_id, dst_id) AS dst", "jaccard"
+        side = sets.select(f"set_id AS {end}", f"hashes AS {end}_hashes", f"copies AS {end}_copies")
+        pairs = lookup(pairs, side, end)
+    common = computed_once(F.size(F.array_intersect("src_hashes", "dst_hashes")))
+    return pairs.withColumn("common", common).selectExpr(
+        "src AS src_set",
+        "dst AS dst_set",
+        "greatest(src_copies, dst_copies) AS group_size",
+        "common / (size(src_hashes) + size(dst_hashes) - common) AS jaccard",
+    )
+
+
+def _between_members(set_pairs: Stored, members: DataFrame) -> DataFrame:
+    """Turn pairs of sets into the pairs of their reads, each of which belongs in the result."""
+
+    def reads_at(end: str) -> DataFrame:
+        named = members.selectExpr(f"set_id AS {end}_set", f"long_id AS {end}")
+        return lookup(named, set_pairs, f"{end}_set")
+
+    return (
+        tiled_join(reads_at("src"), reads_at("dst").drop("jaccard"), ["src_set", "dst_set"])
+        .where("src_set != dst_set OR src < dst")
+        .selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst", "jaccard")
     )

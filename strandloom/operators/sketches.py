@@ -1,4 +1,7 @@
-"""Estimates from small summaries, for questions that do not repay a shuffle of every k-mer."""
+"""Estimates from small summaries, for questions that do not repay a shuffle of every k-mer.
+
+Every read is processed; what is kept of its k-mers is bounded.
+"""
 
 import math
 from collections.abc import Iterator, Sequence
@@ -6,7 +9,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strandloom.functions.kmers import kmer_array
@@ -18,35 +21,47 @@ from strandloom.settings import CANONICAL_K, DEFAULT_BOUNDS, INDEX_K
 
 
 def distinct_key_sketches(reads: DataFrame, k: int = INDEX_K, log_size: int = 14) -> DataFrame:
-    """``(sample_id, sketch)``: a HyperLogLog of each sample's keys, by default 8 kB and 0.8% off."""
+    """``(sample_id, sketch)``: a HyperLogLog of each sample's keys; by default 8 kB, 0.8% off."""
     keys = key_occurrences(reads.select("sample_id", "seq"), k)
     return keys.groupBy("sample_id").agg(F.hll_sketch_agg("kmer", log_size).alias("sketch"))
 
 
 def distinct_key_estimates(sketches: DataFrame) -> DataFrame:
     """``(scope, sample_id, n_keys)`` per sample, and with scope ``all`` for the merged sketches."""
-    each = sketches.selectExpr("'sample' AS scope", "sample_id", "hll_sketch_estimate(sketch) AS n_keys")
-    return each.union(sketches.selectExpr("'all'", "bigint(NULL)", "hll_sketch_estimate(hll_union_agg(sketch))"))
+    each = sketches.selectExpr(
+        "'sample' AS scope", "sample_id", "hll_sketch_estimate(sketch) AS n_keys"
+    )
+    merged = sketches.selectExpr(
+        "'all' AS scope", "hll_sketch_estimate(hll_union_agg(sketch)) AS n_keys"
+    )
+    return each.unionByName(merged, allowMissingColumns=True)
 
 
 def similarity_sketches(reads: DataFrame, k: int = CANONICAL_K, log_size: int = 13) -> DataFrame:
-    """``(sample_id, sketch)``: a theta sketch of each sample's canonical k-mers, by default under 128 kB."""
+    """``(sample_id, sketch)``: a theta sketch of each sample's k-mers, by default under 128 kB."""
     windows = canonical_windows(reads.where("sample_id IS NOT NULL").select("sample_id", "seq"), k)
     return windows.groupBy("sample_id").agg(F.theta_sketch_agg("kmer", log_size).alias("sketch"))
 
 
 def similarity_estimates(sketches: DataFrame, log_size: int = 13) -> DataFrame:
     """``(sample_a, sample_b, jaccard)``: the share of the union's sketch that both samples hold."""
-    cells = sample_matrix(sketches, "sketch").selectExpr("*", f"theta_union(value_a, value_b, {log_size}) AS either")
     both = "theta_intersection(theta_intersection(either, value_a), value_b)"
-    return cells.selectExpr("sample_a", "sample_b", f"theta_sketch_estimate({both}) / theta_sketch_estimate(either) AS jaccard")
+    jaccard = f"theta_sketch_estimate({both}) / theta_sketch_estimate(either)"
+    return (
+        sample_matrix(sketches, "sketch")
+        .selectExpr("*", f"theta_union(value_a, value_b, {log_size}) AS either")
+        .selectExpr("sample_a", "sample_b", f"{jaccard} AS jaccard")
+    )
 
 
-def heavy_keys(reads: DataFrame, k: int = INDEX_K, share: float = 0.005, error: float = 0.001) -> DataFrame:
-    """``(kmer, n_reads)`` of every key in ``share`` of the rows, and of none below ``share - error``.
+def heavy_keys(
+    reads: DataFrame, k: int = INDEX_K, share: float = 0.005, error: float = 0.001
+) -> DataFrame:
+    """``(kmer, n_reads)`` of every key in ``share`` of the rows, and none below ``share - error``.
 
-    Each batch of rows reports only the keys in more than ``error`` of them. Memory is that of one
+    Each Arrow batch reports only the keys in more than ``error`` of its rows. Memory is that of one
     batch, hardly anything is shuffled, and a count falls short by at most ``error`` of all rows.
+    Spark's own frequent-item sketches bound their error by the number of keys, not of rows.
     """
 
     def frequent_in_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -56,61 +71,86 @@ def heavy_keys(reads: DataFrame, k: int = INDEX_K, share: float = 0.005, error:
             yield pa.record_batch({"kmer": keys[frequent], "n_reads": counts[frequent]})
 
     counted = reads.where("seq IS NOT NULL")
-    keys = counted.select(F.array_distinct(kmer_array("seq", k, "rolling")).alias("keys"))
-    reported = keys.mapInArrow(frequent_in_batch, "kmer BIGINT, n_reads BIGINT")
-    totals = reported.groupBy("kmer").agg(F.sum("n_reads").alias("n_reads"))
-    return totals.where(F.col("n_reads") >= math.ceil(round((share - error) * counted.count(), 6)))
+    least_reported = math.ceil(round((share - error) * counted.count(), 6))
+    return (
+        counted.select(F.array_distinct(kmer_array("seq", k, "rolling")).alias("keys"))
+        .mapInArrow(frequent_in_batch, "kmer BIGINT, n_reads BIGINT")
+        .groupBy("kmer")
+        .agg(F.sum("n_reads").alias("n_reads"))
+        .where(F.col("n_reads") >= least_reported)
+    )
 
 
 def list_size_quantiles(
-    reads: DataFrame, k: int = INDEX_K, percents: Sequence[int] = (50, 75, 90, 95, 99), keys_kept: int = 300_000
+    reads: DataFrame,
+    k: int = INDEX_K,
+    percents: Sequence[int] = (50, 75, 90, 95, 99),
+    sketch_size: int = 300_000,
 ) -> DataFrame:
-    """``(sample_id, pct, list_size)`` from about ``keys_kept`` keys per sample; exact below that.
+    """``(sample_id, pct, list_size)`` from about ``sketch_size`` keys per sample; exact below that.
 
-    The default makes the standard error of a rank less than a tenth of a point.
+    The keys are chosen by hash and counted in full. The default makes the standard error of a rank
+    less than a tenth of a point.
     """
-    grouped = reads.selectExpr("struct(sample_id) AS unit", "seq")
-    rates = _keep_rates(key_occurrences(grouped, k), keys_kept)
-    histogram = _kept_histogram(read_keys(lookup(grouped, rates, "unit").selectExpr("unit.sample_id AS unit", "rate", "seq"), k))
-    ranked = histogram.selectExpr(
-        "unit AS sample_id",
-        "size",
-        "sum(n_keys) OVER (PARTITION BY unit ORDER BY size) AS reached",
-        "sum(n_keys) OVER (PARTITION BY unit) AS total",
+    # Inside a struct, the null sample joins like any other.
+    grouped = reads.selectExpr("sample_id", "struct(sample_id) AS sample", "seq")
+    rates = _sketch_rates(key_occurrences(grouped, k), "sample_id", sketch_size)
+    rated = lookup(grouped, rates.selectExpr("struct(sample_id) AS sample", "rate"), "sample")
+    sample = Window.partitionBy("sample_id")
+    return (
+        _sketched_histogram(read_keys(rated.drop("sample"), k), "sample_id")
+        .withColumn("reached", F.sum("n_keys").over(sample.orderBy("size")))
+        .withColumn("total", F.sum("n_keys").over(sample))
+        .withColumn("pct", F.explode(F.lit(list(percents))))
+        .where("100 * reached >= pct * total")
+        .groupBy("sample_id", "pct")
+        .agg(F.min("size").alias("list_size"))
     )
-    passed = ranked.withColumn("pct", F.explode(F.lit(list(percents)))).where("100 * reached >= pct * total")
-    return passed.groupBy("sample_id", "pct").agg(F.min("size").alias("list_size"))
 
 
 def estimate_spectra(
     reads: DataFrame,
     sizes: Sequence[int] = (15, 21, 31),
     max_depth: int = DEFAULT_BOUNDS.repeat,
-    kmers_kept: int = 100_000,
+    sketch_size: int = 100_000,
 ) -> DataFrame:
-    """``(kmer_size, depth, n_kmers)`` for each depth up to ``max_depth``, which stands for all above.
+    """``(kmer_size, depth, n_kmers)`` per depth up to ``max_depth``, which stands for all above.
 
-    About ``kmers_kept`` k-mers per size, chosen by hash, are counted exactly and scaled up
+    About ``sketch_size`` k-mers per size, chosen by hash, are counted exactly and scaled up
     (Mohamadi et al., Bioinformatics 2017).
     """
-    per_size = (canonical_windows(reads.select("seq"), k).selectExpr(f"{k} AS unit", "kmer") for k in sizes)
-    windows = reduce(DataFrame.unionByName, per_size)
-    histogram = _kept_histogram(lookup(windows, _keep_rates(windows, kmers_kept), "unit"))
-    seen = histogram.selectExpr("unit AS kmer_size", f"int(least(size, {max_depth})) AS depth", "n_keys / rate AS estimate")
-    depths = reads.sparkSession.range(1, max_depth + 1, numPartitions=1)
-    unseen = depths.select(F.explode(F.lit(list(sizes))), F.col("id").cast("int"), F.lit(0.0))
-    return seen.union(unseen).groupBy("kmer_size", "depth").agg(F.expr("bigint(round(sum(estimate))) AS n_kmers"))
 
+    def windows(reads_by_size: dict[int, DataFrame]) -> DataFrame:
+        each = (canonical_windows(rows, k) for k, rows in reads_by_size.items())
+        return reduce(DataFrame.unionByName, each)
 
-def _keep_rates(keys: DataFrame, wanted: int) -> DataFrame:
-    """Per ``unit``, the share of its distinct keys that amounts to ``wanted``."""
-    distinct = F.hll_sketch_estimate(F.hll_sketch_agg("kmer"))
-    # A power of two, so that the order in which sketches were merged hardly ever shows.
-    halvings = F.greatest(F.floor(F.log2(distinct / wanted)), F.lit(0))
-    return keys.groupBy("unit").agg(F.pow(0.5, halvings).alias("rate"))
+    labelled = {k: reads.select("seq", F.lit(k).alias("kmer_size")) for k in sizes}
+    rates = dict(_sketch_rates(windows(labelled), "kmer_size", sketch_size).take(len(sizes)))
+    rated = {k: rows.withColumn("rate", F.lit(rates.get(k, 1.0))) for k, rows in labelled.items()}
+    seen = _sketched_histogram(windows(rated), "kmer_size").selectExpr(
+        "kmer_size", f"int(least(size, {max_depth})) AS depth", "n_keys / rate AS estimate"
+    )
+    zeros = reads.sparkSession.range(1, max_depth + 1, numPartitions=1).select(
+        F.explode(F.lit(list(sizes))), F.col("id").cast("int"), F.lit(0.0)
+    )
+    totals = seen.union(zeros).groupBy("kmer_size", "depth")
+    return totals.agg(F.expr("bigint(round(sum(estimate))) AS n_kmers"))
 
 
-def _kept_histogram(keys: DataFrame) -> DataFrame:
-    """``(unit, rate, size, n_keys)`` over the keys whose hash falls below their unit's rate."""
-    sizes = keys.where(unit_hash("kmer") < F.col("rate")).groupBy("kmer", "unit", "rate").agg(F.count("*").alias("size"))
-    return sizes.groupBy("unit", "rate", "size").agg(F.count("*").alias("n_keys"))
+def _sketch_rates(keys: DataFrame, by: str, sketch_size: int) -> DataFrame:
+    """Per ``by``, the share (``rate``) of its distinct keys that fills a sketch."""
+    distinct = F.hll_sketch_estimate(F.hll_sketch_agg("kmer"))
+    # A power of two, so that the order in which partial counts were merged hardly ever shows.
+    halvings = F.greatest(F.floor(F.log2(distinct / sketch_size)), F.lit(0))
+    return keys.groupBy(by).agg(F.pow(0.5, halvings).alias("rate"))
+
+
+def _sketched_histogram(keys: DataFrame, by: str) -> DataFrame:
+    """``(rate, size, n_keys)`` per ``by``, over the keys whose hash falls below their ``rate``."""
+    return (
+        keys.where(unit_hash("kmer") < F.col("rate"))
+        .groupBy("kmer", by, "rate")
+        .agg(F.count("*").alias("size"))
+        .groupBy(by, "rate", "size")
+        .agg(F.count("*").alias("n_keys"))
+    )

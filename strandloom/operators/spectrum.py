@@ -4,44 +4,59 @@ A spectrum has one row per depth that occurs, at most the square root of twice t
 windows, so everything after the count is small.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from strandloom.functions.scalars import sorted_list
+from strandloom.functions.sequences import NOT_A_BASE
 from strandloom.operators.counts import kmer_depths
 from strandloom.settings import CANONICAL_K, DEFAULT_BOUNDS, CoverageBounds
 
 
 def depth_histogram(reads: DataFrame, k: int = CANONICAL_K) -> DataFrame:
     """``(sample_id, depth, n_kmers)``: how many distinct k-mers of a sample have each depth."""
-    depths = kmer_depths(reads, k, by=("sample_id",))
+    depths = kmer_depths(reads, k, by=["sample_id"])
     return depths.groupBy("sample_id", "depth").agg(F.count("*").alias("n_kmers"))
 
 
 def with_window_share(histogram: DataFrame) -> DataFrame:
     """Add the share of a sample's windows whose k-mer has each depth or less."""
-    windows = "sum(depth * n_kmers) OVER (PARTITION BY sample_id {})"
-    return histogram.selectExpr("*", f"{windows.format('ORDER BY depth')} / {windows.format('')} AS window_share")
+    windows = F.sum(F.col("depth") * F.col("n_kmers"))
+    sample = Window.partitionBy("sample_id")
+    share = windows.over(sample.orderBy("depth")) / windows.over(sample)
+    return histogram.withColumn("window_share", share)
 
 
 def estimate_coverage(
-    reads: DataFrame, samples: DataFrame, k: int = CANONICAL_K, min_depth: int = DEFAULT_BOUNDS.solid
+    reads: DataFrame,
+    samples: DataFrame,
+    k: int = CANONICAL_K,
+    min_depth: int = DEFAULT_BOUNDS.solid,
 ) -> DataFrame:
-    """Per sample of the sheet: the spectrum's peak, genome size and coverage, against the lab's guess."""
+    """Per sample of the sheet: the spectrum's peak, genome size, and coverage against the guess."""
     known = reads.join(samples, "sample_id", "left_semi")
-    solid = f"depth >= {min_depth}"
-    spectra = depth_histogram(known, k).groupBy("sample_id").agg(
-        F.expr(f"min_by(depth, struct(-n_kmers, depth)) FILTER (WHERE {solid}) AS peak_depth"),
-        F.expr(f"sum(depth * n_kmers) FILTER (WHERE {solid}) AS solid_windows"),
-        F.expr("sum(depth * n_kmers) AS windows"),
+    if_solid = f"FILTER (WHERE depth >= {min_depth})"
+    spectra = (
+        depth_histogram(known, k)
+        .groupBy("sample_id")
+        .agg(
+            F.expr(f"min_by(depth, struct(-n_kmers, depth)) {if_solid} AS peak_depth"),
+            F.expr(f"sum(depth * n_kmers) {if_solid} AS solid_windows"),
+            F.expr("sum(depth * n_kmers) AS windows"),
+        )
     )
-    bases = known.groupBy("sample_id").agg(F.expr("sum(length(regexp_replace(seq, '[^ACGTacgt]', ''))) AS bases"))
-    coverage = "peak_depth * double(bases) / windows"
-    return samples.join(spectra, "sample_id", "left").join(bases, "sample_id", "left").selectExpr(
-        "sample_id",
-        "peak_depth",
-        "solid_windows DIV peak_depth AS genome_size",
-        f"{coverage} AS base_coverage",
-        f"if(est_coverage > 0, {coverage} / est_coverage, NULL) AS coverage_ratio",
+    n_bases = F.sum(F.length(F.regexp_replace("seq", NOT_A_BASE, "")))
+    return (
+        samples.join(spectra, "sample_id", "left")
+        .join(known.groupBy("sample_id").agg(n_bases.alias("bases")), "sample_id", "left")
+        .withColumn("base_coverage", F.expr("peak_depth * double(bases) / windows"))
+        .selectExpr(
+            "sample_id",
+            "peak_depth",
+            "solid_windows DIV peak_depth AS genome_size",
+            "base_coverage",
+            "if(est_coverage > 0, base_coverage / est_coverage, NULL) AS coverage_ratio",
+        )
     )
 
 
@@ -53,26 +68,45 @@ def fit_depth_mixture(
 ) -> DataFrame:
     """Fit each sample's depths, less one, as two Poisson distributions: errors and true k-mers.
 
-    Repeats are left out. Expectation-maximization starts from equal weights, ``error_rate`` and
-    the rate that the coverage suggests, and runs on the histogram within one expression.
+    Repeats are left out, so a sample has a few dozen bins. Expectation-maximization runs on them
+    within one row, from equal weights, ``error_rate`` and the rate that the coverage suggests.
     """
-    observed = histogram.where(F.col("sample_id").isNotNull() & (F.col("depth") < bounds.repeat))
-    samples = observed.groupBy("sample_id").agg(
-        F.sum("n_kmers").alias("n_kmers"),
-        F.expr("sort_array(collect_list(struct(depth - 1 AS x, n_kmers AS n))) AS bins"),
+    start = ", ".join(
+        f"struct(0.5D AS weight, {rate}D AS rate)" for rate in (error_rate, bounds.coverage - 1)
     )
+    fit = f"aggregate(sequence(1, {iterations}), array({start}), (mix, step) -> {_improved_mix()})"
+    return (
+        histogram.where(F.col("sample_id").isNotNull() & (F.col("depth") < bounds.repeat))
+        .groupBy("sample_id")
+        .agg(
+            F.sum("n_kmers").alias("n_kmers"),
+            sorted_list(F.expr("struct(depth - 1 AS x, n_kmers AS n)")).alias("bins"),
+        )
+        .withColumn("fit", F.expr(fit))
+        .selectExpr(
+            "sample_id",
+            "n_kmers",
+            "fit[0].weight AS error_share",
+            "fit[0].rate + 1 AS error_depth",
+            "fit[1].rate + 1 AS true_depth",
+        )
+    )
+
+
+def _improved_mix() -> str:
+    """SQL for one update of ``mix``: each part claims its share of every bin, and is refitted."""
 
     def density(part: str) -> str:
+        # The factorial is the same for both parts, and cancels.
         return f"{part}.weight * exp(-{part}.rate) * pow({part}.rate, bin.x)"
 
     claimed = f"bin.n * {density('part')} / ({density('mix[0]')} + {density('mix[1]')})"
-    improved = f"""transform(mix, part -> aggregate(
-        bins, named_struct('mass', 0D, 'moment', 0D),
-        (sums, bin) -> named_struct('mass', sums.mass + {claimed}, 'moment', sums.moment + bin.x * {claimed}),
-        sums -> named_struct(
-            'weight', sums.mass / n_kmers, 'rate', if(sums.mass > 0, sums.moment / sums.mass, part.rate))))"""
-    start = ", ".join(f"named_struct('weight', 0.5D, 'rate', {rate}D)" for rate in (error_rate, bounds.coverage - 1))
-    fitted = samples.selectExpr("*", f"aggregate(sequence(1, {iterations}), array({start}), (mix, step) -> {improved}) AS fit")
-    return fitted.selectExpr(
-        "sample_id", "n_kmers", "fit[0].weight AS error_share", "fit[0].rate + 1 AS error_depth", "fit[1].rate + 1 AS true_depth"
-    )
+    return f"""transform(mix, part -> aggregate(
+        bins,
+        struct(0D AS mass, 0D AS moment),
+        (sums, bin) -> struct(
+            sums.mass + {claimed} AS mass,
+            sums.moment + bin.x * {claimed} AS moment),
+        sums -> struct(
+            sums.mass / n_kmers AS weight,
+            if(sums.mass > 0, sums.moment / sums.mass, part.rate) AS rate)))"""

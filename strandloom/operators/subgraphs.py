@@ -11,6 +11,8 @@ LABEL_SCHEMA = "id BIGINT, label BIGINT"
 # A vertex with more ways through it than this is not worth trying to bypass.
 _MAX_WAYS_THROUGH = 1024
 
+Neighbours = dict[int, set[int]]
+
 
 def bypass_interior(block: pa.Table) -> pa.Table:
     """Fewer edges with the same reachability among the vertices that other blocks share.
@@ -18,10 +20,7 @@ def bypass_interior(block: pa.Table) -> pa.Table:
     A vertex that only this block knows is replaced by edges from its predecessors to its
     successors, unless that would add more edges than it removes.
     """
-    after, before = defaultdict(set), defaultdict(set)
-    for src, dst in _rows(block, "src", "dst"):
-        after[src].add(dst)
-        before[dst].add(src)
+    after, before = _neighbours(_rows(block, "src", "dst"))
     interior = (after.keys() | before.keys()) - _shared_vertices(block)
     waiting = deque(sorted(interior))
     while waiting:
@@ -41,13 +40,13 @@ def bypass_interior(block: pa.Table) -> pa.Table:
             after[src].add(dst)
             before[dst].add(src)
         waiting.extend(sorted((sources | targets) & interior))
-    return _table(("src", "dst"), [(src, dst) for src, targets in after.items() for dst in targets])
+    return _table("src", "dst", [(src, dst) for src, targets in after.items() for dst in targets])
 
 
 def label_alone(block: pa.Table) -> pa.Table:
     """The strong components of a graph that is one block, each labelled by one of its vertices."""
     groups = _strong_groups(_rows(block, "src", "dst"))
-    return _table(("id", "label"), [(vertex, group[0]) for group in groups for vertex in group])
+    return _table("id", "label", [(vertex, group[0]) for group in groups for vertex in group])
 
 
 def label_within(block: pa.Table, known: pa.Table) -> pa.Table:
@@ -56,52 +55,66 @@ def label_within(block: pa.Table, known: pa.Table) -> pa.Table:
     Merging the vertices of each known component turns every cycle through other blocks into a
     cycle within this one.
     """
-    merged = {vertex: vertex for vertex in _shared_vertices(block)} | dict(_rows(known, "id", "label"))
+    merged = {vertex: vertex for vertex in _shared_vertices(block)}
+    merged.update(_rows(known, "id", "label"))
     taken = set(merged.values())
-    edges = ((merged.get(src, src), merged.get(dst, dst)) for src, dst in _rows(block, "src", "dst"))
+    edges = _rows(block, "src", "dst")
     labels = list(merged.items())
-    for group in _strong_groups(edges):
+    for group in _strong_groups((merged.get(src, src), merged.get(dst, dst)) for src, dst in edges):
         label = min(taken.intersection(group), default=group[0])
         labels += [(vertex, label) for vertex in group if vertex not in taken]
-    return _table(("id", "label"), labels)
+    return _table("id", "label", labels)
 
 
 def _strong_groups(edges: Iterable[tuple[int, int]]) -> list[list[int]]:
-    """Kosaraju's two searches; each component comes back sorted."""
-    after, before = defaultdict(list), defaultdict(list)
-    for src, dst in edges:
-        after[src].append(dst)
-        before[dst].append(src)
-    finished, open_vertices = [], set()
-    for root in list(after):
-        path = [] if root in open_vertices else [root]
-        open_vertices.add(root)
-        while path:
-            if not after[path[-1]]:
-                finished.append(path.pop())
-            elif (step := after[path[-1]].pop()) not in open_vertices:
-                open_vertices.add(step)
-                path.append(step)
-    groups = []
+    """Kosaraju's two searches, forwards and then backwards; each component comes back sorted."""
+    after, before = _neighbours(edges)
+    finished = _finishing_order(after)
+    unclaimed, groups = set(finished), []
     for root in reversed(finished):
-        if root in open_vertices:
-            open_vertices.remove(root)
+        if root in unclaimed:
+            unclaimed.remove(root)
             group = [root]
             for vertex in group:
-                reached = open_vertices.intersection(before[vertex])
-                open_vertices -= reached
+                reached = before[vertex] & unclaimed
+                unclaimed -= reached
                 group += reached
             groups.append(sorted(group))
     return groups
 
 
+def _finishing_order(after: Neighbours) -> list[int]:
+    """The vertices in the order in which a depth-first search leaves them; uses ``after`` up."""
+    finished, seen = [], set()
+    for root in list(after):
+        path = [] if root in seen else [root]
+        seen.add(root)
+        while path:
+            if not after[path[-1]]:
+                finished.append(path.pop())
+            elif (step := after[path[-1]].pop()) not in seen:
+                seen.add(step)
+                path.append(step)
+    return finished
+
+
+def _neighbours(edges: Iterable[tuple[int, int]]) -> tuple[Neighbours, Neighbours]:
+    after, before = defaultdict(set), defaultdict(set)
+    for src, dst in edges:
+        after[src].add(dst)
+        before[dst].add(src)
+    return after, before
+
+
 def _shared_vertices(block: pa.Table) -> set[int]:
-    return {vertex for end in ("src", "dst") for vertex in block[end].filter(block[f"{end}_shared"]).to_pylist()}
+    shared_ends = (block[end].filter(block[f"{end}_shared"]) for end in ("src", "dst"))
+    return {vertex for ends in shared_ends for vertex in ends.to_pylist()}
 
 
-def _rows(table: pa.Table, *names: str) -> Iterable[tuple]:
-    return zip(*(table[name].to_pylist() for name in names))
+def _rows(table: pa.Table, first: str, second: str) -> Iterable[tuple[int, int]]:
+    return zip(table[first].to_pylist(), table[second].to_pylist(), strict=True)
 
 
-def _table(names: tuple[str, str], rows: list[tuple[int, int]]) -> pa.Table:
-    return pa.table({name: pa.array([row[place] for row in rows], pa.int64()) for place, name in enumerate(names)})
+def _table(first: str, second: str, rows: list[tuple[int, int]]) -> pa.Table:
+    columns = [pa.array([row[place] for row in rows], pa.int64()) for place in (0, 1)]
+    return pa.table(columns, names=[first, second])

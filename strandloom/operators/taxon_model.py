@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from strandloom.operators.joins import lookup
 from strandloom.operators.kmers import canonical_windows
+from strandloom.operators.skew import Expansion
 from strandloom.sources.scratch import materialize
 from strandloom.sources.tables import collect_settings
 
@@ -15,45 +16,64 @@ MODEL_K = 6
 
 # Features beside the k-mers: one that every read has once, and one that it has once per window.
 _PRIOR, _UNSEEN = -1, -2
+
 # Log probabilities are whole multiples of this, so that their sum does not depend on row order.
 _WEIGHT_UNIT = 1e-6
+
+# Scoring takes one column per taxon.
 _MAX_TAXA = 500
 
 
 def train(reads: DataFrame, labels: DataFrame, k: int = MODEL_K) -> DataFrame:
     """Learn from the reads that ``labels`` gives a ``taxon``; both have one row per ``read_id``."""
-    known = reads.join(labels.where("taxon IS NOT NULL").select("read_id", "taxon"), "read_id").select("taxon", "seq")
+    known = reads.join(labels.where("taxon IS NOT NULL"), "read_id").select("taxon", "seq")
     counts = materialize(_features(known, k).groupBy("kmer", "taxon").count()).df
-    windows = F.sum(F.when(F.col("kmer") != _PRIOR, F.col("count")).otherwise(0))
+    n_windows = F.sum(F.when(F.col("kmer") != _PRIOR, F.col("count")).otherwise(0))
     # Laplace smoothing: an unseen k-mer counts 1, and a seen one's weight is its gain over that.
-    unseen = counts.groupBy(F.lit(_UNSEEN).cast("long").alias("kmer"), "taxon").agg((-F.log(windows + 4**k // 2)).alias("log"))
-    seen = counts.selectExpr("kmer", "taxon", "ln(count + 1) AS log")
-    return seen.unionByName(unseen).selectExpr("kmer", "taxon", f"bigint(round(log / {_WEIGHT_UNIT})) AS weight")
+    unseen = counts.groupBy("taxon").agg(
+        F.lit(_UNSEEN).cast("long").alias("kmer"), (-F.log(n_windows + 4**k // 2)).alias("log")
+    )
+    return (
+        counts.selectExpr("kmer", "taxon", "ln(count + 1) AS log")
+        .unionByName(unseen)
+        .selectExpr("kmer", "taxon", f"bigint(round(log / {_WEIGHT_UNIT})) AS weight")
+    )
 
 
 def classify(reads: DataFrame, model: DataFrame, k: int = MODEL_K) -> DataFrame:
     """``(read_id, taxon, confidence)`` of every read; a null taxon if the model knows none."""
-    taxa = [row.taxon for row in collect_settings(model.select("taxon"), "taxa", _MAX_TAXA)]
-    if not taxa:
+    baselines = model.where(F.col("kmer") == _UNSEEN).select("taxon", "weight")
+    per_window = dict(collect_settings(baselines, "taxa", _MAX_TAXA))
+    if not per_window:
         return reads.selectExpr("read_id", "string(NULL) AS taxon", "0D AS confidence")
-    names = [f"score_{place}" for place in range(len(taxa))]
-    table = materialize(model.groupBy("kmer").pivot("taxon", taxa).sum("weight").toDF("kmer", *names))
-    unseen = table.df.where(F.col("kmer") == _UNSEEN).first()
-    weighted = lookup(_features(reads.select("read_id", "seq"), k), table, "kmer", "left")
-    totals = ", ".join(f"sum({name}) + (count(*) - 1) * {unseen[name]}L" for name in names)
-    scored = weighted.groupBy("read_id").agg(F.expr(f"array({totals}) AS scores")).withColumn("top", F.array_max("scores"))
+    taxa = list(per_window)
+    columns = {taxon: f"weight_{place}" for place, taxon in enumerate(taxa)}
+    weights = model.groupBy("kmer").pivot("taxon", taxa).sum("weight")
+    scores = (f"sum({columns[taxon]}) + (count(*) - 1) * {per_window[taxon]}L" for taxon in taxa)
+    features = Expansion(reads.select("read_id", "seq"), lambda rows: _features(rows, k))
     # Overlapping windows count each base k times, which would overstate the evidence.
-    odds = f"aggregate(scores, 0D, (total, score) -> total + exp((score - top) * {_WEIGHT_UNIT / k}))"
-    winner = F.element_at(F.lit(taxa), F.expr("int(array_position(scores, top))"))
-    return scored.select("read_id", winner.alias("taxon"), F.expr(f"1 / {odds} AS confidence"))
+    odds = f"exp((score - top) * {_WEIGHT_UNIT / k})"
+    return (
+        lookup(features, weights.toDF("kmer", *columns.values()), "kmer", "left")
+        .groupBy("read_id")
+        .agg(F.array(*map(F.expr, scores)).alias("scores"))
+        .withColumn("top", F.array_max("scores"))
+        .select(
+            "read_id",
+            F.element_at(F.lit(taxa), F.expr("int(array_position(scores, top))")).alias("taxon"),
+            F.expr(f"1 / aggregate(scores, 0D, (total, score) -> total + {odds}) AS confidence"),
+        )
+    )
 
 
 def accuracy(predictions: DataFrame, labels: DataFrame) -> DataFrame:
     """One row: ``n_tested`` labelled reads and the ``accuracy`` on them."""
     truth = labels.where("taxon IS NOT NULL").selectExpr("read_id", "taxon AS truth")
-    return predictions.join(truth, "read_id").selectExpr("count(*) AS n_tested", "avg(int(taxon <=> truth)) AS accuracy")
+    return predictions.join(truth, "read_id").selectExpr(
+        "count(*) AS n_tested", "avg(int(taxon <=> truth)) AS accuracy"
+    )
 
 
 def _features(reads: DataFrame, k: int) -> DataFrame:
-    windows = canonical_windows(reads, k).drop("pos", "forward")
-    return windows.unionByName(reads.drop("seq").withColumn("kmer", F.lit(_PRIOR).cast("long")))
+    priors = reads.drop("seq").withColumn("kmer", F.lit(_PRIOR).cast("long"))
+    return canonical_windows(reads, k).select(priors.columns).union(priors)

@@ -38,13 +38,15 @@ def kmer_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def index_parameter_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare index sizes across settings of k, coverage and least list size."""
-    return counts.parameter_sweep(read_rows(spark, data_dir), load_table(spark, data_dir, "param_sets"))
+    settings = load_table(spark, data_dir, "param_sets")
+    return counts.parameter_sweep(read_rows(spark, data_dir), settings)
 
 
 def exact_kmer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count textbook 15-mers: every window of bases, with strands kept apart."""
     counted = counts.occurrence_counts(read_rows(spark, data_dir), INDEX_K, "exact")
-    return counted.select("kmer", kmer_text("kmer", INDEX_K).alias("bases"), "n_occurrences", "n_reads")
+    bases = kmer_text("kmer", INDEX_K).alias("bases")
+    return counted.select("kmer", bases, "n_occurrences", "n_reads")
 
 
 def canonical_kmer_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,10 +9,11 @@ from strandloom.sources.scratch import scratch_path
 from strandloom.sources.tables import replace_table
 
 
-def approx_distinct_kmers(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_kmers(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Estimate the index keys per sample and overall from stored sketches, to size an index."""
     summaries = sketches.distinct_key_sketches(read_rows(spark, data_dir))
-    return sketches.distinct_key_estimates(replace_table(summaries, scratch_path(spark, "key-sketches")))
+    stored = replace_table(summaries, path or scratch_path(spark, "key-sketches"))
+    return sketches.distinct_key_estimates(stored)
 
 
 def approx_heavy_kmers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,10 +31,13 @@ def approx_kmer_spectrum(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.estimate_spectra(read_rows(spark, data_dir))
 
 
-def approx_sample_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_sample_similarity(
+    spark: SparkSession, data_dir: str, path: str | None = None
+) -> DataFrame:
     """Compare all samples from one stored sketch each."""
     summaries = sketches.similarity_sketches(read_rows(spark, data_dir))
-    return sketches.similarity_estimates(replace_table(summaries, scratch_path(spark, "kmer-sketches")))
+    stored = replace_table(summaries, path or scratch_path(spark, "kmer-sketches"))
+    return sketches.similarity_estimates(stored)
 
 
 def approx_long_read_links(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +45,8 @@ def approx_long_read_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return similar_reads(long_reads_by_id(spark, data_dir))
 
 
-def approx_genome_screen(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Screen the reads against a stored Bloom filter of the draft genomes, missing no true match."""
-    shards = replace_table(screening.build_filter(contigs(spark, data_dir)), scratch_path(spark, "genome-filter"))
-    return screening.screen_reads(reads_by_id(spark, data_dir), shards)
+def approx_genome_screen(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Screen reads against a stored Bloom filter of the draft genomes, missing no true match."""
+    shards = screening.build_filter(contigs(spark, data_dir))
+    stored = replace_table(shards, path or scratch_path(spark, "genome-filter"))
+    return screening.screen_reads(reads_by_id(spark, data_dir), stored)

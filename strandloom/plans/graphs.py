@@ -2,54 +2,53 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strandloom.operators import graph
+from strandloom.operators import graph, graph_cleaning
 from strandloom.operators.chains import unbranched_chains
+from strandloom.operators.communities import propagate_labels
 from strandloom.operators.components import strong_components
+from strandloom.plans.inputs import edges
 from strandloom.sources.scratch import scratch_path
 from strandloom.sources.tables import load_table, replace_table
 
 
 def graph_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the vertex table with degrees, adding default vertices for unknown ends."""
-    return graph.vertex_table(load_table(spark, data_dir, "dna_reads"), _edges(spark, data_dir))
+    return graph.vertex_table(load_table(spark, data_dir, "dna_reads"), edges(spark, data_dir))
 
 
 def graph_triplets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach both reads' sequences to every edge, as an aligner or an export needs them."""
-    return graph.triplets(load_table(spark, data_dir, "dna_reads"), _edges(spark, data_dir))
+    return graph.triplets(load_table(spark, data_dir, "dna_reads"), edges(spark, data_dir))
 
 
 def graph_shortcut_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Thin the graph by dropping the edges that skip one read."""
-    return graph.remove_shortcuts(_edges(spark, data_dir))
+    return graph_cleaning.remove_shortcuts(edges(spark, data_dir))
 
 
 def graph_bubbles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find parallel one-read detours, left by errors or variants, and pick the read to keep."""
-    return graph.find_bubbles(_edges(spark, data_dir), load_table(spark, data_dir, "dna_reads"))
+    reads = load_table(spark, data_dir, "dna_reads")
+    return graph_cleaning.find_bubbles(edges(spark, data_dir), reads)
 
 
-def graph_tip_removal(spark: SparkSession, data_dir: str, edges_path: str | None = None) -> DataFrame:
-    """Clip short dead ends until none is left, write the remaining edges, and tell when each read went."""
-    fates, remaining = graph.clip_tips(_edges(spark, data_dir))
-    replace_table(remaining, edges_path or scratch_path(spark, "clipped-edges"))
+def graph_tip_removal(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Clip short dead ends until none is left, store the remaining edges, tell when reads went."""
+    fates, remaining = graph_cleaning.clip_tips(edges(spark, data_dir))
+    replace_table(remaining, path or scratch_path(spark, "clipped-edges"))
     return fates.withColumnRenamed("id", "read_id")
 
 
 def graph_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lay the reads out along the unbranched paths and rings of the graph."""
-    return unbranched_chains(_edges(spark, data_dir)).withColumnRenamed("id", "read_id")
+    return unbranched_chains(edges(spark, data_dir)).withColumnRenamed("id", "read_id")
 
 
 def graph_strong_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the cycles and tangles that repeats and circular molecules cause."""
-    return strong_components(_edges(spark, data_dir)).withColumnRenamed("id", "read_id")
+    return strong_components(edges(spark, data_dir)).withColumnRenamed("id", "read_id")
 
 
 def graph_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the graph into local communities, so that hubs do not merge unrelated regions."""
-    return graph.propagate_labels(_edges(spark, data_dir)).toDF("read_id", "community_id", "community_size")
-
-
-def _edges(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_table(spark, data_dir, "read_edges")
+    return propagate_labels(edges(spark, data_dir)).withColumnRenamed("id", "read_id")

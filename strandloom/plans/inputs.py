@@ -5,38 +5,41 @@ from pyspark.sql import DataFrame, SparkSession
 from strandloom.operators.reads import unique_reads
 from strandloom.sources.read_files import write_lines
 from strandloom.sources.scratch import scratch_path
-from strandloom.sources.tables import load_table, scan_tasks, spread
+from strandloom.sources.tables import load_table, spread
 
 
 def read_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row of ``dna_reads`` that has a sequence, repeats included."""
-    return spread(load_table(spark, data_dir, "dna_reads").where("seq IS NOT NULL"))
+    return spread(load_table(spark, data_dir, "dna_reads")).where("seq IS NOT NULL")
 
 
 def reads_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(read_id, seq)``, one row per id of ``dna_reads`` that has a sequence."""
-    scan = load_table(spark, data_dir, "dna_reads")
-    return unique_reads(scan).repartition(scan_tasks(scan))
+    return unique_reads(spread(load_table(spark, data_dir, "dna_reads"), "read_id"))
 
 
 def long_reads_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(long_id, seq)``, one row per id of ``long_reads`` that has a sequence."""
-    scan = load_table(spark, data_dir, "long_reads")
-    return unique_reads(scan, "long_id").repartition(scan_tasks(scan))
+    return unique_reads(spread(load_table(spark, data_dir, "long_reads"), "long_id"), "long_id")
 
 
 def pairs_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per id of ``seq_pairs``, whose rows of one id are copies."""
-    scan = load_table(spark, data_dir, "seq_pairs")
-    return scan.distinct().repartition(scan_tasks(scan))
+    return spread(load_table(spark, data_dir, "seq_pairs"), "pair_id").distinct()
 
 
 def contigs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(load_table(spark, data_dir, "ref_contigs"))
+    """The draft genomes in ``ref_contigs``."""
+    return spread(load_table(spark, data_dir, "ref_contigs"), "contig_id")
+
+
+def edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The claimed links in ``read_edges``."""
+    return load_table(spark, data_dir, "read_edges")
 
 
 def read_files(spark: SparkSession, data_dir: str) -> str:
-    """A folder of text files with the lines of ``read_lines``, for the jobs that start from files."""
+    """A folder of text files with the lines of ``read_lines``, for jobs that start from files."""
     folder = scratch_path(spark, "read-files")
     write_lines(load_table(spark, data_dir, "read_lines"), folder)
     return folder

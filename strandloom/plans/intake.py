@@ -7,21 +7,22 @@ from strandloom.jobs.kmer_index import build_text_index
 from strandloom.jobs.read_alignment import align_read_files
 from strandloom.jobs.read_graph import build_read_graph
 from strandloom.operators.graph import adjacency
-from strandloom.operators.reads import validation_report
-from strandloom.plans import inputs
+from strandloom.operators.lines import validation_report
+from strandloom.plans.inputs import read_files
 from strandloom.sources.scratch import scratch_path
 from strandloom.sources.tables import load_table
 
 
-def kmer_index_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def kmer_index_job(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Run the index job from text files to a text folder, and return its keys and lines."""
-    index = build_text_index(spark, inputs.read_files(spark, data_dir), scratch_path(spark, "index"))
-    return index.select("kmer", "value")
+    path = path or scratch_path(spark, "index")
+    return build_text_index(spark, read_files(spark, data_dir), path).select("kmer", "value")
 
 
-def read_lines_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_lines_ingest(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Load the lines into a typed table of reads, with malformed lines in quarantine."""
-    return read_intake.ingest(load_table(spark, data_dir, "read_lines"), scratch_path(spark, "ingest"))
+    lines = load_table(spark, data_dir, "read_lines")
+    return read_intake.ingest(lines, path or scratch_path(spark, "ingest"))
 
 
 def read_lines_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,17 +30,20 @@ def read_lines_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation_report(load_table(spark, data_dir, "read_lines"))
 
 
-def read_renumbering(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_renumbering(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Rewrite lines with clashing or non-numeric ids as index input with dense ids."""
-    return read_intake.renumber(load_table(spark, data_dir, "read_lines"), scratch_path(spark, "renumbered"))
+    lines = load_table(spark, data_dir, "read_lines")
+    return read_intake.renumber(lines, path or scratch_path(spark, "renumbered"))
 
 
-def read_graph_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_graph_job(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Store the graph of reads that share a key, and return each vertex with its edges."""
-    vertices, edges = build_read_graph(spark, inputs.read_files(spark, data_dir), scratch_path(spark, "graph"))
+    path = path or scratch_path(spark, "graph")
+    vertices, edges = build_read_graph(spark, read_files(spark, data_dir), path)
     return adjacency(vertices, edges).withColumnRenamed("id", "read_id")
 
 
-def read_alignment_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_alignment_job(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Index, link and align from text files, and return the costs of the strongly linked pairs."""
-    return align_read_files(spark, inputs.read_files(spark, data_dir), scratch_path(spark, "alignment"))
+    path = path or scratch_path(spark, "alignment")
+    return align_read_files(spark, read_files(spark, data_dir), path)

@@ -9,15 +9,16 @@ from strandloom.sources.scratch import scratch_path
 from strandloom.sources.tables import load_table
 
 
-def read_taxon_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_taxon_classifier(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Learn from labelled reads which organism a read comes from, and classify all reads."""
-    labels = load_table(spark, data_dir, "read_labels")
-    return training.classify_taxa(reads_by_id(spark, data_dir), labels, scratch_path(spark, "taxon-model"))
+    reads, labels = reads_by_id(spark, data_dir), load_table(spark, data_dir, "read_labels")
+    return training.classify_taxa(reads, labels, path or scratch_path(spark, "taxon-model"))
 
 
-def overlap_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+def overlap_classifier(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Learn to tell true overlaps from look-alike pairs, and score every pair."""
-    return training.classify_overlaps(pairs_by_id(spark, data_dir), scratch_path(spark, "overlap-model"))
+    pairs = pairs_by_id(spark, data_dir)
+    return training.classify_overlaps(pairs, path or scratch_path(spark, "overlap-model"))
 
 
 def composition_bins(spark: SparkSession, data_dir: str) -> DataFrame:

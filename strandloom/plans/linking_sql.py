@@ -69,7 +69,7 @@ runs AS (
     SELECT long_id, min((kmer, pos, bases)) OVER run AS smallest FROM windows
     WINDOW run AS (PARTITION BY long_id ORDER BY pos RANGE BETWEEN CURRENT ROW AND 9 FOLLOWING)
     QUALIFY count(*) OVER run = 10)
-SELECT DISTINCT long_id, smallest[2]::INT AS pos, smallest[1] AS kmer,
+SELECT DISTINCT long_id, smallest[2]::INT + 1 AS pos, smallest[1] AS kmer,
        if(smallest[1] = smallest[3], '+', '-') AS strand
 FROM runs
 """

@@ -1,18 +1,24 @@
-"""Replay a stored table through a streaming job, and return the job's table at the end."""
+"""Backfill a streaming job from a stored table, and return the job's table at the end."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from strandloom.sources.scratch import scratch_path
 from strandloom.sources.tables import load_table
-from strandloom.streaming import kmer_index, probe_alerts, read_ingest, read_links, sample_yield, saturation
-from strandloom.streaming.runner import replay_lines, replay_reads
+from strandloom.streaming import (
+    kmer_index,
+    probe_alerts,
+    read_ingest,
+    read_links,
+    sample_yield,
+    saturation,
+)
+from strandloom.streaming.arrivals import backfill_lines, backfill_reads
 
 
 def stream_kmer_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the filtered index current while read files arrive."""
-    lines = replay_lines(load_table(spark, data_dir, "read_lines"), scratch_path(spark, "arrivals"))
     path = scratch_path(spark, "stream-index")
-    kmer_index.start(lines, path).awaitTermination()
+    kmer_index.start(_arriving_lines(spark, data_dir), path).awaitTermination()
     return kmer_index.table(spark, path).read()
 
 
@@ -53,4 +59,10 @@ def stream_probe_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _arriving_reads(spark: SparkSession, data_dir: str) -> DataFrame:
-    return replay_reads(load_table(spark, data_dir, "dna_reads"), scratch_path(spark, "arrivals"))
+    reads = load_table(spark, data_dir, "dna_reads")
+    return backfill_reads(reads, scratch_path(spark, "arrivals"))
+
+
+def _arriving_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    lines = load_table(spark, data_dir, "read_lines")
+    return backfill_lines(lines, scratch_path(spark, "arrivals"))

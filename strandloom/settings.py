@@ -1,6 +1,8 @@
 """Parameters shared by the operators, and the session settings that the library reads."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from typing import Generic, TypeVar
 
 from pyspark.sql import Column, SparkSession
 
@@ -11,10 +13,7 @@ CANONICAL_K = 21
 # A k-mer seen this many times the coverage is taken for a repeat.
 REPEAT_FACTOR = 3
 
-BROADCAST_BYTES_SETTING = "spark.strandloom.broadcastBytes"
-STRICT_SETTING = "spark.strandloom.strict"
-
-_DEFAULT_BROADCAST_BYTES = 48 << 20
+Value = TypeVar("Value")
 
 
 @dataclass(frozen=True)
@@ -44,11 +43,36 @@ class CoverageBounds:
 DEFAULT_BOUNDS = CoverageBounds()
 
 
-def broadcast_bytes(spark: SparkSession) -> int:
-    """The largest measured, uncompressed size of a table that may be broadcast."""
-    return int(spark.conf.get(BROADCAST_BYTES_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
+@dataclass(frozen=True)
+class Setting(Generic[Value]):
+    """A Spark setting of the library's own."""
+
+    name: str
+    default: Value
+    parse: Callable[[str], Value]
+
+    def get(self, spark: SparkSession) -> Value:
+        text = spark.conf.get(self.name, None)
+        return self.default if text is None else self.parse(text)
+
+
+def _boolean(text: str) -> bool:
+    if text.lower() not in ("true", "false"):
+        raise ValueError(f"expected true or false, not {text!r}")
+    return text.lower() == "true"
+
+
+# Whether a malformed input line fails a job instead of being set aside.
+STRICT = Setting("spark.strandloom.strict", False, _boolean)
+
+# The largest measured, uncompressed size of a table that may be broadcast.
+BROADCAST_BYTES = Setting("spark.strandloom.broadcastBytes", 64 << 20, int)
+
+# The largest input, in bytes on disk, that is reshuffled only to keep all cores busy.
+SMALL_INPUT_BYTES = Setting("spark.strandloom.smallInputBytes", 256 << 20, int)
 
+# A key is hot once it has about this many rows, and is then split into parts of about this size.
+HOT_KEY_ROWS = Setting("spark.strandloom.hotKeyRows", 100_000, int)
 
-def is_strict(spark: SparkSession) -> bool:
-    """Whether a malformed input line fails a job instead of being set aside."""
-    return spark.conf.get(STRICT_SETTING, "false").lower() == "true"
+# The share of the rows that is counted ahead to spot hot keys. No result depends on it.
+PREVIEW_SHARE = Setting("spark.strandloom.previewShare", 0.01, float)

@@ -1,9 +1,10 @@
 """Marker files and listings on whatever Hadoop file system a path names."""
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def hadoop_path(spark: SparkSession, path: str):
+def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The file system that holds ``path``, and the path fully qualified on it."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     file_system = location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
@@ -24,7 +25,15 @@ def touch(spark: SparkSession, path: str) -> None:
 def marked_folders(spark: SparkSession, parent: str, marker: str) -> list[str]:
     """Names of the folders in ``parent`` that hold a file called ``marker``."""
     file_system, pattern = hadoop_path(spark, f"{parent}/*/{marker}")
-    return [found.getPath().getParent().getName() for found in file_system.globStatus(pattern) or []]
+    markers = file_system.globStatus(pattern) or []
+    return [found.getPath().getParent().getName() for found in markers]
+
+
+def describe_files(spark: SparkSession, path: str) -> tuple[int, int | None]:
+    """The number of files under ``path``, and a digest of their names, sizes and times."""
+    listing = spark.read.format("binaryFile").load(path)
+    digest = "bit_xor(xxhash64(path, length, modificationTime))"
+    return tuple(listing.selectExpr("count(*)", digest).first())
 
 
 def check_output_spares_input(spark: SparkSession, input_path: str, output_path: str) -> None:

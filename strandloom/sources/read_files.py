@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strandloom.settings import is_strict
+from strandloom.settings import STRICT
 from strandloom.sources.tables import spread
 
 _FILE_LINE = ("_metadata.file_path AS file_name", "value AS line_text")
@@ -19,7 +19,7 @@ def scan_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def scan_ordered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """As ``scan_lines``, with ``(split_start, split_row)``, which sort a file's lines as written."""
+    """As ``scan_lines``, with ``(split_start, split_row)``, which put a file's lines in order."""
     return spark.read.text(path).selectExpr(
         *_FILE_LINE,
         "_metadata.file_block_start AS split_start",
@@ -29,7 +29,8 @@ def scan_ordered_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def stream_lines(spark: SparkSession, path: str, files_per_batch: int) -> DataFrame:
     """``(file_name, line_text)`` of the text files that arrive in a folder, as a stream."""
-    return spark.readStream.option("maxFilesPerTrigger", files_per_batch).text(path).selectExpr(*_FILE_LINE)
+    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    return reader.text(path).selectExpr(*_FILE_LINE)
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -67,7 +68,7 @@ def scan_reads(spark: SparkSession, path: str, strict: bool | None = None) -> Da
     ``MalformedLineError`` before work starts.
     """
     lines = scan_lines(spark, path)
-    if is_strict(spark) if strict is None else strict:
+    if strict or (strict is None and STRICT.get(spark)):
         for line in malformed_lines(lines).take(1):
             raise MalformedLineError(f"{line.reason} in {line.file_name}: {line.line_text!r}")
     return spread(valid_reads(lines).select("read_id", "seq"))

@@ -4,28 +4,35 @@ Writing a result there cuts its lineage, so that a lost executor costs only the
 running, and measures its size, on which joins and loops base their next step.
 """
 
+import atexit
+import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from strandloom.settings import BROADCAST_BYTES
 from strandloom.sources.files import hadoop_path
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _RUN_FOLDER = f"strandloom-{uuid.uuid4().hex}"
 _FIELD_BYTES = 8
-_READS_PER_TASK = 500_000
+
+_short_lived: ContextVar[list["Stored"] | None] = ContextVar("short_lived_tables", default=None)
 
 
 @dataclass(frozen=True)
 class Stored:
     """An intermediate table with the sizes measured while it was written.
 
-    ``select`` and ``where`` only narrow the table, so the sizes stay valid as upper bounds.
+    ``select`` and ``where`` are for narrowing the table, so the sizes stay valid as upper bounds.
     """
 
     df: DataFrame
@@ -40,10 +47,22 @@ class Stored:
     def where(self, condition: Column | str) -> "Stored":
         return replace(self, df=self.df.where(condition))
 
-    def spread(self, rows_per_task: int = _READS_PER_TASK) -> DataFrame:
-        """The rows dealt out evenly, for a step that costs far more than their size on disk suggests."""
-        tasks = max(self.df.sparkSession.sparkContext.defaultParallelism, self.rows // rows_per_task)
-        return self.df if self.df.rdd.getNumPartitions() >= tasks else self.df.repartition(tasks)
+    @property
+    def fits_broadcast(self) -> bool:
+        return self.bytes <= BROADCAST_BYTES.get(self.df.sparkSession)
+
+    def join_side(self) -> DataFrame:
+        """The rows for a join without hot keys: broadcast if they are few, merged otherwise."""
+        return self.df.hint("broadcast" if self.fits_broadcast else "merge")
+
+    def task_count(self, rows_per_task: int) -> int:
+        """Enough tasks to give none more than ``rows_per_task`` rows, and every core one."""
+        cores = self.df.sparkSession.sparkContext.defaultParallelism
+        return max(cores, -(-self.rows // rows_per_task))
+
+    def dealt_out(self, rows_per_task: int) -> DataFrame:
+        """The rows in even parts, for a step that costs far more than their size suggests."""
+        return self.df.repartition(self.task_count(rows_per_task))
 
     def discard(self) -> None:
         """Remove the files that ``materialize`` wrote; nothing may read the table afterwards."""
@@ -54,16 +73,36 @@ def materialize(df: DataFrame, **metrics: Column) -> Stored:
     """Write ``df`` to scratch space, computing the named aggregates in the same pass."""
     spark = df.sparkSession
     path = scratch_path(spark, "table")
-    width = sum((_width(F.col(field.name), field.dataType) for field in df.schema), _FIELD_BYTES)
+    width = sum((_width(df[field.name], field.dataType) for field in df.schema), _FIELD_BYTES)
     measures = {"rows": F.count("*"), "bytes": F.sum(F.lit(width)), **metrics}
     observation = Observation()
-    df.observe(observation, *(value.alias(name) for name, value in measures.items())).write.parquet(path)
+    observed = df.observe(observation, *(value.alias(name) for name, value in measures.items()))
+    observed.write.parquet(path)
     seen = observation.get
-    return Stored(spark.read.schema(df.schema).parquet(path), seen["rows"], seen["bytes"] or 0, seen, path)
+    written = spark.read.schema(df.schema).parquet(path)
+    table = Stored(written, seen["rows"], seen["bytes"] or 0, seen, path)
+    if (to_discard := _short_lived.get()) is not None:
+        to_discard.append(table)
+    return table
+
+
+@contextmanager
+def short_lived_tables() -> Iterator[None]:
+    """Discard, at the end of the block, every table that was materialized inside it."""
+    tables: list[Stored] = []
+    token = _short_lived.set(tables)
+    try:
+        yield
+    finally:
+        _short_lived.reset(token)
+        for table in tables:
+            table.discard()
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, unused path inside this run's own folder."""
+    if not _shared_folder(spark):
+        _use_local_folder(spark)
     return f"{_run_folder(spark)}/{label}-{uuid.uuid4().hex[:16]}"
 
 
@@ -77,11 +116,16 @@ def _shared_folder(spark: SparkSession) -> str | None:
     return spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
 
 
+def _use_local_folder(spark: SparkSession) -> None:
+    """A session on one machine that names no folder gets a temporary one."""
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+    folder = tempfile.mkdtemp(prefix="strandloom-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    spark.sparkContext.setCheckpointDir(folder)
+
+
 def _run_folder(spark: SparkSession) -> str:
-    if not _shared_folder(spark):
-        if not spark.sparkContext.master.startswith("local"):
-            raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="strandloom-"))
     return f"{_shared_folder(spark).rstrip('/')}/{_RUN_FOLDER}"
 
 
@@ -93,17 +137,18 @@ def _remove(spark: SparkSession, path: str) -> None:
 def _width(value: Column, kind: T.DataType) -> Column | int:
     """Bytes that a value takes in memory; a plain number for types of fixed size."""
     if isinstance(kind, (T.StringType, T.BinaryType)):
-        return F.coalesce(F.octet_length(value), F.lit(0)).cast("long") + 2 * _FIELD_BYTES
+        return F.zeroifnull(F.octet_length(value)).cast("long") + 2 * _FIELD_BYTES
     if isinstance(kind, T.StructType):
         return sum((_width(value[field.name], field.dataType) for field in kind), 2 * _FIELD_BYTES)
     if isinstance(kind, T.ArrayType):
-        each = _width(value[0], kind.elementType)
-        if isinstance(each, int):
-            elements = F.array_size(value).cast("long") * each
-        else:
-            zero = F.lit(0).cast("long")
-            elements = F.aggregate(value, zero, lambda total, item: total + _width(item, kind.elementType))
-        return F.coalesce(elements, F.lit(0)) + 3 * _FIELD_BYTES
+        return F.zeroifnull(_elements_width(value, kind.elementType)) + 3 * _FIELD_BYTES
     if isinstance(kind, T.AtomicType):
         return _FIELD_BYTES
     raise TypeError(f"cannot measure values of type {kind.simpleString()}")
+
+
+def _elements_width(array: Column, kind: T.DataType) -> Column:
+    each = _width(array[0], kind)
+    if isinstance(each, int):
+        return F.array_size(array).cast("long") * each
+    return F.aggregate(array, F.lit(0).cast("long"), lambda total, item: total + _width(item, kind))

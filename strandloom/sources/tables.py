@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from strandloom.settings import SMALL_INPUT_BYTES
+
 SCHEMAS = {
     "dna_reads": (
         "read_id BIGINT, seq STRING, quals STRING, sample_id BIGINT, "
@@ -40,26 +42,33 @@ def replace_table(df: DataFrame, path: str) -> DataFrame:
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """A table without rows, which the optimizer knows to be empty."""
-    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in StructType.fromDDL(schema)]
+    fields = StructType.fromDDL(schema)
+    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in fields]
     return spark.range(1).select(nulls).limit(0)
 
 
-def scan_tasks(scan: DataFrame) -> int:
-    """How many tasks the rows of a file scan deserve: one per split, and at least one per core."""
-    return max(scan.rdd.getNumPartitions(), scan.sparkSession.sparkContext.defaultParallelism)
+def scan_bytes(scan: DataFrame) -> int:
+    """The size on disk of what a file scan reads, from the listing that Spark already has."""
+    return int(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def is_small(scan: DataFrame) -> bool:
+    """Whether a file scan is so small that one task could take all of it."""
+    return scan_bytes(scan) <= SMALL_INPUT_BYTES.get(scan.sparkSession)
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Deal a small scan out to all cores; a scan with more splits than cores is left alone.
+def spread(scan: DataFrame, *by: str) -> DataFrame:
+    """Deal a small file scan out to all cores; a large one has enough splits and is left alone.
 
-    A read expands into a hundred k-mers, so files too small to split are still worth sharing.
+    A read expands into a hundred k-mers, so files too small to split are still worth sharing. Rows
+    that are equal in ``by`` stay together, which spares later groupings on those columns a shuffle.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if scan_tasks(scan) > cores else scan.repartition(cores)
+    return scan.repartition(cores, *by) if is_small(scan) else scan
 
 
 def collect_settings(settings: DataFrame, what: str, limit: int = MAX_SETTINGS) -> list[Row]:
-    """The distinct rows of a small list of settings, sorted, to fold into a plan as literals."""
+    """The distinct rows of a short list of settings, sorted, to fold into a plan as literals."""
     rows = settings.distinct().take(limit + 1)
     if len(rows) > limit:
         raise ValueError(f"more than {limit} different {what}; split them over several runs")

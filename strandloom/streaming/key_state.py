@@ -1,27 +1,34 @@
-"""What a stream must remember of each k-mer key to apply the coverage filter."""
+"""What a stream must remember of each k-mer key to apply the coverage filter.
+
+The state is a table and not a state store: a streaming aggregate cannot bound a list, and custom
+state would take a call into Python for each of the many keys.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strandloom.operators.postings import smallest_per_key
+from strandloom.operators.grouping import smallest_per_key
 from strandloom.settings import CoverageBounds
 from strandloom.sources.keyed_table import KeyedTable
 
 
-def advance_keys(entries: DataFrame, value: str, bounds: CoverageBounds, path: str, batch_id: int) -> DataFrame:
-    """Merge a batch's ``(kmer, value)`` rows into the stored lists; return ``(kmer, before, after)``.
+def advance_keys(
+    entries: DataFrame, value: str, bounds: CoverageBounds, path: str, batch_id: int
+) -> DataFrame:
+    """Merge a batch's ``(kmer, value)`` rows into the state; return ``(kmer, before, after)``.
 
     A key keeps its ``bounds.repeat`` smallest values. Below that bound this is the whole list, and
     at it the key is a repeat for good, so a hot key's state is no larger than any other's.
     """
-    kind = f"ARRAY<{entries.schema[value].dataType.simpleString()}>"
-    state = KeyedTable(entries.sparkSession, f"{path}/keys", f"kmer BIGINT, before {kind}, after {kind}", ("kmer",))
-    stored = state.read(batch_id - 1).selectExpr("kmer", "after AS stored")
-    arrived = smallest_per_key(entries, ["kmer"], [value], bounds.repeat).join(stored.hint("merge"), "kmer", "left")
-    merged = arrived.selectExpr(
+    values = f"ARRAY<{entries.schema[value].dataType.simpleString()}>"
+    schema = f"kmer BIGINT, before {values}, after {values}"
+    state = KeyedTable(entries.sparkSession, f"{path}/keys", schema, ("kmer",))
+    arrived = smallest_per_key(entries, ["kmer"], [value], bounds.repeat)
+    joined = F.slice(F.sort_array(F.concat("after", "entries")), 1, bounds.repeat)
+    merged = state.attach(arrived, batch_id - 1, "after").select(
         "kmer",
-        "coalesce(stored, array()) AS before",
-        f"if(stored IS NULL, entries, slice(sort_array(concat(stored, entries)), 1, {bounds.repeat})) AS after",
+        F.coalesce("after", F.array()).alias("before"),
+        F.coalesce(joined, "entries").alias("after"),
     )
     state.commit(batch_id, merged)
     return state.changes(batch_id).drop("deleted")

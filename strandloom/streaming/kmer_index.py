@@ -17,15 +17,26 @@ def table(spark: SparkSession, path: str) -> KeyedTable:
 
 
 def start(
-    lines: DataFrame, path: str, k: int = INDEX_K, bounds: CoverageBounds = DEFAULT_BOUNDS, every: str | None = None
+    lines: DataFrame,
+    path: str,
+    k: int = INDEX_K,
+    bounds: CoverageBounds = DEFAULT_BOUNDS,
+    every: str | None = None,
 ) -> StreamingQuery:
-    """Index a stream of lines. A key is deleted once it is a repeat; bad lines go to ``malformed``."""
+    """Index a stream of lines. A key is deleted once it is a repeat.
+
+    Malformed lines are appended to the table ``malformed``.
+    """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         append_batch(malformed_lines(batch), f"{path}/malformed", batch_id)
         entries = read_keys(valid_reads(batch).select("read_id", "seq"), k)
-        keys = advance_keys(entries, "read_id", bounds, path, batch_id)
-        changed = keys.where(is_kept("before", bounds) | is_kept("after", bounds)).withColumnRenamed("after", "read_ids")
-        table(batch.sparkSession, path).commit(batch_id, changed, deleted=~is_kept("read_ids", bounds))
+        changed = (
+            advance_keys(entries, "read_id", bounds, path, batch_id)
+            .where(is_kept("before", bounds) | is_kept("after", bounds))
+            .withColumnRenamed("after", "read_ids")
+        )
+        index = table(batch.sparkSession, path)
+        index.commit(batch_id, changed, deleted=~is_kept("read_ids", bounds))
 
     return start_merging(lines, merge, path, every)

@@ -8,13 +8,18 @@ from pyspark.sql.streaming import StreamingQuery
 
 from strandloom.operators.joins import lookup
 from strandloom.operators.kmers import canonical_windows, read_keys
+from strandloom.operators.skew import Expansion
 from strandloom.settings import CANONICAL_K
 from strandloom.sources.scratch import Stored, materialize
 from strandloom.streaming.runner import append_batch, read_batches, start_merging
 
 WATCHED_KINDS = ("adapter", "vector")
 
-_SCHEMA = "read_id BIGINT, sample_id BIGINT, received_at TIMESTAMP, probe_ids ARRAY<BIGINT>, n_hits BIGINT"
+_SHOWN = ("read_id", "sample_id", "received_at")
+_SCHEMA = (
+    "read_id BIGINT, sample_id BIGINT, received_at TIMESTAMP, "
+    "probe_ids ARRAY<BIGINT>, n_hits BIGINT"
+)
 
 
 def read_alerts(spark: SparkSession, path: str) -> DataFrame:
@@ -31,21 +36,26 @@ def start(
     every: str | None = None,
 ) -> StreamingQuery:
     """Check a stream of reads against the probes of the watched ``kinds``."""
-    watched = materialize(read_keys(probes.where(F.col("kind").isin(*kinds)).select("probe_id", "seq"), k, "canonical"))
+    watched = probes.where(F.col("kind").isin(*kinds)).select("probe_id", "seq")
+    probe_kmers = materialize(read_keys(watched, k, "canonical"))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        append_batch(_alerts(batch, watched, k), f"{path}/alerts", batch_id)
-
-    return start_merging(reads, merge, path, every)
-
-
-def _alerts(reads: DataFrame, watched: Stored, k: int) -> DataFrame:
-    """Rows have no id of their own, so equal ones are checked once and their alert is repeated."""
-    shown = ["read_id", "sample_id", "received_at"]
-    windows = canonical_windows(reads.select(*shown, F.xxhash64("seq").alias("call"), "seq"), k)
-    hits = lookup(windows, watched, "kmer").groupBy(*shown, "call").agg(
-        F.expr("count(*) DIV size(collect_set(struct(pos, probe_id))) AS copies"),
-        F.expr("sort_array(collect_set(probe_id)) AS probe_ids"),
-        F.expr("bigint(size(collect_set(kmer))) AS n_hits"),
+        append_batch(_alerts(batch, probe_kmers, k), f"{path}/alerts", batch_id)
+
+    return start_merging(reads.select(*_SHOWN, "seq"), merge, path, every)
+
+
+def _alerts(reads: DataFrame, probe_kmers: Stored, k: int) -> DataFrame:
+    """Rows have no id of their own, so the hits of equal rows are pooled and the alert repeated."""
+    calls = reads.withColumn("call", F.xxhash64("seq"))
+    return (
+        lookup(Expansion(calls, lambda rows: canonical_windows(rows, k)), probe_kmers, "kmer")
+        .groupBy(*_SHOWN, "call")
+        .agg(
+            F.expr("count(*) DIV size(collect_set(struct(pos, probe_id))) AS copies"),
+            F.expr("sort_array(collect_set(probe_id)) AS probe_ids"),
+            F.expr("bigint(size(collect_set(kmer))) AS n_hits"),
+        )
+        .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+        .select(*_SHOWN, "probe_ids", "n_hits")
     )
-    return hits.selectExpr(*shown, "probe_ids", "n_hits", "explode(sequence(1, copies)) AS copy").drop("copy")

@@ -7,17 +7,18 @@ from pyspark.sql.streaming import StreamingQuery
 from strandloom.sources.keyed_table import KeyedTable
 from strandloom.streaming.runner import append_batch, start_merging
 
+_SCHEMA = (
+    "read_id BIGINT, seq STRING, sample_id BIGINT, sequenced_at TIMESTAMP, "
+    "first_received_at TIMESTAMP, n_deliveries BIGINT"
+)
+
 # Structs compare field by field with nulls first, so the greatest call is the one that wins.
-_CALL = "struct(sequenced_at, seq, sample_id)"
+_CALL = ("sequenced_at", "seq", "sample_id")
 
 
 def table(spark: SparkSession, path: str) -> KeyedTable:
     """Each id's winning call, with its first arrival and its number of deliveries."""
-    schema = (
-        "read_id BIGINT, seq STRING, sample_id BIGINT, sequenced_at TIMESTAMP, "
-        "first_received_at TIMESTAMP, n_deliveries BIGINT"
-    )
-    return KeyedTable(spark, f"{path}/reads", schema, ("read_id",))
+    return KeyedTable(spark, f"{path}/reads", _SCHEMA, ("read_id",))
 
 
 def start(reads: DataFrame, path: str, every: str | None = None) -> StreamingQuery:
@@ -25,16 +26,23 @@ def start(reads: DataFrame, path: str, every: str | None = None) -> StreamingQue
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         append_batch(batch.where("seq IS NULL OR seq = ''"), f"{path}/quarantine", batch_id)
-        arrived = batch.where("seq != ''").groupBy("read_id").agg(
-            F.expr(f"max({_CALL}) AS call"), F.min("received_at").alias("earliest"), F.count("*").alias("arrivals")
+        arrived = (
+            batch.where("seq != ''")
+            .groupBy("read_id")
+            .agg(
+                F.max(F.struct(*_CALL)).alias("call"),
+                F.min("received_at").alias("earliest"),
+                F.count("*").alias("arrivals"),
+            )
         )
         stored = table(batch.sparkSession, path)
-        merged = arrived.join(stored.read(batch_id - 1), "read_id", "left").selectExpr(
+        both = stored.attach(arrived, batch_id - 1, *_CALL, "first_received_at", "n_deliveries")
+        merged = both.select(
             "read_id",
-            f"greatest(call, {_CALL}) AS call",
-            "least(earliest, first_received_at) AS first_received_at",
-            "arrivals + zeroifnull(n_deliveries) AS n_deliveries",
+            F.greatest("call", F.struct(*_CALL)).alias("winner"),
+            F.least("earliest", "first_received_at").alias("first_received_at"),
+            (F.col("arrivals") + F.zeroifnull("n_deliveries")).alias("n_deliveries"),
         )
-        stored.commit(batch_id, merged.select("*", "call.*"))
+        stored.commit(batch_id, merged.select("*", "winner.*"))
 
     return start_merging(reads, merge, path, every)

@@ -11,14 +11,20 @@ from strandloom.sources.keyed_table import KeyedTable
 from strandloom.streaming.key_state import advance_keys, is_kept
 from strandloom.streaming.runner import start_merging
 
+_SCHEMA = "src BIGINT, dst BIGINT, shared_kmers BIGINT"
+
 
 def table(spark: SparkSession, path: str) -> KeyedTable:
     """The links, ``(src, dst, shared_kmers)``."""
-    return KeyedTable(spark, f"{path}/links", "src BIGINT, dst BIGINT, shared_kmers BIGINT", ("src", "dst"))
+    return KeyedTable(spark, f"{path}/links", _SCHEMA, ("src", "dst"))
 
 
 def start(
-    reads: DataFrame, path: str, k: int = INDEX_K, bounds: CoverageBounds = DEFAULT_BOUNDS, every: str | None = None
+    reads: DataFrame,
+    path: str,
+    k: int = INDEX_K,
+    bounds: CoverageBounds = DEFAULT_BOUNDS,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Link a stream of reads.
 
@@ -27,13 +33,16 @@ def start(
     """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        keys = advance_keys(read_keys(batch.select("read_id", "seq"), k), "read_id", bounds, path, batch_id)
-        lists = keys.selectExpr("stack(2, before, -1, after, 1) AS (read_ids, weight)").where(is_kept("read_ids", bounds))
-        shifts = weighted_links(lists).where("shared_kmers != 0").withColumnRenamed("shared_kmers", "shift")
+        signed_lists = (
+            advance_keys(read_keys(batch, k), "read_id", bounds, path, batch_id)
+            .selectExpr("stack(2, before, -1, after, 1) AS (read_ids, weight)")
+            .where(is_kept("read_ids", bounds))
+        )
+        shifts = weighted_links(signed_lists).withColumnRenamed("shared_kmers", "shift")
         links = table(batch.sparkSession, path)
-        updated = shifts.join(links.read(batch_id - 1).hint("merge"), ["src", "dst"], "left").selectExpr(
+        updated = links.attach(shifts.where("shift != 0"), batch_id - 1, "shared_kmers").selectExpr(
             "src", "dst", "zeroifnull(shared_kmers) + shift AS shared_kmers"
         )
         links.commit(batch_id, updated, deleted=F.col("shared_kmers") == 0)
 
-    return start_merging(reads, merge, path, every)
+    return start_merging(reads.select("read_id", "seq"), merge, path, every)

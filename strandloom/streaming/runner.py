@@ -1,39 +1,17 @@
-"""File streams and the way that the streaming jobs are started.
+"""The way that the streaming jobs are started, and their append-only tables.
 
 Every job commits batch n as version n of its tables, computed from version n - 1. A batch that
-Spark repeats after a stop therefore finds its work either done or still to do, never half done.
+Spark repeats after a stop therefore finds each table either done or still to do, never half done.
 """
 
-import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from strandloom.sources.files import exists
-from strandloom.sources.read_files import stream_lines, write_lines
-from strandloom.sources.tables import SCHEMAS, empty_table, scan_tasks
-
-REPLAY_BATCHES = 3
-
-
-def stream_reads(spark: SparkSession, path: str, files_per_batch: int) -> DataFrame:
-    """The reads in the Parquet files that arrive in a folder, as a stream."""
-    return spark.readStream.schema(SCHEMAS["dna_reads"]).option("maxFilesPerTrigger", files_per_batch).parquet(path)
-
-
-def replay_reads(reads: DataFrame, path: str, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """Stream a stored table of reads in several batches, as a backfill does, by way of ``path``."""
-    files = scan_tasks(reads)
-    reads.repartitionByRange(files * batches, "received_at", "read_id").write.parquet(path)
-    return stream_reads(reads.sparkSession, path, files)
-
-
-def replay_lines(lines: DataFrame, path: str, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """As ``replay_reads``, for a table of lines, which become text files."""
-    files = scan_tasks(lines)
-    write_lines(lines.repartitionByRange(files * batches, "received_at", "file_name", "line_no"), path)
-    return stream_lines(lines.sparkSession, path, files)
+from strandloom.sources.scratch import short_lived_tables
+from strandloom.sources.tables import empty_table
 
 
 def start_merging(
@@ -44,9 +22,19 @@ def start_merging(
     With an interval such as "1 minute" in ``every`` the query runs until it is stopped. Without
     one it works off the files that are there, and ends.
     """
+
+    def merge_and_tidy(batch: DataFrame, batch_id: int) -> None:
+        with short_lived_tables():
+            merge(batch, batch_id)
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{path}/progress")
-    return writer.foreachBatch(merge).trigger(**trigger).start()
+    return (
+        stream.writeStream.outputMode("update")
+        .option("checkpointLocation", f"{path}/progress")
+        .foreachBatch(merge_and_tidy)
+        .trigger(**trigger)
+        .start()
+    )
 
 
 def append_batch(rows: DataFrame, path: str, batch_id: int) -> None:

@@ -12,46 +12,65 @@ from strandloom.settings import INDEX_K
 from strandloom.sources.keyed_table import KeyedTable
 from strandloom.streaming.runner import start_merging
 
-_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_DISK_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_SCHEMA = (
+    "sample_id BIGINT, hour_start TIMESTAMP, n_reads BIGINT, n_bases BIGINT, n_too_short BIGINT"
+)
+
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def table(spark: SparkSession, path: str) -> KeyedTable:
     """Reads, bases and reads too short for a key, per sample and UTC hour of sequencing."""
-    schema = "sample_id BIGINT, hour_start TIMESTAMP, n_reads BIGINT, n_bases BIGINT, n_too_short BIGINT"
-    return KeyedTable(spark, f"{path}/hours", schema, ("sample_id", "hour_start"))
+    return KeyedTable(spark, f"{path}/hours", _SCHEMA, ("sample_id", "hour_start"))
 
 
-def start(reads: DataFrame, path: str, k: int = INDEX_K, every: str | None = None) -> StreamingQuery:
+def start(
+    reads: DataFrame, path: str, k: int = INDEX_K, every: str | None = None
+) -> StreamingQuery:
     """Report on a stream of reads.
 
     A read counts in its own hour however late it comes, so there is no watermark. The state is a
     16-byte digest per read, kept on disk unless the session names a state store of its own.
     """
     identity = "to_json(struct(read_id, seq, sample_id, unix_micros(sequenced_at)))"
-    calls = reads.where("seq IS NOT NULL AND sequenced_at IS NOT NULL").select(
-        F.expr(f"unhex(md5({identity})) AS digest"), "sample_id", utc_hour("sequenced_at").alias("hour_start"), F.length("seq").alias("size")
-    )
-    hours = calls.dropDuplicates(["digest"]).groupBy("sample_id", "hour_start").agg(
-        F.count("*").alias("n_reads"), F.sum("size").alias("n_bases"), F.count_if(F.col("size") <= k).alias("n_too_short")
+    hours = (
+        reads.where("seq IS NOT NULL AND sequenced_at IS NOT NULL")
+        .select(
+            F.expr(f"unhex(md5({identity})) AS digest"),
+            "sample_id",
+            utc_hour("sequenced_at").alias("hour_start"),
+            F.length("seq").alias("size"),
+        )
+        .dropDuplicates(["digest"])
+        .groupBy("sample_id", "hour_start")
+        .agg(
+            F.count("*").alias("n_reads"),
+            F.sum("size").alias("n_bases"),
+            F.count_if(F.col("size") <= k).alias("n_too_short"),
+        )
     )
 
     def merge(changed_hours: DataFrame, batch_id: int) -> None:
         # A repeated batch is written again, because only reading it through advances the state.
         table(changed_hours.sparkSession, path).commit(batch_id, changed_hours, amend=True)
 
-    with _state_on_disk(reads.sparkSession):
+    with _defaults(reads.sparkSession, _STATE_ON_DISK):
         return start_merging(hours, merge, path, every)
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """A query copies the session's settings as it starts, so the default can be put back after that."""
-    if spark.conf.get(_STORE_SETTING, None):
-        yield
-        return
-    spark.conf.set(_STORE_SETTING, _DISK_STORE)
+def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Fill in settings that the session lacks; a query that starts meanwhile keeps a copy."""
+    lacking = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in lacking:
+        spark.conf.set(name, settings[name])
     try:
         yield
     finally:
-        spark.conf.unset(_STORE_SETTING)
+        for name in lacking:
+            spark.conf.unset(name)

@@ -1,6 +1,6 @@
-"""Watch, by day of sequencing, whether reads still bring new keys and how the filtered index grows."""
+"""Watch, by day of sequencing, whether reads still bring new keys and how the index grows."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -11,39 +11,58 @@ from strandloom.sources.keyed_table import KeyedTable
 from strandloom.streaming.key_state import advance_keys
 from strandloom.streaming.runner import start_merging
 
+_SCHEMA = "run_day DATE, n_new BIGINT, n_entered BIGINT, n_left BIGINT, index_size BIGINT"
+_MILESTONES = ("n_new", "n_entered", "n_left")
+
 
 def table(spark: SparkSession, path: str) -> KeyedTable:
-    """Per ``run_day``, the keys first seen, entering and leaving the index, and its size at the end."""
-    schema = "run_day DATE, n_new BIGINT, n_entered BIGINT, n_left BIGINT, index_size BIGINT"
-    return KeyedTable(spark, f"{path}/days", schema, ("run_day",))
+    """Per ``run_day``: the keys first seen, entering and leaving the index, and its final size."""
+    return KeyedTable(spark, f"{path}/days", _SCHEMA, ("run_day",))
 
 
 def start(
-    reads: DataFrame, path: str, k: int = INDEX_K, bounds: CoverageBounds = DEFAULT_BOUNDS, every: str | None = None
+    reads: DataFrame,
+    path: str,
+    k: int = INDEX_K,
+    bounds: CoverageBounds = DEFAULT_BOUNDS,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Report on a stream of reads.
 
     A key remembers the days of its earliest rows. A late row can move the key's milestones to
     earlier days; the report then takes them from the old days and gives them to the new.
     """
-    milestones = {"n_new": 1, "n_entered": min(bounds.solid, bounds.repeat), "n_left": bounds.repeat}
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        dated = batch.where("seq IS NOT NULL AND sequenced_at IS NOT NULL").select("seq", utc_day("sequenced_at").alias("run_day"))
-        keys = advance_keys(read_keys(dated, k), "run_day", bounds, path, batch_id)
-        moves = ", ".join(
-            f"'{name}', get({days}, {row - 1}), {sign}L"
-            for name, row in milestones.items()
-            for days, sign in (("before", -1), ("after", 1))
-        )
-        moved = keys.selectExpr(f"stack({2 * len(milestones)}, {moves}) AS (milestone, run_day, sign)")
-        shifts = moved.where("run_day IS NOT NULL").selectExpr(
-            "run_day", *(f"if(milestone = '{name}', sign, 0) AS {name}" for name in milestones)
-        )
+        keys = advance_keys(read_keys(batch, k), "run_day", bounds, path, batch_id)
         report = table(batch.sparkSession, path)
-        for rows in (report.read(batch_id - 1).drop("index_size"), dated.select("run_day")):
-            shifts = shifts.unionByName(rows, allowMissingColumns=True)
-        days = shifts.groupBy("run_day").agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in milestones))
-        report.commit(batch_id, days.selectExpr("*", "sum(n_entered - n_left) OVER (ORDER BY run_day) AS index_size"))
+        growth = F.sum(F.col("n_entered") - F.col("n_left")).over(Window.orderBy("run_day"))
+        days = (
+            _milestone_shifts(keys, bounds)
+            .unionByName(report.read(batch_id - 1), allowMissingColumns=True)
+            .unionByName(batch.select("run_day"), allowMissingColumns=True)
+            .groupBy("run_day")
+            .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in _MILESTONES))
+        )
+        report.commit(batch_id, days.withColumn("index_size", growth))
+
+    dated = reads.where("seq IS NOT NULL AND sequenced_at IS NOT NULL").select(
+        "seq", utc_day("sequenced_at").alias("run_day")
+    )
+    return start_merging(dated, merge, path, every)
+
 
-    return start_merging(reads, merge, path, every)
+def _milestone_shifts(keys: DataFrame, bounds: CoverageBounds) -> DataFrame:
+    """Per key and milestone, -1 for the day that it fell on before and 1 for the day it does now."""
+    rows_needed = (1, min(bounds.solid, bounds.repeat), bounds.repeat)
+    moves = [
+        f"{place}, get({days}, {rows - 1}), {sign}L"
+        for place, rows in enumerate(rows_needed)
+        for days, sign in (("before", -1), ("after", 1))
+    ]
+    shifts = (f"if(milestone = {n}, sign, 0) AS {name}" for n, name in enumerate(_MILESTONES))
+    return (
+        keys.selectExpr(f"stack({len(moves)}, {', '.join(moves)}) AS (milestone, run_day, sign)")
+        .where("run_day IS NOT NULL")
+        .selectExpr("run_day", *shifts)
+    )
