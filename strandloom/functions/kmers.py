@@ -26,7 +26,7 @@ from strandloom.functions.sequences import NOT_A_BASE, NOT_CODED
 Mode = Literal["rolling", "exact", "canonical"]
 
 # The low bit of every digit of a window but its first and last.
-_INNER_DIGITS = sum(4**place for place in range(1, packing.WORD_DIGITS))
+_INNER_DIGITS = sum(4**place for place in range(1, packing.MAX_DIGITS))
 _LAST_DIGIT = 1
 
 
@@ -36,8 +36,8 @@ def check_k(k: int, mode: Mode) -> None:
         raise ValueError(f"mode must be one of {', '.join(get_args(Mode))}, not {mode!r}")
     if k < 1:
         raise ValueError(f"k must be at least 1, not {k}")
-    if mode != "rolling" and k > packing.WORD_DIGITS:
-        raise ValueError(f"{mode} k-mers hold at most {packing.WORD_DIGITS} bases, not {k}")
+    if mode != "rolling" and k > packing.MAX_DIGITS:
+        raise ValueError(f"{mode} k-mers hold at most {packing.MAX_DIGITS} bases, not {k}")
 
 
 def kmer_array(seq: str, k: int, mode: Mode) -> Column:
@@ -91,16 +91,17 @@ def rolling_key(digits: str, carries: str, is_first: str, k: int) -> str:
     def net_carry(places: int) -> str:
         return f"(({carries} & {places}L) - (shiftright({carries}, 1) & {places}L))"
 
-    whole = packing.low_digits(packing.WORD_DIGITS)
-    reduced = packing.low_digits(min(2 * (k - 1), packing.WORD_DIGITS))
+    whole = packing.low_digits(packing.MAX_DIGITS)
+    reduced = packing.low_digits(min(2 * (k - 1), packing.MAX_DIGITS))
     before = f"(shiftrightunsigned({digits}, 2) + {net_carry(_INNER_DIGITS)})"
     kept = f"({before} & if({is_first}, {whole}, {reduced}))"
-    return f"(shiftleft({kept} + {net_carry(_LAST_DIGIT)}, 2) | ({digits} & 3L))"
+    carried = f"shiftleft({kept} + {net_carry(_LAST_DIGIT)}, 2) | ({digits} & 3L)"
+    return f"if({carries} = 0, {digits} & {packing.low_digits(2 * k - 1)}, {carried})"
 
 
 def _rolling_keys(seq: str, k: int) -> str:
-    def windows(digits: str, width: int = packing.WINDOW_DIGITS) -> str:
-        return packing.window_array(packing.words(digits, k), f"length({seq}) - {k}", width)
+    def windows(digits: str, width: int = packing.WORD_DIGITS) -> str:
+        return packing.window_array(digits, k, f"length({seq}) - {k}", width)
 
     key = rolling_key("digits", "carries[i]", "i = 0", k)
     keys = f"transform({windows(rolling_digits(seq))}, (digits, i) -> {key})"
@@ -110,7 +111,7 @@ def _rolling_keys(seq: str, k: int) -> str:
 
 
 def _forward_windows(digits: str, k: int) -> str:
-    return packing.window_array(packing.words(digits, k), f"length({digits}) - {k - 1}", width=k)
+    return packing.window_array(digits, k, f"length({digits}) - {k - 1}", width=k)
 
 
 def _canonical_windows(digits: str, k: int) -> str:

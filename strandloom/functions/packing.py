@@ -1,17 +1,21 @@
 """SQL fragments that slide a 64-bit window over a string of base-4 digits.
 
-The string is converted once, to words of 31 digits. The window that ends at any digit is then two
-shifts of neighbouring words, so a sequence costs time in proportion to its length and no substring
-is built per position::
+The string is converted once, to words of 32 digits. The window at any position is then two shifts
+of neighbouring words, so a sequence costs time in proportion to its length and no substring is
+built per position::
 
-    words      |  earlier: 31 digits  |   later: 31 digits   |
-    window            |    up to 32 digits    |
-                                      |-bits--|
+    words     |   earlier: 32 digits   |    later: 32 digits    |
+    window    |--bits--|       32 digits        |
+
+The per-window expressions use bit operations only. Under ANSI mode every ``+`` or ``*`` would be a
+call with an overflow check, which makes generated code many times slower until it is compiled.
 """
 
-WORD_DIGITS = 31
+WORD_DIGITS = 32
 WORD_BITS = 2 * WORD_DIGITS
-WINDOW_DIGITS = 32
+
+# The most digits of a value that is never negative.
+MAX_DIGITS = WORD_DIGITS - 1
 
 
 def digits_of_bases(bases: str) -> str:
@@ -21,42 +25,48 @@ def digits_of_bases(bases: str) -> str:
 
 def low_digits(count: int) -> str:
     """A literal mask for the last ``count`` digits of a window."""
-    return f"{4**count - 1}L" if count < WINDOW_DIGITS else "-1L"
+    return f"{4**count - 1}L" if count <= MAX_DIGITS else "-1L"
 
 
-def words(digits: str, first_end: int) -> str:
-    """The digits as an array of words, shifted so that window 0 ends at digit ``first_end``.
+def chunks(digits: str, first_end: int) -> str:
+    """The digits in pieces of one word, shifted so that window 0 ends at digit ``first_end``.
 
-    Digits count from 1. Places before the first digit read as zero.
+    Digits count from 1. Places before the first digit and after the last read as zero.
     """
-    padded = f"concat(repeat('0', {WORD_DIGITS}), {digits}, repeat('0', {WORD_DIGITS - 1}))"
-    chunks = f"regexp_extract_all(substr({padded}, {first_end}), '.{{{WORD_DIGITS}}}', 0)"
-    return f"transform({chunks}, chunk -> bigint(conv(chunk, 4, 10)))"
+    padded = f"concat(repeat('0', {WORD_DIGITS - 1}), {digits}, repeat('0', {WORD_DIGITS}))"
+    return f"regexp_extract_all(substr({padded}, {first_end}), '.{{{WORD_DIGITS}}}', 0)"
+
+
+def words(pieces: str, turned: bool = False) -> str:
+    """The value of each of the ``chunks``; with ``turned``, of its digits read backwards."""
+    piece = "reverse(piece)" if turned else "piece"
+    return f"transform({pieces}, piece -> bigint(conv({piece}, 4, -10)))"
 
 
-def window_at(packed: str, number: str, width: int = WINDOW_DIGITS) -> str:
-    """Window ``number``, of ``width`` digits, from the words in ``packed``; 0 if those are null."""
-    word = f"int(({number}) DIV {WORD_DIGITS})"
-    bits = f"(({number}) % {WORD_DIGITS} * 2 + 2)"
-    value = _window(f"get({packed}, {word})", f"get({packed}, {word} + 1)", bits, width)
-    return f"coalesce({value}, 0L)"
+def window(earlier: str, later: str, bits: str, width: int = WORD_DIGITS) -> str:
+    """The last ``width`` digits of the window that starts ``bits`` into the earlier word."""
+    # A shift by all 64 bits would do nothing, so the later word is shifted in two steps.
+    rest = f"shiftrightunsigned(shiftrightunsigned({later}, 1), {bits} ^ {WORD_BITS - 1})"
+    return f"((shiftleft({earlier}, {bits}) | {rest}) & {low_digits(width)})"
 
 
-def window_array(packed: str, count: str, width: int = WINDOW_DIGITS) -> str:
-    """The first ``count`` windows of the words in ``packed``, as an array."""
-    value = _window("earlier", "later", "bits", width)
+def mirrored_window(earlier: str, later: str, bits: str, width: int) -> str:
+    """The reverse complement of ``window``, from the same two words ``turned``."""
+    rest = f"shiftleft(shiftleft({later}, 1), {bits} ^ {WORD_BITS - 1})"
+    backwards = f"(shiftrightunsigned({earlier}, {bits}) | {rest})"
+    return f"shiftrightunsigned(~{backwards}, {WORD_BITS - 2 * width})"
+
+
+def window_array(digits: str, first_end: int, count: str, width: int = WORD_DIGITS) -> str:
+    """An array of ``count`` windows, of which the first ends at digit ``first_end``."""
+    value = window("earlier", "later", "bits", width)
     per_word = f"""zip_with(
         slice(words, 1, size(words) - 1),
         slice(words, 2, size(words) - 1),
-        (earlier, later) -> transform(sequence(2, {WORD_BITS}, 2), bits -> {value}))"""
-    return f"slice(flatten({bind('words', packed, per_word)}), 1, {count})"
+        (earlier, later) -> transform(sequence(0, {WORD_BITS - 2}, 2), bits -> {value}))"""
+    return f"slice(flatten({bind('words', words(chunks(digits, first_end)), per_word)}), 1, {count})"
 
 
 def bind(name: str, value: str, body: str) -> str:
     """``body`` with ``name`` standing for ``value``, which a lambda would evaluate per element."""
     return f"transform(array({value}), {name} -> {body})[0]"
-
-
-def _window(earlier: str, later: str, bits: str, width: int) -> str:
-    joined = f"shiftleft({earlier}, {bits}) | shiftright({later}, {WORD_BITS} - {bits})"
-    return f"(({joined}) & {low_digits(width)})"

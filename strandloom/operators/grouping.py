@@ -15,7 +15,8 @@ from strandloom.settings import CoverageBounds
 
 _GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 
-# Up to this length a window builds plain lists faster than a second aggregation does.
+# A window builds lists without sorting the ranked rows again, but gives every row a copy of its
+# key's list. That pays for plain values, up to about this many.
 _SHORT_LIST = 64
 
 

@@ -6,9 +6,9 @@ Every operator reads the column ``seq``, drops it, and carries all other columns
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strandloom.functions import kmers
+from strandloom.functions import kmers, packing
 from strandloom.functions.kmers import Mode
-from strandloom.functions.packing import digits_of_bases, low_digits, window_at, words
+from strandloom.functions.packing import WORD_BITS, WORD_DIGITS, chunks, digits_of_bases, words
 from strandloom.functions.sequences import NOT_A_BASE
 from strandloom.settings import CANONICAL_K, INDEX_K
 
@@ -25,15 +25,14 @@ def read_keys(reads: DataFrame, k: int = INDEX_K, mode: Mode = "rolling") -> Dat
 def key_occurrences(reads: DataFrame, k: int = INDEX_K) -> DataFrame:
     """Every rolling key, in ``kmer``, with the number of characters read so far in ``pos``."""
     kmers.check_k(k, "rolling")
+    carries = words(chunks(kmers.rolling_carries("seq"), k))
     rows = window_rows(
         reads,
         last_pos=f"length(seq) - {k} - 1",
-        digits=words(kmers.rolling_digits("seq"), k),
-        carries=f"if(seq RLIKE '{NOT_A_BASE}', {words(kmers.rolling_carries('seq'), k)}, NULL)",
-    )
-    windows = rows.withColumns(
-        {name: F.expr(window_at(name, "pos")) for name in ("digits", "carries")}
+        digits=words(chunks(kmers.rolling_digits("seq"), k)),
+        carries=f"if(seq RLIKE '{NOT_A_BASE}', {carries}, NULL)",
     )
+    windows = rows.withColumns({name: F.expr(window_of(name)) for name in ("digits", "carries")})
     key = kmers.rolling_key("digits", "carries", "pos = 0", k)
     return windows.selectExpr(*_carried(reads), f"pos + {k} AS pos", f"{key} AS kmer")
 
@@ -49,33 +48,32 @@ def kmer_windows(
     window covers a 1.
     """
     kmers.check_k(k, "exact")
-    flagged = reads.withColumns(
-        {"irregular": F.col("seq").rlike(NOT_A_BASE), "marks": F.lit(marks).cast("string")}
-    )
     bases = f"if(irregular, regexp_replace(seq, '{NOT_A_BASE}', 'A'), seq)"
     holes = f"translate(regexp_replace(seq, '{NOT_A_BASE}', '1'), 'ACGTacgt', '00000000')"
+    prepared = reads.selectExpr("*", f"seq RLIKE '{NOT_A_BASE}' AS irregular").withColumns(
+        {"pieces": F.expr(chunks(digits_of_bases(bases), k)), "marks": F.lit(marks).cast("string")}
+    )
     rows = window_rows(
-        flagged.withColumn("digits", F.expr(digits_of_bases(bases))),
+        prepared,
         last_pos=f"length(seq) - {k}",
-        ahead=words("digits", k),
-        back=words("reverse(digits)", k),
-        holes=f"if(irregular, {words(holes, k)}, NULL)",
-        marks=words("marks", k),
+        ahead=words("pieces"),
+        back=words("pieces", turned=True),
+        holes=f"if(irregular, {words(chunks(holes, k))}, NULL)",
+        marks=words(chunks("marks", k)),
     )
-    is_whole, kmer = f"{window_at('holes', 'pos', k)} = 0", window_at("ahead", "pos", k)
+    is_whole, kmer = f"{window_of('holes', k)} = 0", window_of("ahead", k)
     if keep_all:
         kmer = f"if({is_whole}, {kmer}, {NO_KMER})"
     else:
         rows = rows.where(is_whole)
-    windows = rows.selectExpr(
+    return rows.selectExpr(
         *_carried(reads),
         "pos",
         "last_pos",
         f"{kmer} AS kmer",
-        f"{window_at('back', 'last_pos - pos', k)} ^ {low_digits(k)} AS mirror",
-        f"{window_at('marks', 'pos', k)} != 0 AS marked",
+        f"{packing.mirrored_window('back_earlier', 'back_later', 'bits', k)} AS mirror",
+        *([] if marks is None else [f"{window_of('marks', k)} != 0 AS marked"]),
     )
-    return windows.drop("marked") if marks is None else windows
 
 
 def canonical_windows(
@@ -87,15 +85,33 @@ def canonical_windows(
 
 
 def window_rows(reads: DataFrame, last_pos: str, **packed: str) -> DataFrame:
-    """Pack each sequence once, and repeat the row for every ``pos`` from 0 to ``last_pos``.
+    """Repeat each row for every ``pos`` from 0 to ``last_pos``, ready for ``window_of``.
 
-    ``packed`` maps new columns to SQL for arrays of words, from which ``window_at`` then picks.
-    Only the packing is interpreted. The rows come from generated code, which shares the arrays
-    between them instead of copying them.
+    ``packed`` names SQL for arrays of words; a null array reads as zeros. Only these arrays are
+    interpreted, once per sequence. Generated code then steps through their words, and through the
+    windows of each word.
     """
     columns = {name: F.expr(value) for name, value in {"last_pos": last_pos, **packed}.items()}
-    long_enough = reads.where(f"{last_pos} >= 0").withColumns(columns).drop("seq")
-    return long_enough.selectExpr("*", "explode(sequence(0, last_pos)) AS pos")
+    word_pairs = [
+        f"coalesce(get({name}, {place}), 0L) AS {name}_{word}"
+        for name in packed
+        for word, place in (("earlier", "word_no"), ("later", "word_no + 1"))
+    ]
+    word_starts = f"sequence(0, last_pos, {WORD_DIGITS})"
+    positions = f"sequence(word_pos, least(word_pos + {WORD_DIGITS - 1}, last_pos), 1)"
+    return (
+        reads.where(f"{last_pos} >= 0")
+        .withColumns(columns)
+        .selectExpr("*", f"posexplode({word_starts}) AS (word_no, word_pos)")
+        .selectExpr(*_carried(reads), "last_pos", "word_pos", *word_pairs)
+        .selectExpr("*", f"explode({positions}) AS pos")
+        .selectExpr("*", f"shiftleft(pos, 1) & {WORD_BITS - 1} AS bits")
+    )
+
+
+def window_of(packed: str, width: int = WORD_DIGITS) -> str:
+    """SQL for the window at ``pos`` of one of the arrays given to ``window_rows``."""
+    return packing.window(f"{packed}_earlier", f"{packed}_later", "bits", width)
 
 
 def _carried(reads: DataFrame) -> list[str]:

@@ -1,6 +1,7 @@
 """Ready-made analyses over a folder of tables.
 
-Every plan is a function of ``(spark, data_dir)`` that returns a DataFrame. Where DuckDB SQL can
-state a plan's result, the statement stands in the ``*_sql`` module beside it and the tests compare
-the two.
+Every plan is a function of ``(spark, data_dir)`` that returns a DataFrame. Those that store an
+index, a model or a summary also take the ``path`` to keep it in; without one they use scratch
+space. Where DuckDB SQL can state a plan's result, the statement stands in the ``*_sql`` module
+beside it, and the tests compare the two.
 """

@@ -2,9 +2,10 @@
 
 import math
 from collections.abc import Iterable
-from datetime import datetime, timezone
+from datetime import UTC, datetime
 
 import duckdb
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from strandloom.sources.tables import SCHEMAS
@@ -26,11 +27,15 @@ def rows_of(df: DataFrame) -> list[tuple]:
     return _tuples(df.toArrow())
 
 
+def physical_plan(df: DataFrame) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
 def assert_rows(df: DataFrame, expected: Iterable[tuple]) -> None:
-    """The same rows the same number of times, in any order; floats may differ by rounding."""
+    """The same rows the same number of times, in any order; floats may differ in the last digits."""
     got, wanted = (sorted(map(_plain, rows), key=_sort_key) for rows in (rows_of(df), expected))
-    for own, other in zip(got, wanted):
-        assert own == other or (len(own) == len(other) and all(map(_same, own, other))), f"{own} != {other}"
+    for own, other in zip(got, wanted, strict=False):
+        assert len(own) == len(other) and all(map(_same, own, other)), f"{own} != {other}"
     assert len(got) == len(wanted), f"{len(got)} rows instead of {len(wanted)}"
 
 
@@ -40,24 +45,26 @@ def assert_matches_sql(df: DataFrame, statement: str, data_dir: str) -> None:
         for name in SCHEMAS:
             database.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
         result = database.sql(statement)
-        assert df.dtypes == [(name, _SPARK_TYPES[str(kind)]) for name, kind in zip(result.columns, result.types)]
+        types = (_SPARK_TYPES[str(kind)] for kind in result.types)
+        assert df.dtypes == list(zip(result.columns, types, strict=True))
         assert_rows(df, _tuples(result.to_arrow_table()))
 
 
-def _tuples(table) -> list[tuple]:
-    return list(zip(*(column.to_pylist() for column in table.columns)))
+def _tuples(table: pa.Table) -> list[tuple]:
+    return list(zip(*(column.to_pylist() for column in table.columns), strict=True))
 
 
 def _plain(value):
     if isinstance(value, (list, tuple)):
         return tuple(map(_plain, value))
     if isinstance(value, datetime) and value.tzinfo:
-        return value.astimezone(timezone.utc).replace(tzinfo=None)
+        return value.astimezone(UTC).replace(tzinfo=None)
     return value
 
 
 def _sort_key(row: tuple) -> tuple:
-    return tuple((value is not None, round(value, 6) if isinstance(value, float) else value) for value in row)
+    steady = (round(value, 6) if isinstance(value, float) else value for value in row)
+    return tuple((value is not None, value) for value in steady)
 
 
 def _same(own, other) -> bool:

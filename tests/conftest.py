@@ -5,8 +5,13 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
+from strandloom import settings
+from tests import made_up
+
 pytest.register_assert_rewrite("tests.compare", "tests.plan_checks")
 
+_QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -14,6 +19,11 @@ def spark(tmp_path_factory):
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "6g")
+        # The tests run many tiny jobs, whose time goes into starting up and not into the rows.
+        .config("spark.driver.extraJavaOptions", _QUICK_START)
+        .config("spark.buffer.pageSize", "1m")
+        .config("spark.default.parallelism", "3")
+        .config("spark.sql.codegen.cache.maxEntries", "5000")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         # Not UTC, and not even a whole number of hours off, so that a reliance on either shows.
@@ -32,13 +42,18 @@ def sample_tables():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def odd_tables(tmp_path_factory):
+    return made_up.write_odd_tables(tmp_path_factory.mktemp("odd"))
+
+
 @pytest.fixture
 def configure(spark):
     """A function that changes session settings until the end of the test."""
     earlier = {}
 
-    def change(settings):
-        for name, value in settings.items():
+    def change(values):
+        for name, value in values.items():
             earlier.setdefault(name, spark.conf.get(name, None))
             spark.conf.set(name, str(value))
 
@@ -48,3 +63,17 @@ def configure(spark):
             spark.conf.unset(name)
         else:
             spark.conf.set(name, value)
+
+
+@pytest.fixture
+def as_if_large(configure):
+    """Take the routes meant for large data: nothing is small enough to broadcast or to spread."""
+    configure(
+        {
+            settings.BROADCAST_BYTES.name: 0,
+            settings.SMALL_INPUT_BYTES.name: 0,
+            settings.HOT_KEY_ROWS.name: 8,
+            settings.PREVIEW_SHARE.name: 0.5,
+            "spark.sql.autoBroadcastJoinThreshold": -1,
+        }
+    )
