@@ -64,7 +64,8 @@ def window_array(digits: str, first_end: int, count: str, width: int = WORD_DIGI
         slice(words, 1, size(words) - 1),
         slice(words, 2, size(words) - 1),
         (earlier, later) -> transform(sequence(0, {WORD_BITS - 2}, 2), bits -> {value}))"""
-    return f"slice(flatten({bind('words', words(chunks(digits, first_end)), per_word)}), 1, {count})"
+    blocks = bind("words", words(chunks(digits, first_end)), per_word)
+    return f"slice(flatten({blocks}), 1, {count})"
 
 
 def bind(name: str, value: str, body: str) -> str:

@@ -29,9 +29,9 @@ def sorted_list(value: str | Column) -> Column:
 
 
 def computed_once(value: Column) -> Column:
-    """A costly value that a later filter will read. Use it as a whole output column.
+    """A costly value that a later filter or lambda will read. Use it as a whole output column.
 
-    The optimizer pushes a filter below a projection by copying the projected expression into it,
-    which doubles the work. It cannot push one below the generator of the column that it reads.
+    The optimizer copies a projected expression into the filters and lambdas that read it, where it
+    is evaluated again. It cannot do that with the output of a generator.
     """
     return F.explode(F.array(value))

@@ -31,10 +31,12 @@ def classify_overlaps(pairs: DataFrame, path: str) -> DataFrame:
     if model is not None:
         model.write().overwrite().save(f"{path}/model")
         model = RandomForestClassificationModel.load(f"{path}/model")
-    scored = replace_table(overlap_model.score(examples, model).drop("features"), f"{path}/predictions")
-    _report(overlap_model.quality(scored.where("fold = 'test'")), path)
-    return scored.select("pair_id", "probability", "predicted")
+    scored = overlap_model.score(examples, model).drop("features")
+    predictions = replace_table(scored, f"{path}/predictions")
+    _report(overlap_model.quality(predictions.where("fold = 'test'")), path)
+    return predictions.select("pair_id", "probability", "predicted")
 
 
 def _report(figures: DataFrame, path: str) -> None:
-    _log.info("test fold of %s: %s", path, replace_table(figures, f"{path}/report").first().asDict())
+    report = replace_table(figures, f"{path}/report")
+    _log.info("test fold of %s: %s", path, report.first().asDict())

@@ -42,10 +42,11 @@ def bin_profiles(profiles: DataFrame, bins: int = 5, starts: int = 2) -> DataFra
     points = materialize(profiles).df.withColumn("features", array_to_vector("profile"))
     usable_bins = points.select("profile").distinct().limit(bins).count()
     if usable_bins > 1:
-        binned = _best_model(points, usable_bins, starts).transform(points)
+        points = _best_model(points, usable_bins, starts).transform(points)
     else:
-        binned = points.withColumn("bin_id", F.lit(0))
-    mean = vector_to_array(Summarizer.mean(F.col("features")))
+        points = points.withColumn("bin_id", F.lit(0))
+    binned = materialize(points.drop("features")).df
+    mean = vector_to_array(Summarizer.mean(array_to_vector("profile")))
     centre_per_bin = binned.groupBy("bin_id").agg(mean.alias("centre"))
     squares = "zip_with(profile, centre, (x, y) -> (x - y) * (x - y))"
     return binned.join(F.broadcast(centre_per_bin), "bin_id").selectExpr(

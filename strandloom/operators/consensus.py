@@ -59,7 +59,7 @@ def correct_by_consensus(
 
 
 def _matching_blocks(chains: DataFrame) -> DataFrame:
-    """Each pair's longest chain, as the ``firsts`` and ``lasts`` of its runs of adjacent anchors."""
+    """Each pair's longest chain, as the ``firsts`` and ``lasts`` of its runs of anchors."""
 
     def run_ends(step: int) -> str:
         other = f"get(chain, i + {step})"
@@ -147,7 +147,10 @@ def _votes(aligned: DataFrame) -> DataFrame:
 
 def _winning_edits(aligned: DataFrame) -> DataFrame:
     """Per read, the ascending ``edits`` that a majority of the reads over their slots votes for."""
-    borders = aligned.selectExpr("long_id", "stack(2, 2L * start, 1, 2L * stop, -1) AS (slot, step)")
+    # A running sum over the stretches' borders counts the partners at each slot.
+    borders = aligned.selectExpr(
+        "long_id", "stack(2, 2L * start, 1, 2L * stop, -1) AS (slot, step)"
+    )
     partners = F.sum("step").over(Window.partitionBy("long_id").orderBy("slot"))
     edit = F.expr("struct(int(slot DIV 2) AS start, int(slot % 2) AS size, text)")
     return (

@@ -67,7 +67,7 @@ def variant_sites(nodes: DataFrame, k: int = CANONICAL_K) -> DataFrame:
     """Groups of k-mers that differ only in their middle letter, with the alleles and depths."""
     _check_odd(k)
     middle_bit = k - 1
-    depth_of_each = (F.max(F.when(F.col("base") == code, nodes.depth)) for code in range(len(BASES)))
+    depth_of_each = (F.expr(f"max(if(base = {code}, depth, NULL))") for code in range(len(BASES)))
     return (
         nodes.withColumn("base", F.expr(f"int(shiftright(kmer, {middle_bit}) & 3)"))
         .groupBy(F.expr(f"kmer & ~{3 << middle_bit}L AS flanks"))
@@ -93,5 +93,5 @@ def _check_odd(k: int) -> None:
 
 def _letters(mask: str, alphabet: str) -> Column:
     """Those letters of the alphabet whose bit is set in ``mask``."""
-    chosen = (F.when(F.expr(f"getbit({mask}, {bit}) = 1"), each) for bit, each in enumerate(alphabet))
-    return F.concat_ws("", *chosen)
+    chosen = (f"if(getbit({mask}, {bit}) = 1, '{each}', '')" for bit, each in enumerate(alphabet))
+    return F.concat(*map(F.expr, chosen))

@@ -6,9 +6,11 @@ Any vertex may be a hub: degrees are partial aggregates, and edges meet vertex t
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strandloom.functions.kmers import kmer_array
 from strandloom.functions.scalars import sorted_list
 from strandloom.operators.joins import lookup
-from strandloom.operators.reads import unique_reads, with_sequences
+from strandloom.operators.reads import linked_pairs, unique_reads, with_sequences
+from strandloom.settings import CANONICAL_K
 from strandloom.sources.scratch import Stored
 
 ENDS = ("src", "dst")
@@ -83,6 +85,28 @@ def triplets(reads: DataFrame, edges: DataFrame, default_seq: str = "") -> DataF
     return joined.selectExpr(*edges.columns, "seq_a AS src_seq", "seq_b AS dst_seq")
 
 
+def evidence_report(reads: DataFrame, edges: DataFrame, k: int = CANONICAL_K) -> DataFrame:
+    """Per ``attr``, how far the reads bear its distinct edges out; self-loops are left aside.
+
+    Of ``n_edges``, ``n_checked`` have k-mers at both ends, and ``n_confirmed`` share one on either
+    strand. ``mean_shared_kmers`` is over the checked edges. ``reads`` has one row per id.
+    """
+    claims = edges.select(*ENDS, "attr").where("src != dst").distinct()
+    can_check = (F.size("kmers_a") > 0) & (F.size("kmers_b") > 0)
+    return (
+        linked_pairs(claims, reads)
+        .withColumns({f"kmers_{end}": kmer_array(f"seq_{end}", k, "canonical") for end in "ab"})
+        .withColumn("shared", F.when(can_check, F.size(F.array_intersect("kmers_a", "kmers_b"))))
+        .groupBy("attr")
+        .agg(
+            F.count("*").alias("n_edges"),
+            F.count("shared").alias("n_checked"),
+            F.count_if(F.col("shared") > 0).alias("n_confirmed"),
+            F.avg("shared").alias("mean_shared_kmers"),
+        )
+    )
+
+
 def adjacency(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """Each vertex ``(id, seq)`` with its ascending ``successors`` and its ``in_degree``."""
     around = (

@@ -32,8 +32,8 @@ def line_verdicts(lines: DataFrame, k: int = INDEX_K) -> DataFrame:
         .when(F.col("seq").rlike(NOT_CODED), "odd_letter")
         .otherwise("ok")
     )
-    judged = lookup(parsed, clashing_ids, "read_id", "left")
-    return judged.select(*lines.columns, verdict.alias("verdict"))
+    flagged = lookup(parsed, clashing_ids, "read_id", "left")
+    return flagged.select(*lines.columns, verdict.alias("verdict"))
 
 
 def validation_report(lines: DataFrame, k: int = INDEX_K) -> DataFrame:
@@ -55,8 +55,8 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
         {"sort_part": F.spark_partition_id(), "sort_place": F.monotonically_increasing_id()}
     )
     stored = materialize(placed).df
-    last_number = F.sum(F.count("*")).over(Window.orderBy("sort_part"))
-    shifts = stored.groupBy("sort_part").agg((last_number - F.max("sort_place")).alias("sort_shift"))
+    shift = F.sum(F.count("*")).over(Window.orderBy("sort_part")) - F.max("sort_place")
+    shifts = stored.groupBy("sort_part").agg(shift.alias("sort_shift"))
     numbered = stored.join(F.broadcast(shifts), "sort_part")
     return numbered.select(F.expr("sort_place + sort_shift").alias(name), *rows.columns)
 

@@ -80,9 +80,9 @@ def score(examples: DataFrame, model: RandomForestClassificationModel | None) ->
     if model is None:
         scored = examples.withColumn("probability", F.lit(0.5))
     else:
-        judged = model.transform(examples.withColumn("vector", array_to_vector("features")))
+        predicted = model.transform(examples.withColumn("vector", array_to_vector("features")))
         probability = vector_to_array("chances")[1].alias("probability")
-        scored = judged.select(*examples.columns, probability)
+        scored = predicted.select(*examples.columns, probability)
     return scored.withColumn("predicted", F.col("probability") >= 0.5)
 
 

@@ -7,6 +7,9 @@ from strandloom.functions.sequences import base_code, characters
 from strandloom.operators.joins import lookup
 from strandloom.sources.scratch import Stored, materialize
 
+# Pairs of short reads that make a task of a few seconds.
+_PAIRS_PER_TASK = 200_000
+
 
 def unique_reads(reads: DataFrame, id_column: str = "read_id") -> DataFrame:
     """One row per id that has a sequence, with its bytewise greatest ``seq``."""
@@ -26,6 +29,11 @@ def with_sequences(
     return links
 
 
+def linked_pairs(links: DataFrame, reads: DataFrame) -> DataFrame:
+    """As ``with_sequences``, in tasks sized for comparing the two sequences of every link."""
+    return with_sequences(materialize(links).dealt_out(_PAIRS_PER_TASK), reads)
+
+
 def base_profile(reads: DataFrame) -> DataFrame:
     """Per 1-based position and base code, the number of rows and their share of the position."""
     return (

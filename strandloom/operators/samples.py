@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from strandloom.functions.kmers import kmer_text
 from strandloom.functions.scalars import sorted_list
 from strandloom.operators.counts import kmer_depths
+from strandloom.operators.joins import lookup
 from strandloom.operators.kmers import read_keys
 from strandloom.operators.links import list_pairs
 from strandloom.settings import CANONICAL_K
@@ -81,11 +82,11 @@ def cohort_specific_kmers(
     reads: DataFrame, samples: DataFrame, k: int = CANONICAL_K, min_samples: int = 2
 ) -> DataFrame:
     """The k-mers that ``min_samples`` samples of one cohort hold, and no sample of another."""
-    sheet = samples.where("cohort IS NOT NULL").select("sample_id", "cohort")
-    in_cohorts = reads.select("sample_id", "seq").join(sheet, "sample_id", "left_semi")
+    sheet = materialize(samples.where("cohort IS NOT NULL").select("sample_id", "cohort"))
+    in_cohorts = lookup(reads.select("sample_id", "seq"), sheet, "sample_id", "left_semi")
     per_sample = read_keys(in_cohorts, k, "canonical").groupBy("kmer", "sample_id").count()
     return (
-        per_sample.join(sheet, "sample_id")
+        lookup(per_sample, sheet, "sample_id")
         .repartition("kmer")
         .groupBy("kmer")
         .agg(

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from strandloom.functions.scalars import sorted_list
 from strandloom.functions.sequences import NOT_A_BASE
 from strandloom.operators.counts import kmer_depths
+from strandloom.operators.joins import lookup
 from strandloom.settings import CANONICAL_K, DEFAULT_BOUNDS, CoverageBounds
 
 
@@ -34,7 +35,7 @@ def estimate_coverage(
     min_depth: int = DEFAULT_BOUNDS.solid,
 ) -> DataFrame:
     """Per sample of the sheet: the spectrum's peak, genome size, and coverage against the guess."""
-    known = reads.join(samples, "sample_id", "left_semi")
+    known = lookup(reads, samples.select("sample_id"), "sample_id", "left_semi")
     if_solid = f"FILTER (WHERE depth >= {min_depth})"
     spectra = (
         depth_histogram(known, k)

@@ -77,7 +77,7 @@ def _fragments(nodes: Stored, k: int) -> Stored:
 
 
 def _minimizer(node: str, k: int) -> Column:
-    """The least hash of a node's substrings; its low 4 bits are that one's distance from the end."""
+    """The least hash of a node's substrings; the low 4 bits hold its distance from the end."""
     places = min(_MINIMIZER_PLACES, k - 1)
     mask = 4 ** (k - places + 1) - 1
     hashes = (

@@ -9,9 +9,11 @@ pairs AS (
            array_to_string(list_distinct(string_split(seq_a || seq_b, '')), '') AS alphabet,
            array_to_string([chr(i::INT) FOR i IN range(1, 128)], '') AS one_byte
     FROM (SELECT DISTINCT src, dst FROM read_edges)
-    LEFT JOIN reads a ON a.read_id = src LEFT JOIN reads b ON b.read_id = dst)
+    LEFT JOIN reads a ON a.read_id = src
+    LEFT JOIN reads b ON b.read_id = dst)
 SELECT src, dst,
-       levenshtein(translate(seq_a, alphabet, one_byte), translate(seq_b, alphabet, one_byte)) AS cost,
+       levenshtein(translate(seq_a, alphabet, one_byte),
+                   translate(seq_b, alphabet, one_byte)) AS cost,
        1 - cost / greatest(length(seq_a), length(seq_b), 1) AS similarity
 FROM pairs
 """

@@ -22,7 +22,7 @@ def approx_heavy_kmers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_posting_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate quantiles of each sample's list sizes, to see where the coverage bounds would cut."""
+    """Estimate quantiles of each sample's list sizes, to see where coverage bounds would cut."""
     return sketches.list_size_quantiles(read_rows(spark, data_dir))
 
 

@@ -6,6 +6,7 @@ from strandloom.operators import graph, graph_cleaning
 from strandloom.operators.chains import unbranched_chains
 from strandloom.operators.communities import propagate_labels
 from strandloom.operators.components import strong_components
+from strandloom.operators.reads import unique_reads
 from strandloom.plans.inputs import edges
 from strandloom.sources.scratch import scratch_path
 from strandloom.sources.tables import load_table, replace_table
@@ -21,6 +22,12 @@ def graph_triplets(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.triplets(load_table(spark, data_dir, "dna_reads"), edges(spark, data_dir))
 
 
+def edge_evidence_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell per kind of evidence how many claimed links the reads' shared 21-mers confirm."""
+    reads = unique_reads(load_table(spark, data_dir, "dna_reads"))
+    return graph.evidence_report(reads, edges(spark, data_dir))
+
+
 def graph_shortcut_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Thin the graph by dropping the edges that skip one read."""
     return graph_cleaning.remove_shortcuts(edges(spark, data_dir))

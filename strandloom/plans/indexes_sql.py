@@ -3,7 +3,8 @@
 from strandloom.plans.shared_sql import KEPT_LISTS, WITH_ROW_KEYS, rolling_keys
 
 FULL_POSTINGS = f"""{WITH_ROW_KEYS}
-SELECT kmer, list(read_id ORDER BY read_id) AS read_ids, count(*) AS n_reads FROM entries GROUP BY kmer
+SELECT kmer, list(read_id ORDER BY read_id) AS read_ids, count(*) AS n_reads
+FROM entries GROUP BY kmer
 """
 
 FILTERED_POSTINGS = f"""{WITH_ROW_KEYS}, {KEPT_LISTS}
@@ -39,7 +40,9 @@ read_rows AS MATERIALIZED (
     SELECT row_number() OVER () AS row_no, * FROM (
         SELECT read_id, seq FROM dna_reads UNION ALL BY NAME SELECT probe_id, seq FROM probe_seqs)),
 {rolling_keys()},
-probe_keys AS (SELECT probe_id, kmer, count(*) OVER (PARTITION BY probe_id) AS size FROM entries WHERE read_id IS NULL),
+probe_keys AS (
+    SELECT probe_id, kmer, count(*) OVER (PARTITION BY probe_id) AS size
+    FROM entries WHERE read_id IS NULL),
 read_keys AS (SELECT DISTINCT read_id, kmer FROM entries WHERE probe_id IS NULL)
 SELECT probe_id, read_id, count(*) AS shared_kmers, count(*) / size AS probe_share
 FROM probe_keys JOIN read_keys USING (kmer) GROUP BY probe_id, read_id, size

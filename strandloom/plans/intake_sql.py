@@ -3,7 +3,8 @@
 from strandloom.plans.shared_sql import KEPT_LISTS, LINKS, PARSED_LINES, WITH_LINE_KEYS
 
 KMER_INDEX_LINES = f"""{WITH_LINE_KEYS}, {KEPT_LISTS}
-SELECT kmer, '(' || kmer || ',[' || array_to_string(read_ids, ', ') || '])' AS value FROM kept_lists
+SELECT kmer, '(' || kmer || ',[' || array_to_string(read_ids, ', ') || '])' AS value
+FROM kept_lists
 """
 
 INGESTED_READS = f"""WITH {PARSED_LINES}
@@ -11,7 +12,9 @@ SELECT file_name, line_no, read_id, seq FROM parsed_lines WHERE reason IS NULL
 """
 
 LINE_VERDICTS = f"""WITH {PARSED_LINES},
-clashing AS (SELECT read_id FROM parsed_lines WHERE reason IS NULL GROUP BY read_id HAVING count(DISTINCT seq) > 1)
+clashing AS (
+    SELECT read_id FROM parsed_lines WHERE reason IS NULL
+    GROUP BY read_id HAVING count(DISTINCT seq) > 1)
 SELECT file_name,
        CASE WHEN reason IS NOT NULL THEN reason
             WHEN read_id IN (FROM clashing) THEN 'id_conflict'

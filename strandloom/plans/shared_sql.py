@@ -4,7 +4,8 @@ They follow the definitions letter by letter, and share no logic with the Spark
 """
 
 READ_ROWS = """
-read_rows AS MATERIALIZED (SELECT row_number() OVER () AS row_no, * FROM dna_reads WHERE seq IS NOT NULL)"""
+read_rows AS MATERIALIZED (
+    SELECT row_number() OVER () AS row_no, * FROM dna_reads WHERE seq IS NOT NULL)"""
 
 READS_BY_ID = """
 reads AS (SELECT read_id, max(seq) AS seq FROM dna_reads WHERE seq IS NOT NULL GROUP BY read_id)"""
@@ -13,14 +14,17 @@ PARSED_LINES = """
 split_lines AS (SELECT *, string_split(rtrim(line_text, chr(9)), chr(9)) AS fields FROM read_lines),
 parsed_lines AS (
     SELECT file_name, line_no, fields[2] AS seq,
-           CASE WHEN regexp_full_match(fields[1], '[+-]?[0-9]+') THEN TRY_CAST(fields[1] AS BIGINT) END AS read_id,
-           CASE WHEN line_text = '' OR contains(line_text, chr(10)) OR contains(line_text, chr(13)) THEN 'no_line'
+           CASE WHEN regexp_full_match(fields[1], '[+-]?[0-9]+')
+                THEN TRY_CAST(fields[1] AS BIGINT) END AS read_id,
+           CASE WHEN line_text = '' THEN 'no_line'
+                WHEN contains(line_text, chr(10)) OR contains(line_text, chr(13)) THEN 'no_line'
                 WHEN read_id IS NULL THEN 'bad_id'
                 WHEN len(fields) < 2 THEN 'no_sequence' END AS reason
     FROM split_lines)"""
 
 LINE_ROWS = f"""{PARSED_LINES},
-read_rows AS MATERIALIZED (SELECT row_number() OVER () AS row_no, * FROM parsed_lines WHERE reason IS NULL)"""
+read_rows AS MATERIALIZED (
+    SELECT row_number() OVER () AS row_no, * FROM parsed_lines WHERE reason IS NULL)"""
 
 KEPT_LISTS = """
 kept_lists AS (
@@ -47,21 +51,23 @@ def other_strand(bases: str) -> str:
 def rolling_keys(k: int | str = 15) -> str:
     """``occurrences`` and ``entries`` (distinct per row) of ``read_rows``; needs WITH RECURSIVE."""
     half, whole = f"{2**63}::HUGEINT", f"{2**64}::HUGEINT"
-    reduced = f"CASE WHEN pos >= k THEN (v + {whole}) % (1::HUGEINT << least(4 * k - 4, 64)) ELSE v END"
+    modulus = "(1::HUGEINT << least(4 * k - 4, 64))"
+    reduced = f"CASE WHEN pos >= k THEN (v + {whole}) % {modulus} ELSE v END"
+    code = base_code("substr(seq, pos + 1, 1)")
     return f"""
 walk AS (
     SELECT row_no, seq, {k} AS k, 0 AS pos, 0::HUGEINT AS v FROM read_rows
     UNION ALL
-    SELECT row_no, seq, k, pos + 1,
-           (4 * ({reduced}) + ({base_code("substr(seq, pos + 1, 1)")}) + 9 * {half}) % {whole} - {half}
+    SELECT row_no, seq, k, pos + 1, (4 * ({reduced}) + ({code}) + 9 * {half}) % {whole} - {half}
     FROM walk WHERE pos + 1 < length(seq)),
 occurrences AS (
-    SELECT read_rows.* EXCLUDE (seq), pos, v::BIGINT AS kmer FROM walk JOIN read_rows USING (row_no) WHERE pos >= k),
+    SELECT read_rows.* EXCLUDE (seq), pos, v::BIGINT AS kmer
+    FROM walk JOIN read_rows USING (row_no) WHERE pos >= k),
 entries AS (SELECT DISTINCT * EXCLUDE (pos) FROM occurrences)"""
 
 
 def windows(name: str, source: str, k: int = 21) -> str:
-    """The windows of bases in ``source``: ``pos`` from 0, ``bases`` as read and the canonical ``kmer``."""
+    """The windows of bases in ``source``: ``pos`` from 0, ``bases`` as read, canonical ``kmer``."""
     return f"""
 {name} AS (
     SELECT * EXCLUDE (seq), length(seq) AS size, upper(substr(seq, pos + 1, {k})) AS bases,

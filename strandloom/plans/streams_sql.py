@@ -1,6 +1,12 @@
 """DuckDB statements of what the plans in ``streams`` return once all input is read."""
 
-from strandloom.plans.shared_sql import KEPT_LISTS, WITH_LINE_KEYS, WITH_ROW_KEYS, WITH_ROW_WINDOWS, windows
+from strandloom.plans.shared_sql import (
+    KEPT_LISTS,
+    WITH_LINE_KEYS,
+    WITH_ROW_KEYS,
+    WITH_ROW_WINDOWS,
+    windows,
+)
 
 _SEQUENCED_UTC = "make_timestamp(epoch_us(sequenced_at))"
 
@@ -14,7 +20,8 @@ SELECT read_id, seq, sample_id, sequenced_at,
        count(*) OVER (PARTITION BY read_id) AS n_deliveries
 FROM dna_reads WHERE seq <> ''
 QUALIFY row_number() OVER (
-    PARTITION BY read_id ORDER BY sequenced_at DESC NULLS LAST, seq DESC, sample_id DESC NULLS LAST) = 1
+    PARTITION BY read_id
+    ORDER BY sequenced_at DESC NULLS LAST, seq DESC, sample_id DESC NULLS LAST) = 1
 """
 
 DAILY_SATURATION = f"""{WITH_ROW_KEYS},
@@ -24,7 +31,8 @@ arrivals AS (
 daily AS (
     SELECT {_SEQUENCED_UTC}::DATE AS run_day, count(*) FILTER (nth = 1) AS n_new,
            count(*) FILTER (nth = 3) AS n_entered, count(*) FILTER (nth = 30) AS n_left
-    FROM read_rows LEFT JOIN arrivals USING (row_no) WHERE sequenced_at IS NOT NULL GROUP BY run_day)
+    FROM read_rows LEFT JOIN arrivals USING (row_no)
+    WHERE sequenced_at IS NOT NULL GROUP BY run_day)
 SELECT *, sum(n_entered - n_left) OVER (ORDER BY run_day)::BIGINT AS index_size FROM daily
 """
 

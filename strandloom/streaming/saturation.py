@@ -53,7 +53,7 @@ def start(
 
 
 def _milestone_shifts(keys: DataFrame, bounds: CoverageBounds) -> DataFrame:
-    """Per key and milestone, -1 for the day that it fell on before and 1 for the day it does now."""
+    """Per key and milestone, -1 for the day it fell on before and 1 for the day it does now."""
     rows_needed = (1, min(bounds.solid, bounds.repeat), bounds.repeat)
     moves = [
         f"{place}, get({days}, {rows - 1}), {sign}L"

@@ -30,7 +30,8 @@ def rolling_keys(seq, k):
 
 def windows(seq, k):
     """``(pos, bases)`` of the windows that hold only bases."""
-    return [(found.start(), found[1].upper()) for found in re.finditer(f"(?=([ACGTacgt]{{{k}}}))", seq or "")]
+    matches = re.finditer(f"(?=([ACGTacgt]{{{k}}}))", seq or "")
+    return [(found.start(), found[1].upper()) for found in matches]
 
 
 def canonical(seq, k=21):
@@ -59,7 +60,8 @@ def cost_table(a, b, mismatch, gap, match=0, border=None):
     for i, x in enumerate(a, 1):
         above, row = table[-1], [border * i]
         for j, y in enumerate(b):
-            row.append(min(above[j] + (match if x == y else mismatch), above[j + 1] + gap, row[j] + gap))
+            paired = above[j] + (match if x == y else mismatch)
+            row.append(min(paired, above[j + 1] + gap, row[j] + gap))
         table.append(row)
     return table
 
@@ -74,7 +76,11 @@ def alignment_columns(a, b, mismatch=1, gap=2):
     while a or b:
         moves = [(1, 1, 0 if a[-1:] == b[-1:] else mismatch), (1, 0, gap), (0, 1, gap)]
         i, j = len(a), len(b)
-        da, db = next((da, db) for da, db, price in moves if i >= da and j >= db and table[i - da][j - db] + price == table[i][j])
+        da, db = next(
+            (da, db)
+            for da, db, price in moves
+            if i >= da and j >= db and table[i - da][j - db] + price == table[i][j]
+        )
         columns.append((a[-1] if da else None, b[-1] if db else None))
         a, b = a[: i - da], b[: j - db]
     return columns[::-1]
@@ -111,7 +117,7 @@ def best_overlap(a, b):
 
 def within_edits(a, b, edits):
     """Whether at most ``edits`` edits turn one text into the other."""
-    common = next((place for place, (x, y) in enumerate(zip(a, b)) if x != y), None)
+    common = next((i for i, (x, y) in enumerate(zip(a, b, strict=False)) if x != y), None)
     if common is None:
         return abs(len(a) - len(b)) <= edits
     rests = ((a[common + da :], b[common + db :]) for da, db in ((1, 1), (1, 0), (0, 1)))
@@ -142,7 +148,7 @@ def neighbours(edges):
             after[src].add(dst)
             before[dst].add(src)
     vertices = after.keys() | before.keys()
-    return {vertex: after[vertex] for vertex in vertices}, {vertex: before[vertex] for vertex in vertices}
+    return [{vertex: steps[vertex] for vertex in vertices} for steps in (after, before)]
 
 
 def reachable(start, steps):
@@ -169,7 +175,7 @@ def connected_components(edges):
 
 
 def paths_and_rings(vertices, following):
-    """``(members, is_ring)`` of the chains that ``following`` forms; a ring starts at its smallest."""
+    """``(members, is_ring)`` of the chains in ``following``; a ring starts at its smallest."""
     entered, seen, chains = set(following.values()), set(), []
     for start in sorted(vertices, key=lambda vertex: (vertex in entered, vertex)):
         members, vertex = [], start
@@ -184,7 +190,8 @@ def paths_and_rings(vertices, following):
 
 def unbranched_chains(edges):
     after, before = neighbours(edges)
-    plain = {src: dst for src in after for dst in after[src] if len(after[src]) == len(before[dst]) == 1}
+    steps = ((src, dst) for src in after for dst in after[src])
+    plain = {src: dst for src, dst in steps if len(after[src]) == len(before[dst]) == 1}
     return [
         (vertex, members[0], pos, len(members), is_ring)
         for members, is_ring in paths_and_rings(after, plain)
@@ -214,17 +221,20 @@ def clip_tips(edges):
 
 def unitigs(seqs, k=21, min_depth=3):
     counts = Counter(kmer for seq in seqs for kmer in canonical(seq, k))
-    depth = {node: n for kmer, n in counts.items() if n >= min_depth for node in (kmer, mirror(kmer))}
+    solid = {kmer: n for kmer, n in counts.items() if n >= min_depth}
+    depth = solid | {mirror(kmer): n for kmer, n in solid.items()}
     following = {}
     for node in depth:
         exits = [node[1:] + base for base in "ACGT" if node[1:] + base in depth]
         if len(exits) == 1 and sum(base + node[1:] in depth for base in "ACGT") == 1:
             following[node] = exits[0]
-    chains = paths_and_rings(depth, following)
-    spellings = [members[0] + "".join(node[-1] for node in members[1:]) for members, _ in chains]
-    spelling_of = {node: text for text, (members, _) in zip(spellings, chains) for node in members}
+    chains = [
+        (members[0] + "".join(node[-1] for node in members[1:]), members, is_ring)
+        for members, is_ring in paths_and_rings(depth, following)
+    ]
+    spelling_of = {node: text for text, members, _ in chains for node in members}
     return [
         (text, len(members), sum(map(depth.get, members)) / len(members), is_ring)
-        for text, (members, is_ring) in zip(spellings, chains)
+        for text, members, is_ring in chains
         if text <= spelling_of[mirror(members[0])]
     ]

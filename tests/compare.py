@@ -32,7 +32,7 @@ def physical_plan(df: DataFrame) -> str:
 
 
 def assert_rows(df: DataFrame, expected: Iterable[tuple]) -> None:
-    """The same rows the same number of times, in any order; floats may differ in the last digits."""
+    """The same rows the same number of times, in any order; floats need only be close."""
     got, wanted = (sorted(map(_plain, rows), key=_sort_key) for rows in (rows_of(df), expected))
     for own, other in zip(got, wanted, strict=False):
         assert len(own) == len(other) and all(map(_same, own, other)), f"{own} != {other}"

@@ -18,10 +18,11 @@ from tests.brute_force import mirror
 SMALLEST_ID, GREATEST_ID = -(2**63), 2**63 - 1
 ADAPTER = "GATCGGTTCAGCATCCGTCTGAACTCCAGTCAC"
 MIDNIGHT = datetime(2025, 3, 4, tzinfo=UTC)
+_BEFORE_EPOCH = datetime(1969, 12, 31, 23, 59, 59, 5, UTC)
 
 # Characters that code -1: look-alikes, white space, the gap sign, letters whose other case is
 # longer or is ASCII, and one outside the basic plane.
-ODD_LETTERS = "XR0- \t\n\0АßİſK\U0001f9ec"
+ODD_LETTERS = "XR0- \t\n\0\u0410\u00df\u0130\u017f\u212a\U0001f9ec"
 
 MALFORMED_LINES = (
     "",
@@ -37,8 +38,8 @@ MALFORMED_LINES = (
     "7.0\tACGT",
     "+\tACGT",
     "\tACGT",
-    "٧\tACGT",
-    "﻿7\tACGT",
+    "\u0667\tACGT",
+    "\ufeff7\tACGT",
     "9223372036854775808\tACGT",
     "7\tACGT\r",
     "7\tACGT\n8\tACGT",
@@ -150,10 +151,10 @@ def _reads_and_labels(draw: random.Random, genomes: dict[str, str]) -> tuple[lis
 
     def add(seq, sample_id, read_id=None):
         quals = seq and dna(draw, len(seq), "IIIIIIIIIIIIIIII554#")
-        quals = draw.choice([quals] * 8 + [None, "II", seq and "é" * len(seq)])
+        quals = draw.choice([quals] * 8 + [None, "II", seq and "\u00e9" * len(seq)])
         sequenced = MIDNIGHT + timedelta(hours=draw.randrange(-30, 30), seconds=-draw.randrange(2))
         received = sequenced + timedelta(hours=draw.randrange(40))
-        sequenced = draw.choice([sequenced] * 20 + [None, datetime(1969, 12, 31, 23, 59, 59, 5, UTC)])
+        sequenced = draw.choice([sequenced] * 20 + [None, _BEFORE_EPOCH])
         reads.append((read_id or next(ids), seq, quals, sample_id, sequenced, received))
 
     for taxon, samples in (("rich", [1, 1, 2]), ("poor", [3, 3, 4, 5, 9, None])):
@@ -181,7 +182,7 @@ def _lines(draw: random.Random, reads: list[tuple]) -> list[tuple]:
     texts = [f"{read_id}\t{seq}" for read_id, seq, *_ in reads if seq is not None]
     texts += [f'+0003\t{reads[0][1]}\t"extra\t', "-0\t\tx", "8\tacgt\t\t", *MALFORMED_LINES]
     draw.shuffle(texts)
-    names = cycle(["b.tsv", "b.tsv", "B.tsv", "￮.tsv", "\U0001f9ec.tsv", ""])
+    names = cycle(["b.tsv", "b.tsv", "B.tsv", "\uffee.tsv", "\U0001f9ec.tsv", ""])
     return [(next(names), number, text, MIDNIGHT) for number, text in enumerate(texts, 1)]
 
 
@@ -260,7 +261,7 @@ def _contigs(draw: random.Random, genomes: dict[str, str]) -> list[tuple]:
         (4, poor[280:], None),
         (5, None, "poor"),
         (6, "", ""),
-        (-7, "A" * 25 + "ß" + dna(draw, 9000), "Poor"),
+        (-7, "A" * 25 + "\u00df" + dna(draw, 9000), "Poor"),
     ]
 
 

@@ -7,19 +7,24 @@ version; estimates and models are held to their error bounds and to held-out acc
 import math
 import re
 from collections import Counter, defaultdict
-from itertools import combinations
+from itertools import combinations, product
 from statistics import median_low
 
 import numpy as np
 import pyarrow.parquet as pq
 
 from tests import brute_force
+from tests.brute_force import alignment_columns, alignment_cost, canonical
 from tests.compare import assert_rows, rows_of
 
 
 def table(data_dir, name, *columns):
     stored = pq.read_table(f"{data_dir}/{name}.parquet", columns=list(columns))
-    return list(zip(*(stored[column].to_pylist() for column in columns)))
+    return list(zip(*(stored[column].to_pylist() for column in columns), strict=True))
+
+
+def sequences(data_dir, name):
+    return [seq for (seq,) in table(data_dir, name, "seq") if seq is not None]
 
 
 def by_id(rows):
@@ -34,14 +39,23 @@ def long_reads(data_dir):
     return by_id(table(data_dir, "long_reads", "long_id", "seq"))
 
 
-def pairs(data_dir, *more):
-    return set(table(data_dir, "seq_pairs", "pair_id", "seq_a", "seq_b", *more))
+def pairs(data_dir):
+    return set(table(data_dir, "seq_pairs", "pair_id", "seq_a", "seq_b"))
+
+
+def labelled_pairs(data_dir):
+    rows = set(table(data_dir, "seq_pairs", "pair_id", "seq_a", "seq_b", "same_locus", "fold"))
+    return [row for row in rows if None not in row[1:3]]
 
 
 def edges(data_dir):
     return table(data_dir, "read_edges", "src", "dst")
 
 
+def kmer_depths(seqs, k=21):
+    return Counter(kmer for seq in seqs for kmer in canonical(seq, k))
+
+
 def key_sizes_by_sample(data_dir):
     sizes = defaultdict(Counter)
     for sample_id, seq in table(data_dir, "dna_reads", "sample_id", "seq"):
@@ -49,55 +63,63 @@ def key_sizes_by_sample(data_dir):
     return {sample_id: counts for sample_id, counts in sizes.items() if counts}
 
 
+def strong_links(reads, min_shared):
+    links = brute_force.links(brute_force.filtered_postings(reads))
+    return {pair: shared for pair, shared in links.items() if shared >= min_shared}
+
+
 def read_alignment_job(df, data_dir):
     record = re.compile(r"([+-]?[0-9]+)\t(?=.*[^\t])([^\t\r\n]*)[^\r\n]*")
-    found = filter(None, (record.fullmatch(text) for (text,) in table(data_dir, "read_lines", "line_text")))
-    reads = [(int(line[1]), line[2]) for line in found if -(2**63) <= int(line[1]) < 2**63]
-    seqs, links = by_id(reads), brute_force.links(brute_force.filtered_postings(reads))
-    assert_rows(df, [(a, b, n, brute_force.alignment_cost(seqs[a], seqs[b])) for (a, b), n in links.items() if n >= 50])
+    lines = (record.fullmatch(text) for (text,) in table(data_dir, "read_lines", "line_text"))
+    reads = [(int(line[1]), line[2]) for line in lines if line and -(2**63) <= int(line[1]) < 2**63]
+    seqs, links = by_id(reads), strong_links(reads, 50)
+    assert_rows(df, [(a, b, n, alignment_cost(seqs[a], seqs[b])) for (a, b), n in links.items()])
 
 
 def align_cost(df, data_dir):
-    settings = [row for row in table(data_dir, "param_sets", "param_id", "mismatch_cost", "gap_open") if min(row[1:]) >= 0]
+    settings = table(data_dir, "param_sets", "param_id", "mismatch_cost", "gap_open")
     expected = [
-        (pair_id, param_id, brute_force.alignment_cost(a, b, *costs))
+        (pair_id, param_id, alignment_cost(a, b, *costs))
         for pair_id, a, b in pairs(data_dir)
         for param_id, *costs in settings
+        if min(costs) >= 0
     ]
     assert_rows(df, expected)
 
 
 def align_traceback(df, data_dir):
-    assert_rows(df, [(pair_id, *brute_force.gapped_alignment(a, b)) for pair_id, a, b in pairs(data_dir)])
+    assert_rows(df, [(n, *brute_force.gapped_alignment(a, b)) for n, a, b in pairs(data_dir)])
 
 
 def align_affine_cost(df, data_dir):
-    assert_rows(df, [(pair_id, brute_force.affine_cost(a, b)) for pair_id, a, b in pairs(data_dir)])
+    assert_rows(df, [(n, brute_force.affine_cost(a, b)) for n, a, b in pairs(data_dir)])
 
 
 def align_overlap_score(df, data_dir):
-    assert_rows(df, [(pair_id, *brute_force.best_overlap(a, b)) for pair_id, a, b in pairs(data_dir) if a and b])
+    filled = (pair for pair in pairs(data_dir) if all(pair[1:]))
+    assert_rows(df, [(n, *brute_force.best_overlap(a, b)) for n, a, b in filled])
 
 
 def alignment_substitutions(df, data_dir):
-    names = {None: "gap"} | {letter: letter.upper() for letter in "ACGTNacgtn"}
+    names = defaultdict(lambda: "other", {letter: letter.upper() for letter in "ACGTNacgtn"})
+    names[None] = "gap"
     n_columns, n_pairs = Counter(), Counter()
-    for _, a, b in pairs(data_dir):
-        if a is not None and b is not None:
-            named = [(names.get(x, "other"), names.get(y, "other")) for x, y in brute_force.alignment_columns(a, b)]
-            n_columns.update(named)
-            n_pairs.update(set(named))
+    for _, a, b, *_ in labelled_pairs(data_dir):
+        named = [(names[x], names[y]) for x, y in alignment_columns(a, b)]
+        n_columns.update(named)
+        n_pairs.update(set(named))
     assert_rows(df, [(*sides, n, n_pairs[sides]) for sides, n in n_columns.items()])
 
 
 def alignment_cost_fit(df, data_dir):
-    known = [(a, b) for _, a, b, same, fold in pairs(data_dir, "same_locus", "fold") if same and fold == "train" and None not in (a, b)]
+    known = [(a, b) for _, a, b, same, fold in labelled_pairs(data_dir) if same and fold == "train"]
     costs, expected = (1, 2), []
     for number in (1, 2, 3):
         kinds = Counter()
         for a, b in known:
-            columns = brute_force.alignment_columns(a, b, *costs)
-            kinds.update("".join("g" if None in (x, y) else "e" if x == y else "u" for x, y in columns).strip("g"))
+            columns = alignment_columns(a, b, *costs)
+            spelled = "".join("g" if None in (x, y) else "e" if x == y else "u" for x, y in columns)
+            kinds.update(spelled.strip("g"))
         odds = (3 * (kinds["e"] + 1) / (kinds["u"] + 1), 2 * (kinds["e"] + 1) / (kinds["g"] + 1))
         costs = tuple(max(1, math.floor(math.log2(ratio) + 0.5)) for ratio in odds)
         expected.append((number, kinds["e"], kinds["u"], kinds["g"], *costs))
@@ -105,30 +127,57 @@ def alignment_cost_fit(df, data_dir):
 
 
 def edit_distance_join(df, data_dir):
-    assert_rows(df, brute_force.close_pairs(seq for (seq,) in table(data_dir, "dna_reads", "seq") if len(seq or "") >= 50))
+    long_enough = (seq for seq in sequences(data_dir, "dna_reads") if len(seq) >= 50)
+    assert_rows(df, brute_force.close_pairs(long_enough))
 
 
 def read_clusters(df, data_dir):
     reads = table(data_dir, "dna_reads", "read_id", "seq")
-    strong = [pair for pair, shared in brute_force.links(brute_force.filtered_postings(reads)).items() if shared >= 10]
-    clusters = {read_id: (read_id, read_id, 1) for read_id, _ in reads}
-    assert_rows(df, (clusters | {row[0]: row for row in brute_force.connected_components(strong)}).values())
+    alone = {read_id: (read_id, read_id, 1) for read_id, _ in reads}
+    linked = {row[0]: row for row in brute_force.connected_components(strong_links(reads, 10))}
+    assert_rows(df, (alone | linked).values())
 
 
-def long_read_overlaps(df, data_dir):
+def anchors_by_pair(reads):
+    """Per ``(src, dst, strand)``, the anchors' positions in both reads as they are written."""
     places = defaultdict(lambda: defaultdict(list))
-    for long_id, seq in long_reads(data_dir).items():
+    for long_id, seq in reads.items():
         for pos, bases in brute_force.windows(seq, 21):
             places[min(bases, brute_force.mirror(bases))][long_id].append((pos, bases))
     anchors = defaultdict(list)
     for holders in (holders for holders in places.values() if len(holders) < 30):
         once = sorted((long_id, *found[0]) for long_id, found in holders.items() if len(found) == 1)
         for (src, p, own), (dst, q, other) in combinations(once, 2):
-            anchors[src, dst, "+" if own == other else "-"].append((p, q if own == other else -q))
-    chains = [(*pair, brute_force.longest_rising(q for _, q in sorted(found)), len(found)) for pair, found in anchors.items()]
+            anchors[src, dst, "+" if own == other else "-"].append((p, q))
+    return anchors
+
+
+def chain_length(strand, anchors):
+    return brute_force.longest_rising(q if strand == "+" else -q for _, q in sorted(anchors))
+
+
+def long_read_overlaps(df, data_dir):
+    chains = [
+        (src, dst, strand, chain_length(strand, anchors), len(anchors))
+        for (src, dst, strand), anchors in anchors_by_pair(long_reads(data_dir)).items()
+    ]
     assert_rows(df, [chain for chain in chains if chain[3] >= 50])
 
 
+def long_read_chimeras(df, data_dir):
+    """Other reads match right up to both sides of a junction, and none matches across it."""
+    anchored, spans = defaultdict(set), defaultdict(list)
+    for (*ids, strand), anchors in anchors_by_pair(long_reads(data_dir)).items():
+        for long_id, starts in zip(ids, zip(*anchors, strict=True), strict=True):
+            anchored[long_id].update(starts)
+            if chain_length(strand, anchors) == len(anchors) >= 20:
+                spans[long_id].append((min(starts), max(starts)))
+    for long_id, left_end, right_start in rows_of(df):
+        before, after = left_end - 21, right_start - 1
+        assert {before, after} <= anchored[long_id]
+        assert not any(first <= before and after <= last for first, last in spans[long_id])
+
+
 def graph_tip_removal(df, data_dir):
     assert_rows(df, brute_force.clip_tips(edges(data_dir))[0].items())
 
@@ -147,9 +196,8 @@ def de_bruijn_unitigs(df, data_dir):
 
 def contig_assembly(df, data_dir):
     """Contigs spell what the reads do, and hold most of what the reads support well."""
-    depths = Counter(kmer for seq in short_reads(data_dir).values() for kmer in brute_force.canonical(seq))
-    contigs = df.collect()
-    spelled = [kmer for contig in contigs for kmer in brute_force.canonical(contig.seq)]
+    depths, contigs = kmer_depths(short_reads(data_dir).values()), df.collect()
+    spelled = [kmer for contig in contigs for kmer in canonical(contig.seq)]
     supported = {kmer for kmer, depth in depths.items() if 3 <= depth < 30}
     assert len({contig.contig_id for contig in contigs}) == len(contigs)
     assert all(contig.length == len(contig.seq) and contig.n_reads > 1 for contig in contigs)
@@ -158,26 +206,26 @@ def contig_assembly(df, data_dir):
 
 
 def long_read_consensus(df, data_dir):
-    """Every read comes back, and fewer k-mers than before stand alone, as errors do."""
-    before, after = long_reads(data_dir), {row.long_id: row for row in df.collect()}
-    assert df.count() == len(before) and after.keys() == before.keys()
-    for long_id, row in after.items():
-        assert row.n_edits or row.corrected_seq == re.sub("[^ACGTacgt]", "N", before[long_id]).upper()
-        assert row.n_partners > 1 or not row.n_edits
-    spelled, corrected = ({kmer for seq in seqs for kmer in brute_force.canonical(seq)} for seqs in (before.values(), (row.corrected_seq for row in after.values())))
-    assert len(corrected) <= len(spelled)
+    """Every read comes back, and the reads agree on their k-mers at least as well as before."""
+    before, rows = long_reads(data_dir), df.collect()
+    assert sorted(row.long_id for row in rows) == list(before)
+    for row in rows:
+        unchanged = re.sub("[^ACGTacgt]", "N", before[row.long_id]).upper()
+        assert row.n_partners > 1 if row.n_edits else row.corrected_seq == unchanged
+    assert len(kmer_depths(row.corrected_seq for row in rows)) <= len(kmer_depths(before.values()))
 
 
 def coverage_normalization(df, data_dir):
-    kmers = {read_id: brute_force.canonical(seq) for read_id, seq in short_reads(data_dir).items()}
+    kmers = {read_id: canonical(seq) for read_id, seq in short_reads(data_dir).items()}
     depths = Counter(kmer for found in kmers.values() for kmer in found)
-    medians = {read_id: median_low(map(depths.get, found)) for read_id, found in kmers.items() if found}
+    medians = {n: median_low(map(depths.get, found)) for n, found in kmers.items() if found}
     kept = rows_of(df)
     assert len(set(kept)) == len(kept)
     assert {read for read in medians.items() if read[1] <= 10} <= set(kept) <= medians.items()
     for low, high in ((11, 29), (30, 99), (100, math.inf)):
         expected = sum(10 / depth for depth in medians.values() if low <= depth <= high)
-        assert abs(sum(low <= depth <= high for _, depth in kept) - expected) <= 4 * math.sqrt(expected) + 2
+        found = sum(low <= depth <= high for _, depth in kept)
+        assert abs(found - expected) <= 4 * math.sqrt(expected) + 2
 
 
 def approx_distinct_kmers(df, data_dir):
@@ -190,63 +238,66 @@ def approx_distinct_kmers(df, data_dir):
 
 
 def approx_heavy_kmers(df, data_dir):
-    reads = [read for read in table(data_dir, "dna_reads", "read_id", "seq") if read[1] is not None]
-    sizes = {key: len(ids) for key, ids in brute_force.postings(reads).items()}
+    seqs = sequences(data_dir, "dna_reads")
+    sizes = {key: len(ids) for key, ids in brute_force.postings(enumerate(seqs)).items()}
     reported = dict(rows_of(df))
-    assert {key for key, size in sizes.items() if size >= 0.005 * len(reads)} <= reported.keys()
+    assert {key for key, size in sizes.items() if size >= 0.005 * len(seqs)} <= reported.keys()
     for key, estimate in reported.items():
-        assert sizes[key] >= 0.004 * len(reads) and abs(estimate - sizes[key]) <= 0.001 * len(reads)
+        assert sizes[key] >= 0.004 * len(seqs) and abs(estimate - sizes[key]) <= 0.001 * len(seqs)
 
 
 def approx_posting_quantiles(df, data_dir):
-    sizes = {sample_id: np.array(list(counts.values())) for sample_id, counts in key_sizes_by_sample(data_dir).items()}
-    rows = rows_of(df)
-    assert Counter(row[:2] for row in rows) == Counter((sample_id, pct) for sample_id in sizes for pct in (50, 75, 90, 95, 99))
+    by_sample, rows = key_sizes_by_sample(data_dir), rows_of(df)
+    assert Counter(row[:2] for row in rows) == Counter(product(by_sample, (50, 75, 90, 95, 99)))
     for sample_id, pct, size in rows:
-        assert size in sizes[sample_id]
-        assert 100 * (sizes[sample_id] < size).mean() <= pct + 0.5
-        assert 100 * (sizes[sample_id] <= size).mean() >= pct - 0.5
+        sizes = np.array(list(by_sample[sample_id].values()))
+        assert size in sizes
+        assert 100 * (sizes < size).mean() <= pct + 0.5
+        assert 100 * (sizes <= size).mean() >= pct - 0.5
 
 
 def approx_kmer_spectrum(df, data_dir):
     estimates = {(k, depth): n for k, depth, n in rows_of(df)}
     assert len(estimates) == 90
     for k in (15, 21, 31):
-        depths = Counter(kmer for (seq,) in table(data_dir, "dna_reads", "seq") for kmer in brute_force.canonical(seq, k))
+        depths = kmer_depths(sequences(data_dir, "dna_reads"), k)
         truth = Counter(min(depth, 30) for depth in depths.values())
         for depth in range(1, 31):
-            assert abs(estimates[k, depth] - truth[depth]) <= 0.1 * truth[depth] + 0.002 * len(depths)
+            allowed = 0.1 * truth[depth] + 0.002 * len(depths)
+            assert abs(estimates[k, depth] - truth[depth]) <= allowed
 
 
 def approx_sample_similarity(df, data_dir):
     sets = defaultdict(set)
     for sample_id, seq in table(data_dir, "dna_reads", "sample_id", "seq"):
-        if sample_id is not None and (kmers := brute_force.canonical(seq)):
+        if sample_id is not None and (kmers := canonical(seq)):
             sets[sample_id].update(kmers)
     rows = rows_of(df)
     assert sorted(row[:2] for row in rows) == list(combinations(sorted(sets), 2))
     for a, b, estimate in rows:
         truth = len(sets[a] & sets[b]) / len(sets[a] | sets[b])
-        assert 0 <= estimate <= 1 and abs(estimate - truth) <= (0 if truth == 1 else 0.01 + 0.1 * truth)
+        assert 0 <= estimate <= 1
+        assert abs(estimate - truth) <= (0 if truth == 1 else 0.01 + 0.1 * truth)
 
 
 def approx_long_read_links(df, data_dir):
-    sets = {long_id: set(brute_force.canonical(seq)) for long_id, seq in long_reads(data_dir).items()}
+    sets = {long_id: set(canonical(seq)) for long_id, seq in long_reads(data_dir).items()}
     touching = [(a, b) for a, b in combinations(sets, 2) if not sets[a].isdisjoint(sets[b])]
     truth = {(a, b): len(sets[a] & sets[b]) / len(sets[a] | sets[b]) for a, b in touching}
-    reported = {(src, dst): jaccard for src, dst, jaccard in rows_of(df)}
+    rows = rows_of(df)
+    reported = {(src, dst): jaccard for src, dst, jaccard in rows}
     strong = {pair for pair, jaccard in truth.items() if jaccard >= 0.2}
-    assert len(reported) == df.count() and reported.keys() <= strong
+    assert len(reported) == len(rows) and reported.keys() <= strong
     assert len(reported) >= 0.95 * len(strong)
     assert all(pair in reported for pair in strong if truth[pair] == 1)
     assert all(math.isclose(jaccard, truth[pair]) for pair, jaccard in reported.items())
 
 
 def approx_genome_screen(df, data_dir):
-    genome = {kmer for (seq,) in table(data_dir, "ref_contigs", "seq") for kmer in brute_force.canonical(seq)}
-    sets = {read_id: set(brute_force.canonical(seq)) for read_id, seq in short_reads(data_dir).items()}
+    genome = set(kmer_depths(sequences(data_dir, "ref_contigs")))
+    sets = {read_id: set(canonical(seq)) for read_id, seq in short_reads(data_dir).items()}
     rows, excess = rows_of(df), 0
-    assert sorted(row[:2] for row in rows) == [(read_id, len(kmers)) for read_id, kmers in sets.items()]
+    assert sorted(row[:2] for row in rows) == [(n, len(kmers)) for n, kmers in sets.items()]
     for read_id, n_kmers, n_found in rows:
         assert len(sets[read_id] & genome) <= n_found <= n_kmers
         excess += n_found - len(sets[read_id] & genome)
@@ -255,11 +306,13 @@ def approx_genome_screen(df, data_dir):
 
 def read_taxon_classifier(df, data_dir):
     reads, rows = short_reads(data_dir), rows_of(df)
-    labels = [row for row in table(data_dir, "read_labels", "read_id", "taxon", "fold") if row[0] in reads and row[1] is not None]
+    labels = table(data_dir, "read_labels", "read_id", "taxon", "fold")
+    labels = [row for row in labels if row[0] in reads and row[1] is not None]
     trained = [taxon for _, taxon, fold in labels if fold == "train"]
     predicted = {read_id: taxon for read_id, taxon, _ in rows}
     assert sorted(row[0] for row in rows) == list(reads)
-    assert set(predicted.values()) <= (set(trained) or {None}) and all(0 <= row[2] <= 1 for row in rows)
+    assert set(predicted.values()) <= (set(trained) or {None})
+    assert all(0 <= confidence <= 1 for _, _, confidence in rows)
     answers = {(reads[read_id].encode().upper(), *answer) for read_id, *answer in rows}
     assert len(answers) == len({answer[0] for answer in answers})
     right = [predicted[read_id] == taxon for read_id, taxon, fold in labels if fold == "test"]
@@ -267,28 +320,30 @@ def read_taxon_classifier(df, data_dir):
 
 
 def overlap_classifier(df, data_dir):
-    complete = [pair for pair in pairs(data_dir, "same_locus", "fold") if None not in pair[1:3]]
-    rows = rows_of(df)
+    complete, rows = labelled_pairs(data_dir), rows_of(df)
     assert sorted(row[0] for row in rows) == sorted(pair[0] for pair in complete)
     assert all(0 <= chance <= 1 and verdict == (chance >= 0.5) for _, chance, verdict in rows)
-    predicted = {pair_id: verdict for pair_id, _, verdict in rows}
-    right = [(predicted[pair_id] == same, fold) for pair_id, _, _, same, fold in complete if same is not None]
-    tested = [hit for hit, fold in right if fold == "test"]
-    assert sum(tested) >= (0.82 if sum(fold == "train" for _, fold in right) >= 200 else 0.5) * len(tested)
+    predicted, right = {pair_id: verdict for pair_id, _, verdict in rows}, defaultdict(list)
+    for pair_id, _, _, same, fold in complete:
+        if same is not None:
+            right[fold].append(predicted[pair_id] == same)
+    assert sum(right["test"]) >= (0.82 if len(right["train"]) >= 200 else 0.5) * len(right["test"])
 
 
 def composition_bins(df, data_dir):
-    counts = {long_id: Counter(brute_force.canonical(seq, 4)) for long_id, seq in long_reads(data_dir).items()}
+    counts = {long_id: Counter(canonical(seq, 4)) for long_id, seq in long_reads(data_dir).items()}
+    sizes = [(long_id, found.total()) for long_id, found in counts.items() if found.total() >= 200]
     rows = sorted(rows_of(df))
-    assert [row[:2] for row in rows] == [(long_id, found.total()) for long_id, found in counts.items() if found.total() >= 200]
+    assert [row[:2] for row in rows] == sizes
     if not rows:
         return
     words = sorted(set().union(*counts.values()))
-    profiles = np.array([[counts[long_id][word] / n for word in words] for long_id, n, _, _ in rows])
+    profiles = np.array([[counts[long_id][word] / n for word in words] for long_id, n in sizes])
     bins, distances = np.array([row[2] for row in rows]), np.array([row[3] for row in rows])
     used = range(min(5, len(np.unique(profiles, axis=0))))
     assert set(bins) == set(used)
-    to_centres = np.array([np.linalg.norm(profiles - profiles[bins == n].mean(axis=0), axis=1) for n in used])
+    centres = [profiles[bins == bin_id].mean(axis=0) for bin_id in used]
+    to_centres = np.array([np.linalg.norm(profiles - centre, axis=1) for centre in centres])
     assert np.allclose(distances, to_centres[bins, np.arange(len(rows))])
     assert (distances <= to_centres.min(axis=0) + 1e-12).mean() >= 0.98
     assert (distances**2).sum() <= 0.65 * ((profiles - profiles.mean(axis=0)) ** 2).sum() + 1e-12

@@ -5,6 +5,7 @@ import random
 import pytest
 
 from strandloom.operators.assembly import assemble, contig_statistics
+from strandloom.operators.chimeras import find_junctions
 from strandloom.operators.consensus import correct_by_consensus
 from tests import made_up
 from tests.brute_force import mirror
@@ -60,6 +61,18 @@ def test_a_single_partner_cannot_outvote_a_read(spark, draw):
     assert_rows(corrected, [(*row, 1, 0) for row in rows])
 
 
+def test_only_the_chimeric_read_has_a_junction(spark, draw):
+    one, other = made_up.dna(draw, 1_500), made_up.dna(draw, 1_500)
+    honest = made_up.shotgun(draw, one, 800, 150) + made_up.shotgun(draw, other, 800, 150)
+    # No read spans the middle of this one either, but its partners simply end there.
+    thin = made_up.dna(draw, 900)
+    seqs = [one[200:700] + mirror(other[300:800]), *honest, thin, thin[:400], thin[450:], ""]
+    reads = spark.createDataFrame(enumerate(seqs), "long_id BIGINT, seq STRING")
+    (junction,) = find_junctions(reads).collect()
+    assert junction.long_id == 0
+    assert 500 <= junction.left_end < 505 and 496 < junction.right_start <= 501
+
+
 def test_n50_worked_out_by_hand(spark):
     contigs = spark.createDataFrame([("A" * size,) for size in (8, 5, 5, 5, 2, 0)], "seq STRING")
     assert_rows(contig_statistics(contigs), [(5, 25, 8, 5, 2)])

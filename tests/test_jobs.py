@@ -58,10 +58,10 @@ def test_the_index_job_replaces_its_output_and_reports_its_time(spark, source, t
     assert_rows(aside.select("line_text", "reason"), [("x\tACG", "bad_id"), ("8", "no_sequence")])
 
 
-@pytest.mark.parametrize("arguments", [[], ["a", "b", "2"], ["a", "b", "2", "2", "2"], list("abcd")])
+@pytest.mark.parametrize("arguments", ["", "in out 2", "in out 2 2 2", "in out two 2"])
 def test_wrong_arguments_exit_with_status_one(arguments):
     with pytest.raises(SystemExit) as stopped:
-        kmer_index.main(arguments)
+        kmer_index.main(arguments.split())
     assert stopped.value.code == 1
 
 
@@ -150,7 +150,7 @@ def test_days_indexed_one_by_one_merge_into_one_index(spark, target):
 
 def test_an_index_follows_several_logs_and_survives_a_stop(spark, target, monkeypatch):
     def log(*changes):
-        rows = [(hour, *change, made_up.MIDNIGHT + timedelta(hours=hour)) for hour, *change in changes]
+        rows = [(*change, made_up.MIDNIGHT + timedelta(hours=change[0])) for change in changes]
         return spark.createDataFrame(rows, SCHEMAS["read_updates"])
 
     def assert_index_of(current):

@@ -1,4 +1,4 @@
-"""A streaming job that stops in the middle of a batch ends, once restarted, with the same result."""
+"""A streaming job that stops within a batch ends, once restarted, with the same result."""
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -34,7 +34,7 @@ def name_of(job):
 
 
 def stopping_in_second_batch(stream, merge, *arguments):
-    """Start a job that dies after writing its second batch, before Spark notes the batch as done."""
+    """Start a job that dies after writing its second batch, before Spark notes it as done."""
 
     def merge_and_stop(batch, batch_id):
         merge(batch, batch_id)
