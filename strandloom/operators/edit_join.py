@@ -15,6 +15,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strandloom.functions.scalars import computed_once
 from strandloom.operators.joins import lookup, tiled_join
 from strandloom.sources.scratch import materialize
 from strandloom.sources.tables import spread
@@ -39,7 +40,7 @@ def close_pairs(sequences: DataFrame, max_edits: int = 2, crowd: int = 64) -> Da
         met = materialize(lookup(entries, buckets, "bucket")).df
         settled.append(met.where("NOT crowded"))
         if not buckets.metrics["crowded"]:
-            return _verified_pairs(reduce(DataFrame.unionByName, settled), max_edits).distinct()
+            return _verified_pairs(reduce(DataFrame.unionByName, settled), max_edits)
         entries = spread(met.where("crowded"), "seq").select(*_ENTRY).distinct()
 
 
@@ -100,15 +101,22 @@ def _mixed_buckets(entries: DataFrame, max_edits: int, crowd: int) -> DataFrame:
 
 
 def _verified_pairs(entries: DataFrame, max_edits: int) -> DataFrame:
-    cut = entries.where("is_cut").selectExpr("bucket", "group_size", "seq AS src")
-    searched = entries.where("NOT is_cut").selectExpr("bucket", "group_size", "seq AS dst", "extra")
-    return (
-        tiled_join(cut, searched, ["bucket"])
-        .where("extra > 0 OR src < dst")
-        .selectExpr(
-            "least(src, dst) AS seq_a",
-            "greatest(src, dst) AS seq_b",
-            f"bigint(levenshtein(src, dst, {max_edits})) AS cost",
+    """Pair up small buckets. A close pair also has close rests, in at least one of its buckets.
+
+    The short rests are compared first, so that whole sequences are compared once per pair.
+    """
+
+    def side(role: str, end: str) -> DataFrame:
+        return entries.where(role).selectExpr(
+            "bucket", "group_size", f"seq AS {end}", f"rest AS {end}_rest", f"extra AS {end}_extra"
         )
+
+    return (
+        tiled_join(side("is_cut", "src"), side("NOT is_cut", "dst"), ["bucket"])
+        .where("dst_extra > 0 OR src < dst")
+        .where(F.levenshtein("src_rest", "dst_rest", max_edits) >= 0)
+        .selectExpr("least(src, dst) AS seq_a", "greatest(src, dst) AS seq_b")
+        .distinct()
+        .withColumn("cost", computed_once(F.levenshtein("seq_a", "seq_b", max_edits).cast("long")))
         .where("cost > 0")
     )

@@ -7,7 +7,7 @@ a bounded number of rows per key, and the answer is still exact.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strandloom.functions.scalars import sorted_list
@@ -42,20 +42,25 @@ def smallest_per_key(
         # Spark leaves a limit this high to the reduce side, so apply it per input partition first.
         tagged = rows.withColumn("origin", F.spark_partition_id())
         rows = _lowest_ranks(tagged, [*keys, "origin"], columns, count).drop("origin")
-    ranked = _lowest_ranks(rows, keys, columns, count)
     entry = F.struct(*columns) if len(columns) > 1 else F.col(columns[0])
     if len(columns) > 1 or count > _SHORT_LIST:
-        listed = ranked.groupBy(*keys).agg(sorted_list(entry).alias("entries"))
-        return listed.where(F.size("entries") >= at_least)
-    in_order = Window.partitionBy(*keys).orderBy(*columns)
-    whole_key = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    listed = ranked.withColumn("entries", F.collect_list(entry).over(whole_key))
-    # Every row of a key has the list now. Exactly one has this rank, if the key has enough rows.
-    return listed.where(F.col("rank") == at_least).select(*keys, "entries")
+        by_key = _lowest_ranks(rows, keys, columns, count).groupBy(*keys)
+        return by_key.agg(sorted_list(entry).alias("entries")).where(F.size("entries") >= at_least)
+    # Each row gets the list up to itself, so a key's last row has all of it.
+    return (
+        _lowest_ranks(rows, keys, columns, count, so_far=F.collect_list(entry))
+        .where(F.col("rank") >= at_least)
+        .groupBy(*keys)
+        .agg(F.max_by("so_far", "rank").alias("entries"))
+    )
 
 
 def _lowest_ranks(
-    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], count: int
+    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], count: int, **running: Column
 ) -> DataFrame:
-    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*columns))
-    return rows.withColumn("rank", rank).where(F.col("rank") <= count)
+    """Each key's first ``count`` rows, with their ``rank`` and the ``running`` aggregates."""
+    in_order = Window.partitionBy(*keys).orderBy(*columns)
+    up_to_row = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    functions = {"rank": F.row_number(), **running}
+    ranked = rows.withColumns({name: each.over(up_to_row) for name, each in functions.items()})
+    return ranked.where(F.col("rank") <= count)
