@@ -12,7 +12,7 @@ from strandloom.functions.packing import low_digits
 from strandloom.functions.scalars import computed_once, sorted_list
 from strandloom.functions.sequences import BASES, is_all_bases, splice, stretches
 from strandloom.operators.counts import kmer_depths
-from strandloom.operators.joins import lookup
+from strandloom.operators.joins import lookup, ready_for_lookup
 from strandloom.operators.kmers import canonical_windows
 from strandloom.operators.skew import Expansion
 from strandloom.settings import CANONICAL_K, DEFAULT_BOUNDS
@@ -88,11 +88,12 @@ def _mending_bases(suspects: DataFrame, solid: Stored, k: int) -> DataFrame:
 
     All four bases are tried on one window, and only those that pass on the others.
     """
-    trials = suspects.selectExpr("*", f"explode(sequence(0, {len(BASES) - 1})) AS base")
+    every_base = F.expr(f"explode(sequence(0, {len(BASES) - 1}))")
+    trials = ready_for_lookup(suspects, solid).withColumn("base", every_base)
     on_one = _patched_windows(trials.withColumn("lead", F.col("n_before")), k)
     hopeful = lookup(on_one, solid, "kmer", "left_semi").select(trials.columns)
     every_lead = F.expr(f"explode(sequence({k - 1} - n_after, n_before))")
-    on_all = _patched_windows(hopeful.withColumn("lead", every_lead), k)
+    on_all = _patched_windows(ready_for_lookup(hopeful, solid).withColumn("lead", every_lead), k)
     return (
         lookup(on_all, solid, "kmer", "left_semi")
         .groupBy("read_id", "pos", "base", "n_before", "n_after")

@@ -33,6 +33,11 @@ def lookup(
     return asking.rows().join(stored.join_side(), keys, how)
 
 
+def ready_for_lookup(costly_rows: DataFrame, table: Stored) -> DataFrame:
+    """Write rows out if ``lookup`` would otherwise compute them twice, once to spot hot keys."""
+    return costly_rows if table.fits_broadcast else materialize(costly_rows).df
+
+
 def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Inner join for keys that may have many rows on both sides.
 

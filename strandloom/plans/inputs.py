@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strandloom.operators.reads import unique_reads
 from strandloom.sources.read_files import write_lines
-from strandloom.sources.scratch import scratch_path
-from strandloom.sources.tables import load_table, spread
+from strandloom.sources.scratch import materialize, scratch_path
+from strandloom.sources.tables import is_small, load_table, spread
 
 
 def read_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -15,12 +15,12 @@ def read_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reads_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(read_id, seq)``, one row per id of ``dna_reads`` that has a sequence."""
-    return unique_reads(spread(load_table(spark, data_dir, "dna_reads"), "read_id"))
+    return _by_id(load_table(spark, data_dir, "dna_reads"), "read_id")
 
 
 def long_reads_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(long_id, seq)``, one row per id of ``long_reads`` that has a sequence."""
-    return unique_reads(spread(load_table(spark, data_dir, "long_reads"), "long_id"), "long_id")
+    return _by_id(load_table(spark, data_dir, "long_reads"), "long_id")
 
 
 def pairs_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,3 +43,9 @@ def read_files(spark: SparkSession, data_dir: str) -> str:
     folder = scratch_path(spark, "read-files")
     write_lines(load_table(spark, data_dir, "read_lines"), folder)
     return folder
+
+
+def _by_id(scan: DataFrame, id_column: str) -> DataFrame:
+    """Most plans pass over the reads several times, so a large table is deduplicated only once."""
+    unique = unique_reads(spread(scan, id_column), id_column)
+    return unique if is_small(scan) else materialize(unique).df
