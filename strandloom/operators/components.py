@@ -84,9 +84,9 @@ def _weak_labels(graph: Stored, block_edges: int, level: int) -> Stored:
 
 def _strong_labels(graph: Stored, block_edges: int, level: int) -> Stored:
     """Let each block bypass its interior vertices, solve what is left, and finish per block."""
-    tasks = graph.task_count(block_edges)
-    blocks = _cut_into_blocks(graph, 2 * tasks, level)
-    by_block = blocks.df.repartition(tasks, "block").groupBy("block")
+    n_blocks = graph.task_count(block_edges)
+    blocks = _cut_into_blocks(graph, n_blocks, level)
+    by_block = blocks.df.repartitionById(n_blocks, "block").groupBy("block")
     smaller = materialize(by_block.applyInArrow(subgraphs.bypass_interior, EDGE_SCHEMA).distinct())
     if smaller.rows <= block_edges:
         solved = _in_one_block(smaller.df)
@@ -95,7 +95,7 @@ def _strong_labels(graph: Stored, block_edges: int, level: int) -> Stored:
     else:
         solved = _untangle(smaller, block_edges, level)
     members = blocks.df.selectExpr("block AS home", "explode(array(src, dst)) AS id").distinct()
-    known = lookup(members, solved, "id").repartition(tasks, "home").groupBy("home")
+    known = lookup(members, solved, "id").repartitionById(n_blocks, "home").groupBy("home")
     finished = by_block.cogroup(known).applyInArrow(subgraphs.label_within, LABEL_SCHEMA)
     labels = materialize(finished.distinct())
     for table in (graph, blocks, solved):
@@ -107,7 +107,7 @@ def _cut_into_blocks(graph: Stored, n_blocks: int, level: int) -> Stored:
     """Give each edge a ``block``, keeping neighbourhoods together, and mark the shared ends."""
     home = F.coalesce(F.least("src_label", "dst_label"), F.xxhash64(*ENDS))
     placed = _with_end_labels(graph.df, _neighbourhoods(graph, level), "left").select(
-        *ENDS, F.pmod(F.xxhash64(home), F.lit(n_blocks)).alias("block")
+        *ENDS, F.pmod(F.xxhash64(home), F.lit(n_blocks)).cast("int").alias("block")
     )
     is_shared = (
         placed.selectExpr("block", "explode(array(src, dst)) AS id")

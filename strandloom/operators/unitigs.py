@@ -67,9 +67,9 @@ def _fragments(nodes: Stored, k: int) -> Stored:
             "depth",
             f"if({is_joined}, {node_before}, {_NO_NODE}) AS previous",
             "minimizer & 15 AS place",
-            f"pmod(xxhash64(shiftright(minimizer, 4)), {_BUCKETS_PER_TASK * tasks}) AS bucket",
+            f"pmod(hash(shiftright(minimizer, 4)), {_BUCKETS_PER_TASK * tasks}) AS bucket",
         )
-        .repartition(tasks, "bucket")
+        .repartitionById(tasks, "bucket")
         .groupBy("bucket")
     )
     schema = ", ".join(f"{name} BIGINT" for name in _FRAGMENT)

@@ -29,7 +29,7 @@ def scan_ordered_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def stream_lines(spark: SparkSession, path: str, files_per_batch: int) -> DataFrame:
     """``(file_name, line_text)`` of the text files that arrive in a folder, as a stream."""
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema("value STRING").option("maxFilesPerTrigger", files_per_batch)
     return reader.text(path).selectExpr(*_FILE_LINE)
 
 

@@ -3,6 +3,7 @@
 import math
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from strandloom.sources.read_files import stream_lines, write_lines
 from strandloom.sources.tables import SCHEMAS, scan_bytes
@@ -21,18 +22,23 @@ def stream_reads(spark: SparkSession, path: str, files_per_batch: int) -> DataFr
 def backfill_reads(reads: DataFrame, path: str, batches: int = BACKFILL_BATCHES) -> DataFrame:
     """Stream a stored table of reads in several batches, by way of files in the new ``path``."""
     per_batch = _files_per_batch(reads, batches)
-    reads.repartitionByRange(per_batch * batches, "received_at", "read_id").write.parquet(path)
+    _by_arrival(reads, per_batch * batches).write.parquet(path)
     return stream_reads(reads.sparkSession, path, per_batch)
 
 
 def backfill_lines(lines: DataFrame, path: str, batches: int = BACKFILL_BATCHES) -> DataFrame:
     """As ``backfill_reads``, for a table of lines, which become text files."""
     per_batch = _files_per_batch(lines, batches)
-    arrival_order = ("received_at", "file_name", "line_no")
-    write_lines(lines.repartitionByRange(per_batch * batches, *arrival_order), path)
+    write_lines(_by_arrival(lines, per_batch * batches), path)
     return stream_lines(lines.sparkSession, path, per_batch)
 
 
+def _by_arrival(scan: DataFrame, files: int) -> DataFrame:
+    """Even parts by ``received_at``; the place in the scan tells rows of one instant apart."""
+    placed = scan.withColumn("place", F.monotonically_increasing_id())
+    return placed.repartitionByRange(files, "received_at", "place").drop("place")
+
+
 def _files_per_batch(scan: DataFrame, batches: int) -> int:
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return max(cores, math.ceil(scan_bytes(scan) / batches / _FILE_BYTES))

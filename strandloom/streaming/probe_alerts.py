@@ -46,11 +46,14 @@ def start(
 
 
 def _alerts(reads: DataFrame, probe_kmers: Stored, k: int) -> DataFrame:
-    """Rows have no id of their own, so the hits of equal rows are pooled and the alert repeated."""
-    calls = reads.withColumn("call", F.xxhash64("seq"))
+    """Rows have no id of their own, so the hits of equal rows are pooled and the alert repeated.
+
+    Only rows of one input partition are pooled, which bounds the copies that one task gets.
+    """
+    calls = reads.withColumns({"call": F.xxhash64("seq"), "origin": F.spark_partition_id()})
     return (
         lookup(Expansion(calls, lambda rows: canonical_windows(rows, k)), probe_kmers, "kmer")
-        .groupBy(*_SHOWN, "call")
+        .groupBy(*_SHOWN, "call", "origin")
         .agg(
             F.expr("count(*) DIV size(collect_set(struct(pos, probe_id))) AS copies"),
             F.expr("sort_array(collect_set(probe_id)) AS probe_ids"),

@@ -15,6 +15,8 @@ from strandloom.streaming.runner import start_merging
 _SCHEMA = (
     "sample_id BIGINT, hour_start TIMESTAMP, n_reads BIGINT, n_bases BIGINT, n_too_short BIGINT"
 )
+_HOUR = ("sample_id", "hour_start")
+_SUMS = ("n_reads", "n_bases", "n_too_short")
 
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -26,7 +28,7 @@ _STATE_ON_DISK = {
 
 def table(spark: SparkSession, path: str) -> KeyedTable:
     """Reads, bases and reads too short for a key, per sample and UTC hour of sequencing."""
-    return KeyedTable(spark, f"{path}/hours", _SCHEMA, ("sample_id", "hour_start"))
+    return KeyedTable(spark, f"{path}/hours", _SCHEMA, _HOUR)
 
 
 def start(
@@ -34,34 +36,47 @@ def start(
 ) -> StreamingQuery:
     """Report on a stream of reads.
 
-    A read counts in its own hour however late it comes, so there is no watermark. The state is a
-    16-byte digest per read, kept on disk unless the session names a state store of its own.
+    A read counts in its own hour however late it comes, so there is no watermark. The state is one
+    short row per read, kept on disk unless the session names a state store of its own.
+    """
+
+    def merge(delivered: DataFrame, batch_id: int) -> None:
+        gains = delivered.where("is_new").selectExpr(
+            *_HOUR, "is_new", "1 AS n_reads", "size AS n_bases", f"int(size <= {k}) AS n_too_short"
+        )
+        report = table(delivered.sparkSession, path)
+        changed_hours = (
+            gains.unionByName(report.read(batch_id - 1), allowMissingColumns=True)
+            .groupBy(*_HOUR)
+            .agg(F.bool_or("is_new").alias("grew"), *(F.sum(name).alias(name) for name in _SUMS))
+            .where("grew")
+        )
+        # A repeated batch is written again, because only reading it through advances the state.
+        report.commit(batch_id, changed_hours, amend=True)
+
+    with _defaults(reads.sparkSession, _STATE_ON_DISK):
+        return start_merging(_deliveries(reads), merge, path, every)
+
+
+def _deliveries(reads: DataFrame) -> DataFrame:
+    """A stream of each batch's distinct reads, with ``is_new`` if no earlier batch held the read.
+
+    Unlike ``dropDuplicates``, an aggregate combines copies before the shuffle. Within a batch the
+    current time is constant, so a read is new if it has been seen at only one time.
     """
     identity = "to_json(struct(read_id, seq, sample_id, unix_micros(sequenced_at)))"
-    hours = (
+    return (
         reads.where("seq IS NOT NULL AND sequenced_at IS NOT NULL")
-        .select(
+        .withColumn("batch_time", F.current_timestamp())
+        .groupBy(
             F.expr(f"unhex(md5({identity})) AS digest"),
             "sample_id",
             utc_hour("sequenced_at").alias("hour_start"),
             F.length("seq").alias("size"),
         )
-        .dropDuplicates(["digest"])
-        .groupBy("sample_id", "hour_start")
-        .agg(
-            F.count("*").alias("n_reads"),
-            F.sum("size").alias("n_bases"),
-            F.count_if(F.col("size") <= k).alias("n_too_short"),
-        )
+        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
     )
 
-    def merge(changed_hours: DataFrame, batch_id: int) -> None:
-        # A repeated batch is written again, because only reading it through advances the state.
-        table(changed_hours.sparkSession, path).commit(batch_id, changed_hours, amend=True)
-
-    with _defaults(reads.sparkSession, _STATE_ON_DISK):
-        return start_merging(hours, merge, path, every)
-
 
 @contextmanager
 def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:

@@ -6,7 +6,7 @@ from pyspark.errors import StreamingQueryException
 from strandloom.jobs import watch
 from strandloom.plans import linking_sql, streams_sql
 from strandloom.sources.read_files import malformed_lines
-from strandloom.sources.tables import load_table
+from strandloom.sources.tables import SCHEMAS, load_table
 from strandloom.streaming import (
     kmer_index,
     probe_alerts,
@@ -17,7 +17,8 @@ from strandloom.streaming import (
     saturation,
 )
 from strandloom.streaming.arrivals import backfill_lines, backfill_reads
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, assert_rows
+from tests.made_up import MIDNIGHT
 
 RESULTS = {
     kmer_index: streams_sql.LINE_POSTINGS,
@@ -89,3 +90,12 @@ def test_a_stop_between_the_state_and_the_links_is_made_good(
     read_links.start(stream, path).awaitTermination()
 
     assert_matches_sql(read_links.table(spark, path).read(), linking_sql.READ_LINKS, odd_tables)
+
+
+def test_a_read_redelivered_in_a_later_run_counts_once(spark, tmp_path):
+    arrivals, path = str(tmp_path / "arrivals"), str(tmp_path / "tables")
+    for read_ids in ([1, 1, 2], [2], [1, 3]):
+        rows = [(read_id, "ACGT", None, None, MIDNIGHT, MIDNIGHT) for read_id in read_ids]
+        spark.createDataFrame(rows, SCHEMAS["dna_reads"]).write.mode("append").parquet(arrivals)
+        watch.watch(spark, "sample_yield", arrivals, path)
+    assert_rows(sample_yield.table(spark, path).read(), [(None, MIDNIGHT, 3, 12, 3)])
