@@ -19,13 +19,15 @@ def find_junctions(
     """``(long_id, left_end, right_start)`` of each junction; ``reads`` has one row per id.
 
     The read's overlaps from the left end at ``left_end`` and those to the right start at
-    ``right_start``, both from 1. On either side at least one of them breaks off, with both reads
-    going on for ``min_overhang`` bases.
+    ``right_start``, both from 1. On either side one of them breaks off within ``min_overhang``
+    bases of the junction, with both reads going on for as many. Overlaps shorter than that are no
+    evidence, because those between copies of a repeat break off as well.
     """
     by_start = Window.partitionBy("long_id").orderBy("start", "stop")
     reached = F.max("stop").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
     # A few bases on the far side of a junction can agree by chance.
     opens_part = F.coalesce(F.col("start") > reached - k // 2, F.lit(True))
+    is_long = f"stop - start >= {min_overhang}"
     parts = (
         _overlap_spans(reads, k, min_chain, min_overhang)
         .withColumn("opens_part", opens_part)
@@ -34,14 +36,15 @@ def find_junctions(
         .agg(
             F.min("start").alias("start"),
             F.max("stop").alias("stop"),
-            F.bool_or("breaks_at_start").alias("breaks_at_start"),
-            F.bool_or("breaks_at_stop").alias("breaks_at_stop"),
+            F.expr(f"min(start) FILTER (WHERE breaks_at_start AND {is_long}) AS first_break"),
+            F.expr(f"max(stop) FILTER (WHERE breaks_at_stop AND {is_long}) AS last_break"),
         )
     )
-    following = F.lead(F.struct("start", "breaks_at_start")).over(by_start)
+    following = F.lead(F.struct("start", "first_break")).over(by_start)
     return (
         parts.withColumn("following", following)
-        .where("breaks_at_stop AND following.breaks_at_start")
+        .where(f"stop - last_break < {min_overhang}")
+        .where(f"following.first_break - following.start < {min_overhang}")
         .selectExpr("long_id", "stop AS left_end", "following.start + 1 AS right_start")
     )
 

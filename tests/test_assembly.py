@@ -64,9 +64,13 @@ def test_a_single_partner_cannot_outvote_a_read(spark, draw):
 def test_only_the_chimeric_read_has_a_junction(spark, draw):
     one, other = made_up.dna(draw, 1_500), made_up.dna(draw, 1_500)
     honest = made_up.shotgun(draw, one, 800, 150) + made_up.shotgun(draw, other, 800, 150)
-    # No read spans the middle of this one either, but its partners simply end there.
-    thin = made_up.dna(draw, 900)
-    seqs = [one[200:700] + mirror(other[300:800]), *honest, thin, thin[:400], thin[450:], ""]
+    # No read spans the middle of this one either, but its partners simply end there. The overlaps
+    # that do break off come from repeats, some of them right next to the middle.
+    thin = made_up.dna(draw, 1_400)
+    repeats = [thin[:250], thin[560:650], thin[700:790], thin[1_150:]]
+    elsewhere = [made_up.dna(draw, 200) + repeat + made_up.dna(draw, 200) for repeat in repeats]
+    chimera = one[200:700] + mirror(other[300:800])
+    seqs = [chimera, *honest, thin, thin[:650], thin[700:], *elsewhere, ""]
     reads = spark.createDataFrame(enumerate(seqs), "long_id BIGINT, seq STRING")
     (junction,) = find_junctions(reads).collect()
     assert junction.long_id == 0
