@@ -9,11 +9,13 @@ from pyspark.sql import SparkSession
 from strandloom.jobs.command import Arguments, run_command
 from strandloom.plans.catalog import PLANS
 from strandloom.sources.files import check_output_spares_input
-from strandloom.sources.tables import replace_table
+from strandloom.sources.tables import SCHEMAS, replace_table, table_path
 
 
 def run_plan(spark: SparkSession, plan: str, data_dir: str, output_path: str) -> None:
-    check_output_spares_input(spark, data_dir, output_path)
+    """Write a plan's result in place of ``output_path``, which may hold none of the tables."""
+    for name in SCHEMAS:
+        check_output_spares_input(spark, table_path(data_dir, name), output_path)
     replace_table(PLANS[plan](spark, data_dir), output_path)
 
 

@@ -86,6 +86,7 @@ def rolling_key(digits: str, carries: str, is_first: str, k: int) -> str:
 
     The key is four times the reduced value of all earlier characters, plus the last one's code.
     The sums stay within 63 bits and only the last shift wraps, so ANSI mode sees no overflow.
+    A window without carries, as most are, is its own key.
     """
 
     def net_carry(places: int) -> str:

@@ -47,6 +47,7 @@ def bin_profiles(profiles: DataFrame, bins: int = 5, starts: int = 2) -> DataFra
         points = points.withColumn("bin_id", F.lit(0))
     binned = materialize(points.drop("features")).df
     mean = vector_to_array(Summarizer.mean(array_to_vector("profile")))
+    # There are at most ``bins`` centres, however many reads there are.
     centre_per_bin = binned.groupBy("bin_id").agg(mean.alias("centre"))
     squares = "zip_with(profile, centre, (x, y) -> (x - y) * (x - y))"
     return binned.join(F.broadcast(centre_per_bin), "bin_id").selectExpr(

@@ -29,9 +29,14 @@ SCHEMAS = {
 MAX_SETTINGS = 10_000
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where a data folder keeps a table, as a file or a folder of files."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``, a file or a folder of files."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """Read one of the tables in ``SCHEMAS``."""
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
 def replace_table(df: DataFrame, path: str) -> DataFrame:

@@ -203,3 +203,9 @@ def test_the_overlap_model_is_stored_and_reported_on_even_with_one_class(spark,
 def test_any_plan_runs_from_the_command_line(spark, sample_tables, target):
     assert plan_command.main(["kmer_totals", sample_tables, target]) == 0
     assert {row.band for row in spark.read.parquet(target).collect()} == {"rare", "kept", "repeat"}
+
+
+def test_a_plan_never_replaces_one_of_the_tables(spark, tmp_path):
+    tables = made_up.write_tables(tmp_path)
+    assert plan_command.main(["kmer_totals", tables, f"{tables}/long_reads.parquet"]) == 1
+    assert (tmp_path / "long_reads.parquet").is_file()

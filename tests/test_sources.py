@@ -1,6 +1,7 @@
 """Read files, text indexes, keyed tables and scratch space."""
 
 from pathlib import Path
+from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
@@ -11,7 +12,12 @@ from strandloom.settings import SMALL_INPUT_BYTES
 from strandloom.sources import read_files
 from strandloom.sources.index_text import read_index_text, write_index_text
 from strandloom.sources.keyed_table import KeyedTable
-from strandloom.sources.scratch import CHECKPOINT_SETTING, materialize, short_lived_tables
+from strandloom.sources.scratch import (
+    CHECKPOINT_SETTING,
+    materialize,
+    scratch_path,
+    short_lived_tables,
+)
 from strandloom.sources.tables import collect_settings
 from tests.compare import assert_rows
 from tests.made_up import GREATEST_ID, MALFORMED_LINES, SMALLEST_ID
@@ -98,6 +104,12 @@ def test_scratch_tables_are_measured_and_lie_in_the_shared_folder(spark):
     assert all(path.is_relative_to(spark.conf.get(CHECKPOINT_SETTING)) for path in files_of(table))
 
 
+def test_a_cluster_never_falls_back_on_a_local_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(ValueError, match=CHECKPOINT_SETTING):
+        scratch_path(SimpleNamespace(conf={}, sparkContext=context), "table")
+
+
 def test_short_lived_tables_go_and_others_stay(spark):
     lasting = materialize(spark.range(3))
     with short_lived_tables():
