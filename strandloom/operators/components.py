@@ -20,7 +20,7 @@ from strandloom.operators.graph import (
 )
 from strandloom.operators.joins import lookup
 from strandloom.operators.subgraphs import EDGE_SCHEMA, LABEL_SCHEMA
-from strandloom.sources.scratch import Stored, materialize
+from strandloom.sources.scratch import Stored, discard, materialize
 
 # The edges that one task takes on at a time.
 BLOCK_EDGES = 200_000
@@ -33,13 +33,17 @@ _NEIGHBOURHOOD_RADIUS = 3
 _STALLED = 0.8
 
 
-def connected_components(edges: DataFrame, block_edges: int = BLOCK_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """``(id, component_id, component_size)`` of the ends of the edges, whatever their direction.
 
     A component is named after its smallest id. Self-loops are ignored.
     """
-    graph = materialize(edges.select(*ENDS).where("src != dst"))
-    return _named_by_smallest(_weak_labels(graph, block_edges, level=0))
+    return _named_by_smallest(component_labels(edges))
+
+
+def component_labels(edges: DataFrame) -> Stored:
+    """``(id, label)``, where the label is some vertex of the same connected component."""
+    return _weak_labels(materialize(edges.select(*ENDS).where("src != dst")), level=0)
 
 
 def strong_components(edges: DataFrame, block_edges: int = BLOCK_EDGES) -> DataFrame:
@@ -63,22 +67,29 @@ def cluster_reads(reads: DataFrame, links: DataFrame) -> DataFrame:
     )
 
 
-def _weak_labels(graph: Stored, block_edges: int, level: int) -> Stored:
-    """Randomised contraction (Bögeholz et al., ICDE 2020): merge each vertex into a neighbour."""
-    choices = closed_neighbourhoods(graph.df).groupBy("id")
-    leaders = materialize(choices.agg(_lowest_drawn("near", level).alias("label")))
+def _weak_labels(graph: Stored, level: int) -> Stored:
+    """Merge each vertex into the lowest-drawn one within two steps, until no edge is left.
+
+    Łącki et al., "Connected components at scale via local contractions" (2018).
+    """
+    if not graph.rows:
+        return graph.select("src AS id", "dst AS label")
+    near = closed_neighbourhoods(graph.df)
+    one_step = materialize(near.groupBy("id").agg(_lowest_drawn("near", level).alias("label")))
+    offers = lookup(near, one_step.select("id AS near", "label"), "near")
+    leaders = materialize(offers.groupBy("id").agg(_lowest_drawn("label", level).alias("label")))
     merged = _with_end_labels(graph.df, leaders).selectExpr(
         "least(src_label, dst_label) AS src", "greatest(src_label, dst_label) AS dst"
     )
     smaller = materialize(simple_edges(merged))
-    if smaller.rows <= block_edges:
-        solved = _in_one_block(both_directions(smaller.df))
-    else:
-        solved = _weak_labels(smaller, block_edges, level + 1)
+    discard(graph, one_step)
+    solved = _weak_labels(smaller, level + 1)
+    if not solved.rows:
+        discard(solved)
+        return leaders
     carried = lookup(leaders.df, solved.select("id AS label", "label AS final"), "label", "left")
     labels = materialize(carried.selectExpr("id", "coalesce(final, label) AS label"))
-    for table in (graph, leaders, solved):
-        table.discard()
+    discard(leaders, solved)
     return labels
 
 

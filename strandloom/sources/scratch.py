@@ -25,6 +25,9 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _RUN_FOLDER = f"strandloom-{uuid.uuid4().hex}"
 _FIELD_BYTES = 8
 
+# A broadcast is collected, hashed and serialised on the session's heap, next to others of its plan.
+_HEAP_PER_BROADCAST_BYTE = 64
+
 _short_lived: ContextVar[list["Stored"] | None] = ContextVar("short_lived_tables", default=None)
 
 
@@ -49,7 +52,9 @@ class Stored:
 
     @property
     def fits_broadcast(self) -> bool:
-        return self.bytes <= BROADCAST_BYTES.get(self.df.sparkSession)
+        spark = self.df.sparkSession
+        heap_bytes = spark._jvm.java.lang.Runtime.getRuntime().maxMemory()
+        return self.bytes <= min(BROADCAST_BYTES.get(spark), heap_bytes // _HEAP_PER_BROADCAST_BYTE)
 
     def join_side(self) -> DataFrame:
         """The rows for a join without hot keys: broadcast if they are few, merged otherwise."""
@@ -86,6 +91,11 @@ def materialize(df: DataFrame, **metrics: Column) -> Stored:
     return table
 
 
+def discard(*tables: Stored) -> None:
+    for table in tables:
+        table.discard()
+
+
 @contextmanager
 def short_lived_tables() -> Iterator[None]:
     """Discard, at the end of the block, every table that was materialized inside it."""
@@ -95,8 +105,7 @@ def short_lived_tables() -> Iterator[None]:
         yield
     finally:
         _short_lived.reset(token)
-        for table in tables:
-            table.discard()
+        discard(*tables)
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
