@@ -1,0 +1,47 @@
+"""Ranks and running totals within groups that are too large for one task.
+
+Each group is cut into shards. A window sums within the shard, and the totals of the shards before
+it are added. Only those totals, one row per shard, ever meet in one place.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
+
+from strandloom.sources.scratch import materialize
+
+
+def running_totals(
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], **amounts: Column
+) -> DataFrame:
+    """Add, under each name, the sum of its amount over the earlier rows of the same group.
+
+    An amount of 1 gives the rank from 0. ``rows`` is read twice, so it should be stored. The
+    ``group`` columns must not be null; wrap those that can be in a struct.
+    """
+    ranges = rows.withColumn("shard", F.spark_partition_id()).repartitionByRange(
+        *group, *order, "shard"
+    )
+    sharded = materialize(ranges.withColumn("shard", F.spark_partition_id()))
+    return totals_across_shards(sharded.df, group, order, **amounts)
+
+
+def totals_across_shards(
+    stored: DataFrame, group: Sequence[str], order: Sequence[str], **amounts: Column
+) -> DataFrame:
+    """As ``running_totals``, for stored rows that are ordered by their ``shard`` first."""
+    keys = [*group, "shard"]
+    across = Window.partitionBy(*group).orderBy("shard")
+    within = Window.partitionBy(*keys).orderBy(*order)
+    carried = (
+        stored.groupBy(*keys)
+        .agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
+        .select(*keys, *(_sum_before(F.col(name), across).alias(name) for name in amounts))
+    )
+    totals = {name: F.col(name) + _sum_before(amount, within) for name, amount in amounts.items()}
+    return stored.join(carried, keys).withColumns(totals).drop("shard")
+
+
+def _sum_before(amount: Column, window: WindowSpec) -> Column:
+    return F.zeroifnull(F.sum(amount).over(window.rowsBetween(Window.unboundedPreceding, -1)))
