@@ -17,12 +17,13 @@ from pyspark.sql import functions as F
 
 from strandloom.functions.scalars import computed_once
 from strandloom.operators.joins import lookup, tiled_join
-from strandloom.sources.scratch import materialize
+from strandloom.sources.scratch import materialize, tidy
 from strandloom.sources.tables import spread
 
 _ENTRY = ("seq", "is_cut", "extra", "bucket", "rest")
 
 
+@tidy
 def close_pairs(sequences: DataFrame, max_edits: int = 2, crowd: int = 64) -> DataFrame:
     """``(seq_a, seq_b, cost)`` of all different values of ``seq`` within ``max_edits`` edits.
 

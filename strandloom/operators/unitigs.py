@@ -15,7 +15,7 @@ from strandloom.functions.sequences import reverse_complement
 from strandloom.operators.chains import lay_out
 from strandloom.operators.de_bruijn import oriented_nodes
 from strandloom.settings import CANONICAL_K
-from strandloom.sources.scratch import Stored, materialize
+from strandloom.sources.scratch import Stored, materialize, tidy
 
 _KMERS_PER_TASK = 1_000_000
 _BUCKETS_PER_TASK = 4
@@ -27,6 +27,7 @@ _NO_NODE = -1
 _FRAGMENT = ("id", "previous", "first", "letters", "weight", "depths")
 
 
+@tidy
 def unitigs(nodes: DataFrame, k: int = CANONICAL_K) -> DataFrame:
     """``(unitig, n_kmers, mean_depth, is_ring)`` from packed canonical ``(kmer, depth)``.
 

@@ -65,7 +65,8 @@ def _boolean(text: str) -> bool:
 # Whether a malformed input line fails a job instead of being set aside.
 STRICT = Setting("spark.strandloom.strict", False, _boolean)
 
-# The largest measured, uncompressed size of a table that may be broadcast.
+# The largest measured, uncompressed size of a table that may be broadcast. A session with a small
+# heap lowers it to a 64th of that.
 BROADCAST_BYTES = Setting("spark.strandloom.broadcastBytes", 64 << 20, int)
 
 # The largest input, in bytes on disk, that is reshuffled only to keep all cores busy.
@@ -76,3 +77,7 @@ HOT_KEY_ROWS = Setting("spark.strandloom.hotKeyRows", 100_000, int)
 
 # The share of the rows that is counted ahead to spot hot keys. No result depends on it.
 PREVIEW_SHARE = Setting("spark.strandloom.previewShare", 0.01, float)
+
+# The most rows of a table of settings, such as adapters or costs, that become literals of a plan.
+# A longer table is refused and never cut short.
+MAX_PLAN_SETTINGS = Setting("spark.strandloom.maxPlanSettings", 10_000, int)

@@ -22,6 +22,12 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a file or folder. Only for those that the library created in the same run."""
+    file_system, location = hadoop_path(spark, path)
+    file_system.delete(location, True)
+
+
 def marked_folders(spark: SparkSession, parent: str, marker: str) -> list[str]:
     """Names of the folders in ``parent`` that hold a file called ``marker``."""
     file_system, pattern = hadoop_path(spark, f"{parent}/*/{marker}")

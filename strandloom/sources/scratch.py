@@ -8,17 +8,19 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass, replace
+from functools import wraps
+from typing import ParamSpec
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strandloom.settings import BROADCAST_BYTES
-from strandloom.sources.files import hadoop_path
+from strandloom.sources.files import remove
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -28,6 +30,8 @@ _FIELD_BYTES = 8
 # A broadcast is collected, hashed and serialised on the session's heap, next to others of its plan.
 _HEAP_PER_BROADCAST_BYTE = 64
 
+Arguments = ParamSpec("Arguments")
+
 _short_lived: ContextVar[list["Stored"] | None] = ContextVar("short_lived_tables", default=None)
 
 
@@ -50,6 +54,10 @@ class Stored:
     def where(self, condition: Column | str) -> "Stored":
         return replace(self, df=self.df.where(condition))
 
+    @property
+    def name(self) -> str:
+        return self._path.rpartition("/")[2]
+
     @property
     def fits_broadcast(self) -> bool:
         spark = self.df.sparkSession
@@ -61,9 +69,7 @@ class Stored:
         return self.df.hint("broadcast" if self.fits_broadcast else "merge")
 
     def task_count(self, rows_per_task: int) -> int:
-        """Enough tasks to give none more than ``rows_per_task`` rows, and every core one."""
-        cores = self.df.sparkSession.sparkContext.defaultParallelism
-        return max(cores, -(-self.rows // rows_per_task))
+        return task_count(self.df, self.rows, rows_per_task)
 
     def dealt_out(self, rows_per_task: int) -> DataFrame:
         """The rows in even parts, for a step that costs far more than their size suggests."""
@@ -71,14 +77,14 @@ class Stored:
 
     def discard(self) -> None:
         """Remove the files that ``materialize`` wrote; nothing may read the table afterwards."""
-        _remove(self.df.sparkSession, self._path)
+        remove(self.df.sparkSession, self._path)
 
 
 def materialize(df: DataFrame, **metrics: Column) -> Stored:
     """Write ``df`` to scratch space, computing the named aggregates in the same pass."""
     spark = df.sparkSession
     path = scratch_path(spark, "table")
-    width = sum((_width(df[field.name], field.dataType) for field in df.schema), _FIELD_BYTES)
+    width = sum((_width(_column(field.name), field.dataType) for field in df.schema), _FIELD_BYTES)
     measures = {"rows": F.count("*"), "bytes": F.sum(F.lit(width)), **metrics}
     observation = Observation()
     observed = df.observe(observation, *(value.alias(name) for name, value in measures.items()))
@@ -91,23 +97,48 @@ def materialize(df: DataFrame, **metrics: Column) -> Stored:
     return table
 
 
+def task_count(df: DataFrame, rows: int, rows_per_task: int) -> int:
+    """Enough tasks to give none more than ``rows_per_task`` of the ``rows``, and every core one."""
+    return max(df.sparkSession.sparkContext.defaultParallelism, -(-rows // rows_per_task))
+
+
 def discard(*tables: Stored) -> None:
     for table in tables:
         table.discard()
 
 
 @contextmanager
-def short_lived_tables() -> Iterator[None]:
-    """Discard, at the end of the block, every table that was materialized inside it."""
+def short_lived_tables() -> Iterator[list[Stored]]:
+    """Discard, at the end of the block, every table that was materialized inside it.
+
+    Tables that are taken off the yielded list are spared.
+    """
     tables: list[Stored] = []
     token = _short_lived.set(tables)
     try:
-        yield
+        yield tables
     finally:
         _short_lived.reset(token)
         discard(*tables)
 
 
+def tidy(operator: Callable[Arguments, DataFrame]) -> Callable[Arguments, DataFrame]:
+    """Make an operator discard those of its own scratch tables that its result does not read."""
+
+    @wraps(operator)
+    def tidily(*arguments: Arguments.args, **options: Arguments.kwargs) -> DataFrame:
+        with short_lived_tables() as tables:
+            result = operator(*arguments, **options)
+            folders = {file.split("/")[-2] for file in result.inputFiles()}
+            needed = [table for table in tables if table.name in folders or not table.rows]
+            tables[:] = [table for table in tables if table.name not in folders and table.rows]
+        if (outer := _short_lived.get()) is not None:
+            outer += needed
+        return result
+
+    return tidily
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, unused path inside this run's own folder."""
     if not _shared_folder(spark):
@@ -118,7 +149,7 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 def clear_scratch(spark: SparkSession) -> None:
     """Remove this run's own folder. DataFrames returned earlier may no longer be readable."""
     if _shared_folder(spark):
-        _remove(spark, _run_folder(spark))
+        remove(spark, _run_folder(spark))
 
 
 def _shared_folder(spark: SparkSession) -> str | None:
@@ -138,9 +169,9 @@ def _run_folder(spark: SparkSession) -> str:
     return f"{_shared_folder(spark).rstrip('/')}/{_RUN_FOLDER}"
 
 
-def _remove(spark: SparkSession, path: str) -> None:
-    file_system, location = hadoop_path(spark, path)
-    file_system.delete(location, True)
+def _column(name: str) -> Column:
+    """The column of exactly this name, even if it holds a dot."""
+    return F.col(f"`{name.replace('`', '``')}`")
 
 
 def _width(value: Column, kind: T.DataType) -> Column | int:
@@ -151,6 +182,9 @@ def _width(value: Column, kind: T.DataType) -> Column | int:
         return sum((_width(value[field.name], field.dataType) for field in kind), 2 * _FIELD_BYTES)
     if isinstance(kind, T.ArrayType):
         return F.zeroifnull(_elements_width(value, kind.elementType)) + 3 * _FIELD_BYTES
+    if isinstance(kind, T.MapType):
+        sides = ((F.map_keys(value), kind.keyType), (F.map_values(value), kind.valueType))
+        return sum(_width(side, T.ArrayType(element)) for side, element in sides)
     if isinstance(kind, T.AtomicType):
         return _FIELD_BYTES
     raise TypeError(f"cannot measure values of type {kind.simpleString()}")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from strandloom.settings import SMALL_INPUT_BYTES
+from strandloom.settings import MAX_PLAN_SETTINGS, SMALL_INPUT_BYTES
 
 SCHEMAS = {
     "dna_reads": (
@@ -26,8 +26,6 @@ SCHEMAS = {
     ),
 }
 
-MAX_SETTINGS = 10_000
-
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps a table, as a file or a folder of files."""
@@ -72,9 +70,10 @@ def spread(scan: DataFrame, *by: str) -> DataFrame:
     return scan.repartition(cores, *by) if is_small(scan) else scan
 
 
-def collect_settings(settings: DataFrame, what: str, limit: int = MAX_SETTINGS) -> list[Row]:
+def collect_settings(settings: DataFrame, what: str) -> list[Row]:
     """The distinct rows of a short list of settings, sorted, to fold into a plan as literals."""
+    limit = MAX_PLAN_SETTINGS.get(settings.sparkSession)
     rows = settings.distinct().take(limit + 1)
     if len(rows) > limit:
-        raise ValueError(f"more than {limit} different {what}; split them over several runs")
+        raise ValueError(f"more than {limit} different {what}; raise {MAX_PLAN_SETTINGS.name}")
     return sorted(rows)
