@@ -40,7 +40,7 @@ def without_vertices(edges: DataFrame, vertices: Stored) -> DataFrame:
     """The edges that touch no ``id`` of ``vertices``."""
     kept = edges
     for end in ENDS:
-        kept = lookup(kept, vertices.select(f"id AS {end}"), end, "left_anti")
+        kept = lookup(kept, vertices.select(f"id AS {end}"), end, "left_anti", hot_in=edges)
     return kept.select(edges.columns)
 
 

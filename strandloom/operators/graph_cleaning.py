@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from strandloom.functions.scalars import sorted_list
 from strandloom.operators.graph import degrees, simple_edges, vertex_ids, without_vertices
-from strandloom.operators.joins import lookup
-from strandloom.sources.scratch import Stored, materialize
+from strandloom.operators.joins import lookup, ready_for_lookup
+from strandloom.sources.scratch import Stored, materialize, tidy
 
 
+@tidy
 def remove_shortcuts(edges: DataFrame) -> DataFrame:
     """The edges that no two-step path parallels, ``unambiguous`` if alone at both of their ends."""
     graph = materialize(simple_edges(edges))
@@ -88,7 +89,7 @@ def _with_end_degrees(edges: DataFrame) -> DataFrame:
     """Add the ``out_degree`` of ``src`` and the ``in_degree`` of ``dst``."""
     vertices = materialize(degrees(edges).select("id", "out_degree", "in_degree"))
     leaving = lookup(edges, vertices.select("id AS src", "out_degree"), "src")
-    return lookup(leaving, vertices.select("id AS dst", "in_degree"), "dst")
+    return lookup(leaving, vertices.select("id AS dst", "in_degree"), "dst", hot_in=edges)
 
 
 def _tip_vertices(vertices: Stored, max_length: int) -> DataFrame:
@@ -101,7 +102,7 @@ def _tip_vertices(vertices: Stored, max_length: int) -> DataFrame:
     )
     for _ in range(max_length):
         walks = (
-            lookup(walks, vertices, "id")
+            lookup(ready_for_lookup(walks, vertices), vertices, "id")
             .withColumn("at_fork", F.expr("if(outward, out_degree, in_degree) > 1"))
             .where("at_fork OR (in_degree = 1 AND out_degree = 1)")
             .selectExpr(

@@ -17,17 +17,22 @@ def lookup(
     table: DataFrame | Stored,
     on: str | Sequence[str],
     how: Literal["inner", "left", "left_semi", "left_anti"] = "inner",
+    hot_in: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows``, whose keys may be hot, with a ``table`` that has few rows per key.
 
     The table is written out and measured. It is broadcast if it is small; otherwise both sides
     are shuffled, with the hot keys salted. Spark's own estimates are of no use here, because they
     ignore the growth from reads to k-mers.
+
+    Hot keys are spotted in a preview of ``rows``. Where those come out of earlier joins, name in
+    ``hot_in`` the stored rows that they stem from, so that the preview does not run the joins.
     """
     keys = [on] if isinstance(on, str) else list(on)
     asking = rows if isinstance(rows, Expansion) else Expansion(rows)
     stored = table if isinstance(table, Stored) else materialize(table)
-    if not stored.fits_broadcast and (salting := Salting.plan(asking, keys)).hot.rows:
+    previewed = asking if hot_in is None else Expansion(hot_in)
+    if not stored.fits_broadcast and (salting := Salting.plan(previewed, keys)).hot.rows:
         replicated = salting.replicate(stored.df).hint("merge")
         return salting.split(asking.rows()).join(replicated, [*keys, "salt"], how).drop("salt")
     return asking.rows().join(stored.join_side(), keys, how)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from strandloom.functions.sequences import base_code, characters
 from strandloom.operators.joins import lookup
-from strandloom.sources.scratch import Stored, materialize
+from strandloom.sources.scratch import Stored, materialize, task_count
 
 # Pairs of short reads that make a task of a few seconds.
 _PAIRS_PER_TASK = 200_000
@@ -24,14 +24,22 @@ def with_sequences(
     ``reads`` has one row per id. Either end of the links may be a hub.
     """
     table = reads if isinstance(reads, Stored) else materialize(reads)
+    joined = links
     for end, name in (("src", "seq_a"), ("dst", "seq_b")):
-        links = lookup(links, table.select(f"{id_column} AS {end}", f"seq AS {name}"), end, "left")
-    return links
+        side = table.select(f"{id_column} AS {end}", f"seq AS {name}")
+        joined = lookup(joined, side, end, "left", hot_in=links)
+    return joined
 
 
-def linked_pairs(links: DataFrame, reads: DataFrame) -> DataFrame:
-    """As ``with_sequences``, in tasks sized for comparing the two sequences of every link."""
-    return with_sequences(materialize(links).dealt_out(_PAIRS_PER_TASK), reads)
+def linked_pairs(links: DataFrame, reads: DataFrame, n_links: int | None = None) -> DataFrame:
+    """As ``with_sequences``, in tasks sized for comparing the two sequences of every link.
+
+    Links that are stored already need not be written again: pass their number in ``n_links``.
+    """
+    if n_links is None:
+        table = materialize(links)
+        links, n_links = table.df, table.rows
+    return with_sequences(links.repartition(task_count(links, n_links, _PAIRS_PER_TASK)), reads)
 
 
 def base_profile(reads: DataFrame) -> DataFrame:
