@@ -1,44 +1,24 @@
-"""Connected and strongly connected components of graphs with long paths and hubs.
+"""Connected components of graphs with long paths and hubs.
 
-Passing labels along edges would take a step per read of the longest path. Both algorithms shrink
-the graph by a constant factor per level instead, solve the smaller graph, and carry its labels
-back. The first level always runs distributed; the descent ends when what is left of the graph has
-been measured to fit one block.
+Passing labels along edges would take a step per read of the longest path. Each level instead
+contracts the graph by a constant factor, until no edge is left, and the labels are carried back.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strandloom.operators import subgraphs
-from strandloom.operators.graph import (
-    ENDS,
-    both_directions,
-    closed_neighbourhoods,
-    simple_edges,
-    vertex_ids,
-    without_vertices,
-)
+from strandloom.operators.graph import ENDS, closed_neighbourhoods, simple_edges
 from strandloom.operators.joins import lookup
-from strandloom.operators.subgraphs import EDGE_SCHEMA, LABEL_SCHEMA
-from strandloom.sources.scratch import Stored, discard, materialize
-
-# The edges that one task takes on at a time.
-BLOCK_EDGES = 200_000
-
-# Vertices with more edges than this join no neighbourhood, which bounds the size of those.
-_HUB_DEGREE = 24
-_NEIGHBOURHOOD_RADIUS = 3
-
-# A level that keeps more than this share of the edges has met a tangle without long paths.
-_STALLED = 0.8
+from strandloom.sources.scratch import Stored, discard, materialize, tidy
 
 
+@tidy
 def connected_components(edges: DataFrame) -> DataFrame:
     """``(id, component_id, component_size)`` of the ends of the edges, whatever their direction.
 
     A component is named after its smallest id. Self-loops are ignored.
     """
-    return _named_by_smallest(component_labels(edges))
+    return named_by_smallest(component_labels(edges))
 
 
 def component_labels(edges: DataFrame) -> Stored:
@@ -46,12 +26,6 @@ def component_labels(edges: DataFrame) -> Stored:
     return _weak_labels(materialize(edges.select(*ENDS).where("src != dst")), level=0)
 
 
-def strong_components(edges: DataFrame, block_edges: int = BLOCK_EDGES) -> DataFrame:
-    """As ``connected_components``, for vertices that reach each other along directed edges."""
-    graph = materialize(simple_edges(edges))
-    return _named_by_smallest(_strong_labels(graph, block_edges, level=0))
-
-
 def cluster_reads(reads: DataFrame, links: DataFrame) -> DataFrame:
     """``(read_id, cluster_id, cluster_size)`` of every read; an unlinked one stands alone."""
     linked = connected_components(links).withColumnRenamed("id", "read_id")
@@ -75,10 +49,10 @@ def _weak_labels(graph: Stored, level: int) -> Stored:
     if not graph.rows:
         return graph.select("src AS id", "dst AS label")
     near = closed_neighbourhoods(graph.df)
-    one_step = materialize(near.groupBy("id").agg(_lowest_drawn("near", level).alias("label")))
+    one_step = materialize(near.groupBy("id").agg(lowest_drawn("near", level).alias("label")))
     offers = lookup(near, one_step.select("id AS near", "label"), "near")
-    leaders = materialize(offers.groupBy("id").agg(_lowest_drawn("label", level).alias("label")))
-    merged = _with_end_labels(graph.df, leaders).selectExpr(
+    leaders = materialize(offers.groupBy("id").agg(lowest_drawn("label", level).alias("label")))
+    merged = with_end_labels(graph.df, leaders).selectExpr(
         "least(src_label, dst_label) AS src", "greatest(src_label, dst_label) AS dst"
     )
     smaller = materialize(simple_edges(merged))
@@ -93,114 +67,23 @@ def _weak_labels(graph: Stored, level: int) -> Stored:
     return labels
 
 
-def _strong_labels(graph: Stored, block_edges: int, level: int) -> Stored:
-    """Let each block bypass its interior vertices, solve what is left, and finish per block."""
-    n_blocks = graph.task_count(block_edges)
-    blocks = _cut_into_blocks(graph, n_blocks, level)
-    by_block = blocks.df.repartitionById(n_blocks, "block").groupBy("block")
-    smaller = materialize(by_block.applyInArrow(subgraphs.bypass_interior, EDGE_SCHEMA).distinct())
-    if smaller.rows <= block_edges:
-        solved = _in_one_block(smaller.df)
-    elif smaller.rows <= _STALLED * graph.rows:
-        solved = _strong_labels(smaller, block_edges, level + 1)
-    else:
-        solved = _untangle(smaller, block_edges, level)
-    members = blocks.df.selectExpr("block AS home", "explode(array(src, dst)) AS id").distinct()
-    known = lookup(members, solved, "id").repartitionById(n_blocks, "home").groupBy("home")
-    finished = by_block.cogroup(known).applyInArrow(subgraphs.label_within, LABEL_SCHEMA)
-    labels = materialize(finished.distinct())
-    for table in (graph, blocks, solved):
-        table.discard()
-    return labels
-
-
-def _cut_into_blocks(graph: Stored, n_blocks: int, level: int) -> Stored:
-    """Give each edge a ``block``, keeping neighbourhoods together, and mark the shared ends."""
-    home = F.coalesce(F.least("src_label", "dst_label"), F.xxhash64(*ENDS))
-    placed = _with_end_labels(graph.df, _neighbourhoods(graph, level), "left").select(
-        *ENDS, F.pmod(F.xxhash64(home), F.lit(n_blocks)).cast("int").alias("block")
-    )
-    is_shared = (
-        placed.selectExpr("block", "explode(array(src, dst)) AS id")
-        .groupBy("id")
-        .agg(F.expr("min(block) != max(block) AS label"))
-    )
-    marked = _with_end_labels(placed, materialize(is_shared))
-    return materialize(marked.withColumnsRenamed({f"{end}_label": f"{end}_shared" for end in ENDS}))
-
-
-def _neighbourhoods(graph: Stored, level: int) -> Stored:
-    """Label every vertex that is no hub with the lowest-drawn one a few steps from it."""
-    steps = both_directions(graph.df)
-    hubs = steps.groupBy(F.col("src").alias("id")).count().where(F.col("count") > _HUB_DEGREE)
-    by_vertex = without_vertices(steps, materialize(hubs)).groupBy("src")
-    near = materialize(by_vertex.agg(F.expr("array_append(collect_set(dst), src) AS near"))).df
-    labels = near.selectExpr("src AS id", "src AS label")
-    for _ in range(_NEIGHBOURHOOD_RADIUS):
-        labels = (
-            near.withColumnRenamed("src", "id")
-            .join(labels, "id")
-            .selectExpr("explode(near) AS id", "label")
-            .groupBy("id")
-            .agg(_lowest_drawn("label", level).alias("label"))
-        )
-    return materialize(labels)
-
-
-def _untangle(graph: Stored, block_edges: int, level: int) -> Stored:
-    """Settle the components of the lowest-drawn vertices by flooding, and go on with the rest.
-
-    A vertex lies in the component of one that it reaches and that reaches it. Edges between
-    vertices that were flooded differently lie on no cycle.
-    """
-    downstream = _flood(graph.df, level).toDF("id", "forth")
-    upstream = _flood(graph.df.selectExpr("dst AS src", "src AS dst"), level).toDF("id", "back")
-    flooded = downstream.join(upstream, "id")
-    colours = materialize(flooded.selectExpr("id", "struct(forth, back) AS label"))
-    settled = colours.df.where("label.forth = label.back").selectExpr("id", "label.forth AS label")
-    undecided = _with_end_labels(graph.df, colours).where(
-        "src_label = dst_label AND src_label.forth != src_label.back"
-    )
-    rest = _strong_labels(materialize(undecided.select(*ENDS)), block_edges, level + 1)
-    return materialize(settled.unionByName(rest.df))
-
-
-def _flood(edges: DataFrame, level: int) -> DataFrame:
-    """Label each vertex with the lowest-drawn one that reaches it."""
-    start = vertex_ids(edges).selectExpr("id", "id AS label", "true AS fresh")
-    state = materialize(start, fresh=F.count_if("fresh"))
-    while state.metrics["fresh"]:
-        held = state.df.selectExpr("id", "label", "label AS held")
-        offers = lookup(edges, state.where("fresh").select("id AS src", "label"), "src")
-        chosen = (
-            held.unionByName(offers.selectExpr("dst AS id", "label"), allowMissingColumns=True)
-            .groupBy("id")
-            .agg(_lowest_drawn("label", level).alias("label"), F.max("held").alias("held"))
-            .selectExpr("id", "label", "label != held AS fresh")
-        )
-        earlier, state = state, materialize(chosen, fresh=F.count_if("fresh"))
-        earlier.discard()
-    return state.df.select("id", "label")
-
-
-def _in_one_block(few_edges: DataFrame) -> Stored:
-    block = few_edges.groupBy(F.lit(True))
-    return materialize(block.applyInArrow(subgraphs.label_alone, LABEL_SCHEMA))
-
-
-def _named_by_smallest(labels: Stored) -> DataFrame:
+def named_by_smallest(labels: Stored) -> DataFrame:
+    """``(id, component_id, component_size)`` from ``(id, label)``."""
     names = labels.df.groupBy("label").agg(
         F.min("id").alias("component_id"), F.count("*").alias("component_size")
     )
     return lookup(labels.df, names, "label").drop("label")
 
 
-def _lowest_drawn(vertex: str, level: int) -> Column:
+def lowest_drawn(vertex: str, level: int) -> Column:
     """The group's vertex that comes first in an order drawn anew for each level."""
     return F.expr(f"min_by({vertex}, xxhash64({level}, {vertex}))")
 
 
-def _with_end_labels(edges: DataFrame, labels: Stored, how: str = "inner") -> DataFrame:
+def with_end_labels(edges: DataFrame, labels: Stored) -> DataFrame:
+    """Add ``src_label`` and ``dst_label`` to stored edges."""
+    labelled = edges
     for end in ENDS:
-        edges = lookup(edges, labels.select(f"id AS {end}", f"label AS {end}_label"), end, how)
-    return edges
+        side = labels.select(f"id AS {end}", f"label AS {end}_label")
+        labelled = lookup(labelled, side, end, hot_in=edges)
+    return labelled

@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from strandloom.operators import graph, graph_cleaning
 from strandloom.operators.chains import unbranched_chains
 from strandloom.operators.communities import propagate_labels
-from strandloom.operators.components import strong_components
 from strandloom.operators.reads import unique_reads
+from strandloom.operators.strong_components import strong_components
 from strandloom.plans.inputs import edges
 from strandloom.sources.scratch import scratch_path
 from strandloom.sources.tables import load_table, replace_table

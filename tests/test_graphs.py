@@ -1,4 +1,4 @@
-"""Graph operators on long paths, rings, hubs and tangles, with blocks small enough to recurse."""
+"""Graph operators on long paths, rings, hubs and tangles."""
 
 import random
 from itertools import pairwise
@@ -7,9 +7,10 @@ import pytest
 
 from strandloom.operators import components
 from strandloom.operators.chains import unbranched_chains
-from strandloom.operators.graph import vertex_table
+from strandloom.operators.graph import evidence_report, vertex_table
 from strandloom.operators.graph_cleaning import clip_tips
-from tests import brute_force
+from strandloom.operators.strong_components import strong_components
+from tests import brute_force, made_up
 from tests.compare import assert_rows
 
 
@@ -38,24 +39,24 @@ def test_long_chains(spark, path_ring_and_hub):
 
 
 def test_connected_components_over_several_levels(spark, path_ring_and_hub):
-    found = components.connected_components(edge_table(spark, path_ring_and_hub), block_edges=100)
+    found = components.connected_components(edge_table(spark, path_ring_and_hub))
     assert_rows(found, brute_force.connected_components(path_ring_and_hub))
 
 
 def test_strong_components_over_several_levels(spark, path_ring_and_hub):
-    found = components.strong_components(edge_table(spark, path_ring_and_hub), block_edges=100)
+    found = strong_components(edge_table(spark, path_ring_and_hub))
     assert_rows(found, brute_force.strong_components(path_ring_and_hub))
 
 
-def test_strong_components_of_tangles_that_no_block_can_shrink(spark):
+def test_strong_components_of_tangles_that_cannot_be_bridged(spark):
     draw = random.Random(6)
     tangles = [
         (base + draw.randrange(40), base + draw.randrange(40))
         for base in (0, 100, 200)
-        for _ in range(300)
+        for _ in range(500)
     ]
     edges = [*tangles, (5, 105), (106, 205), (7, 300)]
-    found = components.strong_components(edge_table(spark, edges), block_edges=50)
+    found = strong_components(edge_table(spark, edges))
     assert_rows(found, brute_force.strong_components(edges))
 
 
@@ -68,3 +69,15 @@ def test_tips_are_clipped_until_none_is_left(spark):
     assert 2 in expected_fates.values()
     assert_rows(fates, expected_fates.items())
     assert_rows(remaining, expected_edges)
+
+
+def test_evidence_is_rated_by_the_kmers_that_its_reads_share(spark):
+    genome = made_up.dna(random.Random(8), 200)
+    seqs = [genome[:60], genome[30:90], brute_force.mirror(genome[65:125]), genome[140:], "ACGT"]
+    reads = spark.createDataFrame(enumerate(seqs), "read_id BIGINT, seq STRING")
+    claims = [(0, 1, "true"), (0, 1, "true"), (1, 2, "true"), (2, 2, "true")]
+    claims += [(0, 3, "false"), (0, 4, "false"), (0, 99, None)]
+
+    report = evidence_report(reads, spark.createDataFrame(claims, "src LONG, dst LONG, attr STRING"))
+
+    assert_rows(report, [("true", 2, 2, 2, 7.5), ("false", 2, 1, 0, 0.0), (None, 1, 0, 0, None)])
