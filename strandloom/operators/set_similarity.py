@@ -13,7 +13,7 @@ from strandloom.functions.kmers import kmer_array
 from strandloom.functions.scalars import computed_once
 from strandloom.operators.joins import lookup, tiled_join
 from strandloom.settings import CANONICAL_K
-from strandloom.sources.scratch import Stored, materialize
+from strandloom.sources.scratch import Stored, materialize, tidy
 
 _PAIRS_PER_TASK = 50_000
 
@@ -21,6 +21,7 @@ _PAIRS_PER_TASK = 50_000
 _SAFETY = 3
 
 
+@tidy
 def similar_reads(
     reads: DataFrame, k: int = CANONICAL_K, min_jaccard: float = 0.2, sketch_size: int = 128
 ) -> DataFrame:
@@ -60,16 +61,17 @@ def _candidates(sets: Stored, min_jaccard: float, sketch_size: int) -> DataFrame
     standing = F.row_number().over(commonest_first) / F.least("size", F.lit(sketch_size))
     ranked = lookup(tokens, shared, "token").withColumn("standing", standing)
 
-    def rarer_tokens(end: str, least_shared: float) -> DataFrame:
-        spare = least_shared - _SAFETY * math.sqrt(least_shared * (1 - least_shared) / sketch_size)
+    # Sketches of one size end at different hashes, so the smaller read's sketch cannot be expected
+    # to share more of them than the larger one's.
+    spare = min_jaccard - _SAFETY * math.sqrt(min_jaccard * (1 - min_jaccard) / sketch_size)
+
+    def rarer_tokens(end: str) -> DataFrame:
         return ranked.where(F.col("standing") >= spare).selectExpr(
             "token", "group_size", f"set_id AS {end}", f"size AS {end}_size"
         )
 
-    smaller = rarer_tokens("src", least_shared=2 * min_jaccard / (1 + min_jaccard))
-    larger = rarer_tokens("dst", least_shared=min_jaccard)
     return (
-        tiled_join(smaller, larger, ["token"])
+        tiled_join(rarer_tokens("src"), rarer_tokens("dst"), ["token"])
         .where("src_size < dst_size OR (src_size = dst_size AND src < dst)")
         .where(F.col("src_size") / F.col("dst_size") >= min_jaccard)
         .select("src", "dst")

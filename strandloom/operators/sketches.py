@@ -1,6 +1,6 @@
-"""Estimates from small summaries, for questions that do not repay a shuffle of every k-mer.
+"""Answers from small summaries of the k-mers: sketches and histograms.
 
-Every read is processed; what is kept of its k-mers is bounded.
+Every read is processed, and the summaries stay small however many there are.
 """
 
 import math
@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from strandloom.functions.kmers import kmer_array
 from strandloom.functions.scalars import unit_hash
-from strandloom.operators.joins import lookup
 from strandloom.operators.kmers import canonical_windows, key_occurrences, read_keys
 from strandloom.operators.samples import sample_matrix
 from strandloom.settings import CANONICAL_K, DEFAULT_BOUNDS, INDEX_K
@@ -82,23 +81,12 @@ def heavy_keys(
 
 
 def list_size_quantiles(
-    reads: DataFrame,
-    k: int = INDEX_K,
-    percents: Sequence[int] = (50, 75, 90, 95, 99),
-    sketch_size: int = 300_000,
+    reads: DataFrame, k: int = INDEX_K, percents: Sequence[int] = (50, 75, 90, 95, 99)
 ) -> DataFrame:
-    """``(sample_id, pct, list_size)`` from about ``sketch_size`` keys per sample; exact below that.
-
-    The keys are chosen by hash and counted in full. The default makes the standard error of a rank
-    less than a tenth of a point.
-    """
-    # Inside a struct, the null sample joins like any other.
-    grouped = reads.selectExpr("sample_id", "struct(sample_id) AS sample", "seq")
-    rates = _sketch_rates(key_occurrences(grouped, k), "sample_id", sketch_size)
-    rated = lookup(grouped, rates.selectExpr("struct(sample_id) AS sample", "rate"), "sample")
+    """``(sample_id, pct, list_size)``, read off the histogram of the list sizes of all keys."""
     sample = Window.partitionBy("sample_id")
     return (
-        _sketched_histogram(read_keys(rated.drop("sample"), k), "sample_id")
+        _size_histogram(read_keys(reads.select("sample_id", "seq"), k), "sample_id")
         .withColumn("reached", F.sum("n_keys").over(sample.orderBy("size")))
         .withColumn("total", F.sum("n_keys").over(sample))
         .withColumn("pct", F.explode(F.lit(list(percents))))
@@ -127,7 +115,8 @@ def estimate_spectra(
     labelled = {k: reads.select("seq", F.lit(k).alias("kmer_size")) for k in sizes}
     rates = dict(_sketch_rates(windows(labelled), "kmer_size", sketch_size).take(len(sizes)))
     rated = {k: rows.withColumn("rate", F.lit(rates.get(k, 1.0))) for k, rows in labelled.items()}
-    seen = _sketched_histogram(windows(rated), "kmer_size").selectExpr(
+    sketched = windows(rated).where(unit_hash("kmer") < F.col("rate"))
+    seen = _size_histogram(sketched, "kmer_size", "rate").selectExpr(
         "kmer_size", f"int(least(size, {max_depth})) AS depth", "n_keys / rate AS estimate"
     )
     zeros = reads.sparkSession.range(1, max_depth + 1, numPartitions=1).select(
@@ -145,12 +134,7 @@ def _sketch_rates(keys: DataFrame, by: str, sketch_size: int) -> DataFrame:
     return keys.groupBy(by).agg(F.pow(0.5, halvings).alias("rate"))
 
 
-def _sketched_histogram(keys: DataFrame, by: str) -> DataFrame:
-    """``(rate, size, n_keys)`` per ``by``, over the keys whose hash falls below their ``rate``."""
-    return (
-        keys.where(unit_hash("kmer") < F.col("rate"))
-        .groupBy("kmer", by, "rate")
-        .agg(F.count("*").alias("size"))
-        .groupBy(by, "rate", "size")
-        .agg(F.count("*").alias("n_keys"))
-    )
+def _size_histogram(keys: DataFrame, *by: str) -> DataFrame:
+    """Per ``by``, the number of keys (``n_keys``) that have each number of rows (``size``)."""
+    sizes = keys.groupBy("kmer", *by).agg(F.count("*").alias("size"))
+    return sizes.groupBy(*by, "size").agg(F.count("*").alias("n_keys"))

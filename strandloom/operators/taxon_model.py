@@ -6,11 +6,12 @@ The model is a table ``(kmer, taxon, weight)``: training is an aggregation and s
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strandloom.functions.scalars import sorted_list
+from strandloom.functions.sequences import NOT_A_BASE
 from strandloom.operators.joins import lookup
 from strandloom.operators.kmers import canonical_windows
 from strandloom.operators.skew import Expansion
 from strandloom.sources.scratch import materialize
-from strandloom.sources.tables import collect_settings
 
 MODEL_K = 6
 
@@ -20,48 +21,34 @@ _PRIOR, _UNSEEN = -1, -2
 # Log probabilities are whole multiples of this, so that their sum does not depend on row order.
 _WEIGHT_UNIT = 1e-6
 
-# Scoring takes one column per taxon.
-_MAX_TAXA = 500
-
 
 def train(reads: DataFrame, labels: DataFrame, k: int = MODEL_K) -> DataFrame:
     """Learn from the reads that ``labels`` gives a ``taxon``; both have one row per ``read_id``."""
     known = reads.join(labels.where("taxon IS NOT NULL"), "read_id").select("taxon", "seq")
-    counts = materialize(_features(known, k).groupBy("kmer", "taxon").count()).df
-    n_windows = F.sum(F.when(F.col("kmer") != _PRIOR, F.col("count")).otherwise(0))
+    counts = _features(known, k).groupBy("kmer", "taxon").agg(F.sum("times").alias("count"))
     # Laplace smoothing: an unseen k-mer counts 1, and a seen one's weight is its gain over that.
-    unseen = counts.groupBy("taxon").agg(
-        F.lit(_UNSEEN).cast("long").alias("kmer"), (-F.log(n_windows + 4**k // 2)).alias("log")
-    )
-    return (
-        counts.selectExpr("kmer", "taxon", "ln(count + 1) AS log")
-        .unionByName(unseen)
-        .selectExpr("kmer", "taxon", f"bigint(round(log / {_WEIGHT_UNIT})) AS weight")
-    )
+    log = f"if(kmer = {_UNSEEN}, -ln(count + {4**k // 2}), ln(count + 1))"
+    return counts.selectExpr("kmer", "taxon", f"bigint(round({log} / {_WEIGHT_UNIT})) AS weight")
 
 
 def classify(reads: DataFrame, model: DataFrame, k: int = MODEL_K) -> DataFrame:
     """``(read_id, taxon, confidence)`` of every read; a null taxon if the model knows none."""
-    baselines = model.where(F.col("kmer") == _UNSEEN).select("taxon", "weight")
-    per_window = dict(collect_settings(baselines, "taxa", _MAX_TAXA))
-    if not per_window:
+    weights = materialize(model)
+    if not weights.rows:
         return reads.selectExpr("read_id", "string(NULL) AS taxon", "0D AS confidence")
-    taxa = list(per_window)
-    columns = {taxon: f"weight_{place}" for place, taxon in enumerate(taxa)}
-    weights = model.groupBy("kmer").pivot("taxon", taxa).sum("weight")
-    scores = (f"sum({columns[taxon]}) + (count(*) - 1) * {per_window[taxon]}L" for taxon in taxa)
     features = Expansion(reads.select("read_id", "seq"), lambda rows: _features(rows, k))
     # Overlapping windows count each base k times, which would overstate the evidence.
-    odds = f"exp((score - top) * {_WEIGHT_UNIT / k})"
+    odds = f"exp((ranking[0].cost - rival.cost) * {_WEIGHT_UNIT / k})"
     return (
-        lookup(features, weights.toDF("kmer", *columns.values()), "kmer", "left")
+        lookup(features, weights, "kmer")
+        .groupBy("read_id", "taxon")
+        .agg(F.expr("-sum(weight * times) AS cost"))
         .groupBy("read_id")
-        .agg(F.array(*map(F.expr, scores)).alias("scores"))
-        .withColumn("top", F.array_max("scores"))
-        .select(
+        .agg(sorted_list(F.struct("cost", "taxon")).alias("ranking"))
+        .selectExpr(
             "read_id",
-            F.element_at(F.lit(taxa), F.expr("int(array_position(scores, top))")).alias("taxon"),
-            F.expr(f"1 / aggregate(scores, 0D, (total, score) -> total + {odds}) AS confidence"),
+            "ranking[0].taxon AS taxon",
+            f"1 / aggregate(ranking, 0D, (total, rival) -> total + {odds}) AS confidence",
         )
     )
 
@@ -75,5 +62,10 @@ def accuracy(predictions: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def _features(reads: DataFrame, k: int) -> DataFrame:
-    priors = reads.drop("seq").withColumn("kmer", F.lit(_PRIOR).cast("long"))
-    return canonical_windows(reads, k).select(priors.columns).union(priors)
+    """The reads' other columns with each feature, in ``kmer``, and how many ``times`` it counts."""
+    runs = f"split(seq, '{NOT_A_BASE}')"
+    n_windows = f"aggregate({runs}, 0L, (n, run) -> n + greatest(length(run) - {k - 1}, 0))"
+    both = f"stack(2, {_PRIOR}L, 1L, {_UNSEEN}L, {n_windows}) AS (kmer, times)"
+    general = reads.selectExpr("*", both).drop("seq")
+    windows = canonical_windows(reads, k).withColumn("times", F.lit(1))
+    return windows.select(general.columns).union(general)

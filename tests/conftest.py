@@ -38,8 +38,15 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def sample_tables():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+def test_data():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def sample_tables(test_data):
+    return os.path.join(test_data, "sf0.001")
 
 
 @pytest.fixture(scope="session")
