@@ -1,21 +1,27 @@
 """Correct long noisy reads by the majority of the reads that overlap them.
 
-Linked reads agree at their chained anchors, so only the stretches between anchors are aligned.
-Every difference there is a vote for an edit. Votes are counted per slot of a read: slot ``2p`` is
-the gap before position p, and slot ``2p + 1`` is its letter.
+Linked reads agree at their chained anchors, so only the stretches between anchors and beyond the
+outer ones are aligned. Every difference there is a vote for an edit. Votes are counted per slot of
+a read: slot ``2p`` is the gap before position p, and slot ``2p + 1`` is its letter.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from strandloom.functions.alignment import UNIT_COSTS, global_alignment
+from strandloom.functions.alignment import (
+    UNIT_COSTS,
+    count_kind,
+    global_alignment,
+    overlap_alignment,
+)
 from strandloom.functions.cost_tables import EQUAL, ONLY_A, ONLY_B
 from strandloom.functions.scalars import computed_once, sorted_list
 from strandloom.functions.sequences import called_bases, characters, on_strand, splice
+from strandloom.operators.kmers import read_keys
 from strandloom.operators.long_reads import anchor_chains
 from strandloom.operators.reads import with_sequences
 from strandloom.settings import DEFAULT_BOUNDS
-from strandloom.sources.scratch import Stored, materialize
+from strandloom.sources.scratch import Stored, materialize, tidy
 from strandloom.sources.tables import spread
 
 # Pairs of long reads that make a task of a few seconds.
@@ -25,25 +31,27 @@ _PAIRS_PER_TASK = 10_000
 _FREE_EDITS = 2
 
 
+@tidy
 def correct_by_consensus(
     reads: DataFrame,
     k: int = 19,
-    coverage: int = DEFAULT_BOUNDS.coverage,
+    coverage: int | None = None,
     min_chain: int = 20,
-    max_gap: int = 1_000,
     max_divergence: float = 0.3,
 ) -> DataFrame:
     """``(long_id, corrected_seq, n_partners, n_edits)``: each read as most reads over it spell it.
 
     An edit is made if more than half of the reads over its place, the read itself included, vote
-    for it. Where two reads share no anchor for over ``max_gap`` bases, or diverge by more than
-    ``max_divergence``, they are taken not to overlap. The result is in upper case, with N for
-    unknown characters that no majority replaced. ``reads`` has one row per ``long_id``.
+    for it. Where two reads diverge by more than ``max_divergence``, they are taken not to overlap.
+    ``coverage`` tells repeats from anchors, and is measured on the reads unless it is given. The
+    result is in upper case, with N for unknown characters that no majority replaced. ``reads`` has
+    one row per ``long_id``.
     """
     plain = materialize(reads.select("long_id", called_bases("seq").alias("seq")))
-    chains = anchor_chains(spread(plain.df, "long_id"), k, coverage, min_chain)
+    dealt = spread(plain.df, "long_id")
+    chains = anchor_chains(dealt, k, coverage or _measured_coverage(dealt, k), min_chain)
     overlaps = materialize(_matching_blocks(chains))
-    aligned = materialize(_align(_stretches(overlaps, plain, k, max_gap), max_divergence))
+    aligned = materialize(_align(_stretches(overlaps, plain, k, max_divergence), max_divergence))
     partners = overlaps.df.selectExpr("explode(array(src, dst)) AS long_id").groupBy("long_id")
     return (
         plain.df.join(_winning_edits(aligned.df).hint("merge"), "long_id", "left")
@@ -58,6 +66,16 @@ def correct_by_consensus(
     )
 
 
+def _measured_coverage(reads: DataFrame, k: int) -> int:
+    """The number of reads on the upper quartile of the shared k-mers, or the default if more.
+
+    Each k-mer counts once, so a molecule with very many copies hardly moves the figure.
+    """
+    shared = read_keys(reads.select("seq"), k, "canonical").groupBy("kmer").count().where("count > 1")
+    quartile = shared.agg(F.ceil(F.percentile("count", 0.75))).first()[0]
+    return max(quartile or 0, DEFAULT_BOUNDS.coverage)
+
+
 def _matching_blocks(chains: DataFrame) -> DataFrame:
     """Each pair's longest chain, as the ``firsts`` and ``lasts`` of its runs of anchors."""
 
@@ -99,33 +117,71 @@ def _from_both_reads(pairs: DataFrame, k: int) -> DataFrame:
     )
 
 
-def _stretches(overlaps: Stored, reads: Stored, k: int, max_gap: int) -> DataFrame:
-    """Cut an overlap into pieces ``[start, stop)``, from one run of anchors to the next.
+def _stretches(overlaps: Stored, reads: Stored, k: int, max_divergence: float) -> DataFrame:
+    """Cut an overlap into a head, inner pieces from one run of anchors to the next, and a tail.
 
-    ``seq_a`` and ``seq_b`` are what the two reads hold from the run's last anchor, at ``at``, on.
-    Before that anchor they agree.
+    ``seq_a`` and ``seq_b`` are what the two reads hold from ``at`` on; from ``start`` up to there
+    they agree. Head and tail include the outer anchor, and as much of the longer read as the other
+    one can reach.
     """
+
+    def piece(kind: str, start: str, own: tuple[str, str], other: tuple[str, str]) -> str:
+        return f"""struct('{kind}' AS piece, {start} AS start, {own[0]} AS at,
+            string(substr(own, {own[0]} + 1, {own[1]})) AS seq_a,
+            string(substr(other, {other[0]} + 1, {other[1]})) AS seq_b)"""
+
+    def reach(own_room: str, other_room: str) -> Column:
+        return F.expr(f"int(least({own_room}, {other_room}) * {1 + max_divergence}) + {k}")
+
+    before = [(f"greatest(first.{x} - back, 0)", f"least(first.{x}, back) + {k}") for x in "pq"]
+    between = [(f"a.{x}", f"firsts[i + 1].{x} - a.{x}") for x in "pq"]
+    head = piece("head", "first.p", *before)
+    inner = piece("inner", "firsts[i].p", *between)
+    tail = piece("tail", "element_at(firsts, -1).p", ("last.p", "ahead"), ("last.q", "ahead"))
+    inner_pieces = f"transform(slice(lasts, 1, size(lasts) - 1), (a, i) -> {inner})"
     pairs = with_sequences(overlaps.dealt_out(_PAIRS_PER_TASK), reads, "long_id")
-    after = "coalesce(get(firsts, i + 1), a)"
-    pieces = f"""inline(transform(lasts, (a, i) -> struct(
-        firsts[i].p AS start,
-        a.p AS at,
-        {after}.p AS stop,
-        string(substr(own, a.p + 1, {after}.p - a.p)) AS seq_a,
-        string(substr(other, a.q + 1, {after}.q - a.q)) AS seq_b)))"""
     return (
         _from_both_reads(pairs, k)
-        .selectExpr("long_id", pieces)
-        .where(f"greatest(octet_length(seq_a), octet_length(seq_b)) <= {max_gap}")
+        .selectExpr("*", "firsts[0] AS first", "element_at(lasts, -1) AS last")
+        .withColumn("back", reach("first.p", "first.q"))
+        .withColumn("ahead", reach("length(own) - last.p", "length(other) - last.q"))
+        .selectExpr("long_id", f"inline(concat(array({head}, {tail}), {inner_pieces}))")
     )
 
 
 def _align(stretches: DataFrame, max_divergence: float) -> DataFrame:
-    """The stretches that align well, with their column ``kinds`` and the partner's side."""
+    """The stretches ``[start, stop)`` that align well, with column ``kinds`` and the partner's side.
+
+    An inner piece is aligned end to end. A head or a tail goes on until either read ends, and
+    counts only if its alignment runs through its anchor.
+    """
+    is_inner = F.col("piece") == "inner"
+    whole = global_alignment(F.when(is_inner, F.col("seq_a")), "seq_b", UNIT_COSTS)
+    loose = overlap_alignment(F.when(~is_inner, F.col("seq_a")), "seq_b")
+    both = computed_once(F.struct(whole.alias("whole"), loose.alias("loose")))
+    either = {name: F.coalesce(f"whole.{name}", f"loose.{name}") for name in ("kinds", "aln_b")}
+    n_columns = F.length("kinds")
+    is_anchored = """CASE piece
+        WHEN 'head' THEN loose.end_a = length(seq_a) AND loose.end_b = length(seq_b)
+        WHEN 'tail' THEN loose.end_a = size_a AND loose.end_b = size_b
+        ELSE true END"""
     return (
-        stretches.withColumn("best", computed_once(global_alignment("seq_a", "seq_b", UNIT_COSTS)))
-        .where(f"best.cost <= {_FREE_EDITS} + {max_divergence} * length(best.kinds)")
-        .select("long_id", "start", "at", "stop", "best.kinds", "best.aln_b")
+        stretches.withColumn("best", both)
+        .select("*", "best.*")
+        .withColumns(either)
+        .withColumn("size_a", n_columns - count_kind("kinds", ONLY_B))
+        .withColumn("size_b", n_columns - count_kind("kinds", ONLY_A))
+        .where(is_anchored)
+        .where(n_columns - count_kind("kinds", EQUAL) <= _FREE_EDITS + max_divergence * n_columns)
+        .withColumn("at", F.expr("at + if(piece = 'head', length(seq_a) - size_a, 0)"))
+        .selectExpr(
+            "long_id",
+            "least(start, at) AS start",
+            "at",
+            "if(piece = 'head', start, at + size_a) AS stop",
+            "kinds",
+            "aln_b",
+        )
     )
 
 

@@ -1,15 +1,18 @@
 """Assembly and correction give back the made-up genome that the reads were cut from."""
 
 import random
+from functools import reduce
+from statistics import mean
 
 import pytest
 
 from strandloom.operators.assembly import assemble, contig_statistics
 from strandloom.operators.chimeras import find_junctions
 from strandloom.operators.consensus import correct_by_consensus
+from strandloom.operators.pileup import call_differences
 from tests import made_up
-from tests.brute_force import mirror
-from tests.compare import assert_rows
+from tests.brute_force import canonical, mirror
+from tests.compare import assert_rows, rows_of
 
 
 @pytest.fixture
@@ -54,6 +57,67 @@ def test_consensus_undoes_replaced_added_and_lost_bases(spark, draw):
     assert_rows(corrected, [*restored, (6, loner, 0), (7, "", 0)])
 
 
+def long_reads(spark, seqs):
+    return spark.createDataFrame(enumerate(seqs), "long_id BIGINT, seq STRING")
+
+
+def test_consensus_reaches_both_ends_and_long_stretches_without_anchors(spark, draw):
+    genome = made_up.dna(draw, 1_900)
+    at_ends = reduce(made_up.with_substitution, (10, 450, len(genome) - 10), genome)
+    anchorless = reduce(made_up.with_substitution, range(300, 1_500, 15), genome)
+    shifted_ends = genome[:12] + genome[13:-12] + mirror(genome[-12]) + genome[-12:]
+    seqs = [at_ends, mirror(at_ends), anchorless, shifted_ends, at_ends[440:900], *[genome] * 5]
+
+    corrected = correct_by_consensus(long_reads(spark, seqs)).select("long_id", "corrected_seq")
+
+    restored = [genome, mirror(genome), genome, genome, genome[440:900], *[genome] * 5]
+    assert_rows(corrected, enumerate(restored))
+
+
+def test_consensus_works_at_any_depth(spark, draw):
+    genome = made_up.dna(draw, 400)
+    seqs = [made_up.with_substitution(genome, 200), *[genome] * 34]
+    corrected = correct_by_consensus(long_reads(spark, seqs))
+    assert_rows(corrected, [(n, genome, 34, int(n == 0)) for n in range(35)])
+
+
+def test_consensus_removes_most_errors_of_noisy_reads(spark, draw):
+    genome = made_up.dna(draw, 3_000)
+    seqs = [made_up.with_noise(draw, seq, 0.03) for seq in made_up.shotgun(draw, genome, 900, 70)]
+    truth = set(canonical(genome, 21))
+
+    def true_share(reads):
+        return mean(kmer in truth for seq in reads for kmer in canonical(seq, 21))
+
+    corrected = [row[1] for row in rows_of(correct_by_consensus(long_reads(spark, seqs)))]
+    assert true_share(seqs) < 0.6 and true_share(corrected) > 0.93
+
+
+def test_reads_mend_the_planted_errors_of_a_draft(spark, draw):
+    genome = made_up.dna(draw, 600)
+    draft = made_up.with_letter(made_up.with_substitution(genome, 200), 400, "N")
+    seqs = made_up.shotgun(draw, genome, 120, 10) + [made_up.with_substitution(genome, 300)[250:350]]
+    reads = spark.createDataFrame(enumerate(seqs), "read_id BIGINT, seq STRING")
+
+    calls = call_differences(reads, spark.createDataFrame([(7, draft)], "contig_id LONG, seq STRING"))
+
+    expected = [(7, place + 1, draft[place], genome[place]) for place in (200, 400)]
+    assert_rows(calls.select("contig_id", "pos", "draft_base", "read_base"), expected)
+
+
+def test_most_junctions_planted_in_noisy_reads_are_found(spark, draw):
+    genome = made_up.dna(draw, 24_000)
+    starts = range(1_000, 11_000, 500)
+    chimeras = [genome[at : at + 500] + genome[-at - 500 : -at] for at in starts]
+    honest = made_up.shotgun(draw, genome, 1_000, 200)
+    seqs = [made_up.with_noise(draw, seq, 0.01) for seq in chimeras + honest]
+
+    junctions = find_junctions(long_reads(spark, seqs)).collect()
+
+    assert all(row.long_id < len(chimeras) and abs(row.left_end - 500) < 80 for row in junctions)
+    assert len(junctions) >= 0.85 * len(chimeras)
+
+
 def test_a_single_partner_cannot_outvote_a_read(spark, draw):
     genome = made_up.dna(draw, 300)
     rows = [(1, genome), (2, made_up.with_substitution(genome, 150))]
