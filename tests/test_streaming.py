@@ -76,7 +76,7 @@ def test_a_stop_between_the_state_and_the_links_is_made_good(
     spark, odd_tables, tmp_path, monkeypatch
 ):
     def links_unless_second_batch(lists, weighted_links=read_links.weighted_links):
-        if (tmp_path / "tables" / "keys" / "changes-1").exists():
+        if any(tmp_path.glob("tables/keys/commits-1-*")):
             raise RuntimeError("stopped")
         return weighted_links(lists)
 
