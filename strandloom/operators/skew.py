@@ -65,6 +65,13 @@ class Salting:
         """Repeat each row for every ``salt`` that ``split`` can give its key."""
         return self._with_salt(table, F.explode(F.sequence(F.lit(0), F.col("salts") - 1)))
 
+    def separate(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows of ordinary keys, and those of hot ones."""
+        if not self.hot.rows:
+            return rows, rows.limit(0)
+        hashed, hot = rows.select("*", _hash(self.keys)), F.broadcast(self.hot.df)
+        return tuple(hashed.join(hot, "key_hash", how).drop("key_hash") for how in ("anti", "semi"))
+
     def _with_salt(self, rows: DataFrame, salt: Column) -> DataFrame:
         hashed = rows.select("*", _hash(self.keys))
         sized = hashed.join(F.broadcast(self.hot.df), "key_hash", "left").fillna({"salts": 1})

@@ -7,6 +7,14 @@ SELECT kmer, list(read_id ORDER BY read_id) AS read_ids, count(*) AS n_reads
 FROM entries GROUP BY kmer
 """
 
+POSTING_PAGES = f"""{WITH_ROW_KEYS},
+paged AS (
+    SELECT kmer, read_id, count(*) OVER (PARTITION BY kmer) AS n_reads,
+           (row_number() OVER (PARTITION BY kmer ORDER BY read_id) + 99) // 100 AS page_no
+    FROM entries)
+SELECT kmer, page_no, list(read_id ORDER BY read_id) AS read_ids, n_reads FROM paged GROUP BY ALL
+"""
+
 FILTERED_POSTINGS = f"""{WITH_ROW_KEYS}, {KEPT_LISTS}
 SELECT kmer, read_ids, n_reads FROM kept_lists
 """

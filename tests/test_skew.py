@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 
 from strandloom.operators.grouping import bounded_lists, smallest_per_key
 from strandloom.operators.joins import lookup, tiled_join
-from strandloom.operators.postings import filtered_postings, posting_pages
+from strandloom.operators.postings import (
+    filtered_postings,
+    full_postings,
+    numbered_pages,
+    posting_pages,
+    sample_postings,
+)
 from strandloom.operators.skew import Expansion, Salting
 from strandloom.settings import BROADCAST_BYTES, CoverageBounds
 from strandloom.sources.scratch import materialize
@@ -85,3 +91,25 @@ def test_pages_split_a_hot_list_without_losing_an_id(spark, as_if_large):
     assert len(pages) == 4
     joined = sorted(read_id for _, read_ids in pages for read_id in read_ids)
     assert {0: joined} == brute_force.postings(rows_of(reads))
+
+
+def test_a_hot_list_is_sorted_in_pages_and_comes_back_whole(spark, as_if_large, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    seq = "if(id = 5, repeat('C', 16), repeat('A', 20)) AS seq"
+    reads = spark.range(400, numPartitions=4).selectExpr("bigint(hash(id) % 50) AS read_id", seq)
+    lists = brute_force.postings(rows_of(reads))
+    whole = full_postings(reads)
+    assert "flatten" in physical_plan(whole)
+    assert_rows(whole, lists.items())
+    pages = [
+        (kmer, start // 7 + 1, read_ids[start : start + 7], len(read_ids))
+        for kmer, read_ids in lists.items()
+        for start in range(0, len(read_ids), 7)
+    ]
+    assert_rows(numbered_pages(reads, 7), pages)
+
+
+def test_a_deep_sample_leaves_the_limit_of_the_others_before_the_shuffle(spark, sample_tables):
+    samples = spark.createDataFrame([(1, 10), (2, 10**6)], "sample_id BIGINT, est_coverage INT")
+    index = sample_postings(load_table(spark, sample_tables, "dna_reads"), samples)
+    assert "row_number(), 30, Partial" in physical_plan(index)
