@@ -13,11 +13,10 @@ from strandloom.jobs.command import index_arguments, run_command
 from strandloom.operators.alignment import align_links
 from strandloom.operators.links import link_reads
 from strandloom.operators.postings import filtered_postings
-from strandloom.operators.reads import unique_reads
 from strandloom.settings import DEFAULT_BOUNDS, INDEX_K, CoverageBounds
 from strandloom.sources import files
-from strandloom.sources.read_files import malformed_lines, scan_lines, scan_reads
-from strandloom.sources.tables import replace_table
+from strandloom.sources.read_files import parse_lines, refuse_malformed, scan_lines
+from strandloom.sources.tables import replace_table, spread
 
 _log = logging.getLogger(__name__)
 
@@ -54,20 +53,25 @@ def align_read_files(
     gap_cost: int = DEFAULT_COSTS.gap,
     strict: bool | None = None,
 ) -> DataFrame:
-    """Write the tables ``malformed``, ``index``, ``links`` and ``alignments``; return the last.
+    """Write ``lines``, ``malformed``, ``index``, ``links`` and ``alignments``; return the last.
 
+    The text is parsed once, into the first table.
     A table is reused if an earlier run completed it from the same files and the same arguments,
     as far as they bear on it. So a stopped run resumes, and a change of costs only aligns again.
     """
     files.check_output_spares_input(spark, input_path, output_path)
     bounds, costs = CoverageBounds(coverage), Costs(mismatch_cost, gap_cost)
     is_strong = F.col("shared_kmers") >= min_shared
-    reads = scan_reads(spark, input_path, strict)
+    lines = scan_lines(spark, input_path)
+    refuse_malformed(lines, strict)
     stages = _Stages(spark, input_path, output_path)
-    stages.table("malformed", lambda: malformed_lines(scan_lines(spark, input_path)))
+    if_malformed = F.when(F.isnotnull("reason"), F.col("line_text"))
+    parsed = stages.table("lines", lambda: parse_lines(lines).withColumn("line_text", if_malformed))
+    stages.table("malformed", lambda: parsed.where("reason IS NOT NULL").drop("read_id", "seq"))
+    reads = spread(parsed.where("reason IS NULL").select("read_id", "seq"))
     index = stages.table("index", lambda: filtered_postings(reads, k, bounds), k, bounds)
     links = stages.table("links", lambda: link_reads(index).where(is_strong), min_shared)
-    return stages.table("alignments", lambda: align_links(links, unique_reads(reads), costs), costs)
+    return stages.table("alignments", lambda: align_links(links, reads, costs), costs)
 
 
 def main(argv: Sequence[str] | None = None) -> int:

@@ -7,6 +7,7 @@ from strandloom.settings import STRICT
 from strandloom.sources.tables import spread
 
 _FILE_LINE = ("_metadata.file_path AS file_name", "value AS line_text")
+_FOLDER_NAME_LENGTH = 200
 
 
 class MalformedLineError(ValueError):
@@ -68,10 +69,15 @@ def scan_reads(spark: SparkSession, path: str, strict: bool | None = None) -> Da
     ``MalformedLineError`` before work starts.
     """
     lines = scan_lines(spark, path)
-    if strict or (strict is None and STRICT.get(spark)):
+    refuse_malformed(lines, strict)
+    return spread(valid_reads(lines).select("read_id", "seq"))
+
+
+def refuse_malformed(lines: DataFrame, strict: bool | None = None) -> None:
+    """Raise ``MalformedLineError`` on any malformed line, if ``strict`` or the session says so."""
+    if strict or (strict is None and STRICT.get(lines.sparkSession)):
         for line in malformed_lines(lines).take(1):
             raise MalformedLineError(f"{line.reason} in {line.file_name}: {line.line_text!r}")
-    return spread(valid_reads(lines).select("read_id", "seq"))
 
 
 def set_malformed_aside(spark: SparkSession, input_path: str, output_path: str) -> None:
@@ -80,7 +86,10 @@ def set_malformed_aside(spark: SparkSession, input_path: str, output_path: str)
 
 
 def write_lines(lines: DataFrame, path: str) -> None:
-    """Write the ``line_text`` column as text files.
+    """Write the ``line_text`` column as text files, in a folder for each ``file_name``.
+
+    A line that is later set aside so names the file that it first came in. The folder's name is
+    the end of the file's, with an underscore for each character that is unsafe in a path.
 
     A text file cannot carry a line break or a leading byte order mark inside a record, and a
     reader might take what remains for a valid read. Such lines, malformed in any case, are written
@@ -89,4 +98,6 @@ def write_lines(lines: DataFrame, path: str) -> None:
     text = F.col("line_text")
     as_comment = F.concat(F.lit("#"), F.url_encode(text))
     safe = F.when(text.rlike(r"\A\x{FEFF}|[\r\n]"), as_comment).otherwise(text)
-    lines.select(safe).write.mode("overwrite").text(path)
+    origin = F.right(F.regexp_replace("file_name", r"[^\w.-]", "_"), F.lit(_FOLDER_NAME_LENGTH))
+    writer = lines.select(safe, origin.alias("origin")).write.partitionBy("origin")
+    writer.mode("overwrite").option("partitionOverwriteMode", "static").text(path)

@@ -5,6 +5,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strandloom.sources.files import describe_files
 from strandloom.sources.read_files import stream_lines, write_lines
 from strandloom.sources.tables import SCHEMAS, scan_bytes
 
@@ -28,9 +29,10 @@ def backfill_reads(reads: DataFrame, path: str, batches: int = BACKFILL_BATCHES)
 
 def backfill_lines(lines: DataFrame, path: str, batches: int = BACKFILL_BATCHES) -> DataFrame:
     """As ``backfill_reads``, for a table of lines, which become text files."""
-    per_batch = _files_per_batch(lines, batches)
-    write_lines(_by_arrival(lines, per_batch * batches), path)
-    return stream_lines(lines.sparkSession, path, per_batch)
+    spark = lines.sparkSession
+    write_lines(_by_arrival(lines, _files_per_batch(lines, batches) * batches), path)
+    n_files, _ = describe_files(spark, path)
+    return stream_lines(spark, path, max(math.ceil(n_files / batches), 1))
 
 
 def _by_arrival(scan: DataFrame, files: int) -> DataFrame:

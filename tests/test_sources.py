@@ -1,5 +1,6 @@
-"""Read files, text indexes, keyed tables and scratch space."""
+"""Read files, text indexes, keyed and sorted tables, and scratch space."""
 
+import re
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -8,8 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from strandloom.operators.lines import number_lines
-from strandloom.settings import SMALL_INPUT_BYTES
-from strandloom.sources import read_files
+from strandloom.settings import MAX_PLAN_SETTINGS, SMALL_INPUT_BYTES
+from strandloom.sources import keyed_table, read_files
 from strandloom.sources.index_text import read_index_text, write_index_text
 from strandloom.sources.keyed_table import KeyedTable
 from strandloom.sources.scratch import (
@@ -17,16 +18,19 @@ from strandloom.sources.scratch import (
     materialize,
     scratch_path,
     short_lived_tables,
+    tidy,
 )
+from strandloom.sources.sorted_table import SortedTable
 from strandloom.sources.tables import collect_settings
-from tests.compare import assert_rows
+from tests.compare import assert_rows, physical_plan
 from tests.made_up import GREATEST_ID, MALFORMED_LINES, SMALLEST_ID
 
 SCHEMA = "key BIGINT, value STRING"
 
 
 def lines_table(spark, texts):
-    return spark.createDataFrame([(text,) for text in texts], "line_text STRING")
+    rows = [("run 1/a.tsv", text) for text in texts]
+    return spark.createDataFrame(rows, "file_name STRING, line_text STRING")
 
 
 def files_of(table):
@@ -35,7 +39,7 @@ def files_of(table):
 
 def test_valid_lines_are_parsed_without_trimming(spark):
     texts = ["5\tACG", "+05\t\tx", f'{SMALLEST_ID}\t ac \t"\t', f"{'0' * 30}7\tA", *MALFORMED_LINES]
-    reads = read_files.valid_reads(lines_table(spark, texts))
+    reads = read_files.valid_reads(lines_table(spark, texts)).drop("file_name")
     assert_rows(reads, [(5, "ACG"), (5, ""), (SMALLEST_ID, " ac "), (7, "A")])
 
 
@@ -44,6 +48,7 @@ def test_malformed_lines_stay_malformed_in_a_text_file(spark, tmp_path):
     read_files.write_lines(lines, str(tmp_path))
     written = read_files.scan_lines(spark, str(tmp_path))
     assert read_files.malformed_lines(written).count() == written.count() == len(MALFORMED_LINES)
+    assert all("run_1_a.tsv" in line.file_name for line in written.collect())
 
 
 def test_lines_keep_their_numbers_across_file_splits(spark, tmp_path, configure):
@@ -64,16 +69,34 @@ def test_a_text_index_reads_back_as_written(spark, tmp_path):
     assert index.where("kmer = 6").first().value == "(6,[1, 1, 3])"
 
 
-def test_a_keyed_table_keeps_every_version_across_snapshots(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), SCHEMA, ("key",), snapshot_every=2)
-    commits = [{1: "a", None: "n"}, {2: "b"}, {1: None, None: "m"}, {3: "c"}, {1: "d", 2: None}]
-    states = [{}]
+def commit_all(table, commits):
+    """Commit dictionaries of changes, and check both readable versions after each."""
+    state = {}
     for version, changes in enumerate(commits):
-        table.commit(version, spark.createDataFrame(changes.items(), SCHEMA), F.isnull("value"))
-        states.append({key: value for key, value in (states[-1] | changes).items() if value})
-    assert list(tmp_path.glob("snapshot-*"))
-    for version, state in enumerate(states, -1):
-        assert_rows(table.read(version), state.items())
+        rows = table.spark.createDataFrame(changes.items(), SCHEMA)
+        table.commit(version, rows, F.isnull("value"))
+        assert_rows(table.read(version - 1), state.items())
+        state = {key: value for key, value in (state | changes).items() if value}
+        assert_rows(table.read(), state.items())
+
+
+def test_a_keyed_table_merges_its_commits_and_removes_the_superseded_ones(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ("key",), merge_every=2)
+    changes = [{1: "a", None: "n"}, {2: "b"}, {1: None, None: "m"}, {3: "c"}, {1: "d", 2: None}]
+    commit_all(table, [*changes, {4: "e"}])
+    spans = {"-".join(folder.name.split("-")[1:4]) for folder in tmp_path.iterdir()}
+    assert spans == {"0-to-3", "4-to-4", "5-to-5"}
+    with pytest.raises(ValueError, match="does not hold version 1"):
+        table.read(1)
+
+
+def test_folders_of_an_earlier_run_are_left_to_their_owner(spark, tmp_path, monkeypatch):
+    table, rows = KeyedTable(spark, str(tmp_path), SCHEMA, ("key",), merge_every=2), spark.range(1)
+    for version in range(4):
+        table.commit(version, rows.selectExpr("id AS key", f"'{version}' AS value"))
+        if version == 0:
+            monkeypatch.setattr(keyed_table, "_own_folders", set())
+    assert table.superseded_folders() == [f"{tmp_path}/commits-0-to-0-buckets-8"]
 
 
 def test_a_failed_commit_is_invisible_and_a_repeated_one_does_nothing(spark, tmp_path):
@@ -96,6 +119,49 @@ def test_stored_values_are_attached_to_a_batch(spark, tmp_path, configure, small
     assert_rows(attached, [(0, "a"), (1, "B"), (2, None), (3, None)])
 
 
+def test_a_batch_too_large_to_broadcast_does_not_shuffle_the_table(
+    spark, tmp_path, as_if_large, configure
+):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ("key",))
+    for version in range(3):
+        keys = spark.range(0, 900, version + 1)
+        table.commit(version, keys.selectExpr("id AS key", f"'{version}' AS value"))
+    configure({"spark.sql.shuffle.partitions": 13})
+
+    attached = table.attach(spark.range(300, 304).toDF("key").distinct(), 2, "value")
+
+    plan = physical_plan(attached)
+    assert plan.count("Exchange") == 1 and plan.count("GreaterThanOrEqual(key,300)") == 3
+    assert_rows(attached, [(300, "2"), (301, "0"), (302, "1"), (303, "2")])
+
+
+def test_a_sorted_table_reads_only_the_spans_of_the_wanted_keys(spark, tmp_path, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    rows = spark.range(8_000, numPartitions=8).selectExpr("id % 2 * id AS key", "'x' AS value")
+    table = SortedTable(spark, str(tmp_path), SCHEMA, "key")
+    table.write(rows)
+
+    def near(*keys):
+        return table.rows_near(spark.createDataFrame([(key,) for key in keys], "key BIGINT"))
+
+    assert re.search(r"PartitionFilters: \[[^]]*span", physical_plan(near(3_001, 7_999)))
+    assert near(3_001, 7_999).count() < 3_000 and near(-5, None).count() == 0
+    assert near(0, 4_001).where("key IN (0, 4001)").count() == 4_001
+    assert len(table.read().inputFiles()) == 8
+
+
+def test_an_operator_leaves_only_the_tables_that_its_result_reads(spark):
+    @tidy
+    def operator():
+        tables.append(materialize(spark.range(3)))
+        tables.append(materialize(tables[0].df))
+        return tables[1].df
+
+    tables = []
+    assert operator().count() == 3
+    assert [files_of(table)[0].exists() for table in tables] == [False, True]
+
+
 def test_scratch_tables_are_measured_and_lie_in_the_shared_folder(spark):
     wide = spark.range(100).selectExpr("id", "array_repeat(struct(repeat('A', 100)), 10) AS nested")
     table = materialize(wide, greatest=F.max("id"))
@@ -118,6 +184,7 @@ def test_short_lived_tables_go_and_others_stay(spark):
     assert lasting.df.count() == 3
 
 
-def test_too_many_settings_are_refused_and_not_cut_off(spark):
+def test_too_many_settings_are_refused_and_not_cut_off(spark, configure):
+    configure({MAX_PLAN_SETTINGS.name: 3})
     with pytest.raises(ValueError, match="more than 3"):
-        collect_settings(spark.range(4), "numbers", limit=3)
+        collect_settings(spark.range(4), "numbers")
