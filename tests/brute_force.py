@@ -115,6 +115,20 @@ def best_overlap(a, b):
     return max((-table[i][j], i, j) for i, j in ends)
 
 
+def overlap_alignment(a, b):
+    """Score, ends and gapped stretches of the best overlap."""
+    table = cost_table(a, b, mismatch=2, gap=3, match=-1, border=0)
+    ends = [(len(a), j) for j in range(len(b) + 1)] + [(i, len(b)) for i in range(len(a))]
+    _, i, j = best = max((-table[i][j], i, j) for i, j in ends)
+    upper = lower = ""
+    while i and j:
+        moves = [(1, 1, -1 if a[i - 1] == b[j - 1] else 2), (1, 0, 3), (0, 1, 3)]
+        da, db = next((x, y) for x, y, price in moves if table[i - x][j - y] + price == table[i][j])
+        i, j = i - da, j - db
+        upper, lower = (a[i] if da else "-") + upper, (b[j] if db else "-") + lower
+    return *best, upper, lower
+
+
 def within_edits(a, b, edits):
     """Whether at most ``edits`` edits turn one text into the other."""
     common = next((i for i, (x, y) in enumerate(zip(a, b, strict=False)) if x != y), None)

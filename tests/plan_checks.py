@@ -7,14 +7,14 @@ version; estimates and models are held to their error bounds and to held-out acc
 import math
 import re
 from collections import Counter, defaultdict
-from itertools import combinations, product
+from itertools import combinations, pairwise, product
 from statistics import median_low
 
 import numpy as np
 import pyarrow.parquet as pq
 
 from tests import brute_force
-from tests.brute_force import alignment_columns, alignment_cost, canonical
+from tests.brute_force import alignment_columns, alignment_cost, canonical, mirror
 from tests.compare import assert_rows, rows_of
 
 
@@ -100,6 +100,27 @@ def align_overlap_score(df, data_dir):
     assert_rows(df, [(n, *brute_force.best_overlap(a, b)) for n, a, b in filled])
 
 
+def read_link_alignments(df, data_dir):
+    """All links are compared, and the alignments of an even spread of them."""
+    reads, holders = short_reads(data_dir), defaultdict(set)
+    for read_id, seq in reads.items():
+        for _, bases in brute_force.windows(seq, 21):
+            holders[min(bases, mirror(bases))].add((read_id, bases))
+    links = {
+        (src, dst, "+" if own == other else "-")
+        for found in holders.values()
+        if 3 <= len(dict(found)) <= 29
+        for (src, own), (dst, other) in combinations(sorted(found), 2)
+        if src != dst
+    }
+    rows = sorted(rows_of(df))
+    assert [row[:3] for row in rows] == sorted(links)
+    for src, dst, strand, *alignment in rows[:: len(rows) // 150 + 1]:
+        turned = reads[dst][::-1].translate(str.maketrans("ACGTacgt", "TGCAtgca"))
+        oriented = reads[dst] if strand == "+" else turned
+        assert tuple(alignment) == brute_force.overlap_alignment(reads[src], oriented)
+
+
 def alignment_substitutions(df, data_dir):
     names = defaultdict(lambda: "other", {letter: letter.upper() for letter in "ACGTNacgtn"})
     names[None] = "gap"
@@ -205,6 +226,70 @@ def contig_assembly(df, data_dir):
     assert len(supported.intersection(spelled)) >= 0.9 * len(supported)
 
 
+def contig_gap_filling(df, data_dir):
+    reads = [*short_reads(data_dir).values(), *long_reads(data_dir).values()]
+    plain = (re.sub("[^ACGT]", "N", seq.encode().upper().decode()) for seq in reads)
+    both_strands = [f"{seq} {mirror(seq)}" for seq in plain]
+    depths = kmer_depths(sequences(data_dir, "ref_contigs"))
+
+    def filling(gap):
+        flanks = gap.string[: gap.start()][-21:], gap.string[gap.end() :][:21]
+        if [depths[kmer] for flank in flanks for kmer in canonical(flank)] != [1, 1]:
+            return None
+        left, right = map(str.upper, flanks)
+        votes = Counter(
+            letters
+            for seq in both_strands
+            if all(0 <= seq.find(flank) == seq.rfind(flank) for flank in (left, right))
+            for letters in re.findall(f"{left}([ACGT]*){right}", seq)
+        )
+        return next((x for x, n in votes.items() if n >= 2 and 2 * n > votes.total()), None)
+
+    def filled(seq):
+        gaps = [(gap, filling(gap)) for gap in re.finditer("[Nn]+", seq or "")]
+        closed = [(gap, letters) for gap, letters in gaps if letters is not None]
+        for gap, letters in reversed(closed):
+            seq = seq[: gap.start()] + letters + seq[gap.end() :]
+        return seq, len(gaps), len(closed)
+
+    contigs = table(data_dir, "ref_contigs", "contig_id", "seq")
+    assert_rows(df, [(contig_id, *filled(seq)) for contig_id, seq in contigs])
+
+
+def contig_scaffolding(df, data_dir):
+    contigs, places = dict(table(data_dir, "ref_contigs", "contig_id", "seq")), defaultdict(list)
+    for contig_id, seq in contigs.items():
+        for _, bases in brute_force.windows(seq or "", 21):
+            places[bases].append((contig_id, True))
+            places[mirror(bases)].append((contig_id, False))
+    bridges = defaultdict(Counter)
+    for seq in long_reads(data_dir).values():
+        matches = defaultdict(list)
+        for _, bases in brute_force.windows(seq, 21):
+            if len(places[bases]) == 1:
+                matches[places[bases][0][0]].append(places[bases][0][1])
+        hits = [(n, 2 * sum(x) < len(x)) for n, x in matches.items() if len(x) >= 50]
+        for (a, a_turned), (b, b_turned) in pairwise(hits):
+            bridges[a, a_turned][b, b_turned] += 1
+            bridges[b, not b_turned][a, not a_turned] += 1
+    best = {
+        own: other
+        for own, counts in bridges.items()
+        for other, n in counts.items()
+        if n >= 2 and sum(rival >= n for rival in counts.values()) == 1
+    }
+    following = {a: b for a, b in best.items() if best.get((b[0], not b[1])) == (a[0], not a[1])}
+    placed = {}
+    for start in sorted(product(contigs, (False, True))):
+        walk = [start]
+        while following.get(walk[-1], start) != start:
+            walk.append(following[walk[-1]])
+        if (is_ring := walk[-1] in following) or start not in following.values():
+            for pos, (contig_id, turned) in enumerate(walk, 1):
+                placed.setdefault(contig_id, (contig_id, start[0], pos, "+-"[turned], is_ring))
+    assert_rows(df, placed.values())
+
+
 def long_read_consensus(df, data_dir):
     """Every read comes back, and the reads agree on their k-mers at least as well as before."""
     before, rows = long_reads(data_dir), df.collect()
