@@ -31,7 +31,7 @@ def find_copies(
     the one with the smallest or the largest id. A null id stays only if its group has no other.
     Null and empty texts are equal. Other odd rows follow ``documents``.
     """
-    runs = _sorted_runs(_contents(docs, normalise), keep)
+    runs = _sorted_runs(_with_parts(_contents(docs, normalise)), keep)
     same_run = Window.partitionBy("lead", "hash", "part", "run")
     rows = materialize(
         runs.select(
@@ -52,13 +52,12 @@ def find_copies(
     merged = _compare_neighbours(heads, ["hash"], keep).select(
         "hash",
         "part",
-        F.col("part_run"),
+        F.col("part_run").alias("run"),
         F.col("opens").alias("opens_all"),
         _best_id(keep).over(whole_run).alias("keep_id_of_all"),
         F.sum("group_size").over(whole_run).alias("size_of_all"),
     )
-    parts = merged.withColumnRenamed("part_run", "run")
-    return lookup(rows.drop("content"), parts, ["hash", "part", "run"], "left").selectExpr(
+    return lookup(rows.drop("content"), merged, ["hash", "part", "run"], "left").selectExpr(
         "doc_id",
         "coalesce(keep_id_of_all, keep_id) AS keep_id",
         "coalesce(size_of_all, group_size) AS group_size",
@@ -71,28 +70,28 @@ def drop_copies(
     docs: DataFrame, keep: Keep = "smallest", normalise: Normalise = lambda text: text
 ) -> DataFrame:
     """The rows that ``find_copies`` keeps, with all their columns."""
-    runs = _sorted_runs(_contents(docs, normalise, whole_row()), keep)
-    heads = materialize(runs.where("opens").select("row", "part")).df
-    again = _contents(heads.where("part > 0").select("row.*"), normalise, whole_row())
-    merged = _compare_neighbours(again.withColumn("hash", F.xxhash64("content")), ["hash"], keep)
-    return heads.where("part = 0").select("row.*").union(merged.where("opens").select("row.*"))
+    parted = _with_parts(_contents(docs, normalise, whole_row()))
+    whole = _sorted_runs(parted.where("part = 0"), keep).where("opens")
+    split = _sorted_runs(parted.where("part > 0"), keep).where("opens")
+    merged = _compare_neighbours(split, ["hash"], keep).where("opens")
+    return whole.select("row.*").union(merged.select("row.*"))
 
 
 def _contents(docs: DataFrame, normalise: Normalise, *more: Column) -> DataFrame:
     return docs.select("doc_id", normalise(whole_text()).cast("binary").alias("content"), *more)
 
 
-def _sorted_runs(contents: DataFrame, keep: Keep) -> DataFrame:
-    """Sort and compare. ``part`` is 0 for a text that lies in one range, and from 1 otherwise."""
-    keys = ["lead", "hash", "part"]
+def _with_parts(contents: DataFrame) -> DataFrame:
+    """Add the keys of the sort. ``part`` is 0 for a text that lies in one range, else from 1."""
     hashed = contents.withColumn("hash", F.xxhash64("content"))
     part = F.pmod(F.xxhash64("doc_id", F.spark_partition_id()), F.col("n_parts")) + 1
-    ranged = (
-        hashed.join(F.broadcast(_crowded_hashes(hashed)), "hash", "left")
-        .withColumns({"lead": F.substring("content", 1, _LEAD_BYTES), "part": F.zeroifnull(part)})
-        .repartitionByRange(*keys)
-    )
-    return _compare_neighbours(ranged, keys, keep)
+    keys = {"lead": F.substring("content", 1, _LEAD_BYTES), "part": F.zeroifnull(part)}
+    return hashed.join(F.broadcast(_crowded_hashes(hashed)), "hash", "left").withColumns(keys)
+
+
+def _sorted_runs(parted: DataFrame, keep: Keep) -> DataFrame:
+    keys = ["lead", "hash", "part"]
+    return _compare_neighbours(parted.repartitionByRange(*keys), keys, keep)
 
 
 def _crowded_hashes(hashed: DataFrame) -> DataFrame:

@@ -24,7 +24,7 @@ from strandloom.llm.shingles import Similarity, profiles, shingle_sets
 from strandloom.operators.components import component_labels
 from strandloom.operators.joins import lookup
 from strandloom.operators.skew import Expansion
-from strandloom.sources.scratch import Stored, materialize
+from strandloom.sources.scratch import Stored, materialize, tidy
 
 DEFAULT_SIMILARITY = Similarity()
 
@@ -56,6 +56,7 @@ def drop_near_copies(
     return kept.dropDuplicates(["doc"]).select("row.*")
 
 
+@tidy
 def _grouped(docs: DataFrame, similarity: Similarity, page_sets: int) -> DataFrame:
     """``(doc, size, first, component_size)`` of every row; a null id is first only if all are."""
     texts = keyed_texts(docs)
@@ -75,9 +76,10 @@ def _grouped(docs: DataFrame, similarity: Similarity, page_sets: int) -> DataFra
     members = materialize(_labelled(sets.select("id", "digest", "doc", "n_rows"), labels)).df
     names = members.groupBy("label").agg(first.alias("first"), F.sum("n_rows").alias("total"))
     named = lookup(members.select("digest", "label"), names, "label")
-    return lookup(rows.select("doc", "size", "digest"), named, "digest", "left").selectExpr(
+    grouped = lookup(rows.select("doc", "size", "digest"), named, "digest", "left").selectExpr(
         "doc", "size", "coalesce(first, doc) AS first", "coalesce(total, 1) AS component_size"
     )
+    return materialize(grouped).df
 
 
 def _set_labels(sets: DataFrame, texts: DataFrame, similarity: Similarity, page_sets: int) -> Stored:

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from strandloom.llm.documents import doc_key, whole_row, whole_text, words_of
 from strandloom.llm.draws import exponential
-from strandloom.llm.ordering import running_totals
 from strandloom.operators.joins import lookup
-from strandloom.sources.scratch import materialize
+from strandloom.operators.ordering import running_totals
+from strandloom.sources.scratch import materialize, tidy
 
 
 @dataclass(frozen=True)
@@ -36,31 +36,32 @@ class Mix:
     seed: int = 0
 
 
+@tidy
 def plan_mix(docs: DataFrame, mix: Mix) -> DataFrame:
     """``(doc_id, size, source_size, target, taken, copies, source)`` of every row, in words.
 
-    Documents are taken whole, so a source misses its target by at most half a document. The null
-    source is a source like any other. Repeated rows count separately. A text without words takes
-    part in whole epochs but adds nothing. Reruns agree. Other odd rows follow ``documents``.
+    A document is taken whole and with all rows that repeat it in its source, so a source misses its
+    target by at most half of one. The null source is a source like any other. A text without words
+    takes part in whole epochs but adds nothing. Reruns agree. Other odd rows follow ``documents``.
     """
-    return _with_copies(materialize(_drawn(docs, mix)).df, mix).select(
+    drawn = materialize(_drawn(docs, mix)).df
+    return drawn.join(_copies(drawn, mix), ["origin", "doc"]).selectExpr(
         "doc.doc_id",
         "size",
         "source_size",
         "target",
-        (F.col("copies") * F.col("size")).alias("taken"),
+        "copies * size AS taken",
         "copies",
         "origin.source",
     )
 
 
+@tidy
 def mix_sources(docs: DataFrame, mix: Mix) -> DataFrame:
     """Every row, with all its columns, as many times as ``plan_mix`` takes it."""
-    row_id = F.monotonically_increasing_id().alias("row_id")
-    rows = materialize(_drawn(docs, mix, whole_row(), row_id)).df
-    taken = _with_copies(rows.drop("row"), mix).where("copies > 0").select("row_id", "copies")
-    repeats = F.explode(F.sequence(F.lit(1), "copies"))
-    return rows.join(taken, "row_id").select("row", repeats).select("row.*")
+    taken = _copies(_drawn(docs, mix), mix).where("copies > 0")
+    rows = docs.select(_origin(), doc_key(), whole_row()).join(taken, ["origin", "doc"])
+    return rows.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 
 def cycled_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
@@ -77,25 +78,33 @@ def word_variety() -> Column:
     return F.log(F.size(F.array_distinct(words)) + 2) / F.log(F.size(words) + 2)
 
 
-def _drawn(docs: DataFrame, mix: Mix, *more: Column) -> DataFrame:
+def _origin() -> Column:
+    """Inside a struct, the null source joins like any other."""
+    return F.struct("source").alias("origin")
+
+
+def _drawn(docs: DataFrame, mix: Mix) -> DataFrame:
     measured = docs.select(
         doc_key(),
-        F.struct("source").alias("origin"),
+        _origin(),
         F.size(words_of(whole_text())).cast("long").alias("size"),
         F.nanvl(mix.quality.cast("double"), F.lit(0.0)).alias("quality"),
-        *more,
     )
     key = F.when(F.col("quality") > 0, exponential("doc", "mix", mix.seed) / F.col("quality"))
     return measured.withColumn("key", key.otherwise(float("inf")))
 
 
-def _with_copies(drawn: DataFrame, mix: Mix) -> DataFrame:
-    ordered = running_totals(drawn, ["origin"], ["key", "doc"], words_before=F.col("size"))
+def _copies(drawn: DataFrame, mix: Mix) -> DataFrame:
+    """``(origin, doc, source_size, target, copies)``, stored."""
+    by_document = drawn.groupBy("origin", "doc")
+    units = materialize(by_document.agg(F.sum("size").alias("size"), F.min("key").alias("key"))).df
+    ordered = running_totals(units, ["origin"], ["key", "doc"], words_before=F.col("size"))
     epochs = F.floor(F.zeroifnull(F.try_divide("target", "source_size")))
     rest = F.col("target") - epochs * F.col("source_size")
     sampled = F.col("words_before") + F.col("size") / 2 < rest
-    planned = lookup(ordered, _targets(drawn, mix), "origin")
-    return planned.withColumn("copies", epochs + sampled.cast("long"))
+    copies = (epochs + sampled.cast("long")).alias("copies")
+    planned = lookup(ordered, _targets(units, mix), "origin", hot_in=units)
+    return materialize(planned.select("origin", "doc", "source_size", "target", copies)).df
 
 
 def _targets(drawn: DataFrame, mix: Mix) -> DataFrame:
@@ -104,7 +113,7 @@ def _targets(drawn: DataFrame, mix: Mix) -> DataFrame:
     Sources reach their caps in the order of cap over weight. Supposing the first few capped gives
     a level for the others, and the highest such level is the one that spends the budget.
     """
-    weights = mix.weights.where("weight > 0").groupBy(F.struct("source").alias("origin"))
+    weights = mix.weights.where("weight > 0").groupBy(_origin())
     sizes = drawn.groupBy("origin").agg(F.sum("size").alias("source_size"))
     sources = materialize(
         sizes.join(weights.agg(F.max("weight").cast("double").alias("weight")), "origin", "left"),

@@ -11,15 +11,15 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strandloom.functions.scalars import sorted_list
 from strandloom.llm import words
 from strandloom.llm.documents import whole_text
-from strandloom.llm.ordering import totals_across_shards
 from strandloom.llm.tokenizing import TokenizerFile
-from strandloom.sources.scratch import materialize
+from strandloom.operators.joins import lookup
+from strandloom.sources.scratch import materialize, tidy
 
 _PIECE_SCHEMA = "doc_id BIGINT, piece INT, start BIGINT, length BIGINT, ids BINARY"
 
@@ -70,20 +70,29 @@ def cut_pieces(docs: DataFrame, tokenizer: TokenizerFile, capacity: int, end_id:
     return texts.mapInArrow(cut, _PIECE_SCHEMA)
 
 
+@tidy
 def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to pieces as ``cut_pieces`` gives them.
 
     Each piece takes the planned slot of its rank among the pieces of its length. Those are
-    interchangeable, so they are ranked as they lie in storage, and a common length is never
-    gathered in one task.
+    interchangeable, so each task stores its own in the order of their lengths, and a rank is the
+    place in that order plus a shift. A common length is never gathered in one task.
     """
-    stored = materialize(pieces.withColumn("shard", F.spark_partition_id())).df
-    plan = plan_best_fit(dict(stored.groupBy("length").count().take(capacity + 1)), capacity)
+    placed = pieces.sortWithinPartitions("length").withColumns(
+        {"shard": F.spark_partition_id(), "place": F.monotonically_increasing_id()}
+    )
+    stored = materialize(placed).df
+    by_run = stored.groupBy("length", "shard")
+    runs = materialize(by_run.agg(F.count("*").alias("size"), F.min("place").alias("first"))).df
+    through_run = F.sum("size").over(Window.partitionBy("length").orderBy("shard"))
+    shift = (through_run - F.col("size") - F.col("first")).alias("shift")
+    plan = plan_best_fit(dict(runs.groupBy("length").sum("size").take(capacity + 1)), capacity)
     schema = pa.schema((name, pa.int64()) for name in Slots._fields)
     slots = pa.Table.from_pylist([each._asdict() for each in plan], schema)
     nth = "(rank - first_rank)"
     return (
-        totals_across_shards(stored, ["length"], ["doc_id", "piece"], rank=F.lit(1))
+        lookup(stored, runs.select("length", "shard", shift), ["length", "shard"])
+        .withColumn("rank", F.col("place") + F.col("shift"))
         .join(F.broadcast(pieces.sparkSession.createDataFrame(slots)), "length")
         .where("rank >= first_rank AND rank < end_rank")
         .select(
