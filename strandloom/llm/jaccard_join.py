@@ -50,7 +50,7 @@ def similar_groups(
 def drop_near_copies(
     docs: DataFrame, similarity: Similarity = DEFAULT_SIMILARITY, page_sets: int = PAGE_SETS
 ) -> DataFrame:
-    """One row of each component of ``similar_groups``, that of the smallest id, with all columns."""
+    """One whole row of each component of ``similar_groups``, that of the smallest id."""
     firsts = _grouped(docs, similarity, page_sets).where("doc = first").select("doc")
     kept = docs.select(doc_key(), whole_row()).join(firsts, "doc", "left_semi")
     return kept.dropDuplicates(["doc"]).select("row.*")
@@ -82,7 +82,9 @@ def _grouped(docs: DataFrame, similarity: Similarity, page_sets: int) -> DataFra
     return materialize(grouped).df
 
 
-def _set_labels(sets: DataFrame, texts: DataFrame, similarity: Similarity, page_sets: int) -> Stored:
+def _set_labels(
+    sets: DataFrame, texts: DataFrame, similarity: Similarity, page_sets: int
+) -> Stored:
     """``(id, label)`` of the sets that have a link, with one label per component."""
     entries = _shared_prefix_entries(sets, similarity.ratio)
     points = sets.select("id", "size", "counts")
@@ -158,7 +160,8 @@ def _page(n_pages: Column) -> Column:
 
 
 def _labelled(rows: DataFrame, labels: Stored) -> DataFrame:
-    return rows.join(labels.join_side(), "id", "left").withColumn("label", F.coalesce("label", "id"))
+    joined = rows.join(labels.join_side(), "id", "left")
+    return joined.withColumn("label", F.coalesce("label", "id"))
 
 
 def _search(points: DataFrame, ratio: Fraction, best_only: bool) -> DataFrame:

@@ -39,7 +39,7 @@ class Slots(NamedTuple):
 
 
 def cut_pieces(docs: DataFrame, tokenizer: TokenizerFile, capacity: int, end_id: int) -> DataFrame:
-    """``(doc_id, piece, start, length, ids)``: each row's tokens and ``end_id``, in pieces that fit.
+    """``(doc_id, piece, start, length, ids)``: each row's tokens and ``end_id``, cut to fit.
 
     All pieces but the first have ``capacity`` tokens. ``ids`` holds them as little-endian unsigned
     32-bit integers. A null or empty text is ``end_id`` alone. A repeated row is cut as often as it

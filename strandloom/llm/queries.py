@@ -46,7 +46,7 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bytes and tokens of each document, and whether it has over 512; starts with an empty cache."""
+    """Bytes and tokens of each document, and whether it has over 512, from an empty cache."""
     cache = scratch_path(spark, "token-counts")
     counts = count_tokens(load_documents(spark, data_dir), TokenizerFile.load(), cache)
     return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT).drop("cached")
@@ -86,5 +86,5 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def training_mix(docs: DataFrame) -> Mix:
-    """One and a half times the corpus, from sources weighted 3, 1, 2 in turn, in up to two epochs."""
+    """One and a half times the corpus, in up to two epochs, with weights of 3, 1, 2 in turn."""
     return Mix(cycled_weights(docs, (3, 1, 2)), word_variety(), share=1.5, max_epochs=2)

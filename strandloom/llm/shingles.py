@@ -93,7 +93,8 @@ def _commonness(texts: DataFrame, width: int) -> np.ndarray:
             recurs = counts > 1
             yield pa.record_batch({"cell": _sketch_cells(shingles[recurs]), "n": counts[recurs]})
 
-    totals = texts.select("text").mapInArrow(count, "cell BIGINT, n BIGINT").groupBy("cell").sum("n")
+    partial = texts.select("text").mapInArrow(count, "cell BIGINT, n BIGINT")
+    totals = partial.groupBy("cell").sum("n")
     cells, counts = (column.to_numpy() for column in totals.toArrow().columns)
     table = np.zeros(_SKETCH_CELLS, np.uint8)
     table[cells] = 4 * np.log2(counts)

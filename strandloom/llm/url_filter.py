@@ -25,7 +25,9 @@ def rule_table(spark: SparkSession, rules: Iterable[tuple[str, str, str]]) -> Da
 
 
 @tidy
-def judge_pages(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None = None) -> DataFrame:
+def judge_pages(
+    pages: DataFrame, rules: DataFrame, redirects: DataFrame | None = None
+) -> DataFrame:
     """``(page_id, host, path, rule, verdict, alias_group, inherited_from)`` of every row.
 
     ``pages`` has ``(page_id, url, html)``, and ``rules`` has ``(action, host, path)`` with the

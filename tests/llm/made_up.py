@@ -1,4 +1,4 @@
-"""Small corpora made up for the tests. The prose is random syllables, and the junk is deliberate."""
+"""Small corpora made up for the tests. The prose is random syllables; the junk is deliberate."""
 
 import random
 

@@ -1,4 +1,4 @@
-"""Sorting finds the groups that a dictionary of texts does, also when one text fills many ranges."""
+"""Sorting finds the groups that a dictionary does, also when one text fills many ranges."""
 
 import hashlib
 from collections import defaultdict

@@ -59,7 +59,8 @@ def likenesses(spark, pairs, scheme):
 def test_likeness_falls_with_edit_distance(spark):
     draw = random.Random(12)
     text = made_up.prose(draw, 3_000)
-    others = [*(made_up.edited(draw, text, n) for n in (0, 30, 150, 500)), made_up.prose(draw, 3_000)]
+    others = [made_up.edited(draw, text, edits) for edits in (0, 30, 150, 500)]
+    others.append(made_up.prose(draw, 3_000))
     found = likenesses(spark, [(text, other) for other in others], OrderMinHash(n_slots=256))
     assert 1 == found[0] > found[1] > 0.8 > found[2] > found[3] > 0.05 > found[4]
 

@@ -54,7 +54,8 @@ def test_words_are_found_and_told_apart(texts, lower, kind):
 def test_shingle_sets_overlap_as_their_words_do(texts, width):
     hashed = [set(members.tolist()) for members in shingle_sets(sliced(texts), width)]
     plain = [brute_force.shingles(text, width) for text in texts]
-    assert [len(a & b) for a in hashed for b in hashed] == [len(a & b) for a in plain for b in plain]
+    found, expected = ([len(a & b) for a in sets for b in sets] for sets in (hashed, plain))
+    assert found == expected
 
 
 def test_blocks_hold_every_row_once_and_cut_none():

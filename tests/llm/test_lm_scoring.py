@@ -77,7 +77,8 @@ def is_held_out(doc_id):
 
 def test_odd_rows(odd_docs, odd_rows, tokenizer, library_ids):
     scored = score_documents(odd_docs, tokenizer, F.col("doc_id") % 4 == 0)
-    assert_rows(scored.drop("score", "n_subwords"), brute_force.unigram_scores(odd_rows, is_held_out))
+    yardstick = brute_force.unigram_scores(odd_rows, is_held_out)
+    assert_rows(scored.drop("score", "n_subwords"), yardstick)
     lowered = ((n, (text or "").encode().lower().decode()) for n, text, _ in odd_rows)
     sizes = [(doc_id, len(library_ids(text)) + 1, True) for doc_id, text in lowered]
     assert_rows(scored.selectExpr("doc_id", "n_subwords", "score BETWEEN -1e7 AND -1e-3"), sizes)
