@@ -55,9 +55,9 @@ def align_read_files(
 ) -> DataFrame:
     """Write ``lines``, ``malformed``, ``index``, ``links`` and ``alignments``; return the last.
 
-    The text is parsed once, into the first table.
-    A table is reused if an earlier run completed it from the same files and the same arguments,
-    as far as they bear on it. So a stopped run resumes, and a change of costs only aligns again.
+    The text is parsed once, into the first table. A table is reused if an earlier run completed it
+    from the same files and the same arguments, as far as they bear on it. So a stopped run resumes,
+    and a change of costs only aligns again.
     """
     files.check_output_spares_input(spark, input_path, output_path)
     bounds, costs = CoverageBounds(coverage), Costs(mismatch_cost, gap_cost)

@@ -71,8 +71,8 @@ def _measured_coverage(reads: DataFrame, k: int) -> int:
 
     Each k-mer counts once, so a molecule with very many copies hardly moves the figure.
     """
-    shared = read_keys(reads.select("seq"), k, "canonical").groupBy("kmer").count().where("count > 1")
-    quartile = shared.agg(F.ceil(F.percentile("count", 0.75))).first()[0]
+    holders = read_keys(reads.select("seq"), k, "canonical").groupBy("kmer").count()
+    quartile = holders.where("count > 1").agg(F.ceil(F.percentile("count", 0.75))).first()[0]
     return max(quartile or 0, DEFAULT_BOUNDS.coverage)
 
 
@@ -150,7 +150,7 @@ def _stretches(overlaps: Stored, reads: Stored, k: int, max_divergence: float) -
 
 
 def _align(stretches: DataFrame, max_divergence: float) -> DataFrame:
-    """The stretches ``[start, stop)`` that align well, with column ``kinds`` and the partner's side.
+    """The stretches ``[start, stop)`` that align well, with their ``kinds`` and ``aln_b``.
 
     An inner piece is aligned end to end. A head or a tail goes on until either read ends, and
     counts only if its alignment runs through its anchor.

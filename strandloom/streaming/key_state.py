@@ -22,7 +22,8 @@ def advance_keys(
     """
     values = f"ARRAY<{entries.schema[value].dataType.simpleString()}>"
     schema = f"kmer BIGINT, before {values}, after {values}"
-    state = KeyedTable(entries.sparkSession, f"{path}/keys", schema, ("kmer",), transient=("before",))
+    spark = entries.sparkSession
+    state = KeyedTable(spark, f"{path}/keys", schema, ("kmer",), transient=("before",))
     arrived = smallest_per_key(entries, ["kmer"], [value], bounds.repeat)
     joined = F.slice(F.sort_array(F.concat("after", "entries")), 1, bounds.repeat)
     merged = state.attach(arrived, batch_id - 1, "after").select(

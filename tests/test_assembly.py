@@ -96,10 +96,12 @@ def test_consensus_removes_most_errors_of_noisy_reads(spark, draw):
 def test_reads_mend_the_planted_errors_of_a_draft(spark, draw):
     genome = made_up.dna(draw, 600)
     draft = made_up.with_letter(made_up.with_substitution(genome, 200), 400, "N")
-    seqs = made_up.shotgun(draw, genome, 120, 10) + [made_up.with_substitution(genome, 300)[250:350]]
+    seqs = made_up.shotgun(draw, genome, 120, 10)
+    seqs.append(made_up.with_substitution(genome, 300)[250:350])
     reads = spark.createDataFrame(enumerate(seqs), "read_id BIGINT, seq STRING")
+    contigs = spark.createDataFrame([(7, draft)], "contig_id BIGINT, seq STRING")
 
-    calls = call_differences(reads, spark.createDataFrame([(7, draft)], "contig_id LONG, seq STRING"))
+    calls = call_differences(reads, contigs)
 
     expected = [(7, place + 1, draft[place], genome[place]) for place in (200, 400)]
     assert_rows(calls.select("contig_id", "pos", "draft_base", "read_base"), expected)

@@ -50,8 +50,9 @@ def test_six_hundred_taxa_are_told_apart(spark, draw):
     genomes = [(n, made_up.dna(draw, 200), f"taxon {n}") for n in range(600)]
     known = spark.createDataFrame(genomes, "read_id BIGINT, seq STRING, taxon STRING")
     model = taxon_model.train(known.drop("taxon"), known.drop("seq"))
+    reads = known.selectExpr("read_id", "substr(seq, 50, 90) AS seq")
 
-    predicted = taxon_model.classify(known.selectExpr("read_id", "substr(seq, 50, 90) AS seq"), model)
+    predicted = taxon_model.classify(reads, model)
 
     assert_rows(predicted.select("read_id", "taxon"), [(n, taxon) for n, _, taxon in genomes])
 

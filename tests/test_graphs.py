@@ -77,7 +77,8 @@ def test_evidence_is_rated_by_the_kmers_that_its_reads_share(spark):
     reads = spark.createDataFrame(enumerate(seqs), "read_id BIGINT, seq STRING")
     claims = [(0, 1, "true"), (0, 1, "true"), (1, 2, "true"), (2, 2, "true")]
     claims += [(0, 3, "false"), (0, 4, "false"), (0, 99, None)]
+    edges = spark.createDataFrame(claims, "src BIGINT, dst BIGINT, attr STRING")
 
-    report = evidence_report(reads, spark.createDataFrame(claims, "src LONG, dst LONG, attr STRING"))
+    report = evidence_report(reads, edges)
 
     assert_rows(report, [("true", 2, 2, 2, 7.5), ("false", 2, 1, 0, 0.0), (None, 1, 0, 0, None)])
