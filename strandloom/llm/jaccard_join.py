@@ -4,9 +4,10 @@ Equal sets are merged first. The others are dealt into cells by their rarest shi
 two linked sets meet in some cell. There an R-tree over their count vectors bounds the overlaps, and
 the pairs that survive are verified on the whole sets.
 
-A large group of near copies must not cost a pair for every two members, so the search runs twice.
-The first pass verifies only each set's most promising partners, which connects such a group. The
-second verifies every surviving pair that is still in different components.
+A large group of near copies must not cost a pair for every two members. So a quick pass first
+verifies only each set's most promising partners, which connects such a group; it is repeated while
+large groups keep merging. A last, complete pass verifies every surviving pair that is still in
+different components.
 """
 
 from collections.abc import Iterable, Iterator
@@ -31,7 +32,10 @@ DEFAULT_SIMILARITY = Similarity()
 # The sets of one shingle are cut into pages of about this many. A cell is one page or two.
 PAGE_SETS = 256
 
-_FIRST_PASS_PARTNERS = 3
+_QUICK_PARTNERS = 3
+
+# The complete pass copies a set once for each open page of its shingle. Up to this many are cheap.
+_FEW_PAGES = 8
 
 
 def similar_groups(
@@ -86,25 +90,29 @@ def _set_labels(
     sets: DataFrame, texts: DataFrame, similarity: Similarity, page_sets: int
 ) -> Stored:
     """``(id, label)`` of the sets that have a link, with one label per component."""
-    entries = _shared_prefix_entries(sets, similarity.ratio)
+    entries = _shared_prefix_entries(sets, similarity.ratio).df
     points = sets.select("id", "size", "counts")
-
-    paged = entries.df.select(
-        "id",
-        "reach",
-        F.col("id").alias("label"),
-        F.xxhash64("shingle", _page(F.ceil(F.col("n_sets") / page_sets))).alias("cell"),
-    )
-    offers = _search(paged.join(points, "id"), similarity.ratio, best_only=True)
-    labels = component_labels(_verified(_most_promising(offers), sets, texts, similarity))
-
-    undecided = _cells_across_labels(materialize(_labelled(entries.df, labels)).df, page_sets)
-    survivors = _search(undecided.join(points, "id"), similarity.ratio, best_only=False)
-    links = materialize(_verified(survivors, sets, texts, similarity))
-    entries.discard()
-    if not links.rows:
-        return labels
-    return component_labels(links.df.union(labels.df.select("id", "label")))
+    own_page = F.xxhash64("shingle", _page(F.ceil(F.col("n_sets") / page_sets))).alias("cell")
+
+    def with_links(labels: Stored | None, candidates: DataFrame) -> Stored:
+        """The labels once the candidates are verified; the same table if none is a link."""
+        links = _verified(candidates, sets, texts, similarity)
+        if labels is None:
+            return component_labels(links)
+        stored = materialize(links)
+        return component_labels(stored.df.union(labels.df)) if stored.rows else labels
+
+    labels, labelled = None, entries.withColumn("label", F.col("id"))
+    while True:
+        paged = labelled.select("id", "reach", "label", own_page).join(points, "id")
+        offers = _search(paged, similarity.ratio, best_only=True)
+        earlier, labels = labels, with_links(labels, _most_promising(offers))
+        labelled = materialize(_labelled(entries, labels)).df
+        layouts = materialize(_page_layouts(labelled, page_sets), most_open=F.max("n_open"))
+        if labels is earlier or (layouts.metrics["most_open"] or 0) <= _FEW_PAGES:
+            break
+    undecided = _cells_across_labels(labelled, layouts).join(points, "id")
+    return with_links(labels, _search(undecided, similarity.ratio, best_only=False))
 
 
 def _shared_prefix_entries(sets: DataFrame, ratio: Fraction) -> Stored:
@@ -124,15 +132,16 @@ def _shared_prefix_entries(sets: DataFrame, ratio: Fraction) -> Stored:
     return materialize(lookup(Expansion(sets, entries), shared, "shingle").drop("size"))
 
 
-def _cells_across_labels(entries: DataFrame, page_sets: int) -> DataFrame:
-    """Cells in which every two sets of a shingle meet, if their labels differ.
+def _page_layouts(entries: DataFrame, page_sets: int) -> DataFrame:
+    """``(shingle, main_label, n_main, n_open)`` of the shingles whose sets differ in label.
 
-    The sets of the shingle's largest component fill pages of their own, which need not meet each
+    The sets of a shingle's largest component fill pages of their own, which need not meet each
     other. The rest fill the open pages, which come first and meet every page.
     """
-    by_label = entries.groupBy("shingle", "label").count()
-    layouts = (
-        by_label.groupBy("shingle")
+    return (
+        entries.groupBy("shingle", "label")
+        .count()
+        .groupBy("shingle")
         .agg(F.max(F.struct("count", "label")).alias("main"), F.sum("count").alias("total"))
         .where("total > main.count")
         .selectExpr(
@@ -142,6 +151,10 @@ def _cells_across_labels(entries: DataFrame, page_sets: int) -> DataFrame:
             f"ceil((total - main.count) / {page_sets}) AS n_open",
         )
     )
+
+
+def _cells_across_labels(entries: DataFrame, layouts: Stored) -> DataFrame:
+    """Cells in which every two sets of a shingle meet, if their labels differ."""
     is_open, n_open = F.col("label") != F.col("main_label"), F.col("n_open")
     page = F.when(is_open, _page(n_open)).otherwise(n_open + _page(F.col("n_main")))
     n_met = F.when(is_open, n_open + F.col("n_main")).otherwise(n_open)
@@ -210,7 +223,7 @@ def _most_promising(offers: DataFrame) -> DataFrame:
     distinct = offers.repartition("src").groupBy("src", "dst").agg(F.max("bound").alias("bound"))
     best_first = Window.partitionBy("src").orderBy(F.desc("bound"), F.xxhash64("src", "dst"))
     ranked = distinct.withColumn("rank", F.row_number().over(best_first))
-    return ranked.where(F.col("rank") <= _FIRST_PASS_PARTNERS)
+    return ranked.where(F.col("rank") <= _QUICK_PARTNERS)
 
 
 def _verified(

@@ -39,7 +39,9 @@ def test_the_threshold_itself_links_and_one_weak_link_joins_two_tight_groups(spa
     assert_rows(groups.select("doc_id", "component_id"), enumerate([0, 0, 2, 3] + [4] * 14))
 
 
-def test_a_large_group_of_near_copies_costs_few_pairs(spark, monkeypatch):
+def test_large_groups_of_near_copies_cost_few_pairs(spark, monkeypatch):
+    """Every set prefers partners in its own group, but also links with all of the other group."""
+
     def counting(candidates, *more, verified=jaccard_join._verified):
         n_candidates.append(candidates.count())
         return verified(candidates, *more)
@@ -47,14 +49,15 @@ def test_a_large_group_of_near_copies_costs_few_pairs(spark, monkeypatch):
     draw, n_candidates = random.Random(4), []
     monkeypatch.setattr(jaccard_join, "_verified", counting)
     text, other = made_up.prose(draw, 300), made_up.prose(draw, 300)
-    rows = [(n, made_up.edited(draw, text, 1)) for n in range(1, 600)] + [(0, other)] * 2
+    versions = [text, made_up.edited(draw, text, 3)]
+    rows = [(n, f"{versions[n % 2]} {n}") for n in range(1, 600)] + [(0, other)] * 2
     docs = made_up.table(spark, [*rows, (700, None), (701, "")])
 
-    kept = drop_near_copies(docs, page_sets=32)
+    kept = drop_near_copies(docs, page_sets=16)
 
     assert kept.columns == docs.columns
     assert_rows(kept, set(rows_of(docs.where("doc_id IN (0, 1, 700, 701)"))))
-    assert sum(n_candidates) < 4 * len(rows)
+    assert sum(n_candidates) < 8 * len(rows)
 
 
 def test_the_tree_keeps_exactly_the_pairs_that_the_bound_allows():
