@@ -4,6 +4,9 @@ After Xie et al., "Data selection for language models via importance resampling"
 hashed n-grams are fitted, one to the target documents and one to the whole corpus. A document's
 weight is the ratio of its probabilities under the two, and the k largest log weights plus Gumbel
 noise are a sample without replacement in proportion to the weights.
+
+Documents fall into folds, and each is weighed by the target documents of the other folds. Labelled
+documents so have no edge over the rest, and a threshold that suits them suits all.
 """
 
 from collections.abc import Iterable, Iterator
@@ -16,7 +19,7 @@ from pyspark.sql import functions as F
 
 from strandloom.functions.scalars import unit_hash
 from strandloom.llm import words
-from strandloom.llm.documents import DOC_FIELD, doc_key, keyed_texts, whole_row
+from strandloom.llm.documents import DOC_FIELD, doc_key, keyed_texts, whole_row, whole_text
 from strandloom.llm.draws import gumbel
 from strandloom.operators.joins import lookup
 from strandloom.operators.ordering import running_totals
@@ -25,6 +28,9 @@ from strandloom.sources.scratch import Stored, materialize, tidy
 # Pseudo-counts on both sides of a bucket's ratio, which keep rare n-grams near a ratio of 1.
 _PRIOR_COUNT = 5.0
 
+_FOLDS = 4
+_ECHO_WORDS = 3
+
 # What a byte is in the shape of a word: a letter's case, a digit, not ASCII, or else itself.
 _BYTE_CLASS = np.arange(256, dtype=np.uint64)
 for _first, _last in (b"az", b"AZ", b"09", b"\x80\xff"):
@@ -78,10 +84,12 @@ def keep_quality(
 
 def _selection(docs: DataFrame, labels: DataFrame, settings: Resampling) -> DataFrame:
     sample = F.broadcast(_label_sample(labels, settings.max_labels))
-    texts = keyed_texts(docs, F.col("doc_id")).join(sample, "doc_id", "left")
+    fold = F.pmod(F.xxhash64(whole_text()), F.lit(_FOLDS)).alias("fold")
+    texts = keyed_texts(docs, F.col("doc_id"), fold).join(sample, "doc_id", "left")
     weighed = _weighed(texts, _log_ratios(texts, settings.n_buckets), settings.unit_words)
     key = F.col("log_weight") + gumbel("doc", "resample", settings.seed)
-    scored = materialize(weighed.withColumn("sampling_key", key))
+    spread = F.expr("stddev_pop(if(good, log_weight, NULL))")
+    scored = materialize(weighed.withColumn("sampling_key", key), spread=spread)
     share = settings.keep_share
     k = _calibrated_size(scored) if share is None else round(share * scored.rows)
     descending = scored.df.select((-F.col("sampling_key")).alias("negated"))
@@ -107,52 +115,46 @@ def _label_sample(labels: DataFrame, max_labels: int) -> DataFrame:
 
 
 def _log_ratios(texts: DataFrame, n_buckets: int) -> np.ndarray:
-    """Per bucket, the log of its probability in the target over that in the whole corpus."""
+    """Per fold and bucket, the log of its probability in the target over that in the corpus."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(2 * n_buckets, np.int64)
+        counts = np.zeros((_FOLDS + 1) * n_buckets, np.int64)
         for block in words.blocks(batches):
             found = words.Words(block["text"])
-            in_target = np.repeat(block["target"].to_numpy(zero_copy_only=False), found.counts)
-            cells = _ngram_buckets(found, n_buckets) + in_target * n_buckets
-            counts += np.bincount(cells.ravel(), minlength=len(counts))
-        other, target = counts.reshape(2, -1)
-        seen = np.flatnonzero(raw := other + target)
-        yield pa.record_batch({"bucket": seen, "raw": raw[seen], "target": target[seen]})
-
-    totals = (
-        texts.selectExpr("text", "target IS TRUE AS target")
-        .mapInArrow(count, "bucket BIGINT, raw BIGINT, target BIGINT")
-        .groupBy("bucket")
-        .sum("raw", "target")
-    )
-    bucket, raw, target = (column.to_numpy() for column in totals.toArrow().columns)
-    expected = raw * (target.sum() / max(raw.sum(), 1))
-    ratios = np.zeros(n_buckets)
-    ratios[bucket] = np.log((target + _PRIOR_COUNT) / (expected + _PRIOR_COUNT))
-    return ratios
+            shifts = np.repeat(block["kind"].to_numpy() * n_buckets, found.counts)
+            np.add.at(counts, (_ngram_buckets(found, n_buckets) + shifts).ravel(), 1)
+        yield pa.record_batch({"cell": np.flatnonzero(counts), "n": counts[counts > 0]})
+
+    kinds = texts.selectExpr("text", f"if(target, fold, {_FOLDS}) AS kind")
+    totals = kinds.mapInArrow(count, "cell BIGINT, n BIGINT").groupBy("cell").sum("n")
+    cells, sizes = (column.to_numpy() for column in totals.toArrow().columns)
+    counts = np.bincount(cells, sizes, (_FOLDS + 1) * n_buckets).reshape(-1, n_buckets)
+    raw, target = counts.sum(axis=0), counts[:_FOLDS].sum(axis=0) - counts[:_FOLDS]
+    expected = np.outer(target.sum(axis=1) / max(raw.sum(), 1), raw)
+    return np.log((target + _PRIOR_COUNT) / (expected + _PRIOR_COUNT))
 
 
 def _weighed(texts: DataFrame, log_ratios: np.ndarray, unit_words: int) -> DataFrame:
-    shared = texts.sparkSession.sparkContext.broadcast(log_ratios)
+    shared, n_buckets = texts.sparkSession.sparkContext.broadcast(log_ratios), log_ratios.shape[1]
 
     def weigh(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in words.blocks(batches):
             found = words.Words(block["text"])
-            per_word = shared.value[_ngram_buckets(found, len(shared.value))].sum(axis=0)
+            shifts = np.repeat(block["fold"].to_numpy() * n_buckets, found.counts)
+            per_word = shared.value.take(_ngram_buckets(found, n_buckets) + shifts).sum(axis=0)
             units = np.maximum(found.counts / unit_words, 1)
             weights = words.sums_between(per_word, found.bounds) / units
-            yield block.drop_columns("text").append_column("log_weight", pa.array(weights))
+            yield block.select(["doc", "good"]).append_column("log_weight", pa.array(weights))
 
     schema = f"{DOC_FIELD}, good BOOLEAN, log_weight DOUBLE"
-    return texts.select("doc", "good", "text").mapInArrow(weigh, schema)
+    return texts.select("doc", "good", "fold", "text").mapInArrow(weigh, schema)
 
 
 def _ngram_buckets(found: words.Words, n_buckets: int) -> np.ndarray:
     """Three buckets per word: the word, the word after its predecessor, and the shapes of the two.
 
     Junk spreads thinly over the buckets of its many words, but over few shapes. A shape is the
-    kind of a word's first, second and last byte, and whether the word repeats its predecessor.
+    kind of a word's first, second and last byte, and which of the last few words it repeats.
     """
     firsts = found.bounds[:-1][found.counts > 0]
 
@@ -161,8 +163,11 @@ def _ngram_buckets(found: words.Words, n_buckets: int) -> np.ndarray:
         shifted[firsts] = 0
         return shifted
 
-    hashes = found.hashes()
-    shapes = (hashes == previous(hashes)).astype(np.uint64)
+    hashes = earlier = found.hashes()
+    shapes = np.zeros_like(hashes)
+    for _ in range(_ECHO_WORDS):
+        earlier = previous(earlier)
+        shapes = shapes << np.uint64(1) | (hashes == earlier)
     for place in (found.starts, np.minimum(found.starts + 1, found.ends - 1), found.ends - 1):
         shapes = shapes << np.uint64(8) | _BYTE_CLASS[found.data[place]]
     pairs = (words.scramble(previous(x) * words.ODD_CONSTANT + x) for x in (hashes, shapes))
@@ -171,8 +176,13 @@ def _ngram_buckets(found: words.Words, n_buckets: int) -> np.ndarray:
 
 
 def _calibrated_size(scored: Stored) -> int:
-    """The number of rows above the log weight that misjudges the fewest labelled ones."""
-    levels = scored.df.where("good IS NOT NULL").groupBy(F.floor("log_weight"))
+    """The number of rows above the log weight that misjudges the fewest labelled ones.
+
+    Good documents count as one standard deviation worse than they are, which keeps the cut, and
+    the noise around it, clear of them.
+    """
+    margin = F.when(F.col("good"), scored.metrics["spread"] or 0.0).otherwise(0.0)
+    levels = scored.df.where("good IS NOT NULL").groupBy(F.floor(F.col("log_weight") - margin))
     histogram = sorted(levels.agg(F.count_if("good"), F.count_if(~F.col("good"))).collect())
     level, good, bad = np.array(histogram, np.int64).reshape(-1, 3).T
     errors = words.bounds_of(good - bad)[:-1]

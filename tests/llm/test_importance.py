@@ -2,6 +2,8 @@
 
 import random
 
+from pyspark.sql import functions as F
+
 from strandloom.llm.importance import Resampling, keep_quality, resample_by_quality
 from strandloom.llm.tables import load_table
 from tests.compare import assert_rows, rows_of
@@ -10,11 +12,12 @@ from tests.llm import made_up
 LABELS = "doc_id BIGINT, quality INT, toxic INT"
 
 
-def test_held_out_labels_of_the_sample_tables(spark, sample_tables):
-    docs, labels = (load_table(spark, sample_tables, name) for name in ("documents", "labels"))
-    selection = resample_by_quality(docs, labels.where("doc_id % 3 != 0"))
-    tested = rows_of(selection.join(labels.where("doc_id % 3 = 0"), "doc_id")["quality", "kept"])
-    assert set(tested) == {(1, True), (0, False)}
+def test_held_out_labels_of_the_sample_tables(spark, test_data):
+    docs, labels = (load_table(spark, f"{test_data}/sf0.01", x) for x in ("documents", "labels"))
+    selection = resample_by_quality(docs, labels.where("doc_id % 2 = 0"))
+    tested = selection.join(labels.where("doc_id % 2 = 1"), "doc_id")
+    kept = dict(rows_of(tested.groupBy("quality").agg(F.avg(F.col("kept").cast("int")))))
+    assert kept[1] == 1 and kept[0] < 0.05
 
 
 def test_unlabelled_junk_goes_even_where_it_is_commoner_than_among_the_labels(spark, as_if_large):
@@ -32,7 +35,8 @@ def test_unlabelled_junk_goes_even_where_it_is_commoner_than_among_the_labels(sp
 
 
 def test_a_set_share_is_the_top_of_the_noisy_keys(spark):
-    docs = spark.range(4_000).selectExpr("id AS doc_id", "if(id % 2 = 0, 'aa', 'bb') AS text")
+    text = "if(id % 2 = 0, 'aa', 'bb') || space(int(id % 97)) AS text"
+    docs = spark.range(4_000).selectExpr("id AS doc_id", text)
     labels = docs.where("doc_id % 2 = 0 OR doc_id % 6 = 1").selectExpr(
         "doc_id", "1 AS quality", "0 AS toxic"
     )
