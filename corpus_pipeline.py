@@ -5,19 +5,23 @@ the last return rows of ``docs`` with their columns unchanged. Nulls, empty and
 rows, extra columns and empty tables are treated as ``strandloom.llm.documents`` describes.
 """
 
+import sys
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strandloom.jobs.command import Arguments, run_command
 from strandloom.llm.exact_dedup import drop_copies
 from strandloom.llm.importance import keep_quality
 from strandloom.llm.jaccard_join import drop_near_copies
 from strandloom.llm.mixing import mix_sources
-from strandloom.llm.packing import cut_pieces, pack_pieces
+from strandloom.llm.packing import assemble_sequences, cut_pieces, pack_pieces
 from strandloom.llm.queries import END_OF_DOCUMENT, SEQUENCE_TOKENS, training_mix
 from strandloom.llm.shingles import Similarity
 from strandloom.llm.tables import load_table, on_all_cores
 from strandloom.llm.tokenizing import TokenizerFile
-from strandloom.sources.scratch import materialize
+from strandloom.sources.scratch import materialize, tidy
 
 
 def quality_classifier(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -64,9 +68,26 @@ STAGES = [
 ]
 
 
+@tidy
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply all stages to the folder's ``documents``; each result is stored and read again."""
     docs = load_table(spark, data_dir, "documents")
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, data_dir)).df
     return docs
+
+
+def write_sequences(spark: SparkSession, data_dir: str, output_path: str) -> None:
+    """Run the pipeline, and write one row per training sequence to a new folder."""
+    assemble_sequences(run(spark, data_dir)).write.parquet(output_path)
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    parser = Arguments(prog="corpus_pipeline", description=write_sequences.__doc__)
+    parser.add_argument("data_dir", help="the folder that holds the tables documents and labels")
+    parser.add_argument("output_path", help="the folder to write, which must not exist")
+    return run_command(write_sequences, parser, argv)
+
+
+if __name__ == "__main__":
+    sys.exit(main())

@@ -60,7 +60,8 @@ def test_every_row_of_the_mix_is_packed(outputs, library_ids):
     assert packed == expected
 
 
-def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
+def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     for name in ("documents", "labels"):
         write(spark, tmp_path, name, [])
-    assert_rows(corpus_pipeline.run(spark, str(tmp_path)), [])
+    assert corpus_pipeline.main([str(tmp_path), f"{tmp_path}/sequences"]) == 0
+    assert_rows(spark.read.parquet(f"{tmp_path}/sequences"), [])
