@@ -6,7 +6,7 @@ import os
 from collections.abc import Callable
 from dataclasses import dataclass
 from importlib.metadata import version
-from itertools import chain
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import SparkSession
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from strandloom.llm import words
 
@@ -26,6 +27,7 @@ _MEMO_SLOTS = 1 << 21
 _MEMO_IDS = 1 << 23
 
 _STRINGS_PER_CALL = 256
+_FRAGMENTS_PER_STRING = 64
 
 
 @dataclass(frozen=True)
@@ -56,6 +58,8 @@ class TokenizerFile:
         def worker_encoder() -> Encoder:
             # A worker keeps the value of a broadcast from one task to the next.
             if "encoder" not in shared.value:
+                # A task has one core, on which the library's own threads would only compete.
+                os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
                 shared.value["encoder"] = Encoder(*shared.value["file"])
             return shared.value["encoder"]
 
@@ -65,14 +69,17 @@ class TokenizerFile:
 class Encoder:
     """Encodes whole texts, without added special tokens, truncation or padding.
 
-    A byte-level tokenizer never joins a word to the white space after it. Its texts are cut there,
+    A byte-level tokenizer never joins a word to what comes after it. Its texts are cut there,
     and the library sees only the fragments that the worker does not remember, by a 64-bit hash,
     from earlier texts. Other tokenizers get each text in one piece.
     """
 
     def __init__(self, library: str, content: bytes):
-        self._by_fragment = library == "tokenizers" and _keeps_words_apart(json.loads(content))
+        self._token_sizes = None
         if library == "tokenizers":
+            definition = json.loads(content)
+            self._token_sizes = _token_sizes(definition)
+            self._specials = [token["content"].encode() for token in definition["added_tokens"]]
             self._model = Tokenizer.from_buffer(content)
             self._model.no_truncation()
             self._model.no_padding()
@@ -85,10 +92,11 @@ class Encoder:
     def encode(self, texts: pa.Array, lower: bool = False) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts laid end to end, and the bounds of each text in them."""
         data, offsets = words.raw_bytes(texts, lower)
-        if not self._by_fragment:
-            ids, lengths = self._by_library(data, offsets[:-1], offsets[1:])
-            return ids, words.bounds_of(lengths)
-        cuts = _fragment_bounds(data, offsets)
+        if self._token_sizes is None:
+            return self._by_library(data, offsets)
+        is_cut = _safe_cuts(data, self._specials)
+        is_cut[offsets] = True
+        cuts = np.flatnonzero(is_cut)
         places, lengths = self._recall(data, cuts[:-1], cuts[1:])
         bounds = words.bounds_of(lengths)[np.searchsorted(cuts, offsets)]
         return self._pool[words.ranges(places, lengths)], bounds
@@ -103,8 +111,8 @@ class Encoder:
         missed = np.flatnonzero(self._keys[slots] != keys)
         _, first, inverse = np.unique(keys[missed], return_index=True, return_inverse=True)
         new = missed[first]
-        ids, lengths = self._by_library(data, starts[new], ends[new])
-        added = np.column_stack([self._used + words.bounds_of(lengths)[:-1], lengths])
+        ids, bounds = self._in_bulk(data, starts[new], ends[new] - starts[new])
+        added = np.column_stack([self._used + bounds[:-1], np.diff(bounds)])
         self._pool[self._used : self._used + len(ids)] = ids
         self._used += len(ids)
         self._keys[slots[new]], self._entries[slots[new]] = keys[new], added
@@ -116,11 +124,19 @@ class Encoder:
         self._entries = np.zeros((_MEMO_SLOTS, 2), np.int32)
         self._pool, self._used = np.empty(room, np.uint32), 0
 
-    def _by_library(
-        self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray
+    def _in_bulk(
+        self, data: np.ndarray, starts: np.ndarray, sizes: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
+        """Encode fragments end to end where that is safe, since each string has its overhead."""
+        joined, seams = data[words.ranges(starts, sizes)], words.bounds_of(sizes)
+        starts_string = ~_safe_cuts(joined, self._specials)[seams]
+        starts_string[::_FRAGMENTS_PER_STRING] = starts_string[-1] = True
+        ids, _ = self._by_library(joined, seams[starts_string])
+        return ids, np.searchsorted(words.bounds_of(self._token_sizes[ids]), seams)
+
+    def _by_library(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         content = data.tobytes()
-        strings = [content[a:b].decode() for a, b in zip(starts.tolist(), ends.tolist(), strict=True)]
+        strings = [content[start:end].decode() for start, end in pairwise(offsets.tolist())]
         lists = []
         for start in range(0, len(strings), _STRINGS_PER_CALL):
             some = strings[start : start + _STRINGS_PER_CALL]
@@ -130,34 +146,47 @@ class Encoder:
             else:
                 lists += self._model.encode(some, num_threads=1)
         ids = np.fromiter(chain.from_iterable(lists), np.uint32)
-        return ids, np.fromiter(map(len, lists), np.int64)
+        return ids, words.bounds_of(list(map(len, lists)))
 
 
-def _keeps_words_apart(definition: dict) -> bool:
-    """Whether fragments encode alone exactly as they do within their text."""
+def _token_sizes(definition: dict) -> np.ndarray | None:
+    """The bytes that each id stands for, if fragments encode alone as they do within a text."""
+    model, added = definition["model"], definition["added_tokens"]
     splitter = definition["pre_tokenizer"] or {}
-    return (
+    keeps_words_apart = (
         definition["normalizer"] is None
-        and splitter.get("type") == "ByteLevel"
+        and (splitter.get("type"), model.get("type")) == ("ByteLevel", "BPE")
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
-        and not definition["model"].get("dropout")
-        and not any(
-            token["lstrip"] or token["rstrip"] or any(map(str.isspace, token["content"]))
-            for token in definition["added_tokens"]
-        )
+        and model["vocab"].keys() >= set(ByteLevel.alphabet())
+        and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
+        and not any(token[flag] for token in added for flag in ("lstrip", "rstrip", "single_word"))
     )
+    if not keeps_words_apart:
+        return None
+    sizes = {number: len(token) for token, number in model["vocab"].items()}
+    sizes |= {token["id"]: len(token["content"].encode()) for token in added}
+    return np.array([sizes.get(number, 0) for number in range(max(sizes) + 1)])
 
 
-def _fragment_bounds(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Cut between texts, before white space that follows a word, and after a lone line break."""
+def _safe_cuts(data: np.ndarray, specials: list[bytes]) -> np.ndarray:
+    """Per place before, between and after the bytes, whether no token can span it.
+
+    That holds for white space after a word, for any other ASCII character after an ASCII letter,
+    and for a word after a lone line break, except within a special string.
+    """
+    padded = np.pad(data, (4, 1))
     # Outside ASCII, white space starts with byte C2 (two bytes long) or E1 to E3 (three).
-    padded = np.pad(data, 3)
-    gaps = np.flatnonzero(words.is_space(data)) + 3
-    after_word = (padded[gaps - 1] > 0x20) & (padded[gaps - 2] != 0xC2)
-    gaps = gaps[after_word & (padded[gaps - 3] - np.uint8(0xE1) > 2)]
-    lines = gaps[padded[gaps] == ord("\n")] + 1
-    lines = lines[(padded[lines] > 0x20) & ~np.isin(padded[lines], (0xC2, 0xE1, 0xE2, 0xE3))]
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[offsets] = is_cut[gaps - 3] = is_cut[lines - 3] = True
-    return np.flatnonzero(is_cut)
+    solid, short_lead, long_lead = padded > 0x20, padded == 0xC2, padded - np.uint8(0xE1) < 3
+    is_letter = (padded | np.uint8(0x20)) - np.uint8(ord("a")) < 26
+    after_word = solid[2:-1] & ~short_lead[1:-2] & ~long_lead[:-3]
+    after_break = after_word[:-1] & (padded[3:-1] == ord("\n"))
+    safe = after_word[1:] & words.is_space(padded[4:])
+    safe |= is_letter[3:-1] & ~is_letter[4:] & (padded[4:] < 0x80)
+    safe |= after_break & (solid & ~short_lead & ~long_lead)[4:]
+    content = data.tobytes()
+    for special in specials:
+        start = -1
+        while (start := content.find(special, start + 1)) >= 0:
+            safe[start + 1 : start + len(special)] = False
+    return safe
