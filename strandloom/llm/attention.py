@@ -6,11 +6,13 @@ learned bias per distance mixes the context into the embedding of the last token
 two levels, a class of similarly frequent tokens and then the token, and is exactly normalised.
 Within the last class, the long tail of rare tokens, counts alone decide. With output weights of
 zero, as at the start, the model is the corpus's unigram distribution.
+
+Activations have a row per feature and a column per token, which gives numpy long inner loops.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from itertools import pairwise
+from itertools import pairwise, starmap
 from typing import NamedTuple
 
 import numpy as np
@@ -32,20 +34,44 @@ class Windows(NamedTuple):
     targets: np.ndarray
     text: np.ndarray
 
-    def take(self, chosen: np.ndarray | slice) -> "Windows":
-        return self._make(field[chosen] for field in self)
+    def take(self, chosen: np.ndarray) -> "Windows":
+        return self._make(field.take(chosen, axis=0) for field in self)
+
+
+class _Choices(NamedTuple):
+    """The softmaxes of a batch: a column for each target's class, then one for each learned token.
+
+    ``order`` lists the places of the targets. Each of ``blocks`` is some rows of the output table,
+    the columns that choose among them, and their part of the flat ``odds``. ``picks`` are the
+    places of the right answers in that.
+    """
+
+    order: np.ndarray
+    states: np.ndarray
+    blocks: list[tuple[slice, slice, np.ndarray]]
+    odds: np.ndarray
+    picks: np.ndarray
+
+    def weighted_sums(self, table: np.ndarray) -> np.ndarray:
+        """Per column, the sum of its candidates' rows of the table, each times its odds."""
+        sums = np.empty((table.shape[1], len(self.picks)), self.odds.dtype)
+        for rows, columns, odds in self.blocks:
+            np.matmul(table[rows].T, odds, out=sums[:, columns])
+        return sums
 
 
 @dataclass(frozen=True)
 class AttentionModel:
-    """Tokens are renumbered by falling frequency, so that a class is a range of rows."""
+    """Tokens are renumbered by falling frequency, so that a class is a range of rows.
+
+    The table ``output`` and the log ``prior`` have the classes' rows, and then the tokens'.
+    """
 
     stride: int
     rank_of_id: np.ndarray
     class_of_rank: np.ndarray
-    class_starts: list[int]
-    class_prior: np.ndarray
-    token_prior: np.ndarray
+    class_starts: np.ndarray
+    prior: np.ndarray
     weights: dict[str, np.ndarray]
 
     @classmethod
@@ -60,22 +86,21 @@ class AttentionModel:
         class_bounds = np.append(heads, len(counts))
         class_of_rank = words.owners(np.diff(class_bounds)).astype(np.uint16)
         class_counts = words.sums_between(counts, class_bounds)
+        shares = np.append(class_counts / counts.sum(), counts / class_counts[class_of_rank])
         random = np.random.default_rng(seed)
         weights = {
             "embedding": random.normal(0, 0.3, (len(counts), width)),
             "query": random.normal(0, width**-0.5, (width, width)),
             "value": np.eye(width),
             "distance": np.zeros((2 * stride, 1)),
-            "class": np.zeros((len(heads), width)),
-            "token": np.zeros((heads[-1], width)),
+            "output": np.zeros((len(heads) + heads[-1], width)),
         }
         return cls(
             stride,
             np.argsort(by_frequency).astype(np.int32),
             class_of_rank,
-            heads.tolist(),
-            np.log(class_counts / counts.sum()).astype(np.float32),
-            np.log(counts / class_counts[class_of_rank]).astype(np.float32),
+            heads,
+            np.log(shares).astype(np.float32),
             {name: values.astype(np.float32) for name, values in weights.items()},
         )
 
@@ -106,33 +131,31 @@ class AttentionModel:
 
     def log_probabilities(self, batch: Windows) -> np.ndarray:
         """The natural log probability of each target; 0 for padding."""
-        states = self._attend(batch.inputs)[-1]
-        order, softmaxes = self._softmaxes(batch.targets.ravel())
-        ordered, tokens = states.take(order, axis=0), batch.targets.ravel()[order]
-        logs = self.token_prior[tokens] * (tokens >= len(self.weights["token"]))
-        for name, rows, prior, span, answers in softmaxes:
-            odds, totals, picks = _odds(self.weights[name][rows], prior, ordered[span], answers)
-            logs[span] += np.log(odds.ravel()[picks]) - np.log(totals)
+        targets, n_rows = batch.targets.ravel(), len(self.weights["output"])
+        choices = self._choices(self._attend(batch.inputs)[-1], targets)
+        totals = choices.weighted_sums(np.ones((n_rows, 1), choices.odds.dtype))[0]
+        logs = np.log(choices.odds[choices.picks]) - np.log(totals)
+        of_class, of_token = np.split(logs, [len(choices.order)])
+        of_rare = self.prior[len(self.class_starts) + targets[choices.order[len(of_token) :]]]
         result = np.zeros(batch.targets.shape)
-        result.ravel()[order] = logs
+        result.ravel()[choices.order] = of_class + np.append(of_token, of_rare)
         return result
 
     def gradients(self, batch: Windows) -> list[Gradient]:
         """The gradients of the summed negative log probability."""
         weights, stride = self.weights, self.stride
-        keys, own, queries, attention, mixed, states = self._attend(batch.inputs)
-        d_states, gradients = self._output_gradients(states, batch.targets.ravel())
-        shape, width = (len(keys), stride, -1), own.shape[1]
+        keys, own, queries, odds, totals, mixed, states = self._attend(batch.inputs)
+        d_states, d_output = self._output_gradients(states, batch.targets.ravel())
 
         d_sum = d_states * (1 - states * states)
-        d_mixed = d_sum @ weights["value"].T
-        d_scores = d_mixed.reshape(shape) @ _transposed(keys)
-        d_scores -= _row_sums(d_mixed * mixed).reshape(shape)
-        d_scores *= attention
-        d_queries = (d_scores @ keys).reshape(own.shape) * (1 - queries * queries)
-        d_keys = attention.mT @ d_mixed.reshape(shape)
-        d_keys += d_scores.mT @ queries.reshape(shape)
-        d_keys[:, stride:] += (d_sum + d_queries @ weights["query"].T).reshape(shape)
+        d_mixed = weights["value"].T @ d_sum / totals
+        d_scores = keys @ self._by_window(d_mixed)
+        d_scores -= (d_mixed * mixed).sum(axis=0).reshape(-1, 1, stride)
+        d_scores *= odds
+        d_queries = self._mixed(keys, d_scores) * (1 - queries * queries)
+        d_keys = odds @ self._by_token(d_mixed)
+        d_keys += d_scores @ self._by_token(queries)
+        d_keys[:, stride:] += self._by_token(d_sum + weights["query"].T @ d_queries)
 
         distance = _distances(stride)
         visible = distance >= 0
@@ -140,65 +163,84 @@ class AttentionModel:
         inputs = batch.inputs.ravel().astype(np.min_scalar_type(len(self.rank_of_id)))
         order = np.argsort(inputs, kind="stable")
         heads = words.run_heads(inputs[order])
-        d_embedding = np.add.reduceat(d_keys.reshape(-1, width).take(order, axis=0), heads)
+        d_embedding = np.add.reduceat(d_keys.reshape(len(order), -1).take(order, axis=0), heads)
         return [
-            *gradients,
-            ("value", slice(None), mixed.T @ d_sum),
-            ("query", slice(None), own.T @ d_queries),
+            ("output", slice(None), d_output),
+            ("value", slice(None), d_sum @ mixed.T),
+            ("query", slice(None), d_queries @ own.T),
             ("distance", slice(None), d_distance[:, None]),
-            ("embedding", inputs[order[heads]], d_embedding),
+            ("embedding", inputs[order[heads]].astype(np.int64), d_embedding),
         ]
 
     def _attend(self, inputs: np.ndarray) -> tuple[np.ndarray, ...]:
         """Masked attention for a batch of windows; the last of its steps is the states."""
-        weights, stride = self.weights, self.stride
+        weights, distance = self.weights, _distances(self.stride)
         keys = weights["embedding"].take(inputs, axis=0)
-        own = keys[:, stride:].reshape(-1, keys.shape[2])
-        queries = np.tanh(own @ weights["query"])
-        distance = _distances(stride)
-        attention = queries.reshape(len(keys), stride, -1) @ _transposed(keys)
-        np.exp(attention, out=attention)
-        attention *= np.exp(weights["distance"][distance, 0]) * (distance >= 0)
-        attention *= 1 / _row_sums(attention.reshape(len(own), -1)).reshape(len(keys), stride, 1)
-        mixed = (attention @ keys).reshape(own.shape)
-        return keys, own, queries, attention, mixed, np.tanh(own + mixed @ weights["value"])
-
-    def _softmaxes(self, targets: np.ndarray) -> tuple[np.ndarray, list[tuple]]:
-        """The places of the real targets in the order of their classes, and the choices to make.
-
-        A choice is a table, its rows, their prior, a stretch of the targets, and the right rows.
-        """
-        real = np.flatnonzero(targets >= 0)
-        order = real[np.argsort(self.class_of_rank[targets[real]], kind="stable")]
+        own = keys[:, self.stride :].transpose(2, 0, 1).reshape(keys.shape[2], -1)
+        queries = np.tanh(weights["query"] @ own)
+        odds = keys @ self._by_window(queries)
+        np.exp(odds, out=odds)
+        odds *= np.exp(weights["distance"][distance, 0]) * (distance >= 0)
+        totals = (np.ones(len(distance), odds.dtype) @ odds).ravel()
+        mixed = self._mixed(keys, odds) / totals
+        return keys, own, queries, odds, totals, mixed, np.tanh(own + weights["value"] @ mixed)
+
+    def _mixed(self, keys: np.ndarray, shares: np.ndarray) -> np.ndarray:
+        """Per token, the sum of its window's keys, each times its share."""
+        mixed = np.empty((keys.shape[2], len(keys) * self.stride), keys.dtype)
+        np.matmul(keys.mT, shares, out=self._by_window(mixed))
+        return mixed
+
+    def _by_window(self, activations: np.ndarray) -> np.ndarray:
+        return activations.reshape(len(activations), -1, self.stride).swapaxes(0, 1)
+
+    def _by_token(self, activations: np.ndarray) -> np.ndarray:
+        """Transposed by a product, which for so few rows is quicker than a copy."""
+        identity = np.eye(len(activations), dtype=activations.dtype)
+        return (activations.T @ identity).reshape(-1, self.stride, len(activations))
+
+    def _choices(self, states: np.ndarray, targets: np.ndarray) -> _Choices:
+        real, n_classes = np.flatnonzero(targets >= 0), len(self.class_starts)
+        order = real[np.argsort(self.class_of_rank.take(targets[real]), kind="stable")]
         tokens = targets[order]
-        classes = self.class_of_rank[tokens]
-        spans = pairwise(np.searchsorted(classes, np.arange(len(self.class_starts))).tolist())
-        choices = [("class", slice(None), self.class_prior, slice(None), classes)]
-        for (first, end), (start, stop) in zip(pairwise(self.class_starts), spans, strict=True):
-            if start < stop:
-                rows, span = slice(first, end), slice(start, stop)
-                choices.append(("token", rows, self.token_prior[rows], span, tokens[span] - first))
-        return order, choices
-
-    def _output_gradients(
-        self, states: np.ndarray, targets: np.ndarray
-    ) -> tuple[np.ndarray, list[Gradient]]:
-        order, softmaxes = self._softmaxes(targets)
-        ordered = states.take(order, axis=0)
-        # The spare last row stays zero, and is the gradient of padding.
-        d_ordered = np.zeros((len(order) + 1, states.shape[1]), states.dtype)
-        d_tables = {name: np.zeros_like(self.weights[name]) for name in ("class", "token")}
-        for name, rows, prior, span, answers in softmaxes:
-            table = self.weights[name][rows]
-            errors, totals, picks = _odds(table, prior, ordered[span], answers)
-            errors *= 1 / totals
-            errors.ravel()[picks] -= 1
-            d_ordered[:-1][span] += errors.T @ table
-            d_tables[name][rows] = errors @ ordered[span]
-        places = np.full(len(states), len(order))
-        places[order] = np.arange(len(order))
-        gradients = [(name, slice(None), values) for name, values in d_tables.items()]
-        return d_ordered.take(places, axis=0), gradients
+        classes = self.class_of_rank.take(tokens)
+        starts = np.searchsorted(classes, np.arange(n_classes, dtype=classes.dtype))
+        answers = np.append(classes, n_classes + tokens[: starts[-1]])
+
+        # A feature that is always 1 adds the prior to the logits.
+        output = self.weights["output"]
+        table = np.column_stack([output, self.prior[: len(output)]])
+        asking = np.ones((len(states) + 1, len(answers)), states.dtype)
+        asking[:-1, : len(order)] = ordered = states.take(order, axis=1)
+        asking[:-1, len(order) :] = ordered[:, : starts[-1]]
+
+        row_bounds = np.append(0, n_classes + self.class_starts)
+        column_bounds = np.append(0, len(order) + starts)
+        widths = np.diff(column_bounds)
+        cell_bounds = words.bounds_of(np.diff(row_bounds) * widths)
+        odds, blocks = np.empty(cell_bounds[-1], states.dtype), []
+        parts = map(_slices, (row_bounds, column_bounds, cell_bounds))
+        for rows, columns, cells in zip(*parts, strict=True):
+            block = odds[cells].reshape(rows.stop - rows.start, -1)
+            blocks.append((rows, columns, np.matmul(table[rows], asking[:, columns], out=block)))
+        origins = cell_bounds[:-1] - row_bounds[:-1] * widths - column_bounds[:-1]
+        picks = origins.repeat(widths) + answers * widths.repeat(widths) + np.arange(len(answers))
+        return _Choices(order, asking, blocks, np.exp(odds, out=odds), picks)
+
+    def _output_gradients(self, states: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The gradients of the states and of the output table."""
+        output, choices = self.weights["output"], self._choices(states, targets)
+        totals = choices.weighted_sums(np.ones((len(output), 1), states.dtype))[0]
+        choices.odds[choices.picks] -= totals
+        d_output, scaled = np.empty_like(output), choices.states[:-1] / totals
+        for rows, columns, errors in choices.blocks:
+            np.matmul(errors, scaled[:, columns].T, out=d_output[rows])
+
+        n_targets, by_column = len(choices.order), choices.weighted_sums(output) / totals
+        by_column[:, : len(totals) - n_targets] += by_column[:, n_targets:]
+        places = np.zeros(len(targets), np.int64)
+        places[choices.order] = np.arange(n_targets)
+        return by_column.take(places, axis=1) * (targets >= 0).astype(states.dtype), d_output
 
 
 class Trainer:
@@ -219,7 +261,7 @@ class Trainer:
         for chosen in self._batches(self._random.permutation(len(windows.text))):
             for name, rows, gradient in self.model.gradients(windows.take(chosen)):
                 table, squares = self.model.weights[name], self._squares[name]
-                squares[rows] += _row_sums(gradient * gradient) / gradient.shape[1]
+                squares[rows] += np.vecdot(gradient, gradient) / gradient.shape[1]
                 moved = table[rows] - gradient * (self._rate / np.sqrt(squares[rows]))[:, None]
                 table[rows] = np.minimum(np.maximum(moved, -self._limit), self._limit)
 
@@ -230,26 +272,10 @@ class Trainer:
             order = order[size:]
 
 
-def _odds(
-    table: np.ndarray, prior: np.ndarray, states: np.ndarray, answers: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The odds of every row for every state, their sums, and the flat places of the answers."""
-    odds = table @ states.T
-    odds += prior[:, None]
-    np.exp(odds, out=odds)
-    return odds, odds.sum(axis=0), answers.astype(np.int64) * len(states) + np.arange(len(states))
-
-
 def _distances(stride: int) -> np.ndarray:
     """How far each token of a window lies behind each of its second half; negative if ahead."""
-    return np.arange(stride, 2 * stride)[:, None] - np.arange(2 * stride)
-
-
-def _row_sums(matrix: np.ndarray) -> np.ndarray:
-    """For short rows, a product is several times as quick as ``sum``."""
-    return matrix @ np.ones(matrix.shape[1], matrix.dtype)
+    return np.arange(stride, 2 * stride) - np.arange(2 * stride)[:, None]
 
 
-def _transposed(matrices: np.ndarray) -> np.ndarray:
-    """A copy, because small products are slow with a transposed right side."""
-    return np.ascontiguousarray(matrices.mT)
+def _slices(bounds: np.ndarray) -> Iterator[slice]:
+    return starmap(slice, pairwise(bounds.tolist()))

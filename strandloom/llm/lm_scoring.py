@@ -1,6 +1,6 @@
 """Train a causal self-attention model on a corpus, and score documents with it.
 
-Training passes once over every training token, in rounds. In a round each task improves its own
+Training passes once over every training token, in phases. In a phase each task improves its own
 copy of the model on its rows, and Spark averages the changes, weighted by tokens (McMahan et al.,
 "Communication-efficient learning of deep networks from decentralized data", 2017). Only the model
 is broadcast and collected, and its size depends on the tokenizer alone.
@@ -19,12 +19,14 @@ from strandloom.llm.attention import AttentionModel, Trainer
 from strandloom.llm.documents import DOC_FIELD, keyed_texts
 from strandloom.llm.tokenizing import Encoder, TokenizerFile
 from strandloom.llm.unigrams import unigram_scores
-from strandloom.operators.joins import lookup
 from strandloom.sources.scratch import materialize
 
 # A batch is drawn from a block of this many bytes of ids, so that it mixes many documents.
 _SHUFFLE_BYTES = 1 << 21
 
+# Tokens that are scored at once. No score depends on it.
+_SCORING_TOKENS = 8_000
+
 
 @dataclass(frozen=True)
 class Training:
@@ -33,7 +35,7 @@ class Training:
     width: int = 8
     stride: int = 16
     n_classes: int = 16
-    rounds: int = 3
+    phases: int = 3
     epochs: int = 1
     learning_rate: float = 0.3
     batch_tokens: int = 4096
@@ -60,10 +62,11 @@ def score_documents(
     n_ids = Encoder(tokenizer.library, tokenizer.content).n_ids
     encoded = materialize(_encoded(texts, tokenizer))
     model = _trained(encoded.df.where("NOT held_out"), n_ids, training)
-    scored = _scored(encoded.df, model, training.batch_tokens)
+    scored = _scored(encoded.df, model)
     scores = materialize(scored.dropDuplicates(["doc"]))
     encoded.discard()
-    return lookup(unigram_scores(texts), scores, "doc").select("doc.doc_id", "*").drop("doc")
+    both = unigram_scores(texts).join(scores.join_side(), "doc")
+    return both.select("doc.doc_id", "*").drop("doc")
 
 
 def _encoded(texts: DataFrame, tokenizer: TokenizerFile) -> DataFrame:
@@ -91,9 +94,9 @@ def _trained(encoded: DataFrame, n_ids: int, training: Training) -> AttentionMod
     model = AttentionModel.untrained(
         counts, training.width, training.stride, training.n_classes, training.seed
     )
-    share = F.pmod(F.xxhash64("doc"), F.lit(training.rounds))
-    for step in range(training.epochs * training.rounds):
-        model = _after_round(model, encoded.where(share == step % training.rounds), training)
+    share = F.pmod(F.xxhash64("doc"), F.lit(training.phases))
+    for step in range(training.epochs * training.phases):
+        model = _after_phase(model, encoded.where(share == step % training.phases), training)
     return model
 
 
@@ -110,7 +113,7 @@ def _id_counts(encoded: DataFrame, n_ids: int) -> np.ndarray:
     return _summed(encoded, count, n_ids + 1)
 
 
-def _after_round(model: AttentionModel, encoded: DataFrame, training: Training) -> AttentionModel:
+def _after_phase(model: AttentionModel, encoded: DataFrame, training: Training) -> AttentionModel:
     shared = encoded.sparkSession.sparkContext.broadcast(vars(model))
     n_ids, max_batch = len(model.rank_of_id) - 1, training.batch_tokens // training.stride
     rate, seed = training.learning_rate, training.seed
@@ -143,19 +146,18 @@ def _summed(encoded: DataFrame, vector_of_task: Callable, size: int) -> np.ndarr
     return np.bincount(places.to_numpy(), values.to_numpy(), size)
 
 
-def _scored(encoded: DataFrame, model: AttentionModel, batch_tokens: int) -> DataFrame:
+def _scored(encoded: DataFrame, model: AttentionModel) -> DataFrame:
     shared = encoded.sparkSession.sparkContext.broadcast(vars(model))
-    n_ids, batch = len(model.rank_of_id) - 1, batch_tokens // model.stride
+    n_ids, batch = len(model.rank_of_id) - 1, max(_SCORING_TOKENS // model.stride, 1)
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = AttentionModel(**shared.value)
         for block in words.blocks(batches, "ids"):
             ids, bounds = _unpacked(block, n_ids)
             windows = own.windows(ids, bounds)
-            logs = [
-                own.log_probabilities(windows.take(slice(start, start + batch))).sum(axis=1)
-                for start in range(0, len(windows.text), batch)
-            ]
+            places = np.arange(len(windows.text))
+            parts = np.split(places, places[batch::batch])
+            logs = [own.log_probabilities(windows.take(part)).sum(axis=1) for part in parts]
             scores = np.bincount(windows.text, np.concatenate(logs)) / np.log(10)
             n_subwords = np.diff(bounds) + 1
             yield pa.record_batch({"doc": block["doc"], "score": scores, "n_subwords": n_subwords})

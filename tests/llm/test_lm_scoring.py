@@ -106,10 +106,10 @@ def test_held_out_text_scores_better_in_its_own_word_order(spark, tokenizer):
 
 def test_nothing_is_learned_from_held_out_rows(spark, tokenizer):
     docs = made_up.table(spark, [(1, "one two one two")])
-    (row,) = score_documents(docs, tokenizer, F.lit(True), Training(rounds=1)).collect()
+    (row,) = score_documents(docs, tokenizer, F.lit(True), Training(phases=1)).collect()
     assert (row.n_known, row.train_tokens, row.base_score) == (0, 0, 0)
     assert row.score == pytest.approx(-5 * math.log10(50_258))
 
 
 def test_no_rows(no_docs, tokenizer):
-    assert_rows(score_documents(no_docs, tokenizer, F.lit(False), Training(rounds=1)), [])
+    assert_rows(score_documents(no_docs, tokenizer, F.lit(False), Training(phases=1)), [])
