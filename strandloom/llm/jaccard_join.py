@@ -24,7 +24,7 @@ from strandloom.llm.documents import doc_key, keyed_texts, whole_row
 from strandloom.llm.shingles import Similarity, profiles, shingle_sets
 from strandloom.operators.components import component_labels
 from strandloom.operators.joins import lookup
-from strandloom.operators.skew import Expansion
+from strandloom.operators.skew import Expansion, Salting
 from strandloom.sources.scratch import Stored, materialize, tidy
 
 DEFAULT_SIMILARITY = Similarity()
@@ -92,7 +92,7 @@ def _set_labels(
     """``(id, label)`` of the sets that have a link, with one label per component."""
     entries = _shared_prefix_entries(sets, similarity.ratio).df
     points = sets.select("id", "size", "counts")
-    own_page = F.xxhash64("shingle", _page(F.ceil(F.col("n_sets") / page_sets))).alias("cell")
+    own_page = F.xxhash64("shingle", "salt", _page(F.ceil(F.col("n_sets") / page_sets)))
 
     def with_links(labels: Stored | None, candidates: DataFrame) -> Stored:
         """The labels once the candidates are verified; the same table if none is a link."""
@@ -104,7 +104,7 @@ def _set_labels(
 
     labels, labelled = None, entries.withColumn("label", F.col("id"))
     while True:
-        paged = labelled.select("id", "reach", "label", own_page).join(points, "id")
+        paged = labelled.select("id", "reach", "label", own_page.alias("cell")).join(points, "id")
         offers = _search(paged, similarity.ratio, best_only=True)
         earlier, labels = labels, with_links(labels, _most_promising(offers))
         labelled = materialize(_labelled(entries, labels)).df
@@ -116,20 +116,32 @@ def _set_labels(
 
 
 def _shared_prefix_entries(sets: DataFrame, ratio: Fraction) -> Stored:
-    """``(shingle, id, reach, n_sets)`` of the shingles that can be the first one of a link.
+    """``(shingle, salt, n_sets, id, reach)`` where a shingle can be the first one of a link.
 
     ``reach`` counts a set's shingles from this one on. It bounds the overlap with any set that
-    shares no earlier one, and that of the smaller set must allow a link with a set of its size.
+    shares no earlier one, and so the size of such a partner. Entries without a partner of fitting
+    size are dropped, except those of a hot shingle, whose ``n_sets`` are counted per salt.
     """
+    both = ratio.numerator + ratio.denominator
+    largest_partner = F.expr(f"reach * {both} DIV {ratio.numerator} - size")
 
     def entries(some: DataFrame) -> DataFrame:
         exploded = some.select("id", "size", F.posexplode("prefix").alias("rank", "shingle"))
         return exploded.selectExpr("shingle", "id", "size", "size - rank AS reach")
 
-    leads = F.bool_or(may_link(F.col("reach"), 2 * F.col("size"), ratio)).alias("leads")
-    counted = entries(sets).groupBy("shingle").agg(F.count("*").alias("n_sets"), leads)
-    shared = counted.where("n_sets > 1 AND leads").drop("leads")
-    return materialize(lookup(Expansion(sets, entries), shared, "shingle").drop("size"))
+    salting = Salting.plan(Expansion(sets, entries), ["shingle"])
+    ordinary, hot = salting.separate(entries(sets))
+    by_size = Window.partitionBy("shingle").orderBy("size")
+    smaller = by_size.rowsBetween(Window.unboundedPreceding, -1)
+    whole = by_size.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    fits_larger = F.lead("size").over(by_size) <= largest_partner
+    fits_smaller = F.max(largest_partner).over(smaller) >= F.col("size")
+    paired = ordinary.withColumns(
+        {"salt": F.lit(0), "n_sets": F.count("*").over(whole), "fits": fits_larger | fits_smaller}
+    ).where("fits")
+    in_part = F.count("*").over(Window.partitionBy("shingle", "salt"))
+    salted = salting.split(hot).withColumn("n_sets", in_part)
+    return materialize(paired.drop("fits").unionByName(salted).drop("size"))
 
 
 def _page_layouts(entries: DataFrame, page_sets: int) -> DataFrame:
