@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strandloom.operators.components import lowest_drawn, named_by_smallest, with_end_labels
-from strandloom.operators.graph import ENDS, simple_edges, vertex_ids, without_vertices
+from strandloom.operators.graph import ENDS, simple_edges, vertex_ids
 from strandloom.operators.grouping import smallest_per_key
 from strandloom.operators.joins import lookup
 from strandloom.sources.scratch import Stored, discard, materialize, tidy
@@ -23,8 +23,10 @@ from strandloom.sources.scratch import Stored, discard, materialize, tidy
 # A vertex with more edges stays, which bounds the bridges that replace one.
 _MAX_DEGREE = 12
 
-# With more edges than this for each vertex that could be taken out, only tangles are left.
-_TANGLED = 100
+# When a level takes out no more than this share of the edges, only tangles are left.
+_STALLED = 0.02
+
+_LABELS_PER_FILE = 1_000_000
 
 
 @tidy
@@ -34,33 +36,42 @@ def strong_components(edges: DataFrame) -> DataFrame:
     A component is the vertices that reach each other along directed edges, and is named after its
     smallest id. Self-loops are ignored.
     """
-    graph = whole = materialize(simple_edges(edges))
-    levels, settled = [], [whole.df.selectExpr("src AS id", "dst AS label").limit(0)]
-    while graph.rows:
-        earlier, draw = graph, len(levels) + len(settled)
-        stars = materialize(_removable_stars(graph.df, draw))
-        if stars.rows * _TANGLED >= graph.rows:
-            levels.append(stars)
-            graph = materialize(_bridged(graph.df, stars))
-        else:
-            labels, graph = _untangled(graph.df, draw)
+    whole = materialize(simple_edges(edges))
+    graph, n_edges = whole.df, whole.rows
+    levels, settled = [], [graph.selectExpr("src AS id", "dst AS label").limit(0)]
+    while n_edges:
+        is_gone = F.col("src_gone") | F.col("dst_gone")
+        level = materialize(_bridged(graph, draw=len(levels)), gone=F.count_if(is_gone))
+        levels.append(level)
+        graph, n_edges = level.df.where(~is_gone).select(*ENDS), level.rows - level.metrics["gone"]
+        if level.metrics["gone"] <= _STALLED * level.rows:
+            labels, undecided = _untangled(graph, draw=len(levels))
             settled.append(labels)
-        if earlier is not whole:
-            earlier.discard()
+            graph, n_edges = undecided.df, undecided.rows
 
     # Vertices without a label lie on no cycle, or give their own id to their component.
-    known = materialize(_union(settled))
-    for stars in reversed(levels):
-        earlier, known = known, materialize(_union([known.df, _rejoined(stars.df, known)]))
-        discard(earlier, stars)
+    known = materialize(reduce(DataFrame.union, settled))
+    for level in reversed(levels):
+        n_files = 1 + (known.rows + level.rows) // _LABELS_PER_FILE
+        labels = known.df.union(_rejoined(level.df, known)).coalesce(n_files)
+        earlier, known = known, materialize(labels)
+        discard(earlier, level)
     vertices = vertex_ids(whole.df).join(known.join_side(), "id", "left")
     return named_by_smallest(materialize(vertices.withColumn("label", F.coalesce("label", "id"))))
 
 
-def _removable_stars(edges: DataFrame, draw: int) -> DataFrame:
-    """``(id, sources, targets)`` of dead ends, and of vertices drawn below all their neighbours."""
+def _bridged(edges: DataFrame, draw: int) -> DataFrame:
+    """The edges and the new bridges, as ``(src, dst, src_gone, dst_gone)``.
+
+    Dead ends are taken out, and vertices that are drawn below all their neighbours.
+    """
     ends = edges.selectExpr("stack(2, src, dst, true, dst, src, false) AS (id, other, outward)")
     is_lowest = f"forall(entries, e -> xxhash64({draw}, id) < xxhash64({draw}, e.other))"
+    changes = """inline(concat(
+        transform(sources, s -> (s AS src, id AS dst, false AS src_gone, true AS dst_gone)),
+        transform(targets, t -> (id AS src, t AS dst, true AS src_gone, false AS dst_gone)),
+        flatten(transform(sources, s -> transform(
+            targets, t -> (s AS src, t AS dst, false AS src_gone, false AS dst_gone))))))"""
     return (
         smallest_per_key(ends, ["id"], ["outward", "other"], _MAX_DEGREE + 1)
         .where(F.size("entries") <= _MAX_DEGREE)
@@ -70,21 +81,20 @@ def _removable_stars(edges: DataFrame, draw: int) -> DataFrame:
             "filter(entries, e -> NOT e.outward).other AS sources",
             "filter(entries, e -> e.outward).other AS targets",
         )
+        .selectExpr(changes)
+        .union(edges.selectExpr(*ENDS, "false", "false"))
+        .where("src != dst")
+        .groupBy(*ENDS)
+        .agg(*(F.bool_or(f"{end}_gone").alias(f"{end}_gone") for end in ENDS))
     )
 
 
-def _bridged(edges: DataFrame, stars: Stored) -> DataFrame:
-    entering = stars.df.select(F.explode("sources").alias("src"), "targets")
-    bridges = entering.select("src", F.explode("targets").alias("dst"))
-    return simple_edges(without_vertices(edges, stars).union(bridges))
-
-
-def _rejoined(stars: DataFrame, known: Stored) -> DataFrame:
-    """``(id, label)`` of the vertices that were taken out of a cycle."""
-    sides = stars.selectExpr("id", "stack(2, false, sources, true, targets) AS (outward, others)")
-    neighbours = sides.select("id", "outward", F.explode("others").alias("other"))
+def _rejoined(level: DataFrame, known: Stored) -> DataFrame:
+    """``(id, label)`` of the vertices that a level took out of a cycle."""
+    both_ends = "stack(2, src, dst, true, src_gone, dst, src, false, dst_gone)"
+    ends = level.selectExpr(f"{both_ends} AS (id, other, outward, gone)")
     return (
-        lookup(neighbours, known.select("id AS other", "label"), "other", "left")
+        lookup(ends.where("gone"), known.select("id AS other", "label"), "other", "left")
         .groupBy("id", F.coalesce("label", "other").alias("label"))
         .agg(F.expr("min(outward) != max(outward) AS on_both_sides"))
         .where("on_both_sides")
@@ -129,8 +139,3 @@ def _flood(edges: DataFrame, draw: int) -> DataFrame:
         earlier, state = state, materialize(chosen, fresh=F.count_if("fresh"))
         earlier.discard()
     return state.df
-
-
-def _union(parts: list[DataFrame]) -> DataFrame:
-    """Rebalanced, so that a table which grows level by level does not pile up small files."""
-    return reduce(DataFrame.union, parts).hint("rebalance", "id")

@@ -130,8 +130,10 @@ def tidy(operator: Callable[Arguments, DataFrame]) -> Callable[Arguments, DataFr
         with short_lived_tables() as tables:
             result = operator(*arguments, **options)
             folders = {file.split("/")[-2] for file in result.inputFiles()}
-            needed = [table for table in tables if table.name in folders or not table.rows]
-            tables[:] = [table for table in tables if table.name not in folders and table.rows]
+            # A table without rows may have no file to tell that it is read.
+            folders |= {table.name for table in tables if not table.rows}
+            needed = [table for table in tables if table.name in folders]
+            tables[:] = [table for table in tables if table.name not in folders]
         if (outer := _short_lived.get()) is not None:
             outer += needed
         return result
@@ -182,9 +184,6 @@ def _width(value: Column, kind: T.DataType) -> Column | int:
         return sum((_width(value[field.name], field.dataType) for field in kind), 2 * _FIELD_BYTES)
     if isinstance(kind, T.ArrayType):
         return F.zeroifnull(_elements_width(value, kind.elementType)) + 3 * _FIELD_BYTES
-    if isinstance(kind, T.MapType):
-        sides = ((F.map_keys(value), kind.keyType), (F.map_values(value), kind.valueType))
-        return sum(_width(side, T.ArrayType(element)) for side, element in sides)
     if isinstance(kind, T.AtomicType):
         return _FIELD_BYTES
     raise TypeError(f"cannot measure values of type {kind.simpleString()}")
