@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
 
-DOC_FIELD = "doc STRUCT<doc_id: BIGINT, variant: BIGINT>"
+_DOC_TYPE = "STRUCT<doc_id: BIGINT, variant: BIGINT>"
+DOC_FIELD = f"doc {_DOC_TYPE}"
 
 
 def whole_text() -> Column:
@@ -38,8 +39,8 @@ def ascii_lower(text: Column) -> Column:
 
 def doc_key() -> Column:
     """``doc``, which names a document in joins and orders even if its id is null or reused."""
-    doc_id = F.col("doc_id").cast("long").alias("doc_id")
-    return F.struct(doc_id, F.xxhash64(whole_text()).alias("variant")).alias("doc")
+    # With exactly the type of a stored key, a join needs no cast that would hide its partitioning.
+    return F.struct("doc_id", F.xxhash64(whole_text())).cast(_DOC_TYPE).alias("doc")
 
 
 def keyed_texts(docs: DataFrame, *more: Column) -> DataFrame:

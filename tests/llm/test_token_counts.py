@@ -6,7 +6,7 @@ from pathlib import Path
 from strandloom.llm import token_counts
 from strandloom.llm.token_counts import count_tokens
 from strandloom.llm.tokenizing import TokenizerFile
-from tests.compare import assert_rows
+from tests.compare import assert_rows, physical_plan
 from tests.llm import made_up
 
 
@@ -30,5 +30,17 @@ def test_only_misses_are_encoded_and_appended(spark, tokenizer, tmp_path, monkey
     assert spark.read.parquet(str(tmp_path)).count() == 4
 
 
+def test_missing_texts_are_shuffled_once(spark, tokenizer, tmp_path, monkeypatch, as_if_large):
+    def recording(texts, file, encoded=token_counts._encoded):
+        plans.append(physical_plan(texts))
+        return encoded(texts, file)
+
+    plans = []
+    monkeypatch.setattr(token_counts, "_encoded", recording)
+    count_tokens(made_up.table(spark, [(1, "one")]), tokenizer, str(tmp_path))
+    after_join, _ = plans[0].split("SortMergeJoin")
+    assert "Exchange" not in after_join
+
+
 def test_no_rows(no_docs, tokenizer, tmp_path):
     assert_rows(count_tokens(no_docs, tokenizer, str(tmp_path)), [])
