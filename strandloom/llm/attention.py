@@ -10,6 +10,7 @@ zero, as at the start, the model is the corpus's unigram distribution.
 Activations have a row per feature and a column per token, which gives numpy long inner loops.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from itertools import pairwise, starmap
@@ -23,6 +24,9 @@ from strandloom.llm import words
 # States lie in [-1, 1] and weights are clipped, so no logit exceeds this or overflows float32.
 _MAX_LOGIT = 48
 
+# Logits are scaled by this, because powers of two are quicker to compute than those of e.
+_LOG2_E = math.log2(math.e)
+
 # A gradient: the name of a table of weights, the rows that it concerns, and its values there.
 Gradient = tuple[str, np.ndarray | slice, np.ndarray]
 
@@ -38,27 +42,18 @@ class Windows(NamedTuple):
         return self._make(field.take(chosen, axis=0) for field in self)
 
 
-class _Choices(NamedTuple):
-    """The softmaxes of a batch: a column for each target's class, then one for each learned token.
+class _Softmax(NamedTuple):
+    """The choice of some ``columns`` of tokens among some ``rows`` of the output table.
 
-    ``order`` lists the places of the targets. Each of ``blocks`` is some rows of the output table,
-    the columns that choose among them, and their part of the flat ``odds``. ``picks`` are the
-    places of the right answers in that.
+    ``totals`` are the column sums of ``odds``, and ``picks`` the flat places of the right answers.
     """
 
-    order: np.ndarray
-    states: np.ndarray
-    blocks: list[tuple[slice, slice, np.ndarray]]
+    rows: slice
+    columns: slice
     odds: np.ndarray
+    totals: np.ndarray
     picks: np.ndarray
 
-    def weighted_sums(self, table: np.ndarray) -> np.ndarray:
-        """Per column, the sum of its candidates' rows of the table, each times its odds."""
-        sums = np.empty((table.shape[1], len(self.picks)), self.odds.dtype)
-        for rows, columns, odds in self.blocks:
-            np.matmul(table[rows].T, odds, out=sums[:, columns])
-        return sums
-
 
 @dataclass(frozen=True)
 class AttentionModel:
@@ -131,14 +126,14 @@ class AttentionModel:
 
     def log_probabilities(self, batch: Windows) -> np.ndarray:
         """The natural log probability of each target; 0 for padding."""
-        targets, n_rows = batch.targets.ravel(), len(self.weights["output"])
-        choices = self._choices(self._attend(batch.inputs)[-1], targets)
-        totals = choices.weighted_sums(np.ones((n_rows, 1), choices.odds.dtype))[0]
-        logs = np.log(choices.odds[choices.picks]) - np.log(totals)
-        of_class, of_token = np.split(logs, [len(choices.order)])
-        of_rare = self.prior[len(self.class_starts) + targets[choices.order[len(of_token) :]]]
+        order, tokens = self._by_class(batch.targets.ravel())
+        states = _columns(self._attend(batch.inputs)[-1], order)
+        rows = len(self.class_starts) + tokens
+        logs = self.prior.take(rows) * (rows >= len(self.weights["output"]))
+        for _, columns, odds, totals, picks in self._softmaxes(states, tokens):
+            logs[columns] += np.log(odds.take(picks)) - np.log(totals)
         result = np.zeros(batch.targets.shape)
-        result.ravel()[choices.order] = of_class + np.append(of_token, of_rare)
+        result.ravel()[order] = logs
         return result
 
     def gradients(self, batch: Windows) -> list[Gradient]:
@@ -178,8 +173,8 @@ class AttentionModel:
         keys = weights["embedding"].take(inputs, axis=0)
         own = keys[:, self.stride :].transpose(2, 0, 1).reshape(keys.shape[2], -1)
         queries = np.tanh(weights["query"] @ own)
-        odds = keys @ self._by_window(queries)
-        np.exp(odds, out=odds)
+        odds = keys @ self._by_window(queries * _LOG2_E)
+        np.exp2(odds, out=odds)
         odds *= np.exp(weights["distance"][distance, 0]) * (distance >= 0)
         totals = (np.ones(len(distance), odds.dtype) @ odds).ravel()
         mixed = self._mixed(keys, odds) / totals
@@ -199,48 +194,47 @@ class AttentionModel:
         identity = np.eye(len(activations), dtype=activations.dtype)
         return (activations.T @ identity).reshape(-1, self.stride, len(activations))
 
-    def _choices(self, states: np.ndarray, targets: np.ndarray) -> _Choices:
-        real, n_classes = np.flatnonzero(targets >= 0), len(self.class_starts)
-        order = real[np.argsort(self.class_of_rank.take(targets[real]), kind="stable")]
-        tokens = targets[order]
-        classes = self.class_of_rank.take(tokens)
-        starts = np.searchsorted(classes, np.arange(n_classes, dtype=classes.dtype))
-        answers = np.append(classes, n_classes + tokens[: starts[-1]])
+    def _by_class(self, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The places of the real targets in the order of their classes, and those targets."""
+        real = np.flatnonzero(targets >= 0)
+        order = real.take(np.argsort(self.class_of_rank.take(targets.take(real)), kind="stable"))
+        return order, targets.take(order).astype(np.int64)
 
+    def _softmaxes(self, states: np.ndarray, tokens: np.ndarray) -> Iterator[_Softmax]:
+        """The choice of the class, and then that within each; one at a time, to stay in cache."""
+        output, n_classes = self.weights["output"], len(self.class_starts)
         # A feature that is always 1 adds the prior to the logits.
-        output = self.weights["output"]
-        table = np.column_stack([output, self.prior[: len(output)]])
-        asking = np.ones((len(states) + 1, len(answers)), states.dtype)
-        asking[:-1, : len(order)] = ordered = states.take(order, axis=1)
-        asking[:-1, len(order) :] = ordered[:, : starts[-1]]
-
-        row_bounds = np.append(0, n_classes + self.class_starts)
-        column_bounds = np.append(0, len(order) + starts)
-        widths = np.diff(column_bounds)
-        cell_bounds = words.bounds_of(np.diff(row_bounds) * widths)
-        odds, blocks = np.empty(cell_bounds[-1], states.dtype), []
-        parts = map(_slices, (row_bounds, column_bounds, cell_bounds))
-        for rows, columns, cells in zip(*parts, strict=True):
-            block = odds[cells].reshape(rows.stop - rows.start, -1)
-            blocks.append((rows, columns, np.matmul(table[rows], asking[:, columns], out=block)))
-        origins = cell_bounds[:-1] - row_bounds[:-1] * widths - column_bounds[:-1]
-        picks = origins.repeat(widths) + answers * widths.repeat(widths) + np.arange(len(answers))
-        return _Choices(order, asking, blocks, np.exp(odds, out=odds), picks)
+        table = np.column_stack([output, self.prior[: len(output)]]) * _LOG2_E
+        asking = np.vstack([states, np.ones_like(states[0])])
+        places, ones = np.arange(len(tokens)), np.ones(len(output), states.dtype)
+
+        def softmax(rows: slice, columns: slice, answers: np.ndarray) -> _Softmax:
+            odds = table[rows] @ asking[:, columns]
+            np.exp2(odds, out=odds)
+            picks = answers * len(answers) + places[: len(answers)]
+            return _Softmax(rows, columns, odds, ones[rows] @ odds, picks)
+
+        classes = self.class_of_rank.take(tokens).astype(np.int64)
+        yield softmax(slice(n_classes), slice(None), classes)
+        members = tokens - self.class_starts.take(classes)
+        asked = _slices(np.searchsorted(classes, np.arange(n_classes)))
+        for rows, columns in zip(_slices(n_classes + self.class_starts), asked, strict=True):
+            yield softmax(rows, columns, members[columns])
 
     def _output_gradients(self, states: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, ...]:
         """The gradients of the states and of the output table."""
-        output, choices = self.weights["output"], self._choices(states, targets)
-        totals = choices.weighted_sums(np.ones((len(output), 1), states.dtype))[0]
-        choices.odds[choices.picks] -= totals
-        d_output, scaled = np.empty_like(output), choices.states[:-1] / totals
-        for rows, columns, errors in choices.blocks:
-            np.matmul(errors, scaled[:, columns].T, out=d_output[rows])
-
-        n_targets, by_column = len(choices.order), choices.weighted_sums(output) / totals
-        by_column[:, : len(totals) - n_targets] += by_column[:, n_targets:]
-        places = np.zeros(len(targets), np.int64)
-        places[choices.order] = np.arange(n_targets)
-        return by_column.take(places, axis=1) * (targets >= 0).astype(states.dtype), d_output
+        order, tokens = self._by_class(targets)
+        output, ordered = self.weights["output"], _columns(states, order)
+        # The spare last column stays zero, and is the gradient of padding.
+        d_ordered = np.zeros((len(states), len(order) + 1), states.dtype)
+        d_real, d_output = d_ordered[:, :-1], np.empty_like(output)
+        for rows, columns, errors, totals, picks in self._softmaxes(ordered, tokens):
+            errors.ravel()[picks] -= totals
+            d_real[:, columns] += output[rows].T @ errors / totals
+            np.matmul(errors, (ordered[:, columns] / totals).T, out=d_output[rows])
+        places = np.full(len(targets), len(order))
+        places[order] = np.arange(len(order))
+        return _columns(d_ordered, places), d_output
 
 
 class Trainer:
@@ -277,5 +271,10 @@ def _distances(stride: int) -> np.ndarray:
     return np.arange(stride, 2 * stride) - np.arange(2 * stride)[:, None]
 
 
+def _columns(matrix: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """The places are known to be valid, and checking them would double the time."""
+    return matrix.take(places, axis=1, mode="clip")
+
+
 def _slices(bounds: np.ndarray) -> Iterator[slice]:
     return starmap(slice, pairwise(bounds.tolist()))
