@@ -4,6 +4,9 @@ Equal sets are merged first. The others are dealt into cells by their rarest shi
 two linked sets meet in some cell. There an R-tree over their count vectors bounds the overlaps, and
 the pairs that survive are verified on the whole sets.
 
+Count vectors cannot tell long texts apart, and those that meet by chance grow with the square of
+the corpus. Linked sets meet in many cells, so texts are fetched only for the pairs that do.
+
 A large group of near copies must not cost a pair for every two members. So a quick pass first
 verifies only each set's most promising partners, which connects such a group; it is repeated while
 large groups keep merging. A last, complete pass verifies every surviving pair that is still in
@@ -11,7 +14,6 @@ different components.
 """
 
 from collections.abc import Iterable, Iterator
-from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +25,7 @@ from strandloom.llm.count_tree import N_GROUPS, Boxes, may_link, surviving_pairs
 from strandloom.llm.documents import doc_key, keyed_texts, whole_row
 from strandloom.llm.shingles import Similarity, profiles, shingle_sets
 from strandloom.operators.components import component_labels
-from strandloom.operators.joins import lookup
+from strandloom.operators.joins import lookup, ready_for_lookup
 from strandloom.operators.skew import Expansion, Salting
 from strandloom.sources.scratch import Stored, materialize, tidy
 
@@ -64,19 +66,15 @@ def drop_near_copies(
 def _grouped(docs: DataFrame, similarity: Similarity, page_sets: int) -> DataFrame:
     """``(doc, size, first, component_size)`` of every row; a null id is first only if all are."""
     texts = keyed_texts(docs)
-    rows = materialize(profiles(texts, similarity)).df
+    numbered = profiles(texts, similarity).withColumn("id", F.monotonically_increasing_id())
+    rows = materialize(numbered).df
     first = F.min_by("doc", F.struct(F.isnull("doc.doc_id"), "doc"))
     sets = materialize(
         rows.where("size > 0")
         .groupBy("digest")
-        .agg(
-            first.alias("doc"),
-            F.count("*").alias("n_rows"),
-            *(F.first(name).alias(name) for name in ("size", "counts", "prefix")),
-        )
-        .withColumn("id", F.monotonically_increasing_id())
+        .agg(first.alias("doc"), F.count("*").alias("n_rows"), F.min("id").alias("id"))
     ).df
-    labels = _set_labels(sets, texts, similarity, page_sets)
+    labels = _set_labels(_one_per_set(rows, sets), texts, similarity, page_sets)
     members = materialize(_labelled(sets.select("id", "digest", "doc", "n_rows"), labels)).df
     names = members.groupBy("label").agg(first.alias("first"), F.sum("n_rows").alias("total"))
     named = lookup(members.select("digest", "label"), names, "label")
@@ -86,11 +84,19 @@ def _grouped(docs: DataFrame, similarity: Similarity, page_sets: int) -> DataFra
     return materialize(grouped).df
 
 
+def _one_per_set(rows: DataFrame, sets: DataFrame) -> DataFrame:
+    """The profile that each set is named after, from where it is stored if copies are few."""
+    copied = sets.where("n_rows > 1").selectExpr("digest", "id AS set_id")
+    named = lookup(rows.select("digest", "id"), copied, "digest")
+    copies = materialize(named.where("id != set_id").select("id"))
+    return ready_for_lookup(rows.where("size > 0").join(copies.join_side(), "id", "anti"), copies)
+
+
 def _set_labels(
     sets: DataFrame, texts: DataFrame, similarity: Similarity, page_sets: int
 ) -> Stored:
     """``(id, label)`` of the sets that have a link, with one label per component."""
-    entries = _shared_prefix_entries(sets, similarity.ratio).df
+    entries = _shared_prefix_entries(sets, similarity).df
     points = sets.select("id", "size", "counts")
     own_page = F.xxhash64("shingle", "salt", _page(F.ceil(F.col("n_sets") / page_sets)))
 
@@ -105,29 +111,32 @@ def _set_labels(
     labels, labelled = None, entries.withColumn("label", F.col("id"))
     while True:
         paged = labelled.select("id", "reach", "label", own_page.alias("cell")).join(points, "id")
-        offers = _search(paged, similarity.ratio, best_only=True)
-        earlier, labels = labels, with_links(labels, _most_promising(offers))
+        offers = _search(paged, similarity, best_only=True)
+        earlier, labels = labels, with_links(labels, _most_promising(offers, page_sets))
         labelled = materialize(_labelled(entries, labels)).df
         layouts = materialize(_page_layouts(labelled, page_sets), most_open=F.max("n_open"))
         if labels is earlier or (layouts.metrics["most_open"] or 0) <= _FEW_PAGES:
             break
     undecided = _cells_across_labels(labelled, layouts).join(points, "id")
-    return with_links(labels, _search(undecided, similarity.ratio, best_only=False))
+    return with_links(labels, _often_met(_search(undecided, similarity, best_only=False)))
 
 
-def _shared_prefix_entries(sets: DataFrame, ratio: Fraction) -> Stored:
-    """``(shingle, salt, n_sets, id, reach)`` where a shingle can be the first one of a link.
+def _shared_prefix_entries(sets: DataFrame, similarity: Similarity) -> Stored:
+    """``(shingle, salt, n_sets, id, reach)`` where a shingle can be among the first of a link.
 
-    ``reach`` counts a set's shingles from this one on. It bounds the overlap with any set that
-    shares no earlier one, and so the size of such a partner. Entries without a partner of fitting
-    size are dropped, except those of a hot shingle, whose ``n_sets`` are counted per salt.
+    ``reach`` counts a set's shingles from this one on, and its margin. It bounds the overlap with
+    any set that shares no more earlier ones than that margin, and so the size of such a partner.
+    Entries without a partner of fitting size are dropped, except those of a hot shingle, whose
+    ``n_sets`` are counted per salt.
     """
+    ratio, margin = similarity.ratio, similarity.margin
+    reach = f"size - greatest(rank - size * {margin.numerator} DIV {margin.denominator}, 0)"
     both = ratio.numerator + ratio.denominator
     largest_partner = F.expr(f"reach * {both} DIV {ratio.numerator} - size")
 
     def entries(some: DataFrame) -> DataFrame:
         exploded = some.select("id", "size", F.posexplode("prefix").alias("rank", "shingle"))
-        return exploded.selectExpr("shingle", "id", "size", "size - rank AS reach")
+        return exploded.selectExpr("shingle", "id", "size", f"{reach} AS reach")
 
     salting = Salting.plan(Expansion(sets, entries), ["shingle"])
     ordinary, hot = salting.separate(entries(sets))
@@ -189,8 +198,12 @@ def _labelled(rows: DataFrame, labels: Stored) -> DataFrame:
     return joined.withColumn("label", F.coalesce("label", "id"))
 
 
-def _search(points: DataFrame, ratio: Fraction, best_only: bool) -> DataFrame:
-    """``(src, dst, bound)`` that survive the R-tree; or per cell, only each ``src``'s best."""
+def _search(points: DataFrame, similarity: Similarity, best_only: bool) -> DataFrame:
+    """Per cell, the ``(src, dst, bound)`` that survive the R-tree, or only each ``src``'s best.
+
+    ``margin`` is that of the smaller set, and ``n_sets`` counts the cell.
+    """
+    ratio, margin = similarity.ratio, similarity.margin
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _whole_cells(batches):
@@ -198,13 +211,23 @@ def _search(points: DataFrame, ratio: Fraction, best_only: bool) -> DataFrame:
                 batch[name].to_numpy() for name in ("id", "size", "reach", "cell", "label")
             )
             counts = words.raw_bytes(batch["counts"])[0].reshape(-1, N_GROUPS)
-            boxes = Boxes.of_points(counts, size, reach, np.searchsorted(cell, cell), label)
-            found = surviving_pairs(boxes, ratio)
+            _, cell_no, n_sets = np.unique(cell, return_inverse=True, return_counts=True)
+            found = surviving_pairs(Boxes.of_points(counts, size, reach, cell_no, label), ratio)
             for left, right, bound in [_best_partners(found, len(ids))] if best_only else found:
-                yield pa.record_batch({"src": ids[left], "dst": ids[right], "bound": bound})
+                smaller = np.minimum(size[left], size[right])
+                yield pa.record_batch(
+                    {
+                        "src": ids[left],
+                        "dst": ids[right],
+                        "bound": bound,
+                        "margin": smaller * margin.numerator // margin.denominator,
+                        "n_sets": n_sets[cell_no[left]],
+                    }
+                )
 
     ordered = points.repartition("cell").sortWithinPartitions("cell", "size", "counts", "id")
-    return ordered.mapInArrow(search, "src BIGINT, dst BIGINT, bound DOUBLE")
+    schema = "src BIGINT, dst BIGINT, bound DOUBLE, margin BIGINT, n_sets BIGINT"
+    return ordered.mapInArrow(search, schema)
 
 
 def _whole_cells(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -230,38 +253,72 @@ def _best_partners(found: Iterable[tuple], n_points: int) -> tuple[np.ndarray, .
     return matched, partners[matched], bounds[matched]
 
 
-def _most_promising(offers: DataFrame) -> DataFrame:
-    """Each set's best few offers, of the one at most that it has per shingle of its prefix."""
-    distinct = offers.repartition("src").groupBy("src", "dst").agg(F.max("bound").alias("bound"))
+def _most_promising(offers: DataFrame, page_sets: int) -> DataFrame:
+    """Each set's best few offers, of the one at most that it has per shingle of its prefix.
+
+    A near copy is offered again and again, unless its group is so large that each page has another.
+    """
+    tallies = (
+        offers.repartition("src")
+        .groupBy("src", "dst", "margin")
+        .agg(
+            F.max("bound").alias("bound"),
+            F.count("*").alias("n_offers"),
+            F.count_if(2 * F.col("n_sets") > page_sets).alias("n_paged"),
+        )
+        .withColumn("n_paged", F.sum("n_paged").over(Window.partitionBy("src")))
+    )
+    likely = tallies.where("2 * greatest(n_offers, n_paged) > margin")
     best_first = Window.partitionBy("src").orderBy(F.desc("bound"), F.xxhash64("src", "dst"))
-    ranked = distinct.withColumn("rank", F.row_number().over(best_first))
+    ranked = likely.withColumn("rank", F.row_number().over(best_first))
     return ranked.where(F.col("rank") <= _QUICK_PARTNERS)
 
 
+def _often_met(meetings: DataFrame) -> DataFrame:
+    """The pairs that survive in more cells than their margin, as every linked pair does."""
+    ends = (F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
+    return meetings.groupBy(*ends, "margin").count().where("count > margin")
+
+
 def _verified(
     candidates: DataFrame, sets: DataFrame, texts: DataFrame, similarity: Similarity
 ) -> DataFrame:
-    """The ``(src, dst)`` whose whole sets are similar enough."""
+    """The ``(src, dst)`` whose whole sets are similar enough. A text is sent once per batch."""
     width, ratio = similarity.width, similarity.ratio
 
-    def verify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in words.blocks(words.blocks(batches, "src_text"), "dst_text"):
-            sides = (shingle_sets(block[name], width) for name in ("src_text", "dst_text"))
-            measures = [
-                (len(np.intersect1d(own, other, assume_unique=True)), len(own) + len(other))
-                for own, other in zip(*sides, strict=True)
-            ]
-            yield block.select(["src", "dst"]).filter(may_link(*np.array(measures).T, ratio))
+    def verify(batch: pa.Table, own_texts: pa.Table) -> pa.Table:
+        members = {}
+        for block in words.blocks(own_texts.to_batches()):
+            found = shingle_sets(block["text"], width)
+            members.update(zip(block["id"].to_pylist(), found, strict=True))
+        sides = ([members[end] for end in batch[name].to_pylist()] for name in ("src", "dst"))
+        measures = [
+            (len(np.intersect1d(own, other, assume_unique=True)), len(own) + len(other))
+            for own, other in zip(*sides, strict=True)
+        ]
+        return batch.select(["src", "dst"]).filter(may_link(*np.array(measures).T, ratio))
 
     undirected = candidates.selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst")
     pairs = materialize(undirected.distinct())
     if not pairs.rows:
         return pairs.df
-    ends = pairs.df.selectExpr("explode(array(src, dst)) AS id").distinct()
+    batched = materialize(_in_batches(pairs)).df
+    ends = batched.selectExpr("batch", "explode(array(src, dst)) AS id").distinct()
     needed = materialize(sets.select("id", "doc").join(ends, "id"))
-    fetched = materialize(texts.join(needed.join_side(), "doc").dropDuplicates(["doc"])).df
-    with_texts = pairs.df
-    for end in ("src", "dst"):
-        side = fetched.selectExpr(f"id AS {end}", f"text AS {end}_text")
-        with_texts = with_texts.join(side.hint("merge"), end)
-    return with_texts.mapInArrow(verify, "src BIGINT, dst BIGINT")
+    fetched = texts.join(needed.join_side(), "doc").select("batch", "id", "text")
+    by_batch = fetched.repartition("batch").dropDuplicates(["batch", "id"]).groupBy("batch")
+    return batched.groupBy("batch").cogroup(by_batch).applyInArrow(verify, "src BIGINT, dst BIGINT")
+
+
+def _in_batches(pairs: Stored) -> DataFrame:
+    """``(src, dst, batch)``, with few texts in a batch even where they make many pairs.
+
+    The texts of a family of look-alikes mostly have the same greatest partner, their ``hub``. The
+    pairs of a hub are cut into tiles with about a page of texts on either side.
+    """
+    family = pairs.df.withColumn("hub", F.max("dst").over(Window.partitionBy("src")))
+    ends = ("src", "dst")
+    pages = (F.ceil(F.count_distinct(end) / PAGE_SETS).alias(f"{end}_pages") for end in ends)
+    tile = F.xxhash64("hub", *(F.pmod(F.xxhash64(end), F.col(f"{end}_pages")) for end in ends))
+    batch = F.pmod(tile, F.lit(pairs.task_count(PAGE_SETS))).alias("batch")
+    return lookup(family, family.groupBy("hub").agg(*pages), "hub").select(*ends, batch)

@@ -19,6 +19,9 @@ _PROFILE_SCHEMA = f"{DOC_FIELD}, digest BINARY, size BIGINT, counts BINARY, pref
 _SKETCH_CELLS = 1 << 20
 _SKETCH_BLOCK_BYTES = 1 << 22
 
+# A prefix is lengthened by one shingle for every so many that a link needs.
+_OVERLAP_PER_MARGIN = 50
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -36,6 +39,11 @@ class Similarity:
         """The threshold as a fraction, which compares exactly."""
         return Fraction(self.threshold).limit_denominator(1_000_000)
 
+    @property
+    def margin(self) -> Fraction:
+        """The prefixes of two linked sets have more than this share of the smaller in common."""
+        return self.ratio / _OVERLAP_PER_MARGIN
+
 
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     """Per text, the distinct 64-bit hashes of its shingles, ascending. A to Z count as a to z.
@@ -55,14 +63,16 @@ def profiles(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """``(doc, digest, size, counts, prefix)`` of each text's set.
 
     The prefix is the set's rarest shingles, in one order for all sets, and so many that two linked
-    sets always share one of them.
+    sets always share more of them than ``similarity.margin`` of the smaller set.
     """
-    width, ratio = similarity.width, similarity.ratio
+    width, ratio, margin = similarity.width, similarity.ratio, similarity.margin
     commonness = texts.sparkSession.sparkContext.broadcast(_commonness(texts, width))
 
     def prefix(members: np.ndarray) -> np.ndarray:
         order = np.argsort(commonness.value[_sketch_cells(members)], kind="stable")
-        return members[order[: len(members) - math.ceil(ratio * len(members)) + 1]].view(np.int64)
+        size = len(members)
+        length = size - math.ceil(ratio * size) + 1 + math.floor(margin * size)
+        return members[order[:length]].view(np.int64)
 
     def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in words.blocks(batches):

@@ -6,10 +6,11 @@ from itertools import combinations
 
 import numpy as np
 
-from strandloom.llm import jaccard_join
+from strandloom.llm import jaccard_join, shingles
 from strandloom.llm.count_tree import N_GROUPS, Boxes, count_vector, surviving_pairs
 from strandloom.llm.jaccard_join import drop_near_copies, similar_groups
 from strandloom.llm.shingles import Similarity
+from strandloom.sources.scratch import materialize
 from tests.compare import assert_rows, rows_of
 from tests.llm import brute_force, made_up
 
@@ -83,5 +84,35 @@ def test_the_tree_keeps_exactly_the_pairs_that_the_bound_allows():
     assert linked and linked <= set(found) and len(found) < len(met) / 3
 
 
+def test_long_texts_that_share_a_few_words_are_not_fetched(spark, monkeypatch):
+    """Every two texts share words of their own; the last two link at exactly the threshold."""
+
+    def counting(candidates, *more, verified=jaccard_join._verified):
+        n_candidates.append(candidates.count())
+        return verified(candidates, *more)
+
+    def text(own):
+        shared = (f"{min(own, n)}-{max(own, n)}-{word}" for n in range(20) for word in range(12))
+        return " ".join([*shared, *(f"{own}w{word}" for word in range(6_000))])
+
+    n_candidates = []
+    monkeypatch.setattr(jaccard_join, "_verified", counting)
+    monkeypatch.setattr(shingles, "_commonness", lambda *_: np.zeros(1 << 20, np.uint8))
+    linked = [" ".join(f"x{n}" for n in range(first, first + 4_500)) for first in (0, 500)]
+    docs = made_up.table(spark, list(enumerate([*map(text, range(20)), *linked])))
+
+    groups = similar_groups(docs, Similarity(1, 0.8))
+
+    assert_rows(groups.select("doc_id", "component_id"), enumerate([*range(21), 20]))
+    assert sum(n_candidates) <= 2
+
+
+def test_a_family_of_look_alikes_sends_no_text_per_pair(spark):
+    pairs = spark.range(400**2).selectExpr("id DIV 400 AS src", "id % 400 AS dst")
+    batched = rows_of(jaccard_join._in_batches(materialize(pairs.where("src < dst"))))
+    assert sorted(row[:2] for row in batched) == list(combinations(range(400), 2))
+    assert len({(end, batch) for *ends, batch in batched for end in ends}) <= 3 * 400
+
+
 def test_no_rows(no_docs):
     assert_rows(similar_groups(no_docs), [])
