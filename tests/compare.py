@@ -1,7 +1,10 @@
 """Compare a DataFrame with expected rows, or with a DuckDB statement over the same tables."""
 
+import io
 import math
+import re
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from datetime import UTC, datetime
 
 import duckdb
@@ -31,6 +34,14 @@ def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_rows(df: DataFrame) -> list[float]:
+    """Run the plan, and tell to three digits how many rows each of its shuffles moved."""
+    df.collect()
+    with redirect_stdout(io.StringIO()) as plan:
+        df.explain("formatted")
+    return list(map(float, re.findall(r"ShuffleQueryStage.*rowCount=([\d.E+]+)", plan.getvalue())))
+
+
 def assert_rows(df: DataFrame, expected: Iterable[tuple]) -> None:
     """The same rows the same number of times, in any order; floats need only be close."""
     got, wanted = (sorted(map(_plain, rows), key=_sort_key) for rows in (rows_of(df), expected))
