@@ -1,38 +1,55 @@
 """A Bloom filter of a genome's k-mers, kept as a table of shards so that it can have any size.
 
 All bits of a k-mer lie in one 64-bit word (Putze et al., WEA 2007), which makes building the
-filter an aggregation and asking it a join.
+filter an aggregation and asking it a join. A k-mer's shard follows from its minimizer, so the join
+takes a row per run of k-mers. Each shard has as many words as its own k-mers need.
 """
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strandloom.functions.scalars import sorted_list
+from strandloom.operators.gathering import Gathering
 from strandloom.operators.joins import lookup
 from strandloom.operators.kmers import canonical_windows, read_keys
+from strandloom.operators.runs import Limit, pack_runs, unpack_runs
 from strandloom.operators.skew import Expansion
 from strandloom.settings import CANONICAL_K
+from strandloom.sources.scratch import task_count
 
-_WORDS_PER_SHARD = 1024
-_BITS_PER_SHARD = 64 * _WORDS_PER_SHARD
+_WORD_BITS = 64
+_MEAN_SHARD_BITS = 1024 * _WORD_BITS
 _BITS_SET_PER_KMER = 7
 
 
 def build_filter(sequences: DataFrame, k: int = CANONICAL_K, bits_per_kmer: int = 22) -> DataFrame:
     """``(shard, words)`` of a filter of the canonical k-mers; by default 0.15% of others pass."""
-    windows = canonical_windows(sequences.select("seq"), k)
+    gathering = Gathering.plan(sequences.select("seq"))
+    windows = canonical_windows(gathering.reads, k).select("kmer", "forward")
     n_kmers = windows.agg(F.approx_count_distinct("kmer")).first()[0]
-    n_words = max(math.ceil(n_kmers * bits_per_kmer / _BITS_PER_SHARD), 1) * _WORDS_PER_SHARD
-    blank = sequences.sparkSession.range(n_words).selectExpr("id AS word_no", "0L AS word")
-    return (
-        windows.select(_word_number(n_words).alias("word_no"), _kmer_bits().alias("word"))
-        .union(blank)
-        .groupBy("word_no")
-        .agg(F.bit_or("word").alias("word"))
-        .groupBy(F.expr(f"word_no DIV {_WORDS_PER_SHARD} AS shard"))
-        .agg(sorted_list(F.struct("word_no", "word"))["word"].alias("words"))
+    n_shards = max(math.ceil(n_kmers * bits_per_kmer / _MEAN_SHARD_BITS), 1)
+    runs = _sharded_runs(windows, k, n_shards, Limit(1))
+    n_bits = F.count("*").over(Window.partitionBy("shard")) * bits_per_kmer
+    blanks = "array_repeat(0L, int(each.word_no - coalesce(get(used, i - 1).word_no + 1, 0)))"
+    words = f"""concat(
+        flatten(transform(used, (each, i) -> concat({blanks}, array(each.word)))),
+        array_repeat(0L, int(n_words - 1 - element_at(used, -1).word_no)))"""
+    filled = (
+        unpack_runs(runs.repartition(task_count(runs, gathering.tasks, 1), "shard"), k, "canonical")
+        .select("shard", "kmer")
+        .distinct()
+        .withColumn("n_words", F.ceil(n_bits / _WORD_BITS))
+        .groupBy("shard", "n_words", _word_number(F.col("n_words")).alias("word_no"))
+        .agg(F.bit_or(_kmer_bits()).alias("word"))
+        .groupBy("shard", "n_words")
+        .agg(sorted_list(F.struct("word_no", "word")).alias("used"))
+        .selectExpr("shard", f"{words} AS words")
+    )
+    every_shard = sequences.sparkSession.range(n_shards).toDF("shard")
+    return every_shard.join(filled.hint("merge"), "shard", "left").selectExpr(
+        "shard", "coalesce(words, array(0L)) AS words"
     )
 
 
@@ -41,15 +58,14 @@ def screen_reads(reads: DataFrame, shards: DataFrame, k: int = CANONICAL_K) -> D
 
     ``reads`` has one row per id, and k is the one that the filter was built with.
     """
-    word_no = _word_number(shards.count() * _WORDS_PER_SHARD)
-
-    def addressed_kmers(rows: DataFrame) -> DataFrame:
-        kmers = read_keys(rows, k, "canonical").withColumn("word_no", word_no)
-        return kmers.selectExpr("*", f"word_no DIV {_WORDS_PER_SHARD} AS shard")
-
-    unset_bits = F.expr(f"~words[int(word_no % {_WORDS_PER_SHARD})]")
+    n_shards = shards.count()
+    runs = Expansion(
+        Gathering.plan(reads.select("read_id", "seq")).reads,
+        lambda rows: _sharded_runs(read_keys(rows, k, "canonical"), k, n_shards),
+    )
+    unset_bits = F.bitwise_not(F.get("words", _word_number(F.size("words"))))
     counts = (
-        lookup(Expansion(reads.select("read_id", "seq"), addressed_kmers), shards, "shard")
+        unpack_runs(lookup(runs, shards, "shard"), k, "canonical")
         .groupBy("read_id")
         .agg(
             F.count("*").alias("n_kmers"),
@@ -60,8 +76,13 @@ def screen_reads(reads: DataFrame, shards: DataFrame, k: int = CANONICAL_K) -> D
     return every_read.fillna(0, ["n_kmers", "n_found"])
 
 
-def _word_number(n_words: int) -> Column:
-    return F.expr(f"pmod(xxhash64(kmer), {n_words}L)")
+def _sharded_runs(kmers: DataFrame, k: int, n_shards: int, limit: Limit | None = None) -> DataFrame:
+    shard = F.expr(f"pmod(xxhash64(minimizer), {n_shards}L)")
+    return pack_runs(kmers, k, "canonical", limit).withColumn("shard", shard)
+
+
+def _word_number(n_words: Column) -> Column:
+    return F.pmod(F.xxhash64("kmer"), n_words).cast("int")
 
 
 def _kmer_bits() -> Column:
