@@ -17,7 +17,7 @@ from strandloom.functions.alignment import (
 from strandloom.functions.cost_tables import EQUAL, ONLY_A, ONLY_B
 from strandloom.functions.scalars import computed_once, sorted_list
 from strandloom.functions.sequences import called_bases, characters, on_strand, splice
-from strandloom.operators.kmers import read_keys
+from strandloom.operators.counts import key_sizes
 from strandloom.operators.long_reads import anchor_chains
 from strandloom.operators.reads import with_sequences
 from strandloom.settings import DEFAULT_BOUNDS
@@ -71,8 +71,8 @@ def _measured_coverage(reads: DataFrame, k: int) -> int:
 
     Each k-mer counts once, so a molecule with very many copies hardly moves the figure.
     """
-    holders = read_keys(reads.select("seq"), k, "canonical").groupBy("kmer").count()
-    quartile = holders.where("count > 1").agg(F.ceil(F.percentile("count", 0.75))).first()[0]
+    shared = key_sizes(reads, k, "canonical").where("n_reads > 1")
+    quartile = shared.agg(F.ceil(F.percentile("n_reads", 0.75))).first()[0]
     return max(quartile or 0, DEFAULT_BOUNDS.coverage)
 
 

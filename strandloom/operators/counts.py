@@ -1,4 +1,4 @@
-"""K-mer counts and the totals that size an index. All of them combine before the shuffle."""
+"""K-mer counts and the totals that size an index. Hot keys combine before the shuffle."""
 
 from collections.abc import Sequence
 from functools import reduce
@@ -8,17 +8,23 @@ from pyspark.sql import functions as F
 
 from strandloom.functions.kmers import Mode, kmer_array, kmer_text
 from strandloom.functions.sequences import low_quality_marks
+from strandloom.operators.gathering import Gathering
 from strandloom.operators.joins import lookup
 from strandloom.operators.kmers import canonical_windows, read_keys
+from strandloom.operators.runs import Limit
 from strandloom.operators.skew import Expansion
 from strandloom.settings import CANONICAL_K, DEFAULT_BOUNDS, INDEX_K, REPEAT_FACTOR, CoverageBounds
 from strandloom.sources.tables import collect_settings
 
+# Combining the rows of a k-mer breaks up their runs, which pays only if there are more than this.
+_UNCOMBINED_ROWS = 16
+
 
 def key_sizes(reads: DataFrame, k: int = INDEX_K, mode: Mode = "rolling") -> DataFrame:
     """``(kmer, n_reads)``: how many rows hold each key, the length of its posting list."""
-    keys = read_keys(reads.select("seq"), k, mode)
-    return keys.groupBy("kmer").agg(F.count("*").alias("n_reads"))
+    gathering = Gathering.plan(reads.select("seq"))
+    keys = gathering.gather(read_keys(gathering.reads, k, mode), k, mode, Limit(_UNCOMBINED_ROWS))
+    return keys.groupBy(gathering.by("kmer")).agg(F.sum("copies").alias("n_reads")).drop("bucket")
 
 
 def kmer_depths(reads: DataFrame, k: int = CANONICAL_K, by: Sequence[str] = ()) -> DataFrame:
