@@ -7,26 +7,31 @@ state would take a call into Python for each of the many keys.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strandloom.operators.gathering import Gathering
 from strandloom.operators.grouping import smallest_per_key
+from strandloom.operators.kmers import read_keys
 from strandloom.settings import CoverageBounds
 from strandloom.sources.keyed_table import KeyedTable
 
 
 def advance_keys(
-    entries: DataFrame, value: str, bounds: CoverageBounds, path: str, batch_id: int
+    reads: DataFrame, k: int, value: str, bounds: CoverageBounds, path: str, batch_id: int
 ) -> DataFrame:
-    """Merge a batch's ``(kmer, value)`` rows into the state; return ``(kmer, before, after)``.
+    """Merge each read's ``value`` into the state of its keys; return ``(kmer, before, after)``.
 
     A key keeps its ``bounds.repeat`` smallest values. Below that bound this is the whole list, and
     at it the key is a repeat for good, so a hot key's state is no larger than any other's.
     """
+    reads = reads.select(value, "seq")
+    tasks = Gathering.plan(reads).tasks
+    entries = read_keys(reads.repartition(tasks) if tasks else reads, k)
     values = f"ARRAY<{entries.schema[value].dataType.simpleString()}>"
     schema = f"kmer BIGINT, before {values}, after {values}"
     spark = entries.sparkSession
     state = KeyedTable(spark, f"{path}/keys", schema, ("kmer",), transient=("before",))
     arrived = smallest_per_key(entries, ["kmer"], [value], bounds.repeat)
     joined = F.slice(F.sort_array(F.concat("after", "entries")), 1, bounds.repeat)
-    merged = state.attach(arrived, batch_id - 1, "after").select(
+    merged = state.attach(arrived, batch_id - 1, "after", narrow=not tasks).select(
         "kmer",
         F.coalesce("after", F.array()).alias("before"),
         F.coalesce(joined, "entries").alias("after"),

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from strandloom.operators.kmers import read_keys
 from strandloom.settings import DEFAULT_BOUNDS, INDEX_K, CoverageBounds
 from strandloom.sources.keyed_table import KeyedTable
 from strandloom.sources.read_files import malformed_lines, valid_reads
@@ -30,9 +29,8 @@ def start(
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         append_batch(malformed_lines(batch), f"{path}/malformed", batch_id)
-        entries = read_keys(valid_reads(batch).select("read_id", "seq"), k)
         changed = (
-            advance_keys(entries, "read_id", bounds, path, batch_id)
+            advance_keys(valid_reads(batch), k, "read_id", bounds, path, batch_id)
             .where(is_kept("before", bounds) | is_kept("after", bounds))
             .withColumnRenamed("after", "read_ids")
         )

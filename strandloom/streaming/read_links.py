@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from strandloom.operators.kmers import read_keys
 from strandloom.operators.links import weighted_links
 from strandloom.settings import DEFAULT_BOUNDS, INDEX_K, CoverageBounds
 from strandloom.sources.keyed_table import KeyedTable
@@ -34,7 +33,7 @@ def start(
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         signed_lists = (
-            advance_keys(read_keys(batch, k), "read_id", bounds, path, batch_id)
+            advance_keys(batch, k, "read_id", bounds, path, batch_id)
             .selectExpr("stack(2, before, -1, after, 1) AS (read_ids, weight)")
             .where(is_kept("read_ids", bounds))
         )

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from strandloom.functions.scalars import utc_day
-from strandloom.operators.kmers import read_keys
 from strandloom.settings import DEFAULT_BOUNDS, INDEX_K, CoverageBounds
 from strandloom.sources.keyed_table import KeyedTable
 from strandloom.streaming.key_state import advance_keys
@@ -34,7 +33,7 @@ def start(
     """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        keys = advance_keys(read_keys(batch, k), "run_day", bounds, path, batch_id)
+        keys = advance_keys(batch, k, "run_day", bounds, path, batch_id)
         report = table(batch.sparkSession, path)
         growth = F.sum(F.col("n_entered") - F.col("n_left")).over(Window.orderBy("run_day"))
         days = (
