@@ -22,9 +22,7 @@ _UNCOMBINED_ROWS = 16
 
 def key_sizes(reads: DataFrame, k: int = INDEX_K, mode: Mode = "rolling") -> DataFrame:
     """``(kmer, n_reads)``: how many rows hold each key, the length of its posting list."""
-    gathering = Gathering.plan(reads.select("seq"))
-    keys = gathering.gather(read_keys(gathering.reads, k, mode), k, mode, Limit(_UNCOMBINED_ROWS))
-    return keys.groupBy(gathering.by("kmer")).agg(F.sum("copies").alias("n_reads")).drop("bucket")
+    return _key_sizes(Gathering.plan(reads.select("seq")), k, mode)
 
 
 def kmer_depths(reads: DataFrame, k: int = CANONICAL_K, by: Sequence[str] = ()) -> DataFrame:
@@ -130,8 +128,9 @@ def parameter_sweep(reads: DataFrame, settings: DataFrame) -> DataFrame:
     histogram of list sizes.
     """
     usable = settings.where("kmer_size >= 1")
+    gathering = Gathering.plan(reads.select("seq"))
     histograms = [
-        key_sizes(reads, k).groupBy("n_reads").count().withColumn("kmer_size", F.lit(k))
+        _key_sizes(gathering, k).groupBy("n_reads").count().withColumn("kmer_size", F.lit(k))
         for (k,) in collect_settings(usable.select("kmer_size"), "k-mer sizes")
     ]
     no_keys = usable.selectExpr("kmer_size", "0L AS n_reads", "0L AS count").distinct()
@@ -148,6 +147,11 @@ def parameter_sweep(reads: DataFrame, settings: DataFrame) -> DataFrame:
     )
 
 
+def _key_sizes(gathering: Gathering, k: int, mode: Mode = "rolling") -> DataFrame:
+    keys = gathering.gather(read_keys(gathering.reads, k, mode), k, mode, Limit(_UNCOMBINED_ROWS))
+    return keys.groupBy(gathering.by("kmer")).agg(F.sum("copies").alias("n_reads")).drop("bucket")
+
+
 def _tallies(reads: DataFrame, k: int, mode: Mode) -> DataFrame:
     """What each row adds to its keys' counts.
 
