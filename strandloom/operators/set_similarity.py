@@ -1,7 +1,8 @@
 """Pairs of long reads with similar k-mer sets, found from small sketches of those sets.
 
 Candidates share one of their lowest k-mer hashes; their similarity is then computed exactly. Reads
-with equal sets are compared once, and are put back only at the end.
+with equal sets are compared once, and are put back only at the end. A set is stored and shuffled as
+the sequence that it comes from, which takes a fraction of the bytes.
 """
 
 import math
@@ -9,6 +10,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from strandloom.functions.kmer_sets import count_shared_kmers
 from strandloom.functions.kmers import kmer_array
 from strandloom.functions.scalars import computed_once
 from strandloom.operators.joins import lookup, tiled_join
@@ -32,14 +34,14 @@ def similar_reads(
     kmers = F.array_distinct(kmer_array("seq", k, "canonical"))
     hashes = F.sort_array(F.transform(kmers, lambda kmer: F.xxhash64(kmer)))
     set_id = F.expr("struct(xxhash64(hashes) AS high, xxhash64(size(hashes), hashes) AS low)")
-    hashed = reads.select("long_id", hashes.alias("hashes")).withColumn("set_id", set_id)
-    members = materialize(hashed).df
+    hashed = reads.select("long_id", "seq", hashes.alias("hashes")).withColumn("set_id", set_id)
+    profile = ("seq", "size(hashes) AS size", f"slice(hashes, 1, {sketch_size}) AS sketch")
+    members = materialize(hashed.selectExpr("long_id", "set_id", *profile)).df
+    shared = (F.first(name).alias(name) for name in ("seq", "size", "sketch"))
     sets = materialize(
-        members.where("size(hashes) > 0")
-        .groupBy("set_id")
-        .agg(F.first("hashes").alias("hashes"), F.count("*").alias("copies"))
+        members.where("size > 0").groupBy("set_id").agg(*shared, F.count("*").alias("copies"))
     )
-    similar = _measured(_candidates(sets, min_jaccard, sketch_size), sets)
+    similar = _measured(_candidates(sets, min_jaccard, sketch_size), sets, k)
     equal = sets.df.where("copies > 1").selectExpr(
         "set_id AS src_set", "set_id AS dst_set", "copies AS group_size", "1D AS jaccard"
     )
@@ -53,9 +55,7 @@ def _candidates(sets: Stored, min_jaccard: float, sketch_size: int) -> DataFrame
     Similar sets share so many hashes that each can do without its most widespread ones (prefix
     filtering; Xiao et al., WWW 2008). Adapters and repeats therefore pair up nothing.
     """
-    tokens = sets.df.selectExpr(
-        "set_id", "size(hashes) AS size", f"explode(slice(hashes, 1, {sketch_size})) AS token"
-    )
+    tokens = sets.df.selectExpr("set_id", "size", "explode(sketch) AS token")
     shared = tokens.groupBy("token").agg(F.count("*").alias("group_size")).where("group_size > 1")
     commonest_first = Window.partitionBy("set_id").orderBy(F.desc("group_size"), F.desc("token"))
     standing = F.row_number().over(commonest_first) / F.least("size", F.lit(sketch_size))
@@ -79,18 +79,19 @@ def _candidates(sets: Stored, min_jaccard: float, sketch_size: int) -> DataFrame
     )
 
 
-def _measured(candidates: DataFrame, sets: Stored) -> DataFrame:
+def _measured(candidates: DataFrame, sets: Stored, k: int) -> DataFrame:
     """``(src_set, dst_set, jaccard)``, with the copies of the more frequent in ``group_size``."""
-    pairs = materialize(candidates).dealt_out(_PAIRS_PER_TASK)
+    stored = materialize(candidates)
+    pairs = stored.dealt_out(_PAIRS_PER_TASK)
     for end in ("src", "dst"):
-        side = sets.select(f"set_id AS {end}", f"hashes AS {end}_hashes", f"copies AS {end}_copies")
-        pairs = lookup(pairs, side, end)
-    common = computed_once(F.size(F.array_intersect("src_hashes", "dst_hashes")))
+        own = (f"{name} AS {end}_{name}" for name in ("seq", "size", "copies"))
+        pairs = lookup(pairs, sets.select(f"set_id AS {end}", *own), end, hot_in=stored.df)
+    common = computed_once(count_shared_kmers("src_seq", "dst_seq", k))
     return pairs.withColumn("common", common).selectExpr(
         "src AS src_set",
         "dst AS dst_set",
         "greatest(src_copies, dst_copies) AS group_size",
-        "common / (size(src_hashes) + size(dst_hashes) - common) AS jaccard",
+        "common / (src_size + dst_size - common) AS jaccard",
     )
 
 
