@@ -27,8 +27,11 @@ def key_sizes(reads: DataFrame, k: int = INDEX_K, mode: Mode = "rolling") -> Dat
 
 def kmer_depths(reads: DataFrame, k: int = CANONICAL_K, by: Sequence[str] = ()) -> DataFrame:
     """``(kmer, depth)`` per ``by``: how many windows give each canonical k-mer."""
-    windows = canonical_windows(reads.select(*by, "seq"), k)
-    return windows.groupBy("kmer", *by).agg(F.count("*").alias("depth"))
+    gathering = Gathering.plan(reads.select(*by, "seq"))
+    windows = canonical_windows(gathering.reads, k).select(*by, "kmer", "forward")
+    rows = gathering.gather(windows, k, "canonical", Limit(_UNCOMBINED_ROWS, by), apart=by)
+    depths = rows.groupBy(gathering.by("kmer", *by)).agg(F.sum("copies").alias("depth"))
+    return depths.drop("bucket")
 
 
 def occurrence_counts(reads: DataFrame, k: int = INDEX_K, mode: Mode = "rolling") -> DataFrame:
