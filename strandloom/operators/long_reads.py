@@ -3,19 +3,17 @@
 The operators take one row per ``long_id``.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strandloom.functions.chaining import longest_rising
 from strandloom.functions.kmers import kmer_text
-from strandloom.functions.packing import low_digits
+from strandloom.functions.packing import bind, low_digits
 from strandloom.functions.scalars import computed_once, sorted_list
 from strandloom.functions.sequences import strand_sign
+from strandloom.operators.anchors import anchor_stretches
 from strandloom.operators.gathering import Gathering
-from strandloom.operators.grouping import bounded_lists
-from strandloom.operators.kmers import canonical_windows, kmer_windows
-from strandloom.operators.links import list_pairs
-from strandloom.operators.runs import Limit
+from strandloom.operators.kmers import kmer_windows
 from strandloom.settings import CANONICAL_K, DEFAULT_BOUNDS, CoverageBounds
 
 
@@ -63,19 +61,17 @@ def anchor_chains(
     to the same strand. A pair has no more anchors than its shorter read has bases.
     """
     gathering = Gathering.plan(reads.select("long_id", "seq"))
-    parts = (
-        _anchors(gathering, k, coverage)
-        .groupBy(gathering.by("src", "dst", "strand"))
-        .agg(sorted_list(F.struct("p", "q")).alias("anchors"))
-        .select("src", "dst", "strand", "anchors.p", "anchors.q")
-    )
-    anchors = F.sort_array(F.flatten(F.collect_list(F.arrays_zip("p", "q"))))
+    stretches = anchor_stretches(gathering, k, CoverageBounds(coverage).repeat)
+    in_dst = F.expr("flatten(transform(stretches, s -> sequence(s.q, s.q + s.n - 1)))")
+    of_stretch = "transform(sequence(0, s.n - 1), i -> struct(s.p + i AS p, s.q + i AS q))"
+    anchors = f"flatten(transform(stretches, s -> {of_stretch}))"
+    chain = bind("anchors", anchors, "transform(places, place -> anchors[place])")
     return (
-        gathering.regroup(parts, "src", "dst")
-        .groupBy("src", "dst", "strand")
-        .agg(F.sum(F.size("p")).alias("n_anchors"), anchors.alias("anchors"))
+        gathering.regroup(stretches, "src", "dst")
+        .groupBy("src", "dst", strand_sign(F.col("along")).alias("strand"))
+        .agg(F.sum("n").alias("n_anchors"), sorted_list(F.struct("p", "q", "n")).alias("stretches"))
         .where(F.col("n_anchors") >= min_chain)
-        .withColumn("places", computed_once(longest_rising("anchors.q")))
+        .withColumn("places", computed_once(longest_rising(in_dst)))
         .where(F.size("places") >= min_chain)
         .selectExpr(
             "src",
@@ -83,36 +79,6 @@ def anchor_chains(
             "strand",
             "bigint(size(places)) AS chain_len",
             "n_anchors",
-            "transform(places, place -> anchors[place]) AS chain",
-        )
-    )
-
-
-def _anchors(gathering: Gathering, k: int, coverage: int) -> DataFrame:
-    bounds = CoverageBounds(coverage, min_list_size=1)
-    limit = Limit(bounds.repeat, holder="long_id")
-    windows = gathering.gather(canonical_windows(gathering.reads, k), k, "canonical", limit)
-    # Most k-mers of noisy reads are seen once, and are not worth a list.
-    is_shared = F.count("*").over(Window.partitionBy(gathering.by("kmer"))) > 1
-    # A read that holds a k-mer twice counts towards the repeat bound, but gives no position.
-    holders = (
-        windows.withColumn("is_shared", is_shared)
-        .where("is_shared")
-        .groupBy(gathering.by("kmer", "long_id", "last_pos"))
-        .agg(F.expr("if(count(*) = 1, min(pos), NULL) AS pos"), F.min("forward").alias("forward"))
-    )
-    entry = ["long_id", "pos", "forward", "last_pos"]
-    lists = bounded_lists(holders, gathering.by("kmer"), entry, bounds)
-    return (
-        list_pairs(lists, "entries")
-        .where("earlier.pos IS NOT NULL AND later.pos IS NOT NULL")
-        .withColumn("along", F.expr("earlier.forward = later.forward"))
-        .select(
-            F.expr("earlier.long_id AS src"),
-            F.expr("later.long_id AS dst"),
-            strand_sign(F.col("along")).alias("strand"),
-            F.expr("earlier.pos AS p"),
-            F.expr("if(along, later.pos, later.last_pos - later.pos) AS q"),
-            *gathering.by(),
+            f"{chain} AS chain",
         )
     )
