@@ -4,6 +4,11 @@ Passing labels along edges would take a step per read of the longest path. Each
 contracts the graph by a constant factor, until no edge is left, and the labels are carried back.
 """
 
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,7 +33,7 @@ def component_labels(edges: DataFrame) -> Stored:
 
 def cluster_reads(reads: DataFrame, links: DataFrame) -> DataFrame:
     """``(read_id, cluster_id, cluster_size)`` of every read; an unlinked one stands alone."""
-    linked = connected_components(links).withColumnRenamed("id", "read_id")
+    linked = connected_components(thinned(links)).withColumnRenamed("id", "read_id")
     return (
         reads.select("read_id")
         .distinct()
@@ -41,6 +46,28 @@ def cluster_reads(reads: DataFrame, links: DataFrame) -> DataFrame:
     )
 
 
+def thinned(edges: DataFrame) -> DataFrame:
+    """Edges with the same components, and far fewer where neighbours share their neighbours.
+
+    A vertex and its smaller neighbours are all tied to the smallest of them, so the reads of one
+    place ask for the same few edges (the small star of Kiveris et al., "Connected components in
+    MapReduce and beyond", 2014). That holds for any part of the neighbours, so a hub may be split.
+    """
+
+    def tie(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            src, dst = batch.columns
+            opens = np.append(True, pc.not_equal(dst[1:], dst[:-1]))
+            smallest = src.filter(opens).take(np.cumsum(opens) - 1)
+            yield pa.record_batch({"src": smallest, "dst": pc.if_else(opens, dst, src)})
+
+    rising = edges.where("src != dst").selectExpr(
+        "least(src, dst) AS src", "greatest(src, dst) AS dst"
+    )
+    stars = rising.hint("rebalance", "dst").sortWithinPartitions("dst", "src")
+    return simple_edges(stars.mapInArrow(tie, rising.schema))
+
+
 def _weak_labels(graph: Stored, level: int) -> Stored:
     """Merge each vertex into the lowest-drawn one within two steps, until no edge is left.
 
