@@ -1,7 +1,8 @@
 """What a stream must remember of each k-mer key to apply the coverage filter.
 
 The state is a table and not a state store: a streaming aggregate cannot bound a list, and custom
-state would take a call into Python for each of the many keys.
+state would take a call into Python for each of the many keys. It is bucketed by minimizer, so a
+batch is shuffled only once, as runs of keys, and is then listed, joined and written where it lands.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -10,7 +11,9 @@ from pyspark.sql import functions as F
 from strandloom.operators.gathering import Gathering
 from strandloom.operators.grouping import smallest_per_key
 from strandloom.operators.kmers import read_keys
+from strandloom.operators.runs import Limit, pack_runs, unpack_runs
 from strandloom.settings import CoverageBounds
+from strandloom.sources.buckets import joins_within_buckets
 from strandloom.sources.keyed_table import KeyedTable
 
 
@@ -24,20 +27,26 @@ def advance_keys(
     """
     reads = reads.select(value, "seq")
     tasks = Gathering.plan(reads).tasks
-    entries = read_keys(reads.repartition(tasks) if tasks else reads, k)
-    values = f"ARRAY<{entries.schema[value].dataType.simpleString()}>"
-    schema = f"kmer BIGINT, before {values}, after {values}"
-    spark = entries.sparkSession
-    state = KeyedTable(spark, f"{path}/keys", schema, ("kmer",), transient=("before",))
-    arrived = smallest_per_key(entries, ["kmer"], [value], bounds.repeat)
+    values = f"ARRAY<{reads.schema[value].dataType.simpleString()}>"
+    schema = f"minimizer BIGINT, kmer BIGINT, before {values}, after {values}"
+    spark, keys = reads.sparkSession, ("minimizer", "kmer")
+    state = KeyedTable(
+        spark, f"{path}/keys", schema, keys, ("before",), placed_by=keys[:1], min_buckets=tasks
+    )
+    # The limit keeps the first rows of a frequent key, which in this order are its smallest.
+    ascending = (reads.repartition(tasks) if tasks else reads).sortWithinPartitions(value)
+    runs = pack_runs(read_keys(ascending, k), k, "rolling", Limit(bounds.repeat))
+    entries = unpack_runs(state.place(runs.drop("copies")), k, "rolling")
+    arrived = smallest_per_key(entries, keys, [value], bounds.repeat)
     joined = F.slice(F.sort_array(F.concat("after", "entries")), 1, bounds.repeat)
     merged = state.attach(arrived, batch_id - 1, "after", narrow=not tasks).select(
-        "kmer",
+        *keys,
         F.coalesce("after", F.array()).alias("before"),
         F.coalesce(joined, "entries").alias("after"),
     )
-    state.commit(batch_id, merged)
-    return state.changes(batch_id).drop("deleted")
+    with joins_within_buckets(spark):
+        state.commit(batch_id, merged)
+    return state.changes(batch_id).drop("minimizer", "deleted")
 
 
 def is_kept(values: str, bounds: CoverageBounds) -> Column:
