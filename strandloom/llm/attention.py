@@ -13,11 +13,11 @@ Activations have a row per feature and a column per token, which gives numpy lon
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import cache
 from itertools import pairwise, starmap
 from typing import NamedTuple
 
 import numpy as np
-from numpy.lib.stride_tricks import sliding_window_view
 
 from strandloom.llm import words
 
@@ -41,18 +41,59 @@ class Windows(NamedTuple):
     def take(self, chosen: np.ndarray) -> "Windows":
         return self._make(field.take(chosen, axis=0) for field in self)
 
+    def split(self, size: int) -> Iterator["Windows"]:
+        for start in range(0, len(self.text), size):
+            yield self._make(field[start : start + size] for field in self)
 
-class _Softmax(NamedTuple):
-    """The choice of some ``columns`` of tokens among some ``rows`` of the output table.
 
-    ``totals`` are the column sums of ``odds``, and ``picks`` the flat places of the right answers.
+class _Softmax:
+    """One choice per column of ``asking``, each among one group of the rows of ``table``.
+
+    Group i has the rows from ``rows[i]`` and the columns from ``columns[i]`` on. The ``odds`` of
+    all groups lie in one flat array, so that only the products take a call per group. ``totals``
+    are their sums per column, and ``picks`` the places of the rows that are the right ``answers``.
     """
 
-    rows: slice
-    columns: slice
-    odds: np.ndarray
-    totals: np.ndarray
-    picks: np.ndarray
+    def __init__(
+        self,
+        table: np.ndarray,
+        asking: np.ndarray,
+        rows: np.ndarray,
+        columns: np.ndarray,
+        answers: np.ndarray,
+    ):
+        heights, widths = rows[1:] - rows[:-1], columns[1:] - columns[:-1]
+        row_places = widths.repeat(heights).cumsum() - columns[1:].repeat(heights)
+        self.picks = row_places.take(answers, mode="clip") + np.arange(len(answers))
+        self.odds = np.empty(heights @ widths, asking.dtype)
+        self.totals = np.empty(len(answers), asking.dtype)
+        self._states, self._groups = asking[:-1], []
+        ones, end = np.ones(len(table), asking.dtype), 0
+        for own, asked in zip(_slices(rows), _slices(columns), strict=True):
+            height, width = own.stop - own.start, asked.stop - asked.start
+            odds = self.odds[end : (end := end + height * width)].reshape(height, width)
+            np.exp2(np.matmul(table[own], asking[:, asked], out=odds), out=odds)
+            ones[own].dot(odds, out=self.totals[asked])
+            self._groups.append((own, asked, odds))
+
+    def logs(self) -> np.ndarray:
+        """The natural log probability of each answer."""
+        return np.log(self.odds[self.picks]) - np.log(self.totals)
+
+    def gradients(self, output: np.ndarray, counts: np.ndarray | int) -> tuple[np.ndarray, ...]:
+        """Those of the states and of the ``output`` weights, from the columns that count.
+
+        This uses up the odds.
+        """
+        self.odds[self.picks] -= self.totals
+        scale = counts / self.totals
+        scaled, features = (self._states * scale).T, output.T.copy()
+        d_states, d_output = np.empty_like(self._states), np.empty_like(output)
+        for own, asked, errors in self._groups:
+            np.matmul(features[:, own], errors, out=d_states[:, asked])
+            np.matmul(errors, scaled[asked], out=d_output[own])
+        d_states *= scale
+        return d_states, d_output
 
 
 @dataclass(frozen=True)
@@ -116,25 +157,25 @@ class AttentionModel:
         firsts = words.bounds_of(n_windows + 1)
         following = np.full(firsts[-1] * stride, -1, np.int32)
         starts = (firsts[:-1] + 1) * stride
-        following[words.ranges(starts, sizes)] = self.rank_of_id[ids]
+        edges = np.diff(np.column_stack([starts, starts + sizes]).ravel(), prepend=0)
+        filled = (np.arange(len(edges)) % 2 == 1).repeat(edges)
+        following[: len(filled)][filled] = self.rank_of_id.take(ids)
         following[starts + sizes] = end
         current = np.roll(following, 1)
         current[current < 0] = end
         chosen = words.ranges(firsts[:-1], n_windows)
-        inputs = sliding_window_view(current, 2 * stride)[::stride][chosen]
-        return Windows(inputs, following.reshape(-1, stride)[chosen + 1], words.owners(n_windows))
+        halves = current.reshape(-1, stride).take(np.column_stack([chosen, chosen + 1]), axis=0)
+        targets = following.reshape(-1, stride).take(chosen + 1, axis=0)
+        return Windows(halves.reshape(-1, 2 * stride), targets, words.owners(n_windows))
 
     def log_probabilities(self, batch: Windows) -> np.ndarray:
         """The natural log probability of each target; 0 for padding."""
-        order, tokens = self._by_class(batch.targets.ravel())
-        states = _columns(self._attend(batch.inputs)[-1], order)
-        rows = len(self.class_starts) + tokens
-        logs = self.prior.take(rows) * (rows >= len(self.weights["output"]))
-        for _, columns, odds, totals, picks in self._softmaxes(states, tokens):
-            logs[columns] += np.log(odds.take(picks)) - np.log(totals)
-        result = np.zeros(batch.targets.shape)
-        result.ravel()[order] = logs
-        return result
+        targets, n_classes = batch.targets.ravel(), len(self.class_starts)
+        of_class, of_member, order = self._softmaxes(self._attend(batch.inputs)[-1], targets)
+        logs = self.prior[n_classes:].take(targets)
+        logs[order] = of_member.logs()
+        logs += of_class.logs()
+        return np.where(targets >= 0, logs, 0).astype(float).reshape(batch.targets.shape)
 
     def gradients(self, batch: Windows) -> list[Gradient]:
         """The gradients of the summed negative log probability."""
@@ -143,41 +184,40 @@ class AttentionModel:
         d_states, d_output = self._output_gradients(states, batch.targets.ravel())
 
         d_sum = d_states * (1 - states * states)
-        d_mixed = weights["value"].T @ d_sum / totals
-        d_scores = keys @ self._by_window(d_mixed)
-        d_scores -= (d_mixed * mixed).sum(axis=0).reshape(-1, 1, stride)
+        d_sums = np.empty((keys.shape[2], len(totals)), keys.dtype)
+        d_mixed = np.divide(weights["value"].T @ d_sum, totals, out=d_sums[:-1])
+        d_sums[-1] = -np.einsum("ft,ft->t", d_mixed, mixed)
+        d_scores = keys @ self._by_window(d_sums)
         d_scores *= odds
-        d_queries = self._mixed(keys, d_scores) * (1 - queries * queries)
+        d_queries = self._mixed(keys[..., :-1], d_scores) * (1 - queries * queries)
         d_keys = odds @ self._by_token(d_mixed)
         d_keys += d_scores @ self._by_token(queries)
         d_keys[:, stride:] += self._by_token(d_sum + weights["query"].T @ d_queries)
 
         distance = _distances(stride)
         visible = distance >= 0
-        d_distance = np.bincount(distance[visible], d_scores.sum(axis=0)[visible])
-        inputs = batch.inputs.ravel().astype(np.min_scalar_type(len(self.rank_of_id)))
-        order = np.argsort(inputs, kind="stable")
-        heads = words.run_heads(inputs[order])
-        d_embedding = np.add.reduceat(d_keys.reshape(len(order), -1).take(order, axis=0), heads)
+        summed = np.ones(len(keys), keys.dtype) @ d_scores.reshape(len(keys), -1)
+        d_distance = np.bincount(distance[visible], summed[visible.ravel()])
         return [
             ("output", slice(None), d_output),
             ("value", slice(None), d_sum @ mixed.T),
             ("query", slice(None), d_queries @ own.T),
             ("distance", slice(None), d_distance[:, None]),
-            ("embedding", inputs[order[heads]].astype(np.int64), d_embedding),
+            ("embedding", *_sums_by_row(batch.inputs.ravel(), d_keys.reshape(-1, len(own)))),
         ]
 
     def _attend(self, inputs: np.ndarray) -> tuple[np.ndarray, ...]:
         """Masked attention for a batch of windows; the last of its steps is the states."""
         weights, distance = self.weights, _distances(self.stride)
-        keys = weights["embedding"].take(inputs, axis=0)
-        own = keys[:, self.stride :].transpose(2, 0, 1).reshape(keys.shape[2], -1)
+        keys = _with_ones(weights["embedding"].take(inputs, axis=0))
+        own = keys[:, self.stride :, :-1].transpose(2, 0, 1).reshape(keys.shape[2] - 1, -1)
         queries = np.tanh(weights["query"] @ own)
-        odds = keys @ self._by_window(queries * _LOG2_E)
+        odds = keys[..., :-1] @ self._by_window(queries * _LOG2_E)
         np.exp2(odds, out=odds)
         odds *= np.exp(weights["distance"][distance, 0]) * (distance >= 0)
-        totals = (np.ones(len(distance), odds.dtype) @ odds).ravel()
-        mixed = self._mixed(keys, odds) / totals
+        sums = self._mixed(keys, odds)
+        mixed, totals = sums[:-1], sums[-1]
+        mixed /= totals
         return keys, own, queries, odds, totals, mixed, np.tanh(own + weights["value"] @ mixed)
 
     def _mixed(self, keys: np.ndarray, shares: np.ndarray) -> np.ndarray:
@@ -194,47 +234,39 @@ class AttentionModel:
         identity = np.eye(len(activations), dtype=activations.dtype)
         return (activations.T @ identity).reshape(-1, self.stride, len(activations))
 
-    def _by_class(self, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The places of the real targets in the order of their classes, and those targets."""
-        real = np.flatnonzero(targets >= 0)
-        order = real.take(np.argsort(self.class_of_rank.take(targets.take(real)), kind="stable"))
-        return order, targets.take(order).astype(np.int64)
+    def _softmaxes(
+        self, states: np.ndarray, targets: np.ndarray
+    ) -> tuple[_Softmax, _Softmax, np.ndarray]:
+        """The choice of the class, that within it, and the places of the targets of the latter.
 
-    def _softmaxes(self, states: np.ndarray, tokens: np.ndarray) -> Iterator[_Softmax]:
-        """The choice of the class, and then that within each; one at a time, to stay in cache."""
+        Padding counts as the rarest token, whose class has no second choice.
+        """
         output, n_classes = self.weights["output"], len(self.class_starts)
         # A feature that is always 1 adds the prior to the logits.
-        table = np.column_stack([output, self.prior[: len(output)]]) * _LOG2_E
-        asking = np.vstack([states, np.ones_like(states[0])])
-        places, ones = np.arange(len(tokens)), np.ones(len(output), states.dtype)
-
-        def softmax(rows: slice, columns: slice, answers: np.ndarray) -> _Softmax:
-            odds = table[rows] @ asking[:, columns]
-            np.exp2(odds, out=odds)
-            picks = answers * len(answers) + places[: len(answers)]
-            return _Softmax(rows, columns, odds, ones[rows] @ odds, picks)
-
-        classes = self.class_of_rank.take(tokens).astype(np.int64)
-        yield softmax(slice(n_classes), slice(None), classes)
-        members = tokens - self.class_starts.take(classes)
-        asked = _slices(np.searchsorted(classes, np.arange(n_classes)))
-        for rows, columns in zip(_slices(n_classes + self.class_starts), asked, strict=True):
-            yield softmax(rows, columns, members[columns])
+        table = np.concatenate([output, self.prior[: len(output), None]], axis=1) * _LOG2_E
+        asking = np.empty((len(states) + 1, len(targets)), states.dtype)
+        asking[:-1], asking[-1] = states, 1
+        classes = self.class_of_rank.take(targets)
+        order = classes.argsort(kind="stable")
+        columns = classes.searchsorted(np.arange(n_classes, dtype=classes.dtype), sorter=order)
+        order, one_group = order[: columns[-1]], np.array([[0, n_classes], [0, len(targets)]])
+        ordered, members = _columns(asking, order), targets.take(order)
+        of_class = _Softmax(table[:n_classes], asking, *one_group, classes)
+        of_member = _Softmax(table[n_classes:], ordered, self.class_starts, columns, members)
+        return of_class, of_member, order
 
     def _output_gradients(self, states: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, ...]:
         """The gradients of the states and of the output table."""
-        order, tokens = self._by_class(targets)
-        output, ordered = self.weights["output"], _columns(states, order)
-        # The spare last column stays zero, and is the gradient of padding.
-        d_ordered = np.zeros((len(states), len(order) + 1), states.dtype)
-        d_real, d_output = d_ordered[:, :-1], np.empty_like(output)
-        for rows, columns, errors, totals, picks in self._softmaxes(ordered, tokens):
-            errors.ravel()[picks] -= totals
-            d_real[:, columns] += output[rows].T @ errors / totals
-            np.matmul(errors, (ordered[:, columns] / totals).T, out=d_output[rows])
+        output, n_classes = self.weights["output"], len(self.class_starts)
+        of_class, of_member, order = self._softmaxes(states, targets)
+        d_ordered, d_members = of_member.gradients(output[n_classes:], 1)
+        d_states, d_classes = of_class.gradients(output[:n_classes], targets >= 0)
+        # A spare column of zeros stands for the second choice of the targets that have none.
+        spare = np.zeros((len(states), 1), states.dtype)
         places = np.full(len(targets), len(order))
         places[order] = np.arange(len(order))
-        return _columns(d_ordered, places), d_output
+        d_states += _columns(np.concatenate([d_ordered, spare], axis=1), places)
+        return d_states, np.concatenate([d_classes, d_members])
 
 
 class Trainer:
@@ -254,10 +286,16 @@ class Trainer:
         """One pass over the windows, in random order."""
         for chosen in self._batches(self._random.permutation(len(windows.text))):
             for name, rows, gradient in self.model.gradients(windows.take(chosen)):
-                table, squares = self.model.weights[name], self._squares[name]
-                squares[rows] += np.vecdot(gradient, gradient) / gradient.shape[1]
-                moved = table[rows] - gradient * (self._rate / np.sqrt(squares[rows]))[:, None]
-                table[rows] = np.minimum(np.maximum(moved, -self._limit), self._limit)
+                self._step(self.model.weights[name], self._squares[name], rows, gradient)
+
+    def _step(
+        self, table: np.ndarray, squares: np.ndarray, rows: np.ndarray | slice, gradient: np.ndarray
+    ) -> None:
+        mean = np.full(gradient.shape[1], 1 / gradient.shape[1], gradient.dtype)
+        squares[rows] = grown = squares[rows] + (gradient * gradient).dot(mean)
+        moved = gradient * (-self._rate / np.sqrt(grown)).repeat(len(mean)).reshape(gradient.shape)
+        moved += table[rows] if isinstance(rows, slice) else table.take(rows, axis=0)
+        table[rows] = moved.clip(-self._limit, self._limit, out=moved)
 
     def _batches(self, order: np.ndarray) -> Iterator[np.ndarray]:
         while len(order):
@@ -266,11 +304,35 @@ class Trainer:
             order = order[size:]
 
 
+@cache
 def _distances(stride: int) -> np.ndarray:
     """How far each token of a window lies behind each of its second half; negative if ahead."""
     return np.arange(stride, 2 * stride) - np.arange(2 * stride)[:, None]
 
 
+def _with_ones(vectors: np.ndarray) -> np.ndarray:
+    """With a last feature of 1, by which a product of the keys also sums their shares."""
+    wider = np.empty((*vectors.shape[:-1], vectors.shape[-1] + 1), vectors.dtype)
+    whole = f"V{vectors.shape[-1] * vectors.itemsize}"
+    wider[..., :-1].view(whole)[:], wider[..., -1] = vectors.view(whole), 1
+    return wider
+
+
+def _sums_by_row(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ``rows``, ascending, and for each the sum of its vectors in ``values``."""
+    rows = rows.astype(np.intp)
+    seen = np.zeros(rows.max() + 1, bool)
+    seen[rows] = True
+    distinct, slots = np.flatnonzero(seen), np.empty(len(seen), np.intp)
+    slots[distinct] = np.arange(len(distinct))
+    places, sums = slots.take(rows), np.zeros((len(distinct), values.shape[1]), values.dtype)
+    # Read as complex numbers, two features are added at a time.
+    unit = values.dtype if values.shape[1] % 2 else np.result_type(values.dtype, np.complex64)
+    for total, feature in zip(sums.view(unit).T, values.view(unit).T, strict=True):
+        np.add.at(total, places, feature)
+    return distinct, sums
+
+
 def _columns(matrix: np.ndarray, places: np.ndarray) -> np.ndarray:
     """The places are known to be valid, and checking them would double the time."""
     return matrix.take(places, axis=1, mode="clip")

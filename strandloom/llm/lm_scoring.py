@@ -19,11 +19,14 @@ from strandloom.llm.attention import AttentionModel, Trainer
 from strandloom.llm.documents import DOC_FIELD, keyed_texts
 from strandloom.llm.tokenizing import Encoder, TokenizerFile
 from strandloom.llm.unigrams import unigram_scores
-from strandloom.sources.scratch import materialize
+from strandloom.sources.scratch import Stored, materialize, task_count
 
 # A batch is drawn from a block of this many bytes of ids, so that it mixes many documents.
 _SHUFFLE_BYTES = 1 << 21
 
+# Bytes of ids that one task counts. Each task sends a row per id, however few it has read.
+_COUNT_BYTES = 1 << 27
+
 # Tokens that are scored at once. No score depends on it.
 _SCORING_TOKENS = 8_000
 
@@ -61,7 +64,7 @@ def score_documents(
     texts = keyed_texts(docs, F.coalesce(held_out, F.lit(False)).alias("held_out"))
     n_ids = Encoder(tokenizer.library, tokenizer.content).n_ids
     encoded = materialize(_encoded(texts, tokenizer))
-    model = _trained(encoded.df.where("NOT held_out"), n_ids, training)
+    model = _trained(encoded.where("NOT held_out"), n_ids, training)
     scored = _scored(encoded.df, model)
     scores = materialize(scored.dropDuplicates(["doc"]))
     encoded.discard()
@@ -89,8 +92,9 @@ def _unpacked(block: pa.RecordBatch, n_ids: int) -> tuple[np.ndarray, np.ndarray
     return data.view(kind), bounds // kind.itemsize
 
 
-def _trained(encoded: DataFrame, n_ids: int, training: Training) -> AttentionModel:
-    counts = _id_counts(encoded, n_ids)
+def _trained(table: Stored, n_ids: int, training: Training) -> AttentionModel:
+    encoded = table.df
+    counts = _id_counts(encoded.coalesce(task_count(encoded, table.bytes, _COUNT_BYTES)), n_ids)
     model = AttentionModel.untrained(
         counts, training.width, training.stride, training.n_classes, training.seed
     )
@@ -152,12 +156,11 @@ def _scored(encoded: DataFrame, model: AttentionModel) -> DataFrame:
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = AttentionModel(**shared.value)
+        ones = np.ones(own.stride)
         for block in words.blocks(batches, "ids"):
             ids, bounds = _unpacked(block, n_ids)
             windows = own.windows(ids, bounds)
-            places = np.arange(len(windows.text))
-            parts = np.split(places, places[batch::batch])
-            logs = [own.log_probabilities(windows.take(part)).sum(axis=1) for part in parts]
+            logs = [own.log_probabilities(part) @ ones for part in windows.split(batch)]
             scores = np.bincount(windows.text, np.concatenate(logs)) / np.log(10)
             n_subwords = np.diff(bounds) + 1
             yield pa.record_batch({"doc": block["doc"], "score": scores, "n_subwords": n_subwords})

@@ -82,11 +82,12 @@ def _head(counts: Stored, head_words: int) -> pa.Table:
 
 def _head_scores(texts: DataFrame, head: pa.Table) -> DataFrame:
     """Score the frequent tokens of each text, and list the ``rare`` ones."""
-    arrays = (head["token"].to_numpy(), np.append(np.log10(head["n"].to_numpy() + 1), 0))
+    # A worker keeps the value of a broadcast, and so hashes the index only for its first task.
+    arrays = (pd.Index(head["token"].to_numpy()), np.append(np.log10(head["n"].to_numpy() + 1), 0))
     shared = texts.sparkSession.sparkContext.broadcast(arrays)
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequent, log_counts = pd.Index(shared.value[0]), shared.value[1]
+        frequent, log_counts = shared.value
         for block in words.blocks(batches):
             tokens, bounds = _tokens(block["text"])
             places = frequent.get_indexer(tokens)

@@ -113,3 +113,27 @@ def test_nothing_is_learned_from_held_out_rows(spark, tokenizer):
 
 def test_no_rows(no_docs, tokenizer):
     assert_rows(score_documents(no_docs, tokenizer, F.lit(False), Training(phases=1)), [])
+
+
+@pytest.mark.parametrize("width, n_classes", [(3, 1), (5, 2), (4, N_IDS)])
+def test_gradients_with_any_width_and_with_unused_classes(width, n_classes):
+    draw = np.random.default_rng(12)
+    blank = AttentionModel.untrained(draw.integers(0, 99, N_IDS + 1), width, 3, n_classes, seed=0)
+    model = replace(blank, weights={k: draw.normal(size=v.shape) for k, v in blank.weights.items()})
+    windows = windows_of(model, [1, 4, 4, 9, 1, 4, 2], [])
+    for name, rows, gradient in model.gradients(windows):
+        step = draw.normal(size=model.weights[name].shape) * 1e-3
+        moved = (model.weights | {name: model.weights[name] + x} for x in (step, -step))
+        up, down = (replace(model, weights=x).log_probabilities(windows).sum() for x in moved)
+        assert (gradient * step[rows]).sum() == pytest.approx((down - up) / 2, rel=0.01, abs=2e-6)
+
+
+def test_scoring_takes_logarithms_per_level_and_not_per_class(model, monkeypatch):
+    def counted(values, log=np.log):
+        calls.append(len(values))
+        return log(values)
+
+    calls = []
+    monkeypatch.setattr(np, "log", counted)
+    token_logs(model, list(range(N_IDS)))
+    assert len(model.class_starts) > 2 and len(calls) <= 4
